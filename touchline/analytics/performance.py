@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import DAY, WEEK, monday_of, utc_date
 from touchline.operators.attribution import REPORT_KEY, attribute_to_creatives, lag_seconds, latest_then_smallest
-from touchline.operators.logs import CLICK, PAIR, PURCHASE, VISIT, clicks, complete_rows, of_type, purchases
+from touchline.operators.logs import CLICK, CREATIVE, PAIR, PURCHASE, VISIT, clicks, complete_rows, of_type, purchases
 from touchline.operators.skew import find_hot_keys
 from touchline.operators.timeline import at_or_before, before, ever, look_up
 from touchline.session import materialize
 
-CREATIVE = ("advertiser_id", "creative_id")
-
 
 def rollup(attributions: DataFrame) -> DataFrame:
     """Events and exact users by advertiser, event type and week, with every subtotal (as nulls)."""

@@ -22,7 +22,7 @@ def co_occurrences(baskets: DataFrame, items: str, weight: Column | float = 1.0)
     a batch of its rows with itself, and only those partial sums are shuffled.
     """
     return (
-        baskets.select(F.col(items).cast("array<bigint>"), F.lit(weight).cast("double"))
+        baskets.select(F.col(items).cast("array<bigint>"), F.lit(weight).cast("double").alias("weight"))
         .mapInArrow(_partial_sums, "item_a bigint, item_b bigint, weight double")
         .groupBy("item_a", "item_b")
         .agg(F.sum("weight").alias("weight"))

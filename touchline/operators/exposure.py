@@ -80,7 +80,7 @@ def count_exposure(events: DataFrame, impressions: DataFrame) -> DataFrame:
     return (
         clean_events(events, hot=hot)
         .withColumns({"event_timestamp": F.col("timestamp"), "timestamp": placed})
-        .join(counts.fillna(0, "earlier_impressions"), [*PAIR, "timestamp"])
+        .join(counts.dropna(subset="impressions").fillna(0, "earlier_impressions"), [*PAIR, "timestamp"])
         .select(*_EVENT_COLUMNS, "impressions", "earlier_impressions")
     )
 

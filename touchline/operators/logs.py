@@ -14,6 +14,9 @@ PURCHASE = "purchase"
 # prefix of the first column before it looks at whole rows, and users are far more varied.
 PAIR = ("user_id", "advertiser_id")
 
+# One ad as its advertiser ran it.
+CREATIVE = ("advertiser_id", "creative_id")
+
 # A row that lacks one of these cannot take part in attribution.
 REQUIRED_FIELDS = ("timestamp", "advertiser_id", "user_id", "event_type")
 

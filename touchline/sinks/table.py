@@ -57,12 +57,16 @@ class StoredTable:
         ``scope`` selects rows by key columns. It runs first, so only those keys are resolved.
         """
         commits = self._live_commits(before)
-        rows = self._load("rows", f"{self.schema}, _deleted boolean", commits)
+        rows = self._load_rows(commits)
         if scope and commits:
             rows = scope(rows)
         if self.key and len(commits) > 1:
             rows = self._latest(rows)
-        return rows.where(~F.col("_deleted")).select(*StructType.fromDDL(self.schema).names)
+        return self._visible(rows)
+
+    def read_version(self, version: int) -> DataFrame:
+        """Just the rows that one version added or replaced."""
+        return self._visible(self._load_rows([name for name in self._commits() if _version_of(name) == version]))
 
     def read_attachment(self, name: str, schema: str) -> DataFrame:
         """All rows that were ever committed alongside a change under ``name``."""
@@ -80,7 +84,7 @@ class StoredTable:
         commits = self._live_commits()
         snapshot = bool(self.key) and len(commits) > CHANGES_PER_SNAPSHOT
         if snapshot:
-            stored = self._load("rows", f"{self.schema}, _deleted boolean", commits)
+            stored = self._load_rows(commits)
             rows = self._latest(stored.unionByName(rows, allowMissingColumns=True)).where(~F.col("_deleted"))
         self._commit(rows.drop("commit"), version, snapshot, attachments)
 
@@ -116,6 +120,12 @@ class StoredTable:
         reader = self.spark.read.schema(fields).option("basePath", f"{self.path}/{name}")
         return reader.parquet(*(self._folder(name, commit) for commit in commits))
 
+    def _load_rows(self, commits: list[str]) -> DataFrame:
+        return self._load("rows", f"{self.schema}, _deleted boolean", commits)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_deleted")).select(*StructType.fromDDL(self.schema).names)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc_nulls_first("commit"))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
