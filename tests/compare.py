@@ -41,11 +41,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return in_order(_tuples(run_sql(sql, data_dir)))
+
+
+def _tuples(table: pa.Table):
+    return zip(*(column.to_pylist() for column in table.columns))
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as the statement gives."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
-    assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+    assert_same_rows(_tuples(actual), _tuples(expected))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

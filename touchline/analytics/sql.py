@@ -1,10 +1,6 @@
 """The exact reports stated in plain DuckDB SQL, with no regard for scale. Tests compare against it."""
 
-from touchline.operators.sql import COMPLETE, STEPS, attribution_steps, kept_times
-
-
-def _day(seconds: str) -> str:
-    return f"(DATE '1970-01-01' + floor({seconds} / 86400)::INTEGER)"
+from touchline.operators.sql import COMPLETE, STEPS, attribution_steps, kept_times, utc_day
 
 
 def _same_pair(one: str, other: str) -> str:
@@ -111,7 +107,7 @@ FROM attributions GROUP BY ALL"""
 
 ATTRIBUTION_ROLLUP = f"""
 WITH {STEPS},
-weekly AS (SELECT *, date_trunc('week', {_day("event_timestamp")})::DATE AS week_start FROM attributions)
+weekly AS (SELECT *, date_trunc('week', {utc_day("event_timestamp")})::DATE AS week_start FROM attributions)
 SELECT advertiser_id, event_type, week_start, count(*) AS events, count(DISTINCT user_id) AS users
 FROM weekly GROUP BY CUBE (advertiser_id, event_type, week_start) HAVING count(*) > 0"""
 
@@ -351,7 +347,7 @@ FROM counted"""
 EXPOSURE_COHORTS = f"""
 WITH {LOGS},
 members AS (
-    SELECT *, date_trunc('week', {_day("t")})::DATE AS cohort_week,
+    SELECT *, date_trunc('week', {utc_day("t")})::DATE AS cohort_week,
            count(*) OVER (PARTITION BY advertiser_id, cohort_week) AS cohort_users
     FROM first_shown
 ),
@@ -364,7 +360,7 @@ SELECT *, active_users / cohort_users AS active_share FROM counted"""
 
 ROLLING_REACH = f"""
 WITH {LOGS},
-seen AS (SELECT DISTINCT advertiser_id, user_id, {_day("t")} AS day FROM shown)
+seen AS (SELECT DISTINCT advertiser_id, user_id, {utc_day("t")} AS day FROM shown)
 SELECT advertiser_id, d.day, count(*) FILTER (s.day = d.day) AS daily_users,
        count(DISTINCT user_id) FILTER (d.day - s.day <= 6) AS weekly_users,
        count(DISTINCT user_id) - count(DISTINCT user_id) FILTER (s.day < d.day) AS new_users,
@@ -405,8 +401,8 @@ numbered AS (
 )
 SELECT feed, delivery_day, count(*) AS row_count, count(*) FILTER (untyped OR NOT ({COMPLETE})) AS incomplete,
        count(*) FILTER (copy_no > 1) AS repeated,
-       count(*) FILTER ({_day("timestamp")} < delivery_day) AS late,
-       count(*) FILTER ({_day("timestamp")} > delivery_day) AS future,
+       count(*) FILTER ({utc_day("timestamp")} < delivery_day) AS late,
+       count(*) FILTER ({utc_day("timestamp")} > delivery_day) AS future,
        count(advertiser_id) FILTER (advertiser_id NOT IN (SELECT advertiser_id FROM advertisers)) AS unknown_advertiser,
        count(creative_id) FILTER (creative_id NOT IN (SELECT creative_id FROM creatives)) AS unknown_creative
 FROM numbered GROUP BY feed, delivery_day"""
@@ -434,7 +430,7 @@ EVENT_VOLUME_ANOMALIES = f"""
 WITH calendar AS (SELECT DISTINCT delivery_day AS day FROM ad_events),
 counted AS (
     SELECT advertiser_id, day, count(*) AS total
-    FROM ad_events JOIN calendar ON day = {_day("timestamp")} WHERE advertiser_id IS NOT NULL GROUP BY ALL
+    FROM ad_events JOIN calendar ON day = {utc_day("timestamp")} WHERE advertiser_id IS NOT NULL GROUP BY ALL
 ),
 grid AS (
     SELECT advertiser_id, unnest((SELECT list(day) FROM calendar)) AS day

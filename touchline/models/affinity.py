@@ -1,8 +1,11 @@
 """Suggest new advertisers to users, from what users with the same advertisers also engage with."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.evaluation import once_per_row
 from touchline.operators.cooccurrence import co_occurrences
 from touchline.operators.logs import PAIR
 from touchline.session import materialize
@@ -27,48 +30,57 @@ def suggest_advertisers(events: DataFrame, cutoff: int, choices: int = 5) -> Dat
     known = users.select("user_id", F.explode("known").alias("advertiser_id"))
     popularity = materialize(known.groupBy("advertiser_id").count())
     catalog = popularity.agg(F.sort_array(F.collect_list(F.struct("advertiser_id", "count")))).scalar()
-    all_known = popularity.agg(F.sum("count")).scalar()
-    model = _walk_chances(users).withColumns({"catalog": catalog, "all_known": all_known})
-
-    def chance(other: Column) -> Column:
-        walks = F.coalesce(F.try_element_at("walks", other["advertiser_id"]), F.lit(0.0))
-        return (walks + _PRIOR_USERS * other["count"] / F.col("all_known")) / (F.col("all_walks") + _PRIOR_USERS)
+    model = materialize(_walk_chances(users, catalog))
 
     def add(sums: Column, chances: Column) -> Column:
-        return F.zip_with(sums, chances, lambda so_far, one: F.coalesce(so_far, F.lit(0.0)) + one)
+        return F.zip_with(sums, chances, lambda a, b: a + b)
 
-    def option(other: Column, total: Column) -> Column:
-        return F.struct((-total / F.size("known")).alias("cost"), other["advertiser_id"].alias("advertiser_id"))
+    def option(place: Column) -> Column:
+        return F.struct((-F.col("sums")[place] / F.size("chances")).alias("cost"), place.alias("place"))
 
-    model = materialize(model.select("advertiser_id", F.transform("catalog", chance).alias("chances")))
-    options = F.zip_with("catalog", F.aggregate("chances", F.array().cast("array<double>"), add), option)
-    eligible = F.filter(options, lambda one: ~F.array_contains("known", one["advertiser_id"]))
+    sums = F.aggregate(F.slice("chances", 2, F.size("chances")), F.col("chances")[0], add)
+    # Known advertisers sum to minus infinity, so they stay below a bar of at least zero.
+    bar = F.greatest(F.get(F.sort_array("sums", asc=False), choices - 1), F.lit(0.0))
+    leaders = F.filter(F.sequence(F.lit(0), F.size("sums") - 1), lambda place: F.col("sums")[place] >= F.col("bar"))
+    best = F.slice(F.sort_array(F.transform(leaders, option)), 1, choices)
     return (
         known.repartition("user_id")
         .join(model, "advertiser_id")
         .groupBy("user_id")
-        .agg(F.collect_list("advertiser_id").alias("known"), F.collect_list("chances").alias("chances"))
-        .withColumn("catalog", catalog)
-        .select("user_id", F.posexplode(F.slice(F.sort_array(eligible), 1, choices)).alias("place", "choice"))
+        .agg(F.sort_array(F.collect_list("chances")).alias("chances"))
+        .withColumn("sums", sums)
+        .withColumn("bar", once_per_row(bar))
+        .select("user_id", F.posexplode(best).alias("rank", "choice"))
         .select(
             "user_id",
-            (F.col("place") + 1).alias("choice_no"),
-            "choice.advertiser_id",
+            (F.col("rank") + 1).alias("choice_no"),
+            catalog[F.col("choice.place")]["advertiser_id"].alias("advertiser_id"),
             (-F.col("choice.cost")).alias("score"),
         )
     )
 
 
-def _walk_chances(users: DataFrame) -> DataFrame:
-    """Per advertiser, a map of the ``walks`` that end at each other advertiser, and ``all_walks``.
+def _walk_chances(users: DataFrame, catalog: Column) -> DataFrame:
+    """Per advertiser, the ``chances`` of a walk to each entry of ``catalog``; minus infinity for itself.
 
     Each user adds one walk per advertiser they know, so a bot that knows everyone adds little.
     """
-    linked = co_occurrences(users, "known", 1 / F.greatest(F.size("known") - 1, F.lit(1)))
-    ends = F.array(F.struct("item_a", "item_b"), F.struct(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b")))
-    walks = F.when(F.col("item_a") != F.col("item_b"), F.col("weight")).otherwise(0.0)
+    linked = materialize(co_occurrences(users, "known", 1 / F.greatest(F.size("known") - 1, F.lit(1))))
+    mirrored = linked.where("item_a != item_b").select("item_b", "item_a", "weight")
+
+    def chance(other: Column) -> Column:
+        walks = F.coalesce(F.try_element_at("walks", other["advertiser_id"]), F.lit(0.0))
+        smoothed = (walks + _PRIOR_USERS * other["count"] / F.col("all_known")) / (F.col("all_walks") + _PRIOR_USERS)
+        return F.when(other["advertiser_id"] == F.col("advertiser_id"), -math.inf).otherwise(smoothed)
+
     return (
-        linked.select(F.inline(F.array_distinct(ends)), "weight")
+        linked.union(mirrored)
         .groupBy(F.col("item_a").alias("advertiser_id"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("item_b", walks))).alias("walks"), F.sum(walks).alias("all_walks"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("item_b", "weight"))).alias("walks"),
+            F.sum(F.when(F.col("item_a") != F.col("item_b"), F.col("weight")).otherwise(0.0)).alias("all_walks"),
+        )
+        .withColumn("catalog", catalog)
+        .withColumn("all_known", once_per_row(F.aggregate("catalog.count", F.lit(0).cast("long"), lambda a, b: a + b)))
+        .select("advertiser_id", F.transform("catalog", chance).alias("chances"))
     )

@@ -16,6 +16,9 @@ from touchline.operators.timeline import SLICE_SECONDS, before, ever, look_up
 # Where rows without a time are placed on a timeline: before every real time.
 _BEGINNING_OF_TIME = -(2**48)
 
+# Pairing a key's rows takes quadratic time, so a key counts as hot at a tenth of the usual size.
+_PAIRING_COST = 10
+
 _EVENT_COLUMNS = ("event_timestamp", "event_id", "advertiser_id", "user_id", "event_type")
 
 
@@ -92,7 +95,7 @@ def potential_attributions(events: DataFrame, impressions: DataFrame) -> DataFra
     impression. The work is thus spread over many tasks and follows the size of the output.
     """
     events, shown = complete_rows(events, "event_id", "event_type"), complete_rows(impressions)
-    hot = find_hot_keys(PAIR, events, shown)
+    hot = find_hot_keys(PAIR, events, shown, row_cost=_PAIRING_COST)
     clean = clean_events(events, hot=hot).withColumnRenamed("timestamp", "event_timestamp")
     shown = shown.withColumnRenamed("timestamp", "impression_timestamp")
     keys = list(PAIR)

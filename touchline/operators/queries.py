@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import attribution, dedupe, exposure
+from touchline.operators.logs import CLICK, of_other_types, of_type
 from touchline.sources.activity import json_integer, split_activity_log
 from touchline.sources.tables import read_events, read_impressions, read_logs, read_table
 
@@ -10,6 +11,16 @@ from touchline.sources.tables import read_events, read_impressions, read_logs, r
 ACTIVITY_LOG_ADVERTISERS = 3
 
 
+def click_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the event log that deduplication applies to."""
+    return of_type(read_events(spark, data_dir), CLICK)
+
+
+def non_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed events that pass deduplication untouched."""
+    return of_other_types(read_events(spark, data_dir), CLICK)
+
+
 def dedupe_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks that do not repeat one under the same event id within a minute."""
     return dedupe.dedupe_clicks(read_events(spark, data_dir))
@@ -30,6 +41,11 @@ def grouped_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.exposure_history(read_impressions(spark, data_dir))
 
 
+def daily_exposure_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exposure history in rows of one day each, which stay small for any user."""
+    return exposure.daily_exposure_history(read_impressions(spark, data_dir))
+
+
 def event_impression_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event with the number of impressions its user saw, in all and before it."""
     return exposure.count_exposure(*read_logs(spark, data_dir))

@@ -6,7 +6,7 @@ only how the work is split. Every operator returns the same rows for any choice.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row has a hot key; never null."""
         key = [F.col(field.name).cast(field.dataType) for field in self.columns]
@@ -49,23 +49,22 @@ class HotKeys:
         keys = self.columns.names
         if not self:
             return rows.join(per_key, keys, how)
-        is_hot = self.is_hot
-        ordinary = rows.where(~is_hot).join(per_key, keys, how)
-        return ordinary.unionByName(rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), keys, how))
+        ordinary = rows.where(~self.is_hot).join(per_key, keys, how)
+        hot = rows.where(self.is_hot).join(F.broadcast(per_key.where(self.is_hot)), keys, how)
+        return ordinary.unionByName(hot)
 
 
-def find_hot_keys(keys: Sequence[str], *logs: DataFrame) -> HotKeys:
+def find_hot_keys(keys: Sequence[str], *logs: DataFrame, row_cost: int = 1) -> HotKeys:
     """Estimate which values of ``keys`` have ``spark.touchline.hotKeyRows`` rows or more in ``logs``.
 
     This runs one small job that reads only the key columns, so give it stored tables rather than
-    the results of costly steps.
+    the results of costly steps. Operators that do much work per row lower the bar with ``row_cost``.
     """
-    hot_rows = int(logs[0].sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = int(logs[0].sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))) / row_cost
     fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
-    rows = reduce(DataFrame.union, (log.select(*keys) for log in logs))
+    rows = reduce(DataFrame.union, (log.select(*keys).sample(fraction, seed=0) for log in logs))
     largest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("hash"))
+        rows.groupBy(F.xxhash64(*keys).alias("hash"))
         .count()
         .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"), "hash")

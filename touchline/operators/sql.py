@@ -3,6 +3,10 @@
 COMPLETE = "timestamp IS NOT NULL AND advertiser_id IS NOT NULL AND user_id IS NOT NULL"
 
 
+def utc_day(seconds: str) -> str:
+    return f"(DATE '1970-01-01' + floor({seconds} / 86400)::INTEGER)"
+
+
 def kept_times(range_seconds: str = "60") -> str:
     """An aggregate that yields one row per time that is no repeat within its group."""
     return f"""unnest(list_reduce(
@@ -42,6 +46,10 @@ STEPS = attribution_steps()
 EVENTS_AND_USERS = """
 SELECT advertiser_id, event_type, count(*) AS events, count(DISTINCT user_id) AS users FROM attributions GROUP BY ALL"""
 
+CLICK_EVENTS = "SELECT * REPLACE (timestamp::BIGINT AS timestamp) FROM ad_events WHERE event_type = 'click'"
+
+NON_CLICK_EVENTS = "SELECT * REPLACE (timestamp::BIGINT AS timestamp) FROM ad_events WHERE event_type <> 'click'"
+
 DEDUPE_CLICKS = f"WITH {STEPS} SELECT * FROM kept_clicks"
 
 DEDUPE_CLICKS_BY_USER = f"""
@@ -60,6 +68,11 @@ SELECT advertiser_id, user_id,
        coalesce(list_sort(list(timestamp::BIGINT) FILTER (timestamp IS NOT NULL)), []) AS impression_timestamp_list
 FROM ad_impressions GROUP BY advertiser_id, user_id"""
 
+DAILY_EXPOSURE_HISTORY = f"""
+SELECT advertiser_id, user_id, {utc_day("timestamp")} AS day, count(*) AS impressions,
+       list_sort(list(DISTINCT timestamp::BIGINT)) AS impression_seconds
+FROM ad_impressions WHERE {COMPLETE} GROUP BY 1, 2, 3"""
+
 EVENT_IMPRESSION_JOIN = f"""
 WITH {STEPS},
 exposure AS (

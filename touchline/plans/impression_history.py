@@ -7,7 +7,7 @@ from touchline.functions.times import monday_of, utc_date
 from touchline.operators.logs import is_complete
 from touchline.session import materialize
 from touchline.sinks.table import INSERT, UPDATE, StoredTable
-from touchline.sources.feeds import parse_line
+from touchline.sources.feeds import parse_lines
 from touchline.sources.schemas import IMPRESSION
 
 IMPRESSION_KEY = ("timestamp", "advertiser_id", "creative_id", "user_id")
@@ -62,8 +62,7 @@ def merge_deliveries(history: StoredTable, lines: DataFrame) -> DataFrame:
     merged_files = history.read_attachment("files", "file_name string, delivery_day date")
     new_files = materialize(lines.select(*_DELIVERY).distinct().join(merged_files, list(_DELIVERY), "anti"))
     new_lines = lines.join(new_files, list(_DELIVERY), "semi")
-    parsed = new_lines.select(F.inline(F.array(parse_line("line", IMPRESSION))), "delivery_day")
-    delivered = materialize(_combined(_as_history_rows(parsed)))
+    delivered = materialize(_combined(_as_history_rows(parse_lines(new_lines, IMPRESSION))))
 
     weeks = [row["week"] for row in delivered.select("week").distinct().collect()]
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import epoch_seconds
 from touchline.operators.logs import of_other_types, of_type
+from touchline.session import materialize
 
 
 def json_integer(document: Column | str, name: str) -> Column:
@@ -15,13 +16,17 @@ def json_integer(document: Column | str, name: str) -> Column:
 def split_activity_log(
     activity: DataFrame, advertiser: Column, time_column: str = "ts", impression_type: str = "view"
 ) -> tuple[DataFrame, DataFrame]:
-    """Events and impressions from a log with ``event_id``, ``user_id``, ``event_type`` and a time."""
-    rows = activity.select(
+    """Events and impressions from a log with ``event_id``, ``user_id``, ``event_type`` and a time.
+
+    The adapted rows are stored, so that ``advertiser`` is worked out once however often they are read.
+    """
+    adapted = activity.select(
         epoch_seconds(time_column, activity.schema[time_column].dataType).alias("timestamp"),
         F.col("event_id").cast("string"),
         advertiser.alias("advertiser_id"),
         F.col("user_id").cast("string"),
         "event_type",
     )
+    rows = materialize(adapted)
     impressions = of_type(rows, impression_type).select("timestamp", "advertiser_id", "user_id")
     return of_other_types(rows, impression_type), impressions

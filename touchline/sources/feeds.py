@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from touchline.functions.evaluation import once_per_row
 from touchline.operators.logs import REQUIRED_FIELDS
 from touchline.sources.schemas import feed_schema
 
@@ -26,15 +27,17 @@ def watch_feed(spark: SparkSession, feed: str, folder: str, **options: str) -> D
     return spark.readStream.schema(feed_schema(feed)).options(**CSV_DIALECT, **options).csv(folder)
 
 
-def parse_line(line: Column | str, feed: str) -> Column:
-    """A struct of the typed fields of one raw line, by the rules of :func:`read_feed`."""
-    return F.from_csv(line, feed_schema(feed).simpleString(), CSV_DIALECT)
+def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """Replace the raw ``line`` column by the feed's typed fields, by the rules of :func:`read_feed`."""
+    fields = once_per_row(F.from_csv("line", feed_schema(feed).toDDL(), CSV_DIALECT))
+    parsed = lines.where(F.trim("line") != "").withColumn("line", fields)
+    return parsed.select("line.*", "*").drop("line")
 
 
 def check_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Add to a table of raw ``line`` texts the typed ``fields`` and a ``reason`` to reject, or null.
 
-    The reason is the first that applies of ``blank``, ``header``, ``field_count``, ``bad_number``
+    The reason is the first that applies of ``blank``, ``field_count``, ``header``, ``bad_number``
     and ``missing_value``.
     """
     schema = feed_schema(feed)
@@ -52,13 +55,13 @@ def check_lines(lines: DataFrame, feed: str) -> DataFrame:
     required = [name for name in schema.names if name in REQUIRED_FIELDS]
     reason = (
         F.when(F.trim("line") == "", "blank")
-        .when(texts(schema.names) == F.lit(schema.names), "header")
         .when(F.col("text.misfit").isNotNull(), "field_count")
+        .when(texts(schema.names) == F.lit(schema.names), "header")
         .when(F.exists(texts(numbers), is_no_number), "bad_number")
         .when(F.exists(texts(required), lambda text: text.isNull()), "missing_value")
     )
     fields = F.struct(*(F.col("text")[field.name].try_cast(field.dataType).alias(field.name) for field in schema))
-    return lines.withColumn("text", split).withColumns({"fields": fields, "reason": reason}).drop("text")
+    return lines.withColumn("text", once_per_row(split)).withColumns({"fields": fields, "reason": reason}).drop("text")
 
 
 def restore_files(lines: DataFrame, folder: str) -> str:

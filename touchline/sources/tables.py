@@ -2,9 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Declaring the layouts saves a job per read. Spark widens files that hold narrower integers.
+_LINES = "file_name string, line_no bigint, line string, delivery_day date"
+TABLE_SCHEMAS = {
+    "ad_events": (
+        "timestamp bigint, event_id string, advertiser_id bigint, user_id string, event_type string, delivery_day date"
+    ),
+    "ad_impressions": "timestamp bigint, advertiser_id bigint, creative_id bigint, user_id string, delivery_day date",
+    "event_lines": _LINES,
+    "impression_lines": _LINES,
+    "user_links": "timestamp bigint, user_id string, linked_user_id string",
+    "advertisers": (
+        "advertiser_id bigint, advertiser_name string, time_zone string, "
+        "click_window_days bigint, view_window_days bigint, frequency_cap bigint"
+    ),
+    "creatives": "creative_id bigint, advertiser_id bigint, campaign_id bigint, channel string, cpm_cents bigint",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table with its declared layout, or with the layout of its files if it has none."""
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +49,8 @@ def read_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed ad: owner, campaign, channel and price."""
     return read_table(spark, data_dir, "creatives")
+
+
+def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stream of the files that are added to a table, which must be a folder."""
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.times import utc_date
-from touchline.operators.attribution import ATTRIBUTION_KEY, REPORT_KEY, count_events_and_users
+from touchline.operators.attribution import ATTRIBUTION_KEY, REPORT_KEY, attribute, count_events_and_users
 from touchline.operators.logs import complete_rows
 from touchline.plans.upsert import attribution_table, recompute_pairs
 from touchline.session import materialize
@@ -40,12 +40,13 @@ class LiveAttributions(LiveTable):
         """Add a batch to the history; return its pairs' attributions without it and with it."""
         self.events.write(complete_rows(rows_of(batch, EVENT), "event_id", "event_type"), version)
         self.impressions.write(complete_rows(rows_of(batch, IMPRESSION).drop("event_type")), version)
+        events, impressions = self.events.read(), self.impressions.read()
+        if version == 0:
+            return self.attributions.read(before=version), attribute(events, impressions)
         arrivals = self.events.read_version(version).unionByName(
             self.impressions.read_version(version), allowMissingColumns=True
         )
-        return recompute_pairs(
-            self.attributions, self.events.read(), self.impressions.read(), arrivals, scratch, version
-        )
+        return recompute_pairs(self.attributions, events, impressions, arrivals, scratch, version)
 
 
 class LiveReports(LiveAttributions):

@@ -1,9 +1,9 @@
 """What each live table must hold in the end, stated in plain DuckDB SQL. Tests compare against it."""
 
-from touchline.operators.sql import COMPLETE, EFFECTIVE_ATTRIBUTION, EVENTS_AND_USERS, STEPS, attribution_steps
+from touchline.operators.sql import COMPLETE, EFFECTIVE_ATTRIBUTION, EVENTS_AND_USERS, STEPS, attribution_steps, utc_day
 from touchline.sources.sql import PARSED_LINES
 
-_IN_TIME = "delivery_day - (DATE '1970-01-01' + floor(timestamp / 86400)::INTEGER) <= 3"
+_IN_TIME = f"delivery_day - {utc_day('timestamp')} <= 3"
 
 STREAM_LOAD_EVENT_FILES = f"""
 WITH {PARSED_LINES}
