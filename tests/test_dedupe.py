@@ -60,4 +60,5 @@ def test_cleaning_passes_other_types_and_is_idempotent(spark):
 
 def test_kept_clicks_count_what_they_absorbed(spark):
     clicks = [event(time, event_id=f"e{number}") for number, time in enumerate([3590, 3590, 3630, 3650, 3651])]
-    assert rows_of(dedupe_clicks_by_user(event_log(spark, clicks))) == [(1, "u", 3590, 4, 3650), (1, "u", 3651, 1, 3651)]
+    kept = dedupe_clicks_by_user(event_log(spark, clicks))
+    assert rows_of(kept) == [(1, "u", 3590, 4, 3650), (1, "u", 3651, 1, 3651)]

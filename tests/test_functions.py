@@ -67,7 +67,9 @@ def test_only_iana_names_are_zones(spark):
     assert [row[0] for row in zones.collect() if row[0] is not None] == ["Asia/Kolkata", "UTC"]
 
 
-@pytest.mark.parametrize("time", ["TIMESTAMP_NTZ '1969-12-31 23:59:58.5'", "TIMESTAMP '1969-12-31 23:59:58.5Z'", "-1.5"])
+@pytest.mark.parametrize(
+    "time", ["TIMESTAMP_NTZ '1969-12-31 23:59:58.5'", "TIMESTAMP '1969-12-31 23:59:58.5Z'", "-1.5"]
+)
 def test_epoch_seconds_round_down(spark, time):
     rows = spark.sql(f"SELECT {time} AS time")
     assert rows.select(epoch_seconds("time", rows.schema["time"].dataType)).first()[0] == -2

@@ -88,7 +88,9 @@ def test_an_unfinished_report_is_not_published(spark, tmp_path):
     assert not (tmp_path / "report.csv").exists()
 
 
-@pytest.mark.parametrize("change", [{"events_path": ""}, {"output_dir": None}, {"partitions": 0}, {"range_seconds": -1}])
+@pytest.mark.parametrize(
+    "change", [{"events_path": ""}, {"output_dir": None}, {"partitions": 0}, {"range_seconds": -1}]
+)
 def test_bad_arguments_are_refused(job, change):
     with pytest.raises(ValueError):
         replace(job, **change)

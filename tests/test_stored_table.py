@@ -2,8 +2,9 @@ import pytest
 
 from tests.compare import rows_of
 from tests.faults import failing_commit
+from touchline.operators.incremental import differences
 from touchline.sinks import table as table_module
-from touchline.sinks.table import StoredTable, differences
+from touchline.sinks.table import StoredTable
 
 SCHEMA = "name string, value long"
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from touchline.functions.times import DAY, HOUR, WEEK
 from touchline.operators.attribution import REPORT_KEY, claim_impressions, count_events_and_users, lag_seconds
 from touchline.operators.dedupe import CLICK_KEYS, clean_events, drop_repeats
-from touchline.operators.logs import CLICK, PAIR, complete_rows, is_complete, of_other_types, of_type
+from touchline.operators.logs import CLICK, PAIR, complete_events, complete_rows, is_complete, of_other_types, of_type
 from touchline.operators.skew import HotKeys, find_hot_keys
-from touchline.operators.timeline import before, ever, look_up
+from touchline.operators.timeline import annotate, before, ever, look_up
+from touchline.session import empty_table
 
 LOOKBACKS = (HOUR, DAY, WEEK, 30 * DAY)
 REPEAT_RANGES = (0, 10, 60, 300, 3600)
@@ -29,14 +30,17 @@ def outcomes(events: DataFrame, impressions: DataFrame) -> DataFrame:
     The outcomes are ``incomplete``, ``repeated_click``, ``never_exposed``, ``no_earlier_impression``,
     ``attributed`` and ``already_claimed``.
     """
-    usable, shown = complete_rows(events, "event_id", "event_type"), complete_rows(impressions)
-    hot = find_hot_keys(PAIR, usable, shown)
-    seconds = clean_events(usable, hot=hot).groupBy(*PAIR, "event_type", "timestamp").count()
-    claims = (
-        look_up(seconds, shown, PAIR, hot, taken=before(F.max, "timestamp"), exposed=ever(F.max, F.lit(True)))
-        .groupBy(*PAIR, "event_type", "taken", "exposed")
-        .agg(F.sum("count").alias("clean"))
-    )
+
+    def clean_rows_per_claim(route: HotKeys, usable: DataFrame, shown: DataFrame) -> DataFrame:
+        clean = clean_events(usable, hot=route).drop("event_id")
+        return (
+            annotate(clean, shown, PAIR, route, taken=before(F.max, "timestamp"), exposed=ever(F.max, F.lit(True)))
+            .groupBy(*PAIR, "event_type", "taken", "exposed")
+            .agg(F.count("*").alias("clean"))
+        )
+
+    logs = complete_events(events), complete_rows(impressions)
+    claims = find_hot_keys(PAIR, *logs).per_route(clean_rows_per_claim, *logs)
     raw = events.select(*REPORT_KEY, is_complete(events).alias("complete"))
 
     clean, taken, exposed = F.col("clean"), F.col("taken"), F.col("exposed")
@@ -113,7 +117,7 @@ def reports_as_of(events: DataFrame, impressions: DataFrame, dates: Sequence[dat
     """
     if not dates:
         schema = "as_of date, advertiser_id bigint, event_type string, events bigint, users bigint"
-        return events.sparkSession.createDataFrame([], schema)
+        return empty_table(events.sparkSession, schema)
     events = complete_rows(events, "event_id", "event_type", "delivery_day")
     shown = complete_rows(impressions, "delivery_day")
     hot = find_hot_keys(PAIR, events, shown)

@@ -14,8 +14,8 @@ from touchline.operators.journeys import (
     opening_touch,
 )
 from touchline.operators.logs import PAIR, purchases, touches
-from touchline.operators.skew import find_hot_keys
-from touchline.operators.timeline import after, at_or_after, at_or_before, before, look_up
+from touchline.operators.skew import HotKeys, find_hot_keys
+from touchline.operators.timeline import after, at_or_after, at_or_before, before, look_up, running
 from touchline.session import materialize
 
 # The players of the Shapley game. Any channel not named here counts as the last one.
@@ -27,26 +27,26 @@ END_TOUCH_SHARE = 0.4
 
 def purchase_journeys(events: DataFrame, impressions: DataFrame) -> DataFrame:
     """Each purchase with its number for that user and the size and both ends of its journey."""
-    hot = find_hot_keys(PAIR, purchases(events), touches(impressions))
-    bought = purchases(events).distinct()
-    numbered = look_up(bought, bought, PAIR, hot, purchase_no=at_or_before(F.sum, F.lit(1)))
-    journeys = (
-        journey_creatives(events, impressions, hot)
-        .groupBy(*JOURNEY)
-        .agg(
-            F.sum("touches").alias("touches"),
-            F.count("*").alias("creative_count"),
-            opening_touch()["first_timestamp"].alias("first_timestamp"),
-            opening_touch()["creative_id"].alias("first_creative_id"),
-            closing_touch()["last_timestamp"].alias("last_timestamp"),
-            closing_touch()["creative_id"].alias("last_creative_id"),
+
+    def described(route: HotKeys, events: DataFrame, impressions: DataFrame) -> DataFrame:
+        numbered = running(purchases(events).distinct(), PAIR, route, purchase_no=at_or_before(F.sum, F.lit(1)))
+        journeys = (
+            journey_creatives(events, impressions, route)
+            .groupBy(*JOURNEY)
+            .agg(
+                F.sum("touches").alias("touches"),
+                F.count("*").alias("creative_count"),
+                opening_touch()["first_timestamp"].alias("first_timestamp"),
+                opening_touch()["creative_id"].alias("first_creative_id"),
+                closing_touch()["last_timestamp"].alias("last_timestamp"),
+                closing_touch()["creative_id"].alias("last_creative_id"),
+            )
         )
-    )
-    return (
-        numbered.withColumnRenamed("timestamp", "purchase_timestamp")
-        .join(journeys, ["advertiser_id", "user_id", "purchase_timestamp"], "left")
-        .fillna(0, ["touches", "creative_count"])
-    )
+        purchase = ["advertiser_id", "user_id", "purchase_timestamp"]
+        return numbered.withColumnRenamed("timestamp", "purchase_timestamp").join(journeys, purchase, "left")
+
+    hot = find_hot_keys(PAIR, purchases(events), touches(impressions))
+    return hot.per_route(described, events, impressions).fillna(0, ["touches", "creative_count"])
 
 
 def multi_touch_credit(events: DataFrame, impressions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.attribution import attribute, count_events_and_users
 from touchline.operators.components import connected_components
-from touchline.operators.logs import complete_rows
+from touchline.operators.logs import stack_logs, unstack_logs
 from touchline.operators.skew import find_hot_keys
 from touchline.session import materialize
 
@@ -23,13 +23,12 @@ def cross_device_reports(events: DataFrame, impressions: DataFrame, persons: Dat
     An id without links is a person of its own. Hot keys are looked for again after the ids are
     replaced, because one shared terminal can make a huge person out of ordinary users.
     """
-    events, impressions = complete_rows(events, "event_id", "event_type"), complete_rows(impressions)
-    hot = find_hot_keys(["user_id"], events, impressions)
+    logs = stack_logs(events, impressions)
     renamed = persons.where("user_id != person_id").select("user_id", "person_id")
-
-    def by_person(log: DataFrame) -> DataFrame:
-        joined = hot.join(log, renamed, "left")
-        return materialize(joined.withColumn("user_id", F.coalesce("person_id", "user_id")).drop("person_id"))
-
-    figures = count_events_and_users(attribute(by_person(events), by_person(impressions)))
-    return figures.withColumnRenamed("users", "persons")
+    by_person = materialize(
+        find_hot_keys(["user_id"], logs)
+        .join(logs, renamed, "left")
+        .withColumn("user_id", F.coalesce("person_id", "user_id"))
+        .drop("person_id")
+    )
+    return count_events_and_users(attribute(*unstack_logs(by_person))).withColumnRenamed("users", "persons")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from touchline.functions.times import DAY, WEEK, monday_of, utc_date
 from touchline.operators.attribution import REPORT_KEY, attribute_to_creatives, lag_seconds, latest_then_smallest
 from touchline.operators.logs import CLICK, CREATIVE, PAIR, PURCHASE, VISIT, clicks, complete_rows, of_type, purchases
-from touchline.operators.skew import find_hot_keys
-from touchline.operators.timeline import at_or_before, before, ever, look_up
+from touchline.operators.skew import HotKeys, find_hot_keys
+from touchline.operators.timeline import at_or_before, before, ever, look_up, running
 from touchline.session import materialize
 
 
@@ -75,15 +75,13 @@ def lag_percentiles(attributions: DataFrame, percents: Sequence[int] = (50, 90,
     They are read off a running count over a histogram of lags, so no task holds a group's lags.
     """
     histogram = materialize(attributions.groupBy(*REPORT_KEY, lag_seconds().alias("timestamp")).count())
-    running = look_up(
-        histogram, histogram, REPORT_KEY, so_far=at_or_before(F.sum, "count"), total=ever(F.sum, "count")
-    )
+    counted = running(histogram, REPORT_KEY, so_far=at_or_before(F.sum, "count"), total=ever(F.sum, "count"))
     lag = F.col("timestamp")
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, lag)).alias(f"p{percent}_lag")
 
-    return running.groupBy(*REPORT_KEY).agg(
+    return counted.groupBy(*REPORT_KEY).agg(
         F.sum("count").alias("events"),
         (F.sum(lag.cast("double") * F.col("count")) / F.sum("count")).alias("mean_lag"),
         *map(percentile, percents),
@@ -122,10 +120,17 @@ def cross_advertiser_last_touch(events: DataFrame, impressions: DataFrame) -> Da
 
     In a shared second the purchase's own advertiser wins, and otherwise the smallest id.
     """
-    bought, shown = purchases(events), complete_rows(impressions)
-    hot = find_hot_keys(["user_id"], bought, shown)
-    own = materialize(look_up(bought, shown, PAIR, hot, own=before(F.max, "timestamp")))
-    latest = look_up(own, shown, ["user_id"], hot, seen=before(F.max, latest_then_smallest("advertiser_id")))
+    is_view = F.col("is_view")
+    logs = purchases(events).unionByName(
+        complete_rows(impressions).withColumn("is_view", F.lit(True)), allowMissingColumns=True
+    )
+
+    def last_seen(route: HotKeys, rows: DataFrame) -> DataFrame:
+        any_ad = before(F.max, F.when(is_view, latest_then_smallest("advertiser_id")))
+        own_ad = before(F.max, F.when(is_view, F.col("timestamp")))
+        return running(running(rows, ["user_id"], route, seen=any_ad), PAIR, route, own=own_ad)
+
+    latest = find_hot_keys(["user_id"], logs).per_route(last_seen, logs).where(is_view.isNull())
     winner = F.when(F.col("own") == F.col("seen.timestamp"), F.col("advertiser_id")).otherwise(
         F.col("seen.advertiser_id")
     )
@@ -136,16 +141,24 @@ def cross_advertiser_last_touch(events: DataFrame, impressions: DataFrame) -> Da
 
 def post_purchase_impressions(events: DataFrame, impressions: DataFrame, within_seconds: int = WEEK) -> DataFrame:
     """Per creative, the impressions wasted on users who had just bought from the advertiser."""
-    shown = look_up(
-        complete_rows(impressions, "creative_id"), purchases(events), PAIR, bought=before(F.max, "timestamp")
-    )
-    wasted = F.col("timestamp") - F.col("bought") <= within_seconds
+
+    def per_user(route: HotKeys, shown: DataFrame, bought: DataFrame) -> DataFrame:
+        wasted = F.col("timestamp") - F.col("bought") <= within_seconds
+        return (
+            look_up(shown, bought, PAIR, route, bought=before(F.max, "timestamp"))
+            .groupBy(*PAIR, "creative_id")
+            .agg(F.count("*").alias("impressions"), F.count_if(wasted).alias("wasted"))
+        )
+
+    logs = complete_rows(impressions, "creative_id"), purchases(events)
     return (
-        shown.groupBy(*CREATIVE)
+        find_hot_keys(PAIR, *logs)
+        .per_route(per_user, *logs)
+        .groupBy(*CREATIVE)
         .agg(
-            F.count("*").alias("impressions"),
-            F.count_if(wasted).alias("wasted"),
-            F.count_distinct(F.when(wasted, F.col("user_id"))).alias("wasted_users"),
+            F.sum("impressions").alias("impressions"),
+            F.sum("wasted").alias("wasted"),
+            F.count_if(F.col("wasted") > 0).alias("wasted_users"),
         )
         .withColumn("wasted_share", F.col("wasted") / F.col("impressions"))
     )

@@ -17,6 +17,9 @@ THETA_PRECISION = 16
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
+# Every input partition yields a summary. Of the larger kinds, no task merges more than this many.
+_SUMMARIES_PER_MERGE = 4096
+
 
 def _user_sketch() -> Column:
     # Sketches skip the empty text, so ids are hashed to numbers first.
@@ -70,8 +73,11 @@ def estimate_overlap(impressions: DataFrame, groups: int = 4) -> DataFrame:
     """
     sketches = materialize(
         impressions.dropna(subset=PAIR)
-        .groupBy("advertiser_id")
+        .withColumn("merge", F.floor(F.spark_partition_id() / _SUMMARIES_PER_MERGE))
+        .groupBy("advertiser_id", "merge")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), THETA_PRECISION).alias("sketch"))
+        .groupBy("advertiser_id")
+        .agg(F.theta_union_agg("sketch", THETA_PRECISION).alias("sketch"))
     )
 
     def side(own: str, other: str) -> DataFrame:
@@ -101,7 +107,8 @@ def heavy_users(impressions: DataFrame, share: float = 0.001) -> DataFrame:
     counts just those candidates, and everyone else together.
     """
     users = impressions.select("user_id").dropna()
-    candidates = users.freqItems(["user_id"], share / 2).select(F.explode("user_id_freqItems").alias("candidate"))
+    summary = users.coalesce(_SUMMARIES_PER_MERGE).freqItems(["user_id"], share / 2)
+    candidates = summary.select(F.explode("user_id_freqItems").alias("candidate"))
     counts = materialize(
         users.join(F.broadcast(candidates), F.col("user_id") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("user_id"))

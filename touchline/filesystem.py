@@ -13,10 +13,17 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -25,11 +32,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     file_system, location = _locate(spark, path)
@@ -44,9 +46,7 @@ def move_into_place(spark: SparkSession, source: str, target: str) -> None:
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(
-        file_system.makeQualified(hadoop.Path(source)), file_system.makeQualified(location), options
-    )
+    context.rename(file_system.makeQualified(hadoop.Path(source)), file_system.makeQualified(location), options)
 
 
 @contextmanager

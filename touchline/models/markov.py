@@ -5,9 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.journeys import JOURNEY, ends_in_purchase, journey_touches
 from touchline.operators.logs import PAIR, purchases, touches
-from touchline.operators.skew import find_hot_keys
-from touchline.operators.timeline import after, look_up
+from touchline.operators.skew import HotKeys, find_hot_keys
+from touchline.operators.timeline import after, running
 from touchline.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -18,21 +19,23 @@ def transition_counts(events: DataFrame, impressions: DataFrame) -> DataFrame:
 
     A null next creative is the end of the journey, and ``bought`` says how many of those ends are purchases.
     """
-    shown, bought = touches(impressions), purchases(events)
-    facts = shown.withColumn("touch", F.struct("timestamp", "creative_id")).unionByName(
-        bought.withColumn("purchase", F.col("timestamp")), allowMissingColumns=True
-    )
-    hot = find_hot_keys(PAIR, shown, bought)
-    ahead = look_up(shown, facts, PAIR, hot, touch=after(F.min, "touch"), purchase=after(F.min, "purchase"))
 
-    same_second = F.lead("creative_id").over(Window.partitionBy(*PAIR, "timestamp").orderBy("creative_id"))
-    goes_on = F.col("purchase").isNull() | (F.col("touch.timestamp") < F.col("purchase"))
+    def with_successor(route: HotKeys, events: DataFrame, impressions: DataFrame) -> DataFrame:
+        path = journey_touches(events, impressions, route)
+        if not route:
+            in_order = Window.partitionBy(*JOURNEY).orderBy("timestamp", "creative_id")
+            return path.withColumn("next_creative_id", F.lead("creative_id").over(in_order))
+        ahead = running(path, JOURNEY, route, later=after(F.min, F.struct("timestamp", "creative_id")))
+        same_second = F.lead("creative_id").over(Window.partitionBy(*PAIR, "timestamp").orderBy("creative_id"))
+        return ahead.withColumn("next_creative_id", F.coalesce(same_second, "later.creative_id")).drop("later")
+
     return (
-        ahead.withColumn("next_creative_id", F.coalesce(same_second, F.when(goes_on, F.col("touch.creative_id"))))
+        find_hot_keys(PAIR, touches(impressions), purchases(events))
+        .per_route(with_successor, events, impressions)
         .groupBy("advertiser_id", "creative_id", "next_creative_id")
         .agg(
             F.count("*").alias("steps"),
-            F.count_if(F.col("next_creative_id").isNull() & F.col("purchase").isNotNull()).alias("bought"),
+            F.count_if(F.col("next_creative_id").isNull() & ends_in_purchase()).alias("bought"),
         )
     )
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from touchline.functions.times import DAY, MINUTE, WEEK
 from touchline.models.logistic import fit_probability
 from touchline.operators.logs import CLICK, PAIR, PURCHASE, VISIT, clicks, complete_rows, touches, with_long_time
-from touchline.operators.skew import find_hot_keys
-from touchline.operators.timeline import after, before, look_up
+from touchline.operators.skew import HotKeys, find_hot_keys
+from touchline.operators.timeline import after, before, running
 from touchline.session import materialize
 
 # A click rate is smoothed as if this many more impressions had earned one more click.
@@ -29,28 +29,9 @@ def predict_clicks(
     The model knows the user's click rate so far, their earlier clicks with this advertiser and the
     creative's click rate. No feature looks at or beyond the impression's own second.
     """
-    shown, clicked = touches(impressions), clicks(events)
-    hot = find_hot_keys(["user_id"], shown, clicked)
-    by_pair = look_up(
-        shown,
-        clicked,
-        PAIR,
-        hot,
-        next_click=after(F.min, "timestamp"),
-        last_click=before(F.max, "timestamp"),
-        pair_clicks=before(F.sum, F.lit(1)),
-    )
-    by_pair = materialize(by_pair)
-    history = by_pair.select("user_id", "timestamp", F.lit(1).alias("view")).unionByName(
-        clicked.select("user_id", "timestamp", F.lit(1).alias("click")), allowMissingColumns=True
-    )
-    by_user = look_up(
-        by_pair, history, ["user_id"], hot, user_views=before(F.sum, "view"), user_clicks=before(F.sum, "click")
-    )
     time = F.col("timestamp")
     examples = (
-        materialize(by_user)
-        .fillna(0, ["pair_clicks", "user_views", "user_clicks"])
+        materialize(_impressions_with_history(events, impressions))
         .withColumn("clicked", F.coalesce(F.col("next_click") - time <= within_seconds, F.lit(False)))
         .withColumn("fold", F.when(time < cutoff, F.pmod(F.xxhash64("user_id"), _FOLDS)).otherwise(_FOLDS))
     )
@@ -70,6 +51,33 @@ def predict_clicks(
     )
 
 
+def _impressions_with_history(events: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Each distinct impression with the clicks around it and its user's earlier views and clicks."""
+    is_click = F.col("creative_id").isNull()
+    click_time, one_click = F.when(is_click, F.col("timestamp")), is_click.cast("long")
+
+    def with_history(route: HotKeys, rows: DataFrame) -> DataFrame:
+        by_user = running(
+            rows, ["user_id"], route, user_views=before(F.sum, 1 - one_click), user_clicks=before(F.sum, one_click)
+        )
+        return running(
+            by_user,
+            PAIR,
+            route,
+            last_click=before(F.max, click_time),
+            pair_clicks=before(F.sum, one_click),
+            next_click=after(F.min, click_time),
+        )
+
+    logs = touches(impressions).unionByName(clicks(events), allowMissingColumns=True)
+    return (
+        find_hot_keys(["user_id"], logs)
+        .per_route(with_history, logs)
+        .where(~is_click)
+        .fillna(0, ["pair_clicks", "user_views", "user_clicks"])
+    )
+
+
 def _creative_appeal(examples: DataFrame, in_training: Column, label: Column) -> DataFrame:
     """Log ratio of each creative's training click rate to the overall one, for each fold of users.
 

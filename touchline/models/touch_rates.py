@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import DAY, HOUR, WEEK
 from touchline.operators.journeys import JOURNEY, ends_in_purchase, journey_creatives, journey_touches
-from touchline.operators.logs import CREATIVE, observed_period
-from touchline.operators.skew import broadcast_if_small, find_hot_keys
-from touchline.operators.timeline import before, look_up
+from touchline.operators.logs import CREATIVE, PAIR, observed_period, purchases, touches
+from touchline.operators.skew import HotKeys, broadcast_if_small, find_hot_keys
+from touchline.operators.timeline import before, ever, running
 from touchline.session import materialize, scratch_folder
 
 # A touch's effect is learned separately up to each of these ages in seconds, and for anything older.
@@ -23,6 +23,8 @@ AGE_LIMITS = (HOUR, DAY, 3 * DAY, WEEK)
 # Places in a journey are told apart up to this one, which also stands for all later ones.
 LAST_POSITION = 4
 
+_TIMINGS = LAST_POSITION * (len(AGE_LIMITS) + 1)
+
 # Each learned factor is pulled towards its group's with the weight of this many purchases.
 _PRIOR_PURCHASES = 5.0
 
@@ -42,14 +44,14 @@ def _share_purchases(
 ) -> DataFrame:
     """Each ``entry`` of each journey with its ``credit``, in proportion to ``weight`` times its ``rate``.
 
-    ``rates`` has a row for each of the ``creatives``.
+    ``rates`` gives one ``rate`` to each creative, and ``creatives`` is their number.
     """
 
     def pull(entry: Column) -> Column:
         return weight(entry) * F.col("rates")[entry["creative_id"]]
 
     by_advertiser = rates.groupBy("advertiser_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("creative_id", "rate"))).alias("rates")
+        F.map_from_entries(F.collect_set(F.struct("creative_id", "rate"))).alias("rates")
     )
     total = F.aggregate("pulls", F.lit(0.0), lambda so_far, one: so_far + one)
     return (
@@ -96,7 +98,8 @@ def learned_touch_credit(
     """
     start, end = observed_period(events, impressions)
     channels = creatives.select("creative_id", "channel")
-    placed = materialize(_with_positions(journey_touches(events, impressions)))
+    hot = find_hot_keys(PAIR, purchases(events), touches(impressions))
+    placed = materialize(hot.per_route(_placed_touches, events, impressions))
     age = F.col("purchase_timestamp") - F.col("timestamp")
     credited = placed.where(ends_in_purchase()).withColumn(
         "timing", _timing_no(sum((age > limit).cast("int") for limit in AGE_LIMITS))
@@ -114,27 +117,21 @@ def learned_touch_credit(
         .join(channels, "creative_id", "left")
         .withColumn("weight", F.coalesce("rate", F.lit(1.0)) * factors[F.col("timing")])
     )
-    totals = weighed.groupBy(*JOURNEY).agg(F.sum("weight").alias("total"))
-    return (
-        find_hot_keys(JOURNEY, credited)
-        .join(weighed, totals)
-        .select(
-            "advertiser_id",
-            "user_id",
-            "purchase_timestamp",
-            F.col("timestamp").alias("impression_timestamp"),
-            "creative_id",
-            "channel",
-            "position",
-            (F.col("weight") / F.col("total")).alias("credit"),
-        )
+    return running(weighed, JOURNEY, hot, total=ever(F.sum, "weight")).select(
+        "advertiser_id",
+        "user_id",
+        "purchase_timestamp",
+        F.col("timestamp").alias("impression_timestamp"),
+        "creative_id",
+        "channel",
+        "position",
+        (F.col("weight") / F.col("total")).alias("credit"),
     )
 
 
-def _with_positions(touches: DataFrame) -> DataFrame:
-    """Number each journey's touches from 1; those of one second share a ``position``."""
-    touches = materialize(touches)
-    counted = look_up(touches, touches, JOURNEY, position=before(F.sum, F.lit(1)))
+def _placed_touches(route: HotKeys, events: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Each journey's touches numbered from 1; those of one second share a ``position``."""
+    counted = running(journey_touches(events, impressions, route), JOURNEY, route, position=before(F.sum, F.lit(1)))
     return counted.withColumn("position", F.coalesce("position", F.lit(0)) + 1)
 
 
@@ -162,35 +159,36 @@ def _days_at_risk(placed: DataFrame, start: int, end: int) -> DataFrame:
 def _fit_hazard(journeys: DataFrame, exposure: DataFrame, iterations: int, folder: str) -> tuple[DataFrame, Column]:
     """Each creative's strength as ``rate`` and the array of timing factors, both relative to the average."""
     days, creatives = exposure.agg(F.sum("days"), F.count_distinct(*CREATIVE)).first()
-    purchases = journeys.agg(F.sum("purchases")).first()[0] or 0
-    cells = exposure.withColumns({"expected": F.col("days") * purchases / (days or 1), "rate": F.lit(1.0)})
-    factors = [1.0] * (LAST_POSITION * (len(AGE_LIMITS) + 1))
+    bought = journeys.agg(F.sum("purchases")).first()[0] or 0
+    exposure = exposure.withColumns({"expected": F.col("days") * bought / (days or 1), "credit": F.lit(0.0)})
+    cells, factors = exposure.withColumn("rate", F.lit(1.0)), F.lit([1.0] * _TIMINGS)
 
-    def estimate(group: list[str], known: str, prior: Column | float) -> Column:
-        """Credit over the purchases that the ``known`` factor alone would predict, pulled towards ``prior``."""
+    def strength(group: list[str], prior: Column | float) -> Column:
         window = Window.partitionBy(*group)
-        predicted = F.sum(F.col("expected") * F.col(known)).over(window)
-        return (F.sum("credit").over(window) + _PRIOR_PURCHASES) / (predicted + _PRIOR_PURCHASES / prior)
+        return _shrunk_ratio(F.sum("credit").over(window), F.sum("predicted").over(window), prior)
+
+    creative_strength = strength(["channel", *CREATIVE], prior=strength(["channel"], prior=1.0))
+    timing_factor = _shrunk_ratio(F.sum("credit"), F.sum(F.col("expected") * F.col("rate")), prior=1.0)
 
-    def strengths() -> DataFrame:
-        return cells.select(*CREATIVE, "rate").distinct()
+    def weight(entry: Column) -> Column:
+        return entry["touches"] * factors[entry["timing"]]
 
     for _ in range(iterations):
-        shares = _share_purchases(
-            journeys, strengths(), creatives, lambda entry: entry["touches"] * F.lit(factors)[entry["timing"]]
-        )
-        earned = shares.groupBy("advertiser_id", "entry.creative_id", "entry.timing").agg(
-            F.sum("credit").alias("credit")
-        )
         cells = materialize(
-            cells.drop("credit")
-            .join(earned, [*CREATIVE, "timing"], "left")
-            .fillna(0.0, "credit")
-            .withColumn("factor", estimate(["timing"], "rate", 1.0))
-            .withColumn("channel_rate", estimate(["channel"], "factor", 1.0))
-            .withColumn("rate", estimate(list(CREATIVE), "factor", F.col("channel_rate"))),
+            _share_purchases(journeys, cells, creatives, weight)
+            .select("advertiser_id", "entry.creative_id", "entry.timing", "credit")
+            .unionByName(exposure, allowMissingColumns=True)
+            .groupBy(*CREATIVE, "timing")
+            .agg(F.max("channel").alias("channel"), *(F.sum(name).alias(name) for name in ("credit", "expected")))
+            .withColumn("predicted", F.col("expected") * factors[F.col("timing")])
+            .withColumn("rate", creative_strength),
             folder,
         )
-        for timing, factor in cells.select("timing", "factor").distinct().collect():
-            factors[timing] = factor
-    return materialize(strengths()), F.lit(factors)
+        learned = dict(cells.groupBy("timing").agg(timing_factor).collect())
+        factors = F.lit([learned.get(timing, 1.0) for timing in range(_TIMINGS)])
+    return materialize(cells.select(*CREATIVE, "rate").distinct()), factors
+
+
+def _shrunk_ratio(credit: Column, predicted: Column, prior: Column | float) -> Column:
+    """Earned over predicted purchases, pulled towards ``prior`` where there are few of either."""
+    return (credit + _PRIOR_PURCHASES) / (predicted + _PRIOR_PURCHASES / prior)

@@ -7,12 +7,13 @@
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.dedupe import REPEAT_RANGE_SECONDS, clean_events
-from touchline.operators.logs import PAIR, complete_rows
+from touchline.operators.logs import PAIR, complete_events, complete_rows
 from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.operators.timeline import before, look_up
 
@@ -20,46 +21,38 @@ ATTRIBUTION_KEY = ("advertiser_id", "user_id", "event_type", "impression_timesta
 REPORT_KEY = ("advertiser_id", "event_type")
 
 
-def _candidates(events: DataFrame, range_seconds: int, hot: HotKeys) -> DataFrame:
-    usable = complete_rows(events, "event_id", "event_type")
-    return clean_events(usable, range_seconds, hot=hot).select(
-        "advertiser_id", "user_id", "event_type", "timestamp"
-    )
+def _candidates(events: DataFrame, range_seconds: int, route: HotKeys) -> DataFrame:
+    return clean_events(events, range_seconds, hot=route).select("advertiser_id", "user_id", "event_type", "timestamp")
 
 
-def last_touch(
-    events: DataFrame,
-    impressions: DataFrame,
-    range_seconds: int = REPEAT_RANGE_SECONDS,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Each distinct clean event second and type with its latest earlier ``impression_timestamp``."""
-    shown = complete_rows(impressions)
-    if hot is None:
-        hot = find_hot_keys(PAIR, complete_rows(events), shown)
-    candidates = _candidates(events, range_seconds, hot)
+def _last_touch(route: HotKeys, events: DataFrame, shown: DataFrame, range_seconds: int) -> DataFrame:
+    candidates = _candidates(events, range_seconds, route)
     return (
-        look_up(candidates, shown, PAIR, hot, impression_timestamp=before(F.max, "timestamp"))
+        look_up(candidates, shown, PAIR, route, impression_timestamp=before(F.max, "timestamp"))
         .where("impression_timestamp IS NOT NULL")
         .withColumnRenamed("timestamp", "event_timestamp")
     )
 
 
+def last_touch(events: DataFrame, impressions: DataFrame, range_seconds: int = REPEAT_RANGE_SECONDS) -> DataFrame:
+    """Each distinct clean event second and type with its latest earlier ``impression_timestamp``."""
+    logs = complete_events(events), complete_rows(impressions)
+    return find_hot_keys(PAIR, *logs).per_route(partial(_last_touch, range_seconds=range_seconds), *logs)
+
+
 def claim_impressions(last_touches: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Keep the earliest event per impression and event type, and per value of ``extra`` columns."""
-    return last_touches.groupBy(*ATTRIBUTION_KEY, *extra).agg(
-        F.min("event_timestamp").alias("event_timestamp")
-    )
+    return last_touches.groupBy(*ATTRIBUTION_KEY, *extra).agg(F.min("event_timestamp").alias("event_timestamp"))
 
 
-def attribute(
-    events: DataFrame,
-    impressions: DataFrame,
-    range_seconds: int = REPEAT_RANGE_SECONDS,
-    hot: HotKeys | None = None,
-) -> DataFrame:
+def attribute(events: DataFrame, impressions: DataFrame, range_seconds: int = REPEAT_RANGE_SECONDS) -> DataFrame:
     """From the raw logs to one row per attribution: ``ATTRIBUTION_KEY`` and ``event_timestamp``."""
-    return claim_impressions(last_touch(events, impressions, range_seconds, hot))
+
+    def claims(route: HotKeys, events: DataFrame, shown: DataFrame) -> DataFrame:
+        return claim_impressions(_last_touch(route, events, shown, range_seconds))
+
+    logs = complete_events(events), complete_rows(impressions)
+    return find_hot_keys(PAIR, *logs).per_route(claims, *logs)
 
 
 def latest_then_smallest(id_column: str) -> Column:
@@ -69,16 +62,19 @@ def latest_then_smallest(id_column: str) -> Column:
 
 def attribute_to_creatives(events: DataFrame, impressions: DataFrame) -> DataFrame:
     """Attributions with the ``creative_id`` that earned them: the smallest one shown in that second."""
-    shown = complete_rows(impressions, "creative_id")
-    hot = find_hot_keys(PAIR, complete_rows(events), shown)
-    candidates = _candidates(events, REPEAT_RANGE_SECONDS, hot)
-    last_touches = (
-        look_up(candidates, shown, PAIR, hot, taken=before(F.max, latest_then_smallest("creative_id")))
-        .where("taken IS NOT NULL")
-        .withColumnRenamed("timestamp", "event_timestamp")
-        .select("*", F.col("taken.timestamp").alias("impression_timestamp"), "taken.creative_id")
-    )
-    return claim_impressions(last_touches, ["creative_id"])
+
+    def claims(route: HotKeys, events: DataFrame, shown: DataFrame) -> DataFrame:
+        candidates = _candidates(events, REPEAT_RANGE_SECONDS, route)
+        last_touches = (
+            look_up(candidates, shown, PAIR, route, taken=before(F.max, latest_then_smallest("creative_id")))
+            .where("taken IS NOT NULL")
+            .withColumnRenamed("timestamp", "event_timestamp")
+            .select("*", F.col("taken.timestamp").alias("impression_timestamp"), "taken.creative_id")
+        )
+        return claim_impressions(last_touches, ["creative_id"])
+
+    logs = complete_events(events), complete_rows(impressions, "creative_id")
+    return find_hot_keys(PAIR, *logs).per_route(claims, *logs)
 
 
 def lag_seconds() -> Column:
@@ -103,6 +99,4 @@ def count_of_users(attributions: DataFrame) -> DataFrame:
 
 def count_events_and_users(attributions: DataFrame, by: Sequence[str] = REPORT_KEY) -> DataFrame:
     """Both figures in one pass, as ``events`` and ``users``."""
-    return attributions.groupBy(*by).agg(
-        F.count("*").alias("events"), F.count_distinct("user_id").alias("users")
-    )
+    return attributions.groupBy(*by).agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))

@@ -60,7 +60,7 @@ def _contract(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     both_ways = F.inline(F.array(F.struct("a", "b"), reverse))
     hubs = find_hot_keys(["a"], edges.select(both_ways))
-    share = F.when(hubs.is_hot, F.pmod(F.xxhash64("b"), _HUB_SHARES))
+    share = F.when(F.expr(hubs.condition), F.pmod(F.xxhash64("b"), _HUB_SHARES))
     return (
         (edges.distinct() if hubs else edges)
         .select(both_ways)

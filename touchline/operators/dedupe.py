@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arrays import last_kept_from, thin_out
 from touchline.functions.times import period_no
-from touchline.operators.logs import CLICK, PAIR, of_other_types, of_type, with_long_time
+from touchline.operators.logs import CLICK, LONG_TIME, PAIR, of_other_types, of_type, with_long_time
 from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.operators.timeline import SLICE_SECONDS, at_or_before, look_up
 
@@ -45,24 +45,27 @@ def drop_repeats(
     if isinstance(range_seconds, int) and range_seconds < 0:
         raise ValueError("range_seconds must not be negative")
     gap = F.lit(range_seconds).cast("long")
-    rows = with_long_time(rows.select(*keys, "timestamp").where("timestamp IS NOT NULL"))
+    rows = rows.where("timestamp IS NOT NULL").selectExpr(*keys, LONG_TIME)
     if hot is None:
         hot = find_hot_keys(keys, rows)
     kept_times = F.explode(thin_out(F.col("times"), gap)).alias("timestamp")
-    if not hot:
-        return _distinct_times(rows, keys).select(*keys, kept_times)
-
-    is_hot = hot.is_hot
-    width = F.greatest(gap * _RANGES_PER_SLICE, F.lit(SLICE_SECONDS))
-    own_slice = period_no("timestamp", width)
-    rows = rows.withColumn("slice", F.when(is_hot, own_slice))
-    carried = _carry_over(_distinct_times(rows.where(is_hot), [*keys, "slice"]), keys, gap, width)
-    return (
-        _distinct_times(rows.unionByName(carried), [*keys, "slice"])
-        .select(*keys, "slice", kept_times)
-        .where(F.col("slice").isNull() | (F.col("slice") == own_slice))
-        .drop("slice")
-    )
+
+    def kept(route: HotKeys, rows: DataFrame) -> DataFrame:
+        if not route:
+            return _distinct_times(rows, keys).select(*keys, kept_times)
+        width = F.greatest(gap * _RANGES_PER_SLICE, F.lit(SLICE_SECONDS))
+        own_slice = period_no("timestamp", width)
+        slices = _distinct_times(rows.withColumn("slice", own_slice), [*keys, "slice"])
+        return (
+            slices.unionByName(_carry_over(slices, keys, gap, width))
+            .groupBy(*keys, "slice")
+            .agg(F.flatten(F.sort_array(F.collect_list("times"))).alias("times"))
+            .select(*keys, "slice", kept_times)
+            .where(F.col("slice") == own_slice)
+            .drop("slice")
+        )
+
+    return hot.per_route(kept, rows)
 
 
 def _distinct_times(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -92,7 +95,7 @@ def _carry_over(slices: DataFrame, keys: Sequence[str], gap: Column, width: Colu
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("routes")).alias("routes"))
         .select(*keys, F.explode(slice_ends).alias("timestamp"))
-        .withColumn("slice", period_no("timestamp", width) + 1)
+        .select(*keys, (period_no("timestamp", width) + 1).alias("slice"), F.array("timestamp").alias("times"))
     )
 
 
@@ -121,12 +124,15 @@ def clean_events(
 def dedupe_clicks_by_user(events: DataFrame, range_seconds: int = REPEAT_RANGE_SECONDS) -> DataFrame:
     """Remove double clicks whatever their event ids, and count the rows each kept click absorbed."""
     rows = with_long_time(of_type(events, CLICK).where("timestamp IS NOT NULL"))
-    hot = find_hot_keys(PAIR, rows)
-    seconds = rows.groupBy(*PAIR, "timestamp").count()
-    kept = drop_repeats(rows, PAIR, range_seconds, hot)
-    return (
-        look_up(seconds, kept, PAIR, hot, kept=at_or_before(F.max, "timestamp"))
-        .groupBy("advertiser_id", "user_id", "kept")
-        .agg(F.sum("count").alias("clicks"), F.max("timestamp").alias("last_timestamp"))
-        .withColumnRenamed("kept", "timestamp")
-    )
+
+    def absorbed(route: HotKeys, rows: DataFrame) -> DataFrame:
+        seconds = rows.groupBy(*PAIR, "timestamp").count()
+        kept = drop_repeats(rows, PAIR, range_seconds, route)
+        return (
+            look_up(seconds, kept, PAIR, route, kept=at_or_before(F.max, "timestamp"))
+            .groupBy("advertiser_id", "user_id", "kept")
+            .agg(F.sum("count").alias("clicks"), F.max("timestamp").alias("last_timestamp"))
+            .withColumnRenamed("kept", "timestamp")
+        )
+
+    return find_hot_keys(PAIR, rows).per_route(absorbed, rows)

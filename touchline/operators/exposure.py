@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from touchline.functions.times import period_no, utc_date
 from touchline.operators.attribution import claim_impressions
 from touchline.operators.dedupe import clean_events
-from touchline.operators.logs import PAIR, complete_rows, with_long_time
-from touchline.operators.skew import find_hot_keys
-from touchline.operators.timeline import SLICE_SECONDS, before, ever, look_up
+from touchline.operators.logs import LONG_TIME, PAIR, complete_events, complete_rows
+from touchline.operators.skew import HotKeys, find_hot_keys
+from touchline.operators.timeline import SLICE_SECONDS, annotate, before, ever
 
 # Where rows without a time are placed on a timeline: before every real time.
 _BEGINNING_OF_TIME = -(2**48)
@@ -29,18 +29,16 @@ def exposure_history(impressions: DataFrame) -> DataFrame:
     last step. Its finished list is still one value, which Spark limits to 2 GB; use
     :func:`daily_exposure_history` where a user can exceed that.
     """
-    rows = with_long_time(impressions.select(*PAIR, "timestamp"))
-    hot = find_hot_keys(PAIR, rows)
-    is_hot = hot.is_hot
-    histories = rows.where(~is_hot).groupBy(*PAIR).agg(F.sort_array(F.collect_list("timestamp")).alias("times"))
-    if hot:
+
+    def histories(route: HotKeys, rows: DataFrame) -> DataFrame:
+        if not route:
+            return rows.groupBy(*PAIR).agg(F.sort_array(F.collect_list("timestamp")).alias("times"))
         run = F.when(F.col("timestamp").isNotNull(), F.struct("timestamp", "count"))
         spelled_out = F.transform(
             F.flatten("hours"), lambda run: F.array_repeat(run["timestamp"], run["count"].cast("int"))
         )
-        histories = histories.unionByName(
-            rows.where(is_hot)
-            .groupBy(*PAIR, "timestamp")
+        return (
+            rows.groupBy(*PAIR, "timestamp")
             .count()
             .groupBy(*PAIR, period_no("timestamp", SLICE_SECONDS))
             .agg(F.sort_array(F.collect_list(run)).alias("runs"))
@@ -48,7 +46,13 @@ def exposure_history(impressions: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("runs")).alias("hours"))
             .select(*PAIR, F.flatten(spelled_out).alias("times"))
         )
-    return histories.select("advertiser_id", "user_id", F.col("times").alias("impression_timestamp_list"))
+
+    rows = impressions.selectExpr(*PAIR, LONG_TIME)
+    return (
+        find_hot_keys(PAIR, rows)
+        .per_route(histories, rows)
+        .select("advertiser_id", "user_id", F.col("times").alias("impression_timestamp_list"))
+    )
 
 
 def daily_exposure_history(impressions: DataFrame) -> DataFrame:
@@ -69,22 +73,24 @@ def daily_exposure_history(impressions: DataFrame) -> DataFrame:
 
 def count_exposure(events: DataFrame, impressions: DataFrame) -> DataFrame:
     """Each clean event of an exposed user with their ``impressions`` and ``earlier_impressions``."""
-    events, impressions = events.dropna(subset=PAIR), impressions.dropna(subset=PAIR)
-    hot = find_hot_keys(PAIR, events, impressions)
-    placed = F.coalesce(F.col("timestamp").cast("long"), F.lit(_BEGINNING_OF_TIME)).alias("timestamp")
-    counts = look_up(
-        events.select(*PAIR, placed),
-        impressions.select(*PAIR, placed, F.col("timestamp").isNotNull().cast("long").alias("timed")),
-        PAIR,
-        hot,
-        impressions=ever(F.sum, "timed"),
-        earlier_impressions=before(F.sum, "timed"),
-    )
+    placed = F.coalesce(F.col("timestamp").cast("long"), F.lit(_BEGINNING_OF_TIME))
+
+    def counted(route: HotKeys, events: DataFrame, shown: DataFrame) -> DataFrame:
+        return annotate(
+            clean_events(events, hot=route).withColumns({"event_timestamp": F.col("timestamp"), "timestamp": placed}),
+            shown.withColumns({"timed": F.col("timestamp").isNotNull().cast("long"), "timestamp": placed}),
+            PAIR,
+            route,
+            impressions=ever(F.sum, "timed"),
+            earlier_impressions=before(F.sum, "timed"),
+        )
+
+    logs = events.dropna(subset=PAIR), impressions.dropna(subset=PAIR)
     return (
-        clean_events(events, hot=hot)
-        .withColumns({"event_timestamp": F.col("timestamp"), "timestamp": placed})
-        .join(counts.dropna(subset="impressions").fillna(0, "earlier_impressions"), [*PAIR, "timestamp"])
-        .select(*_EVENT_COLUMNS, "impressions", "earlier_impressions")
+        find_hot_keys(PAIR, *logs)
+        .per_route(counted, *logs)
+        .where("impressions IS NOT NULL")
+        .selectExpr(*_EVENT_COLUMNS, "impressions", "coalesce(earlier_impressions, 0) AS earlier_impressions")
     )
 
 
@@ -94,24 +100,23 @@ def potential_attributions(events: DataFrame, impressions: DataFrame) -> DataFra
     A hot key is joined hour by hour, and an event is sent only to the hours that hold an earlier
     impression. The work is thus spread over many tasks and follows the size of the output.
     """
-    events, shown = complete_rows(events, "event_id", "event_type"), complete_rows(impressions)
-    hot = find_hot_keys(PAIR, events, shown, row_cost=_PAIRING_COST)
-    clean = clean_events(events, hot=hot).withColumnRenamed("timestamp", "event_timestamp")
-    shown = shown.withColumnRenamed("timestamp", "impression_timestamp")
-    keys = list(PAIR)
-    if hot:
-        is_hot = hot.is_hot
-        hour = period_no("impression_timestamp", SLICE_SECONDS)
-        shown = shown.withColumn("slice", F.when(is_hot, hour).otherwise(0))
-        slices = shown.where(is_hot).groupBy(*PAIR, "slice").agg(F.min("impression_timestamp").alias("first"))
-        routed = clean.where(is_hot).join(slices, keys).where("first < event_timestamp").drop("first")
-        clean = clean.where(~is_hot).withColumn("slice", F.lit(0)).unionByName(routed)
-        keys.append("slice")
-    return (
-        clean.join(shown.hint("merge"), keys)
-        .where("impression_timestamp < event_timestamp")
-        .select(*_EVENT_COLUMNS, "impression_timestamp")
-    )
+
+    def paired(route: HotKeys, events: DataFrame, shown: DataFrame) -> DataFrame:
+        clean = clean_events(events, hot=route).withColumnRenamed("timestamp", "event_timestamp")
+        shown = shown.withColumnRenamed("timestamp", "impression_timestamp")
+        pairs = _pair_by_hour(clean, shown) if route else clean.join(shown.hint("merge"), list(PAIR))
+        return pairs.where("impression_timestamp < event_timestamp").select(*_EVENT_COLUMNS, "impression_timestamp")
+
+    logs = complete_events(events), complete_rows(impressions)
+    return find_hot_keys(PAIR, *logs, row_cost=_PAIRING_COST).per_route(paired, *logs)
+
+
+def _pair_by_hour(clean: DataFrame, shown: DataFrame) -> DataFrame:
+    """Each event with the impressions of those of its key's hours that start before it."""
+    block = [*PAIR, "hour"]
+    shown = shown.withColumn("hour", period_no("impression_timestamp", SLICE_SECONDS))
+    starts = shown.groupBy(*block).agg(F.min("impression_timestamp").alias("start"))
+    return clean.join(starts, list(PAIR)).where("start < event_timestamp").join(shown.hint("merge"), block)
 
 
 def resolve_potential(potential: DataFrame) -> DataFrame:

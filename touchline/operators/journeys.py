@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.logs import PAIR, purchases, touches
-from touchline.operators.skew import HotKeys
+from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.operators.timeline import after, look_up
 
 JOURNEY = (*PAIR, "purchase_timestamp")
@@ -25,18 +25,25 @@ def journey_touches(events: DataFrame, impressions: DataFrame, hot: HotKeys | No
 
 def journey_creatives(events: DataFrame, impressions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Per journey and creative: its ``touches``, ``first_timestamp`` and ``last_timestamp``."""
-    return (
-        journey_touches(events, impressions, hot)
-        .groupBy(*JOURNEY, "creative_id")
-        .agg(
-            F.count("*").alias("touches"),
-            F.min("timestamp").alias("first_timestamp"),
-            F.max("timestamp").alias("last_timestamp"),
+
+    def summed_up(route: HotKeys, events: DataFrame, impressions: DataFrame) -> DataFrame:
+        return (
+            journey_touches(events, impressions, route)
+            .groupBy(*JOURNEY, "creative_id")
+            .agg(
+                F.count("*").alias("touches"),
+                F.min("timestamp").alias("first_timestamp"),
+                F.max("timestamp").alias("last_timestamp"),
+            )
         )
-    )
+
+    if hot is None:
+        hot = find_hot_keys(PAIR, purchases(events), touches(impressions))
+    return hot.per_route(summed_up, events, impressions)
 
 
 def ends_in_purchase() -> Column:
+    """Whether a row belongs to a journey that is not lost."""
     return F.col("purchase_timestamp").isNotNull()
 
 

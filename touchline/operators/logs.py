@@ -20,6 +20,9 @@ CREATIVE = ("advertiser_id", "creative_id")
 # A row that lacks one of these cannot take part in attribution.
 REQUIRED_FIELDS = ("timestamp", "advertiser_id", "user_id", "event_type")
 
+# Sums and differences of 32-bit times overflow, so times are widened before any arithmetic.
+LONG_TIME = "CAST(timestamp AS BIGINT) AS timestamp"
+
 
 def is_complete(log: DataFrame) -> Column:
     """Whether a row of either log has all the required fields of that log."""
@@ -27,13 +30,28 @@ def is_complete(log: DataFrame) -> Column:
 
 
 def with_long_time(log: DataFrame) -> DataFrame:
-    """Widen ``timestamp``, since sums and differences of 32-bit times overflow."""
-    return log.withColumn("timestamp", F.col("timestamp").cast("long"))
+    """The log with a 64-bit ``timestamp``."""
+    return log.withColumn("timestamp", F.expr(LONG_TIME))
 
 
 def complete_rows(log: DataFrame, *extra: str) -> DataFrame:
     """User, advertiser, time and ``extra`` columns of the complete rows, repeats included."""
-    return with_long_time(log.where(is_complete(log)).select(*PAIR, "timestamp", *extra))
+    return log.where(is_complete(log)).selectExpr(*PAIR, LONG_TIME, *extra)
+
+
+def complete_events(events: DataFrame) -> DataFrame:
+    """The five event fields of the complete event rows, repeats included."""
+    return complete_rows(events, "event_id", "event_type")
+
+
+def stack_logs(events: DataFrame, impressions: DataFrame) -> DataFrame:
+    """What attribution needs of both logs as one table, in which impressions have no ``event_type``."""
+    return complete_events(events).unionByName(complete_rows(impressions), allowMissingColumns=True)
+
+
+def unstack_logs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events and the impressions in a table made by :func:`stack_logs`."""
+    return rows.where("event_type IS NOT NULL"), rows.where("event_type IS NULL").drop("event_id", "event_type")
 
 
 def of_type(events: DataFrame, event_type: str) -> DataFrame:

@@ -1,16 +1,15 @@
-"""Find the keys that are too large for one task, and join around them.
+"""Find the keys that are too large for one task, and send them down a route of their own.
 
 Ad logs always have some: an opt-out id, a crawler, a stuck device. Which keys count as hot decides
 only how the work is split. Every operator returns the same rows for any choice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 HOT_KEY_ROWS_SETTING = "spark.touchline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -24,34 +23,43 @@ MAX_HOT_KEYS = 10_000
 # Rows that a key of just the hot size is expected to have in the sample.
 _SAMPLED_ROWS = 100
 
+_NO_ROW, _EVERY_ROW = "false", "true"
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` values of some key columns, held as hashes. False if there are none."""
+    """At most ``MAX_HOT_KEYS`` values of ``columns``, as a SQL ``condition``. False if there are none."""
 
-    columns: StructType
-    hashes: tuple[int, ...]
+    columns: tuple[str, ...]
+    condition: str = _NO_ROW
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.condition != _NO_ROW
 
-    @cached_property
-    def is_hot(self) -> Column:
-        """Whether a row has a hot key; never null."""
-        key = [F.col(field.name).cast(field.dataType) for field in self.columns]
-        return F.xxhash64(*key).isin(*self.hashes)
+    def per_route(self, compute: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+        """The union of ``compute(route, *inputs)`` over the ordinary rows and over the hot rows.
+
+        ``route`` is the ``HotKeys`` of those rows: false where no key is hot and true where all are.
+        Steps that hand it on to each other are split once rather than each on its own, so that the
+        ordinary rows keep their partitioning from one step to the next.
+        """
+        if self.condition in (_NO_ROW, _EVERY_ROW):
+            return compute(self, *inputs)
+        is_hot = F.expr(self.condition)
+        ordinary = compute(HotKeys(self.columns, _NO_ROW), *(rows.where(~is_hot) for rows in inputs))
+        hot = compute(HotKeys(self.columns, _EVERY_ROW), *(rows.where(is_hot) for rows in inputs))
+        return ordinary.unionByName(hot)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left, semi or anti join to a table with at most one row per key.
 
         Rows of hot keys are not shuffled. Their partners, one per hot key, are broadcast instead.
         """
-        keys = self.columns.names
-        if not self:
-            return rows.join(per_key, keys, how)
-        ordinary = rows.where(~self.is_hot).join(per_key, keys, how)
-        hot = rows.where(self.is_hot).join(F.broadcast(per_key.where(self.is_hot)), keys, how)
-        return ordinary.unionByName(hot)
+
+        def joined(route: HotKeys, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(per_key) if route else per_key, list(self.columns), how)
+
+        return self.per_route(joined, rows, per_key)
 
 
 def find_hot_keys(keys: Sequence[str], *logs: DataFrame, row_cost: int = 1) -> HotKeys:
@@ -62,18 +70,27 @@ def find_hot_keys(keys: Sequence[str], *logs: DataFrame, row_cost: int = 1) -> H
     """
     hot_rows = int(logs[0].sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))) / row_cost
     fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
-    rows = reduce(DataFrame.union, (log.select(*keys).sample(fraction, seed=0) for log in logs))
+    rows = reduce(DataFrame.union, (log.select(*keys) for log in logs))
+    # The casts give a key the same hash in tables that store it with different widths.
+    typed_keys = ", ".join(f"CAST(`{name}` AS {data_type})" for name, data_type in rows.dtypes)
+    key_hash = f"xxhash64({typed_keys})"
     largest = (
-        rows.groupBy(F.xxhash64(*keys).alias("hash"))
+        rows.sample(fraction, seed=0)
+        .groupBy(F.expr(f"{key_hash} AS hash"))
         .count()
-        .where(F.col("count") >= hot_rows * fraction)
+        .where(f"count >= {hot_rows * fraction}")
         .orderBy(F.desc("count"), "hash")
         .take(MAX_HOT_KEYS)
     )
-    return HotKeys(rows.schema, tuple(row["hash"] for row in largest))
+    hashes = ", ".join(f"{row['hash']}L" for row in largest)
+    return HotKeys(tuple(keys), f"{key_hash} IN ({hashes})" if largest else _NO_ROW)
+
+
+def fits_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether ``spark.touchline.broadcastRows`` allows a table of this many narrow rows."""
+    return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a table of ``rows`` narrow entries if ``spark.touchline.broadcastRows`` allows it."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(table) if rows <= limit else table
+    """Mark a table of ``rows`` narrow entries for broadcast if it fits; otherwise it is shuffled."""
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, rows) else table

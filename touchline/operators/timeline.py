@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.times import HOUR, period_no
+from touchline.operators.logs import LONG_TIME, with_long_time
 from touchline.operators.skew import HotKeys, find_hot_keys
 
 SLICE_SECONDS = HOUR
@@ -70,21 +71,64 @@ def look_up(
 
     >>> look_up(events, impressions, ["user_id"], last_seen=before(F.max, "timestamp"))
     """
-    if any(measure.aggregate not in (F.min, F.max, F.sum) for measure in measures.values()):
-        raise ValueError("a measure must aggregate with F.min, F.max or F.sum")
     if hot is None:
         hot = find_hot_keys(keys, probes, facts)
+    return _distinct_answers(_interleave(probes, facts, keys, measures), keys, hot, measures)
+
+
+def running(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, **measures: Measure) -> DataFrame:
+    """:func:`look_up` with ``rows`` as both the probes and the facts, shuffling each row only once.
+
+    >>> running(purchases, ["user_id"], number=at_or_before(F.sum, F.lit(1)))
+    """
+    if hot is None:
+        hot = find_hot_keys(keys, rows)
+    return _distinct_answers(_as_facts(_as_probes(with_long_time(rows)), measures), keys, hot, measures)
+
+
+def annotate(rows: DataFrame, facts: DataFrame, keys: Sequence[str], hot: HotKeys, **measures: Measure) -> DataFrame:
+    """Like :func:`look_up`, but every row is kept, repeats included. ``keys`` must not be null.
+
+    The rows of a hot key cannot be merged here, so each of its seconds asks once and is joined back.
+    """
+    place = [*keys, "timestamp"]
+
+    def answered(route: HotKeys, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        if route:
+            return rows.join(look_up(rows.select(*place), facts, keys, route, **measures), place)
+        return _sweep(_interleave(rows, facts, keys, measures), keys, measures, sliced=False)
+
+    return hot.per_route(answered, rows, facts)
+
+
+def _as_probes(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "true AS _is_probe")
 
+
+def _as_facts(rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    return rows.withColumns({f"_{name}": measure.value for name, measure in measures.items()})
+
+
+def _interleave(probes: DataFrame, facts: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    facts = _as_facts(facts, measures).selectExpr(*keys, LONG_TIME, *(f"_{name}" for name in measures))
+    return _as_probes(probes).unionByName(facts, allowMissingColumns=True)
+
+
+def _distinct_answers(rows: DataFrame, keys: Sequence[str], hot: HotKeys, measures: dict[str, Measure]) -> DataFrame:
+    def answered(route: HotKeys, rows: DataFrame) -> DataFrame:
+        return _sweep(rows, keys, measures, sliced=bool(route)).distinct().drop("_slice")
+
+    return hot.per_route(answered, rows)
+
+
+def _sweep(rows: DataFrame, keys: Sequence[str], measures: dict[str, Measure], sliced: bool) -> DataFrame:
+    """The probes among ``rows`` with their answers, and with their ``_slice`` if the keys are ``sliced``."""
+    if any(measure.aggregate not in (F.min, F.max, F.sum) for measure in measures.values()):
+        raise ValueError("a measure must aggregate with F.min, F.max or F.sum")
     values = {f"_{name}": measure for name, measure in measures.items()}
-    facts = facts.withColumns({name: measure.value for name, measure in values.items()})
-    rows = (
-        probes.withColumn("_is_probe", F.lit(True))
-        .unionByName(facts.select(*keys, "timestamp", *values), allowMissingColumns=True)
-        .withColumn("timestamp", F.col("timestamp").cast("long"))
-    )
-    if hot:
-        rows = _slice_hot_keys(rows, keys, hot.is_hot, values)
-    timeline = Window.partitionBy(*keys, "_slice") if hot else Window.partitionBy(*keys)
+    if sliced:
+        rows = _cut_into_slices(rows, keys, values)
+    timeline = Window.partitionBy(*keys, "_slice") if sliced else Window.partitionBy(*keys)
 
     def answer(name: str, measure: Measure) -> Column:
         # Spark rescans a frame that ends with the partition for every row; one that starts with it
@@ -94,17 +138,14 @@ def look_up(
         return measure.aggregate(f"_{name}").over(frame)
 
     answered = rows.withColumns({name: answer(name, measure) for name, measure in measures.items()})
-    return answered.where("_is_probe").drop("_is_probe", *values).distinct().drop("_slice")
+    return answered.where("_is_probe").drop("_is_probe", *values)
 
 
-def _slice_hot_keys(
-    rows: DataFrame, keys: Sequence[str], is_hot: Column, values: dict[str, Measure]
-) -> DataFrame:
-    """Ordinary rows with a null ``_slice``, then the merged rows and stand-ins of each hot slice."""
+def _cut_into_slices(rows: DataFrame, keys: Sequence[str], values: dict[str, Measure]) -> DataFrame:
+    """The rows merged per second, each with its ``_slice``, and the two stand-ins of each slice."""
     merged_values = [measure.aggregate(name).alias(name) for name, measure in values.items()]
     merged = (
-        rows.where(is_hot)
-        .groupBy(*(name for name in rows.columns if name not in values))
+        rows.groupBy(*(name for name in rows.columns if name not in values))
         .agg(*merged_values)
         .withColumn("_slice", period_no("timestamp", SLICE_SECONDS))
     )
@@ -123,11 +164,7 @@ def _slice_hot_keys(
         .select(*keys, "_slice", both_sides.alias("stand_ins"))
         .select(*keys, "_slice", F.inline("stand_ins"))
     )
-    return (
-        rows.where(~is_hot)
-        .unionByName(merged, allowMissingColumns=True)
-        .unionByName(stand_ins, allowMissingColumns=True)
-    )
+    return merged.unionByName(stand_ins, allowMissingColumns=True)
 
 
 def with_trailing_count(rows: DataFrame, keys: Sequence[str], seconds: int, name: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import DAY, iana_zone, local_date, midnight
 from touchline.operators.attribution import REPORT_KEY, attribute, count_events_and_users
+from touchline.operators.incremental import differences
 from touchline.session import materialize, scratch_folder
-from touchline.sinks.table import StoredTable, differences
+from touchline.sinks.table import StoredTable
 
 DAILY_KEY = ("day", *REPORT_KEY)
 

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.times import monday_of, utc_date
+from touchline.operators.incremental import INSERT, UPDATE
 from touchline.operators.logs import is_complete
 from touchline.session import materialize
-from touchline.sinks.table import INSERT, UPDATE, StoredTable
+from touchline.sinks.table import StoredTable
 from touchline.sources.feeds import parse_lines
 from touchline.sources.schemas import IMPRESSION
 

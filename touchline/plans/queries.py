@@ -13,26 +13,25 @@ from touchline.plans.impression_history import create_history, history_table, me
 from touchline.plans.loading import load_feed, load_with_quarantine
 from touchline.plans.retargeting import audience_table, export_audience
 from touchline.plans.upsert import apply_deliveries, attribution_table
-from touchline.session import new_folder
+from touchline.session import new_folder, side_by_side
 from touchline.sinks.reports import read_report, write_report
 from touchline.sources.feeds import restore_files
 from touchline.sources.schemas import EVENT, FEEDS, IMPRESSION
-from touchline.sources.tables import read_advertisers, read_impressions, read_logs, read_table
+from touchline.sources.tables import read_advertisers, read_impressions, read_lines, read_logs
 
 DEFAULT_UPSERT_SINCE = datetime.date(2025, 4, 7)
 
 
 def _restore_feed(spark: SparkSession, data_dir: str, feed: str, folder: str) -> str:
-    return restore_files(read_table(spark, data_dir, f"{feed}_lines"), f"{folder}/{feed}s")
+    return restore_files(read_lines(spark, data_dir, feed), f"{folder}/{feed}s")
 
 
 def _report_job(spark: SparkSession, data_dir: str) -> reporting.ReportJob:
     folder = new_folder(spark, "report-job")
-    return reporting.ReportJob(
-        events_path=_restore_feed(spark, data_dir, EVENT, folder),
-        impressions_path=_restore_feed(spark, data_dir, IMPRESSION, folder),
-        output_dir=f"{folder}/output",
+    events_path, impressions_path = side_by_side(
+        spark, lambda feed: _restore_feed(spark, data_dir, feed, folder), [EVENT, IMPRESSION]
     )
+    return reporting.ReportJob(events_path, impressions_path, f"{folder}/output")
 
 
 def _written(report: DataFrame, name: str, output_dir: str | None) -> DataFrame:
@@ -92,7 +91,9 @@ def load_impression_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of both feeds that were refused, each with its place and the reason."""
     folder = new_folder(spark, "checked-load")
-    rejected = (load_with_quarantine(read_table(spark, data_dir, f"{feed}_lines"), feed, folder) for feed in FEEDS)
+    rejected = side_by_side(
+        spark, lambda feed: load_with_quarantine(read_lines(spark, data_dir, feed), feed, folder), FEEDS
+    )
     return reduce(DataFrame.union, rejected)
 
 
@@ -100,7 +101,7 @@ def merge_impression_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
     """The history rows that the new impression files add or update."""
     history = history_table(spark, new_folder(spark, "impression-history"))
     create_history(history, read_impressions(spark, data_dir))
-    return merge_deliveries(history, read_table(spark, data_dir, "impression_lines"))
+    return merge_deliveries(history, read_lines(spark, data_dir, IMPRESSION))
 
 
 def upsert_attributions(

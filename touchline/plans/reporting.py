@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from touchline import filesystem
 from touchline.operators.attribution import REPORT_KEY, attribute, count_events_and_users
 from touchline.operators.dedupe import REPEAT_RANGE_SECONDS
-from touchline.operators.logs import complete_rows
-from touchline.session import materialize, overridden, scratch_folder
+from touchline.operators.logs import stack_logs, unstack_logs
+from touchline.session import materialize, overridden, scratch_folder, side_by_side
 from touchline.sinks.reports import publish_report, write_report
 from touchline.sources.feeds import read_feed
 from touchline.sources.schemas import EVENT, IMPRESSION
@@ -44,14 +44,13 @@ class ReportJob:
 
 @contextmanager
 def _computed_reports(spark: SparkSession, job: ReportJob) -> Iterator[dict[str, DataFrame]]:
-    events = complete_rows(read_feed(spark, EVENT, job.events_path), "event_id", "event_type")
-    impressions = complete_rows(read_feed(spark, IMPRESSION, job.impressions_path))
+    logs = stack_logs(read_feed(spark, EVENT, job.events_path), read_feed(spark, IMPRESSION, job.impressions_path))
     with (
         overridden(spark, {"spark.sql.shuffle.partitions": job.partitions}),
         scratch_folder(spark, "reports") as folder,
     ):
         # Attribution scans its inputs more than once, so the text is parsed into Parquet first.
-        attributions = attribute(materialize(events, folder), materialize(impressions, folder), job.range_seconds)
+        attributions = attribute(*unstack_logs(materialize(logs, folder)), job.range_seconds)
         figures = materialize(count_events_and_users(attributions), folder)
         yield {name: figures.select(*REPORT_KEY, F.col(figure).alias("count")) for name, figure in REPORTS.items()}
 
@@ -66,8 +65,7 @@ def write_reports(spark: SparkSession, job: ReportJob) -> dict[str, str]:
         if filesystem.exists(spark, folder):
             raise FileExistsError(f"{folder} exists already")
     with _computed_reports(spark, job) as reports:
-        for name, report in reports.items():
-            write_report(report, folders[name])
+        side_by_side(spark, lambda name: write_report(reports[name], folders[name]), reports)
     return folders
 
 

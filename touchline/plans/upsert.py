@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.attribution import ATTRIBUTION_KEY, attribute
-from touchline.operators.logs import PAIR, complete_rows
-from touchline.operators.skew import find_hot_keys
+from touchline.operators.incremental import differences, touched_by
+from touchline.operators.logs import PAIR, stack_logs, unstack_logs
 from touchline.session import materialize, scratch_folder
-from touchline.sinks.table import StoredTable, differences
+from touchline.sinks.table import StoredTable
 
 
 def attribution_table(spark: SparkSession, path: str) -> StoredTable:
@@ -27,26 +27,16 @@ def attribution_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def recompute_pairs(
-    table: StoredTable,
-    events: DataFrame,
-    impressions: DataFrame,
-    arrivals: DataFrame,
-    folder: str,
-    version: int | None = None,
+    table: StoredTable, history: DataFrame, arrivals: DataFrame, folder: str, version: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The stored and the up-to-date attributions of the pairs that occur in ``arrivals``.
 
-    The two logs are whole, arrivals included. Intermediate tables go below ``folder``.
+    ``history`` and ``arrivals`` are stacked logs, and the history includes the arrivals. What it
+    holds of those pairs is first copied below ``folder``, so that no later step reads all of it.
     """
-    events, impressions = complete_rows(events, "event_id", "event_type"), complete_rows(impressions)
-    hot = find_hot_keys(PAIR, events, impressions)
-    pairs = materialize(arrivals.select(*PAIR).distinct(), folder)
-
-    def affected(rows: DataFrame) -> DataFrame:
-        return hot.join(rows, pairs, "semi")
-
-    current = attribute(materialize(affected(events), folder), affected(impressions), hot=hot)
-    return table.read(affected, before=version), current
+    affected = touched_by(arrivals, PAIR, history, folder)
+    their_rows = materialize(affected(history).drop("since"), folder)
+    return table.read(affected, before=version), attribute(*unstack_logs(their_rows))
 
 
 def apply_deliveries(
@@ -58,9 +48,9 @@ def apply_deliveries(
     Applying the same deliveries again finds no differences and writes nothing.
     """
     is_new = F.col("delivery_day") >= since
-    arrivals = complete_rows(events.where(is_new)).unionByName(complete_rows(impressions.where(is_new)))
+    arrivals = stack_logs(events.where(is_new), impressions.where(is_new))
     with scratch_folder(table.spark, "upsert") as folder:
-        stored, current = recompute_pairs(table, events, impressions, arrivals, folder)
+        stored, current = recompute_pairs(table, stack_logs(events, impressions), arrivals, folder)
         changes = materialize(differences(stored, current, ATTRIBUTION_KEY))
     if not changes.isEmpty():
         table.write(changes)

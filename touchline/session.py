@@ -3,16 +3,22 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from touchline.filesystem import working_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
@@ -68,6 +74,18 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty, and so drops from joins and unions."""
+    return spark.range(1).select().to(StructType.fromDDL(schema)).limit(0)
+
+
+def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run a few independent actions at the same time, so that the tail of one leaves no executor idle."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [future.result() for future in started]
+
+
 def send_with_tasks(module_name: str) -> None:
     """Ship a module's functions inside the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -10,23 +10,25 @@ deleted, so this also holds on object stores.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline import filesystem
-
-INSERT, UPDATE, DELETE = "insert", "update", "delete"
+from touchline.operators.incremental import DELETE, Scope
+from touchline.session import empty_table, overridden
 
 # A keyed table is rewritten whole after this many changes, which bounds the cost of reading it.
 CHANGES_PER_SNAPSHOT = 32
 
 _SNAPSHOT = "-snapshot"
 
-Scope = Callable[[DataFrame], DataFrame]
+# Writing many folders takes time per file rather than per byte, so even a small write uses every core.
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}
 
 
 def _version_of(commit: str) -> int:
@@ -48,6 +50,7 @@ class StoredTable:
     partition_by: Sequence[str] = ()
 
     def next_version(self) -> int:
+        """The version after the latest one written; 0 for a new table."""
         commits = self._commits()
         return _version_of(commits[-1]) + 1 if commits else 0
 
@@ -79,18 +82,18 @@ class StoredTable:
 
         ``attachments`` are further tables that become visible in the same instant.
         """
-        deleted = F.col("action") == DELETE if "action" in rows.columns else F.lit(False)
-        rows = self._conformed(rows.withColumn("_deleted", deleted))
+        deletions = [f"action = '{DELETE}' AS _deleted"] if "action" in rows.columns else []
+        rows = self._conformed(rows, *deletions)
         commits = self._live_commits()
         snapshot = bool(self.key) and len(commits) > CHANGES_PER_SNAPSHOT
         if snapshot:
             stored = self._load_rows(commits)
-            rows = self._latest(stored.unionByName(rows, allowMissingColumns=True)).where(~F.col("_deleted"))
-        self._commit(rows.drop("commit"), version, snapshot, attachments)
+            rows = self._visible(self._latest(stored.unionByName(rows, allowMissingColumns=True)))
+        self._commit(rows, version, snapshot, attachments)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's entire content."""
-        self._commit(self._conformed(rows.withColumn("_deleted", F.lit(False))), version, True, {})
+        self._commit(self._conformed(rows), version, snapshot=True, attachments={})
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now. After :meth:`replace` there is exactly one."""
@@ -101,6 +104,10 @@ class StoredTable:
         live = self._live_commits()
         return [self._folder("rows", commit) for commit in self._commits() if commit not in live]
 
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     def _folder(self, name: str, commit: str) -> str:
         return f"{self.path}/{name}/commit={commit}"
 
@@ -113,10 +120,9 @@ class StoredTable:
         return commits[max(snapshots, default=0) :]
 
     def _load(self, name: str, schema: str, commits: list[str]) -> DataFrame:
-        fields = StructType.fromDDL(f"{schema}, commit string")
+        fields = f"{schema}, commit string"
         if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return empty_table(self.spark, fields)
         reader = self.spark.read.schema(fields).option("basePath", f"{self.path}/{name}")
         return reader.parquet(*(self._folder(name, commit) for commit in commits))
 
@@ -124,19 +130,17 @@ class StoredTable:
         return self._load("rows", f"{self.schema}, _deleted boolean", commits)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted")).select(*StructType.fromDDL(self.schema).names)
+        return rows.where("_deleted IS NOT TRUE").selectExpr(*self._fields.names)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc_nulls_first("commit"))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields), "_deleted")
+    def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
+        casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields)
+        return rows.selectExpr(*casts, *extra)
 
-    def _commit(
-        self, rows: DataFrame, version: int | None, snapshot: bool, attachments: dict[str, DataFrame]
-    ) -> None:
+    def _commit(self, rows: DataFrame, version: int | None, snapshot: bool, attachments: dict[str, DataFrame]) -> None:
         next_version = self.next_version()
         if version is None:
             version = next_version
@@ -146,28 +150,8 @@ class StoredTable:
         if self.partition_by:
             # Unlike repartition, this lets Spark spread a large partition value over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder("rows", commit))
+        with overridden(rows.sparkSession, _MANY_FOLDERS if self.partition_by else {}):
+            rows.write.partitionBy(*self.partition_by).parquet(self._folder("rows", commit))
         for name, attachment in attachments.items():
             attachment.write.parquet(self._folder(name, commit))
         filesystem.create_marker(self.spark, f"{self.path}/commits/{commit}")
-
-
-def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """What turns ``old`` into ``new``, in the form that :meth:`StoredTable.write` takes.
-
-    One row per key that differs, null being a value: the ``action``, the other columns' new values
-    under their own names and their previous values as ``old_<name>``.
-    """
-    values = [name for name in new.columns if name not in key]
-    is_new = F.col("_is_new")
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-    compared = both.groupBy(*key).agg(
-        F.bool_or(~is_new).alias("_in_old"),
-        F.bool_or(is_new).alias("_in_new"),
-        *(F.max(F.when(~is_new, F.col(name))).alias(f"old_{name}") for name in values),
-        *(F.max(F.when(is_new, F.col(name))).alias(name) for name in values),
-    )
-    action = F.when(~F.col("_in_old"), INSERT).when(~F.col("_in_new"), DELETE)
-    for name in values:
-        action = action.when(~F.col(name).eqNullSafe(F.col(f"old_{name}")), UPDATE)
-    return compared.withColumn("action", action).where("action IS NOT NULL").drop("_in_old", "_in_new")

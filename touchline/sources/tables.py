@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline import filesystem
+
+EVENT_LOG = "ad_events"
+IMPRESSION_LOG = "ad_impressions"
+
 # Declaring the layouts saves a job per read. Spark widens files that hold narrower integers.
 _LINES = "file_name string, line_no bigint, line string, delivery_day date"
 TABLE_SCHEMAS = {
-    "ad_events": (
+    EVENT_LOG: (
         "timestamp bigint, event_id string, advertiser_id bigint, user_id string, event_type string, delivery_day date"
     ),
-    "ad_impressions": "timestamp bigint, advertiser_id bigint, creative_id bigint, user_id string, delivery_day date",
+    IMPRESSION_LOG: "timestamp bigint, advertiser_id bigint, creative_id bigint, user_id string, delivery_day date",
     "event_lines": _LINES,
     "impression_lines": _LINES,
     "user_links": "timestamp bigint, user_id string, linked_user_id string",
@@ -28,12 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log: the event feed's fields and ``delivery_day``."""
-    return read_table(spark, data_dir, "ad_events")
+    return read_table(spark, data_dir, EVENT_LOG)
 
 
 def read_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impression log: the impression feed's fields and ``delivery_day``."""
-    return read_table(spark, data_dir, "ad_impressions")
+    return read_table(spark, data_dir, IMPRESSION_LOG)
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -41,6 +46,11 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_events(spark, data_dir), read_impressions(spark, data_dir)
 
 
+def read_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The archive of a feed's delivered files, with one row per raw line."""
+    return read_table(spark, data_dir, f"{feed}_lines")
+
+
 def read_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed advertiser: name, time zone, lookback windows and frequency cap."""
     return read_table(spark, data_dir, "advertisers")
@@ -51,6 +61,11 @@ def read_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "creatives")
 
 
-def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stream of the files that are added to a table, which must be a folder."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def can_be_watched(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is a folder, to which files can be added, rather than a single file."""
+    return filesystem.is_folder(spark, f"{data_dir}/{name}.parquet")
+
+
+def watch_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """A stream of the present and future files of a table that is a folder, with any file source ``options``."""
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{name}.parquet")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import utc_date
 from touchline.operators.attribution import ATTRIBUTION_KEY, REPORT_KEY, attribute, count_events_and_users
-from touchline.operators.logs import complete_rows
+from touchline.operators.incremental import differences
+from touchline.operators.logs import stack_logs, unstack_logs
 from touchline.plans.upsert import attribution_table, recompute_pairs
 from touchline.session import materialize
-from touchline.sinks.table import differences
 from touchline.sources.schemas import EVENT, IMPRESSION
 from touchline.streaming.live import LiveTable, both_feeds, rows_of
 
@@ -24,8 +24,7 @@ class LiveAttributions(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = self._table("events", f"{_PLACE}, event_id string, event_type string")
-        self.impressions = self._table("impressions", _PLACE)
+        self.history = self._table("history", f"{_PLACE}, event_id string, event_type string")
         self.attributions = attribution_table(spark, f"{folder}/attributions")
         self.result = self.attributions
 
@@ -38,15 +37,11 @@ class LiveAttributions(LiveTable):
 
     def _absorb(self, batch: DataFrame, version: int, scratch: str) -> tuple[DataFrame, DataFrame]:
         """Add a batch to the history; return its pairs' attributions without it and with it."""
-        self.events.write(complete_rows(rows_of(batch, EVENT), "event_id", "event_type"), version)
-        self.impressions.write(complete_rows(rows_of(batch, IMPRESSION).drop("event_type")), version)
-        events, impressions = self.events.read(), self.impressions.read()
+        self.history.write(stack_logs(rows_of(batch, EVENT), rows_of(batch, IMPRESSION).drop("event_type")), version)
+        arrivals = self.history.read_version(version)
         if version == 0:
-            return self.attributions.read(before=version), attribute(events, impressions)
-        arrivals = self.events.read_version(version).unionByName(
-            self.impressions.read_version(version), allowMissingColumns=True
-        )
-        return recompute_pairs(self.attributions, events, impressions, arrivals, scratch, version)
+            return self.attributions.read(before=version), attribute(*unstack_logs(arrivals))
+        return recompute_pairs(self.attributions, self.history.read(), arrivals, scratch, version)
 
 
 class LiveReports(LiveAttributions):

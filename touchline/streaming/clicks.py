@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import MINUTE, WEEK, period_no
 from touchline.operators.dedupe import CLICK_KEYS, REPEAT_RANGE_SECONDS, drop_repeats
+from touchline.operators.incremental import Scope, differences, touched_by
 from touchline.operators.logs import CLICK, PAIR, clicks, complete_rows, of_type
-from touchline.operators.skew import find_hot_keys
 from touchline.session import materialize
-from touchline.sinks.table import Scope, differences
 from touchline.sources.schemas import EVENT, IMPRESSION
 from touchline.streaming.live import LiveTable, both_feeds, rows_of
 
@@ -31,17 +30,15 @@ class KeptClicks(LiveTable):
         return of_type(events, CLICK).where("timestamp IS NOT NULL").select("timestamp", *CLICK_KEYS)
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
-        def grouped(rows: DataFrame) -> DataFrame:
-            # A hash joins where null keys would not. A collision only redoes one group more.
-            return rows.withColumn("group", F.xxhash64(*CLICK_KEYS))
-
         self.history.write(batch, version)
         history, arrivals = self.history.read(), self.history.read_version(version)
-        touched = materialize(grouped(arrivals).groupBy("group").agg(F.min("timestamp").alias("since")), scratch)
-        hot = find_hot_keys(["group"], grouped(history))
+        if version == 0:
+            self.result.write(drop_repeats(arrivals, CLICK_KEYS, self.range_seconds), version)
+            return
+        touched = touched_by(arrivals, CLICK_KEYS, history, scratch)
 
         def where_touched(condition: str) -> Scope:
-            return lambda rows: hot.join(grouped(rows), touched).where(condition).drop("group", "since")
+            return lambda rows: touched(rows).where(condition).drop("since")
 
         anchors = self.result.read(where_touched(f"since - timestamp BETWEEN 1 AND {self.range_seconds}"), version)
         undecided = materialize(where_touched("timestamp >= since")(history).unionByName(anchors), scratch)

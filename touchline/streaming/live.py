@@ -61,6 +61,10 @@ class LiveTable(ABC):
                 .start()
             )
 
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process whatever has arrived since the saved progress, then stop."""
+        self.start(*streams).awaitTermination()
+
     def _table(self, name: str, schema: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
 

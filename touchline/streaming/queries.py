@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.session import new_folder
 from touchline.sources.schemas import EVENT
-from touchline.sources.tables import read_creatives, read_events, read_impressions, read_logs, read_table
+from touchline.sources.tables import EVENT_LOG, IMPRESSION_LOG, read_creatives, read_lines
 from touchline.streaming.attribution import LiveAttributions, LiveReports
 from touchline.streaming.clicks import ClickBursts, KeptClicks, UnmatchedClicks
 from touchline.streaming.loading import EventLoader
-from touchline.streaming.replay import replay_lines, replay_logs
+from touchline.streaming.replay import replay_lines, replay_tables
 from touchline.streaming.sessions import UserSessions
 from touchline.streaming.spend import HourlySpend
 
@@ -16,40 +16,46 @@ from touchline.streaming.spend import HourlySpend
 def stream_load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct complete events of the arriving event files."""
     job = EventLoader(spark, new_folder(spark, "event-loader"))
-    return replay_lines(job, EVENT, read_table(spark, data_dir, "event_lines"))
+    return replay_lines(job, EVENT, read_lines(spark, data_dir, EVENT))
 
 
 def stream_dedupe_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of deduplicated clicks."""
-    return replay_logs(KeptClicks(spark, new_folder(spark, "kept-clicks")), read_events(spark, data_dir))
+    job = KeptClicks(spark, new_folder(spark, "kept-clicks"))
+    return replay_tables(job, data_dir, EVENT_LOG)
 
 
 def stream_effective_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of row-level attributions."""
-    return replay_logs(LiveAttributions(spark, new_folder(spark, "live-attributions")), *read_logs(spark, data_dir))
+    job = LiveAttributions(spark, new_folder(spark, "live-attributions"))
+    return replay_tables(job, data_dir, EVENT_LOG, IMPRESSION_LOG)
 
 
 def stream_attribution_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both live reports, without the rows that came more than three days late."""
-    return replay_logs(LiveReports(spark, new_folder(spark, "live-reports")), *read_logs(spark, data_dir))
+    job = LiveReports(spark, new_folder(spark, "live-reports"))
+    return replay_tables(job, data_dir, EVENT_LOG, IMPRESSION_LOG)
 
 
 def stream_hourly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's live impressions and spend per hour."""
     job = HourlySpend(spark, new_folder(spark, "hourly-spend"), read_creatives(spark, data_dir))
-    return replay_logs(job, read_impressions(spark, data_dir)).drop("cpm_total")
+    return replay_tables(job, data_dir, IMPRESSION_LOG).drop("cpm_total")
 
 
 def stream_unmatched_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks that no impression of the 30 minutes before them explains."""
-    return replay_logs(UnmatchedClicks(spark, new_folder(spark, "unmatched-clicks")), *read_logs(spark, data_dir))
+    job = UnmatchedClicks(spark, new_folder(spark, "unmatched-clicks"))
+    return replay_tables(job, data_dir, EVENT_LOG, IMPRESSION_LOG)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's browsing sessions, ended by 30 minutes of silence."""
-    return replay_logs(UserSessions(spark, new_folder(spark, "sessions")), *read_logs(spark, data_dir))
+    job = UserSessions(spark, new_folder(spark, "sessions"))
+    return replay_tables(job, data_dir, EVENT_LOG, IMPRESSION_LOG)
 
 
 def stream_click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on users with eight or more clicks in five minutes."""
-    return replay_logs(ClickBursts(spark, new_folder(spark, "click-bursts")), read_events(spark, data_dir))
+    job = ClickBursts(spark, new_folder(spark, "click-bursts"))
+    return replay_tables(job, data_dir, EVENT_LOG)

@@ -1,50 +1,61 @@
-"""Feed stored deliveries to a streaming job, to build up its tables before it goes live."""
+"""Feed stored deliveries to a streaming job, to build up its tables before it goes live.
+
+The backlog is delivered in one piece and the latest days one by one, as they would arrive. The job
+stops after each instalment and resumes from its saved progress for the next.
+"""
 
-import datetime
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import side_by_side
 from touchline.sources.feeds import restore_files, watch_feed
+from touchline.sources.tables import can_be_watched, read_table, watch_table
 from touchline.streaming.live import LiveTable
 
-DEFAULT_INSTALMENTS = 2
+DEFAULT_SINGLE_DAYS = 1
 
 
-def instalments(logs: Sequence[DataFrame], count: int) -> list[Column]:
-    """Conditions that split the logs' delivery days into at most ``count`` consecutive runs."""
-    days = reduce(DataFrame.union, (log.select("delivery_day") for log in logs))
-    first, last = days.agg(F.min("delivery_day"), F.max("delivery_day")).first()
-    if first is None:
-        return []
-    length = (last - first).days + 1
-    bounds = sorted({first + datetime.timedelta(length * step // count) for step in range(count + 1)})
-    return [(F.col("delivery_day") >= start) & (F.col("delivery_day") < end) for start, end in pairwise(bounds)]
+def instalments(logs: Sequence[DataFrame], single_days: int) -> list[Column]:
+    """Conditions that split the logs into a backlog and each of their last ``single_days`` delivery days."""
+    day = F.col("delivery_day")
+    calendar = reduce(DataFrame.union, (log.select(day) for log in logs)).distinct()
+    days = sorted(row[0] for row in calendar.orderBy(day.desc()).take(single_days + 1))
+    return [day <= last for last in days[:1]] + [day == single for single in days[1:]]
 
 
 def deliver_logs(job: LiveTable, *logs: DataFrame) -> None:
     """Put rows into the job's watched folders, one per stream, and run it until it has caught up."""
-    streams = []
-    for number, log in enumerate(logs):
+
+    def delivered(number: int) -> DataFrame:
         inbox = f"{job.folder}/inbox/{number}"
-        log.write.mode("append").parquet(inbox)
-        streams.append(job.spark.readStream.schema(log.schema).parquet(inbox))
-    job.start(*streams).awaitTermination()
+        logs[number].write.mode("append").parquet(inbox)
+        return job.spark.readStream.schema(logs[number].schema).parquet(inbox)
+
+    job.catch_up(*side_by_side(job.spark, delivered, range(len(logs))))
+
 
+def replay_tables(job: LiveTable, data_dir: str, *names: str, single_days: int = DEFAULT_SINGLE_DAYS) -> DataFrame:
+    """Run a new job over whole tables of a data folder and return its result.
 
-def replay_logs(job: LiveTable, *logs: DataFrame, count: int = DEFAULT_INSTALMENTS) -> DataFrame:
-    """Deliver whole logs in instalments, between which the job stops and resumes; return its result."""
-    for in_instalment in instalments(logs, count):
-        deliver_logs(job, *(log.where(in_instalment) for log in logs))
+    Tables that are folders are streamed where they lie. A single file cannot arrive piece by piece,
+    so its rows are copied to a watched folder in instalments.
+    """
+    spark = job.spark
+    if all(can_be_watched(spark, data_dir, name) for name in names):
+        job.catch_up(*(watch_table(spark, data_dir, name) for name in names))
+    else:
+        logs = [read_table(spark, data_dir, name) for name in names]
+        for in_instalment in instalments(logs, single_days):
+            deliver_logs(job, *(log.where(in_instalment) for log in logs))
     return job.result.read()
 
 
-def replay_lines(job: LiveTable, feed: str, lines: DataFrame, count: int = DEFAULT_INSTALMENTS) -> DataFrame:
-    """Like :func:`replay_logs` for archived lines, which are delivered as CSV files."""
-    for in_instalment in instalments([lines], count):
+def replay_lines(job: LiveTable, feed: str, lines: DataFrame, single_days: int = DEFAULT_SINGLE_DAYS) -> DataFrame:
+    """Run a new job over archived lines, delivered as CSV files in instalments, and return its result."""
+    for in_instalment in instalments([lines], single_days):
         inbox = restore_files(lines.where(in_instalment), f"{job.folder}/inbox/{feed}")
-        job.start(watch_feed(job.spark, feed, inbox)).awaitTermination()
+        job.catch_up(watch_feed(job.spark, feed, inbox))
     return job.result.read()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.times import MINUTE, period_no
+from touchline.operators.incremental import differences
 from touchline.operators.logs import PURCHASE, with_long_time
 from touchline.session import materialize
-from touchline.sinks.table import differences
 from touchline.sources.schemas import EVENT, IMPRESSION
 from touchline.streaming.live import LiveTable, both_feeds
 
