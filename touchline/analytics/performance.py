@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.times import DAY, WEEK, monday_of, utc_date
-from touchline.operators.attribution import REPORT_KEY, attribute_to_creatives, lag_seconds, latest_then_smallest
+from touchline.operators.attribution import (
+    REPORT_KEY,
+    attribute_to_creatives,
+    impressions_and_results,
+    lag_seconds,
+    latest_then_smallest,
+)
 from touchline.operators.logs import CLICK, CREATIVE, PAIR, PURCHASE, VISIT, clicks, complete_rows, of_type, purchases
 from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.operators.timeline import at_or_before, before, ever, look_up, running
@@ -25,16 +31,8 @@ def rollup(attributions: DataFrame) -> DataFrame:
 
 def _creative_results(events: DataFrame, impressions: DataFrame, event_types: Sequence[str]) -> DataFrame:
     """Per advertiser and creative, null too: distinct ``impressions`` and a ``<type>_count`` per type."""
-    shown = complete_rows(impressions, "creative_id").distinct().select(*CREATIVE)
-    earned = attribute_to_creatives(events, impressions).select(*CREATIVE, "event_type")
-    return (
-        shown.unionByName(earned, allowMissingColumns=True)
-        .groupBy(*CREATIVE)
-        .agg(
-            F.count_if(F.col("event_type").isNull()).alias("impressions"),
-            *(F.count_if(F.col("event_type") == name).alias(f"{name}_count") for name in event_types),
-        )
-    )
+    shown = complete_rows(impressions, "creative_id").distinct()
+    return impressions_and_results(shown, attribute_to_creatives(events, impressions), CREATIVE, event_types)
 
 
 def creative_performance(events: DataFrame, impressions: DataFrame) -> DataFrame:

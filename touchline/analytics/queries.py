@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.analytics import audits, conversion, credit, identity, performance, quality, reach, sketches
+from touchline.analytics import (
+    audits,
+    billing,
+    conversion,
+    credit,
+    identity,
+    performance,
+    planning,
+    quality,
+    reach,
+    sketches,
+)
 from touchline.operators.queries import effective_attribution
 from touchline.session import new_folder
 from touchline.sources.tables import (
@@ -195,3 +206,33 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_device_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both reports per person rather than per device."""
     return identity.cross_device_reports(*read_logs(spark, data_dir), identity_clusters(spark, data_dir))
+
+
+def report_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days it takes until a day's attributions have all been delivered."""
+    return billing.report_maturity(*read_logs(spark, data_dir))
+
+
+def reports_net_of_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports with and without the users whose clicks look automated."""
+    return billing.net_reports(effective_attribution(spark, data_dir), suspicious_clickers(spark, data_dir))
+
+
+def new_and_repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each advertiser's attributed purchases split into won buyers and repeat business."""
+    return billing.new_and_repeat_purchases(*read_logs(spark, data_dir))
+
+
+def daypart_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hour of the advertiser's local week earned, to schedule ads by."""
+    return planning.daypart_performance(*read_logs(spark, data_dir), read_advertisers(spark, data_dir))
+
+
+def frequency_cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The impressions saved and the attributions at risk under daily caps from 1 to 20."""
+    return planning.frequency_cap_sensitivity(*read_logs(spark, data_dir))
+
+
+def exclusive_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whom an advertiser would lose by dropping each channel."""
+    return planning.exclusive_channel_reach(read_impressions(spark, data_dir), read_creatives(spark, data_dir))

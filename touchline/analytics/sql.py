@@ -1,6 +1,6 @@
 """The exact reports stated in plain DuckDB SQL, with no regard for scale. Tests compare against it."""
 
-from touchline.operators.sql import COMPLETE, STEPS, attribution_steps, kept_times, utc_day
+from touchline.operators.sql import COMPLETE, STEPS, ZONES, attribution_steps, kept_times, utc_day
 
 
 def _same_pair(one: str, other: str) -> str:
@@ -462,3 +462,83 @@ person_impressions AS (
 {attribution_steps("person_events", "person_impressions")}
 SELECT advertiser_id, event_type, count(*) AS events, count(DISTINCT user_id) AS persons
 FROM attributions GROUP BY ALL"""
+
+REPORT_MATURITY = f"""
+WITH {STEPS},
+waits AS (
+    SELECT event_type, greatest(
+        (SELECT min(delivery_day) FROM ad_events e
+         WHERE {_same_pair("e", "a")} AND e.event_type = a.event_type AND e.timestamp = a.event_timestamp),
+        (SELECT min(delivery_day) FROM ad_impressions i
+         WHERE {_same_pair("i", "a")} AND i.timestamp = a.impression_timestamp)
+    ) - {utc_day("event_timestamp")} AS days
+    FROM attributions a
+),
+counted AS (SELECT event_type, greatest(days, 0) AS days_after, count(*) AS events FROM waits GROUP BY ALL)
+SELECT *, sum(events) OVER (PARTITION BY event_type ORDER BY days_after)
+          / sum(events) OVER (PARTITION BY event_type) AS share_known
+FROM counted"""
+
+REPORTS_NET_OF_BOTS = f"""
+WITH {STEPS},
+judged AS (SELECT *, user_id NOT IN (SELECT user_id FROM ({SUSPICIOUS_CLICKERS})) AS is_valid FROM attributions)
+SELECT advertiser_id, event_type, count(*) AS gross_events, count(*) FILTER (is_valid) AS net_events,
+       count(DISTINCT user_id) AS gross_users, count(DISTINCT user_id) FILTER (is_valid) AS net_users
+FROM judged GROUP BY ALL"""
+
+NEW_AND_REPEAT_PURCHASES = f"""
+WITH {STEPS}, {LOGS},
+judged AS (
+    SELECT advertiser_id, t = min(t) OVER (PARTITION BY advertiser_id, user_id) AS is_first, EXISTS (
+        SELECT 1 FROM attributions a WHERE {_same_pair("a", "b")} AND event_type = 'purchase' AND event_timestamp = t
+    ) AS is_attributed
+    FROM bought b
+)
+SELECT advertiser_id, count(*) FILTER (is_first) AS buyers, count(*) FILTER (is_attributed AND is_first) AS won_buyers,
+       count(*) FILTER (is_attributed AND NOT is_first) AS repeat_purchases
+FROM judged GROUP BY ALL"""
+
+DAYPART_PERFORMANCE = f"""
+WITH {STEPS}, {LOGS}, {ZONES},
+moments AS (
+    SELECT advertiser_id, impression_timestamp AS t, event_type FROM attributions
+    UNION ALL
+    SELECT advertiser_id, t, NULL FROM shown
+),
+clocks AS (
+    SELECT *, timezone(coalesce(time_zone, 'UTC'), to_timestamp(t)) AS clock
+    FROM moments LEFT JOIN zones USING (advertiser_id)
+)
+SELECT advertiser_id, (isodow(clock) - 1)::INTEGER AS weekday, hour(clock)::INTEGER AS hour,
+       count(*) FILTER (event_type IS NULL) AS impressions, count(*) FILTER (event_type = 'click') AS click_count,
+       count(*) FILTER (event_type = 'visit') AS visit_count,
+       count(*) FILTER (event_type = 'purchase') AS purchase_count
+FROM clocks GROUP BY ALL"""
+
+FREQUENCY_CAP_SENSITIVITY = f"""
+WITH {STEPS}, {LOGS},
+loads AS (
+    SELECT *, count(*) OVER (PARTITION BY advertiser_id, user_id ORDER BY t RANGE 86399 PRECEDING) AS day_load
+    FROM shown
+),
+loaded AS (
+    SELECT advertiser_id, event_type,
+           (SELECT max(day_load) FROM loads l WHERE {_same_pair("l", "a")} AND t = impression_timestamp) AS day_load
+    FROM attributions a
+    UNION ALL
+    SELECT advertiser_id, NULL, day_load FROM loads
+)
+SELECT advertiser_id, cap, count(*) FILTER (event_type IS NULL) AS impressions,
+       count(*) FILTER (event_type IS NULL AND day_load > cap) AS impressions_over_cap,
+       count(*) FILTER (event_type = 'click' AND day_load > cap) AS clicks_at_risk,
+       count(*) FILTER (event_type = 'purchase' AND day_load > cap) AS purchases_at_risk
+FROM (SELECT *, unnest([1, 2, 3, 5, 10, 20]) AS cap FROM loaded) GROUP BY ALL"""
+
+EXCLUSIVE_CHANNEL_REACH = f"""
+WITH {LOGS},
+reached AS (
+    SELECT DISTINCT s.advertiser_id, user_id, coalesce(channel, 'unknown') AS channel
+    FROM shown s LEFT JOIN creatives USING (creative_id)
+)
+SELECT advertiser_id, channel, count(*) AS users, count(*) FILTER (channels = 1) AS exclusive_users
+FROM (SELECT *, count(*) OVER (PARTITION BY advertiser_id, user_id) AS channels FROM reached) GROUP BY ALL"""

@@ -50,10 +50,15 @@ def iana_zone(name: Column | str) -> Column:
     return F.when(listed & usable, name)
 
 
-def local_date(seconds: Column | str, zone: Column | str) -> Column:
-    """The date of a time in a valid time zone, daylight saving included."""
+def local_clock(seconds: Column | str, zone: Column | str) -> Column:
+    """What the clocks of a valid time zone show at a time, daylight saving included."""
     utc_clock = F.expr(_EPOCH) + _column(seconds) * F.expr("INTERVAL 1 SECOND")
-    return F.convert_timezone(F.lit("UTC"), _column(zone), utc_clock).cast("date")
+    return F.convert_timezone(F.lit("UTC"), _column(zone), utc_clock)
+
+
+def local_date(seconds: Column | str, zone: Column | str) -> Column:
+    """The date of a time in a valid time zone."""
+    return local_clock(seconds, zone).cast("date")
 
 
 def epoch_seconds(time: Column | str, data_type: DataType) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.evaluation import once_per_row
 from touchline.operators.cooccurrence import co_occurrences
 from touchline.operators.logs import PAIR
+from touchline.operators.skew import spread
 from touchline.session import materialize
 
 # An advertiser's neighbours are pulled towards general popularity with the weight of this many users.
@@ -44,7 +45,7 @@ def suggest_advertisers(events: DataFrame, cutoff: int, choices: int = 5) -> Dat
     leaders = F.filter(F.sequence(F.lit(0), F.size("sums") - 1), lambda place: F.col("sums")[place] >= F.col("bar"))
     best = F.slice(F.sort_array(F.transform(leaders, option)), 1, choices)
     return (
-        known.repartition("user_id")
+        spread(known, "user_id")
         .join(model, "advertiser_id")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("chances")).alias("chances"))

@@ -27,11 +27,13 @@ def incremental_lift(events: DataFrame, impressions: DataFrame) -> DataFrame:
     """Per advertiser, the ``rate_ratio`` of purchases with and without exposure, and what follows from it.
 
     ``incremental_purchases`` is the attributed purchases times ``1 - 1 / rate_ratio``, with a 95%
-    interval in ``incremental_low`` and ``incremental_high``. The estimates are null where either the
-    exposed users or their controls made no purchase.
+    interval in ``incremental_low`` and ``incremental_high``. One purchase that shows no effect is added
+    to each advertiser's evidence, so a small one gets a cautious estimate even if no control bought.
+    The estimates are null only where there was no exposed time or no control time at all.
     """
-    exposed_time, control_time = F.col("exposed_seconds"), F.col("control_seconds")
-    exposed_share = exposed_time / (exposed_time + control_time)
+    exposed_time, all_time = F.col("exposed_seconds"), F.col("exposed_seconds") + F.col("control_seconds")
+    exposed_share, overall_share = exposed_time / all_time, F.sum(exposed_time) / F.sum(all_time)
+    neutral = F.nullifzero(overall_share * (1 - overall_share))
     exposed, control = F.col("exposed_purchases"), F.col("control_purchases")
     pooled = (
         _strata(events, impressions)
@@ -39,9 +41,9 @@ def incremental_lift(events: DataFrame, impressions: DataFrame) -> DataFrame:
         .agg(
             F.sum(exposed).alias("exposed_purchases"),
             F.sum(control).alias("control_purchases"),
-            F.nullifzero(F.sum(exposed * (1 - exposed_share))).alias("with_ads"),
-            F.nullifzero(F.sum(control * exposed_share)).alias("without_ads"),
-            F.sum((exposed + control) * exposed_share * (1 - exposed_share)).alias("spread"),
+            (F.sum(exposed * (1 - exposed_share)) + neutral).alias("with_ads"),
+            (F.sum(control * exposed_share) + neutral).alias("without_ads"),
+            (F.sum((exposed + control) * exposed_share * (1 - exposed_share)) + neutral).alias("spread"),
         )
     )
     attributed = (

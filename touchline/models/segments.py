@@ -9,9 +9,10 @@ from touchline.session import materialize, scratch_folder
 
 COUNTS = ("impressions", "click_count", "visit_count", "purchase_count")
 
-# Starting centers are the best of this many tries on at most this many of the most common points.
+# Starting centers are the best of this many tries on at most this many points, taken from a grid this fine.
 _STARTS = 10
 _STARTING_POINTS = 2000
+_GRID_STEP = 0.25
 
 # The search ends when a pass lowers the summed squared distances by less than this share.
 _TOLERANCE = 1e-3
@@ -42,7 +43,7 @@ def segment_users(events: DataFrame, impressions: DataFrame, segments: int = 6,
     weight = F.col("count")
     with scratch_folder(events.sparkSession, "segments") as folder:
         points = materialize(users.groupBy(*COUNTS).count(), folder)
-        common = np.array(points.orderBy(weight.desc(), *COUNTS).take(_STARTING_POINTS), dtype=float)
+        common = _representatives(points, segments)
         if not len(common):
             return users.withColumn("segment", F.lit(0))
         centers = proposed = _starting_centers(np.log1p(common[:, :-1]), common[:, -1], segments, seed)
@@ -79,6 +80,20 @@ def _nearest(centers: np.ndarray) -> Column:
     return F.expr(f"array_min(array({', '.join(option(*numbered) for numbered in enumerate(centers))}))")
 
 
+def _representatives(points: DataFrame, at_least: int) -> np.ndarray:
+    """The counts and weight of a bounded number of points, each standing for its cell of a grid."""
+
+    def heaviest(rows: DataFrame) -> np.ndarray:
+        return np.array(rows.orderBy(F.desc("count"), *COUNTS).take(_STARTING_POINTS), dtype=float)
+
+    cells = heaviest(
+        points.groupBy(*(F.floor(F.log1p(count) / _GRID_STEP) for count in COUNTS))
+        .agg(F.max(F.struct("count", *COUNTS)).alias("typical"), F.sum("count").alias("count"))
+        .select(*(f"typical.{count}" for count in COUNTS), "count")
+    )
+    return cells if len(cells) >= at_least else heaviest(points)
+
+
 def _starting_centers(points: np.ndarray, weights: np.ndarray, segments: int, seed: int) -> np.ndarray:
     """The best of several weighted k-means++ runs on a few distinct points; none of its clusters is empty."""
     random = np.random.default_rng(seed)

@@ -60,23 +60,28 @@ def latest_then_smallest(id_column: str) -> Column:
     return F.struct("timestamp", F.bitwise_not(id_column).alias("preference"), id_column)
 
 
-def attribute_to_creatives(events: DataFrame, impressions: DataFrame) -> DataFrame:
-    """Attributions with the ``creative_id`` that earned them: the smallest one shown in that second."""
+def attribute_with_smallest(events: DataFrame, impressions: DataFrame, column: str) -> DataFrame:
+    """Attributions with the smallest value, null last, of an integer ``column`` in the impression's second."""
 
     def claims(route: HotKeys, events: DataFrame, shown: DataFrame) -> DataFrame:
         candidates = _candidates(events, REPEAT_RANGE_SECONDS, route)
         last_touches = (
-            look_up(candidates, shown, PAIR, route, taken=before(F.max, latest_then_smallest("creative_id")))
+            look_up(candidates, shown, PAIR, route, taken=before(F.max, latest_then_smallest(column)))
             .where("taken IS NOT NULL")
             .withColumnRenamed("timestamp", "event_timestamp")
-            .select("*", F.col("taken.timestamp").alias("impression_timestamp"), "taken.creative_id")
+            .select("*", F.col("taken.timestamp").alias("impression_timestamp"), f"taken.{column}")
         )
-        return claim_impressions(last_touches, ["creative_id"])
+        return claim_impressions(last_touches, [column])
 
-    logs = complete_events(events), complete_rows(impressions, "creative_id")
+    logs = complete_events(events), complete_rows(impressions, column)
     return find_hot_keys(PAIR, *logs).per_route(claims, *logs)
 
 
+def attribute_to_creatives(events: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Attributions with the ``creative_id`` that earned them: the smallest one shown in that second."""
+    return attribute_with_smallest(events, impressions, "creative_id")
+
+
 def lag_seconds() -> Column:
     """The time from impression to event in a table of attributions."""
     return F.col("event_timestamp") - F.col("impression_timestamp")
@@ -100,3 +105,19 @@ def count_of_users(attributions: DataFrame) -> DataFrame:
 def count_events_and_users(attributions: DataFrame, by: Sequence[str] = REPORT_KEY) -> DataFrame:
     """Both figures in one pass, as ``events`` and ``users``."""
     return attributions.groupBy(*by).agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
+
+
+def impressions_and_results(
+    shown: DataFrame, attributions: DataFrame, by: Sequence[str], event_types: Sequence[str]
+) -> DataFrame:
+    """Per group, null being a value: the rows ``shown`` as ``impressions`` and a ``<type>_count`` per type."""
+    event_type = F.col("event_type")
+    return (
+        shown.select(*by)
+        .unionByName(attributions.select(*by, event_type), allowMissingColumns=True)
+        .groupBy(*by)
+        .agg(
+            F.count_if(event_type.isNull()).alias("impressions"),
+            *(F.count_if(event_type == name).alias(f"{name}_count") for name in event_types),
+        )
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchline.functions.arrays import last_kept_from, thin_out
 from touchline.functions.times import period_no
 from touchline.operators.logs import CLICK, LONG_TIME, PAIR, of_other_types, of_type, with_long_time
-from touchline.operators.skew import HotKeys, find_hot_keys
+from touchline.operators.skew import HotKeys, find_hot_keys, spread
 from touchline.operators.timeline import SLICE_SECONDS, at_or_before, look_up
 
 # Clicks that share these fields and lie within this many seconds are one click.
@@ -57,7 +57,7 @@ def drop_repeats(
         own_slice = period_no("timestamp", width)
         slices = _distinct_times(rows.withColumn("slice", own_slice), [*keys, "slice"])
         return (
-            slices.unionByName(_carry_over(slices, keys, gap, width))
+            spread(slices.unionByName(_carry_over(slices, keys, gap, width)), *keys, "slice")
             .groupBy(*keys, "slice")
             .agg(F.flatten(F.sort_array(F.collect_list("times"))).alias("times"))
             .select(*keys, "slice", kept_times)

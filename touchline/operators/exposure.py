@@ -32,7 +32,8 @@ def exposure_history(impressions: DataFrame) -> DataFrame:
 
     def histories(route: HotKeys, rows: DataFrame) -> DataFrame:
         if not route:
-            return rows.groupBy(*PAIR).agg(F.sort_array(F.collect_list("timestamp")).alias("times"))
+            # Lists built before the shuffle would be no smaller than their rows.
+            return rows.repartition(*PAIR).groupBy(*PAIR).agg(F.sort_array(F.collect_list("timestamp")).alias("times"))
         run = F.when(F.col("timestamp").isNotNull(), F.struct("timestamp", "count"))
         spelled_out = F.transform(
             F.flatten("hours"), lambda run: F.array_repeat(run["timestamp"], run["count"].cast("int"))

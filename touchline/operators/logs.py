@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.times import DAY, midnight
+from touchline.functions.times import DAY, iana_zone, midnight
 
 # The event types with a meaning of their own. Any other text is a type too, and compares exactly.
 CLICK = "click"
@@ -84,6 +84,12 @@ def first_impressions(impressions: DataFrame) -> DataFrame:
     return complete_rows(impressions).groupBy(*PAIR).agg(F.min("timestamp").alias("timestamp"))
 
 
+def with_zone(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """Add the advertiser's reporting ``zone``, which is UTC unless a valid one is listed."""
+    zones = advertisers.select("advertiser_id", iana_zone("time_zone").alias("zone"))
+    return rows.join(zones, "advertiser_id", "left").fillna("UTC", "zone")
+
+
 def observed_period(events: DataFrame, impressions: DataFrame) -> tuple[int, int]:
     """Epoch seconds from the start of the first delivery day to the end of the last one."""
     days = events.select("delivery_day").union(impressions.select("delivery_day"))

@@ -86,6 +86,15 @@ def find_hot_keys(keys: Sequence[str], *logs: DataFrame, row_cost: int = 1) -> H
     return HotKeys(tuple(keys), f"{key_hash} IN ({hashes})" if largest else _NO_ROW)
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle by ``columns`` into all shuffle partitions, which Spark is then not free to merge.
+
+    Spark merges partitions by their bytes. That would put the slices of a hot key, which compress to
+    almost nothing, back into one task, and likewise small rows that each cause much work.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether ``spark.touchline.broadcastRows`` allows a table of this many narrow rows."""
     return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

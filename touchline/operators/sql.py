@@ -2,6 +2,12 @@
 
 COMPLETE = "timestamp IS NOT NULL AND advertiser_id IS NOT NULL AND user_id IS NOT NULL"
 
+ZONES = """
+zones AS (
+    SELECT advertiser_id, time_zone FROM advertisers
+    WHERE time_zone LIKE '%/%' AND time_zone IN (SELECT name FROM pg_timezone_names())
+)"""
+
 
 def utc_day(seconds: str) -> str:
     return f"(DATE '1970-01-01' + floor({seconds} / 86400)::INTEGER)"

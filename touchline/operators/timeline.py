@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import HOUR, period_no
 from touchline.operators.logs import LONG_TIME, with_long_time
-from touchline.operators.skew import HotKeys, find_hot_keys
+from touchline.operators.skew import HotKeys, find_hot_keys, spread
 
 SLICE_SECONDS = HOUR
 
@@ -164,7 +164,7 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], values: dict[str, Mea
         .select(*keys, "_slice", both_sides.alias("stand_ins"))
         .select(*keys, "_slice", F.inline("stand_ins"))
     )
-    return merged.unionByName(stand_ins, allowMissingColumns=True)
+    return spread(merged.unionByName(stand_ins, allowMissingColumns=True), *keys, "_slice")
 
 
 def with_trailing_count(rows: DataFrame, keys: Sequence[str], seconds: int, name: str) -> DataFrame:

@@ -5,9 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.times import DAY, iana_zone, local_date, midnight
+from touchline.functions.times import DAY, local_date, midnight
 from touchline.operators.attribution import REPORT_KEY, attribute, count_events_and_users
 from touchline.operators.incremental import differences
+from touchline.operators.logs import with_zone
 from touchline.session import materialize, scratch_folder
 from touchline.sinks.table import StoredTable
 
@@ -24,9 +25,7 @@ def daily_report_table(spark: SparkSession, path: str) -> StoredTable:
 
 def daily_report(attributions: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Events and users per local day of the event. Advertisers without a valid zone report in UTC."""
-    zones = advertisers.select("advertiser_id", iana_zone("time_zone").alias("zone"))
-    day = local_date("event_timestamp", F.coalesce("zone", F.lit("UTC")))
-    dated = attributions.join(zones, "advertiser_id", "left").withColumn("day", day)
+    dated = with_zone(attributions, advertisers).withColumn("day", local_date("event_timestamp", "zone"))
     return count_events_and_users(dated, DAILY_KEY)
 
 

@@ -1,6 +1,6 @@
 """The outcomes of the batch jobs stated in plain DuckDB SQL. Tests compare against it."""
 
-from touchline.operators.sql import COMPLETE, EVENTS_AND_USERS, STEPS, attribution_steps
+from touchline.operators.sql import COMPLETE, EVENTS_AND_USERS, STEPS, ZONES, attribution_steps
 from touchline.sources.sql import PARSED_LINES, number_in
 
 ATTRIBUTION_JOB = f"""
@@ -77,10 +77,7 @@ WHERE o.event_timestamp IS DISTINCT FROM n.event_timestamp"""
 
 BACKFILL_DAILY_REPORTS = f"""
 WITH {STEPS},
-zones AS (
-    SELECT advertiser_id, time_zone FROM advertisers
-    WHERE time_zone LIKE '%/%' AND time_zone IN (SELECT name FROM pg_timezone_names())
-)
+{ZONES}
 SELECT timezone(coalesce(time_zone, 'UTC'), to_timestamp(event_timestamp))::DATE AS day,
        advertiser_id, event_type, count(*) AS events, count(DISTINCT user_id) AS users
 FROM attributions LEFT JOIN zones USING (advertiser_id) GROUP BY ALL"""
