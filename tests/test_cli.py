@@ -43,3 +43,18 @@ def test_a_stream_picks_up_where_it_stopped(spark, tmp_path, capsys):
         event_log(spark, [event(time), event(time + 1)]).write.mode("append").parquet(f"{tmp_path}/ad_events.parquet")
         main(["stream", "kept-clicks", "--data", str(tmp_path), "--folder", f"{tmp_path}/job"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["1", "2"]
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("command", [["merge-impressions"], ["upsert", "--since=2025-01-01"], ["backfill", "--resume"]])
+def test_a_maintenance_job_finds_nothing_to_do_the_second_time(tiny_tables, tmp_path, capsys, command):
+    for _ in range(2):
+        main([*command, "--data", tiny_tables, "--table", str(tmp_path)])
+    first, second = (int(line.split()[0]) for line in capsys.readouterr().out.splitlines())
+    assert first > 0 and second == 0
+
+
+def test_validation_accounts_for_every_line(spark, tiny_tables, tmp_path):
+    main(["validate", "event", "--data", tiny_tables, "--output", str(tmp_path)])
+    stored = [spark.read.parquet(f"{tmp_path}/{name}/event").count() for name in ("accepted", "quarantine")]
+    assert all(stored) and sum(stored) == spark.read.parquet(f"{tiny_tables}/event_lines.parquet").count()

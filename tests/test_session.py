@@ -4,7 +4,7 @@ from unittest import mock
 import pytest
 
 from touchline import filesystem
-from touchline.session import materialize, shared_folder
+from touchline.session import materialize, shared_folder, side_by_side
 
 
 def session_with(master, setting=None):
@@ -36,3 +36,9 @@ def test_a_working_folder_takes_nothing_else_with_it(spark, tmp_path):
     with filesystem.working_folder(spark, str(tmp_path), "work") as folder:
         Path(folder, "file").touch()
     assert [entry.name for entry in tmp_path.iterdir()] == ["neighbour"]
+
+
+def test_steps_run_side_by_side_keep_their_order_and_their_errors(spark):
+    assert side_by_side(spark, lambda size: spark.range(size).count(), [30, 1, 2]) == [30, 1, 2]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda number: 1 / number, [1, 0])

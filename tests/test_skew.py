@@ -53,6 +53,12 @@ def test_no_task_attributes_the_whole_hot_key(skewed_clicks):
     assert largest_task_share(last_touch(skewed_clicks, skewed_clicks.drop("event_type"))) < 0.06
 
 
+def test_merging_small_partitions_does_not_reunite_a_hot_key(spark, skewed_clicks):
+    stuck = skewed_clicks.where("user_id = 'stuck'")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        assert largest_task_share(last_touch(stuck, stuck.drop("event_type"))) < 0.06
+
+
 def test_no_task_joins_the_whole_hot_key(spark, skewed_clicks):
     totals = skewed_clicks.groupBy(*PAIR).count()
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):

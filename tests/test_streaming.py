@@ -14,7 +14,7 @@ from touchline.streaming import sql
 from touchline.streaming.attribution import LiveAttributions, LiveReports
 from touchline.streaming.clicks import ClickBursts, KeptClicks, UnmatchedClicks
 from touchline.streaming.loading import EventLoader
-from touchline.streaming.replay import deliver_logs
+from touchline.streaming.replay import deliver_logs, instalments, replay_tables
 from touchline.streaming.sessions import UserSessions
 from touchline.streaming.spend import HourlySpend
 
@@ -30,6 +30,7 @@ JOBS = {
 }
 
 
+@pytest.mark.usefixtures("busy_keys_split")
 @pytest.mark.parametrize("job_type", JOBS)
 def test_random_order_and_a_crash_before_the_last_commit(spark, hostile_tables, tmp_path, job_type):
     names, statement = JOBS[job_type]
@@ -49,6 +50,20 @@ def test_random_order_and_a_crash_before_the_last_commit(spark, hostile_tables,
     assert_matches_sql(restarted().result.read().drop("cpm_total"), statement, hostile_tables)
 
 
+def test_a_table_split_by_delivery_day_is_streamed_where_it_lies(spark, tiny_tables, tmp_path):
+    for name in BOTH:
+        read_table(spark, tiny_tables, name).write.partitionBy("delivery_day").parquet(f"{tmp_path}/{name}.parquet")
+    result = replay_tables(LiveReports(spark, f"{tmp_path}/job"), str(tmp_path), *BOTH)
+    assert_matches_sql(result, sql.STREAM_ATTRIBUTION_REPORTS, tiny_tables)
+    assert not (tmp_path / "job/inbox").exists()
+
+
+@pytest.mark.parametrize("single_days, parts", [(0, [[0, 1, 5]]), (1, [[0, 1], [5]]), (9, [[0], [1], [5]])])
+def test_instalments_cover_every_delivery_once(spark, single_days, parts):
+    log = event_log(spark, [event(number, delivered=number) for number in (0, 1, 5)])
+    assert [[row[0] for row in rows_of(log.where(part))] for part in instalments([log], single_days)] == parts
+
+
 def test_the_loader_holds_resent_rows_once_across_a_crash(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

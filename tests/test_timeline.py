@@ -5,7 +5,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
-from touchline.operators.timeline import after, at_or_after, at_or_before, before, ever, look_up, with_trailing_count
+from touchline.operators.skew import find_hot_keys
+from touchline.operators.timeline import (
+    after,
+    annotate,
+    at_or_after,
+    at_or_before,
+    before,
+    ever,
+    look_up,
+    running,
+    with_trailing_count,
+)
 
 SCHEMA = "key string, timestamp long, value long"
 SPANS = {
@@ -16,6 +27,8 @@ SPANS = {
     ever: lambda fact_time, probe_time: True,
 }
 AGGREGATES = {F.min: min, F.max: max, F.sum: sum}
+KINDS = [(span, aggregate) for span in SPANS for aggregate in AGGREGATES]
+MEASURES = {f"m{number}": span(aggregate, "value") for number, (span, aggregate) in enumerate(KINDS)}
 
 
 def rows_near_slice_borders(rng, keys, count):
@@ -25,21 +38,39 @@ def rows_near_slice_borders(rng, keys, count):
     ]
 
 
+def answered_by_scanning(probes, facts):
+    def scan(probe, span, aggregate):
+        values = [value for key, time, value in facts if key == probe[0] and SPANS[span](time, probe[1])]
+        values = [value for value in values if value is not None]
+        return AGGREGATES[aggregate](values) if values else None
+
+    return in_order((*probe, *(scan(probe, *kind) for kind in KINDS)) for probe in probes)
+
+
 @pytest.mark.usefixtures("either_route")
 def test_every_measure_matches_a_scan_of_all_facts(spark):
     rng = random.Random(0)
     probes = 2 * rows_near_slice_borders(rng, ["a", "b", None, "no facts"], 150)
     facts = 2 * rows_near_slice_borders(rng, ["a", "a", "a", "b", None, "no probes"], 90)
-    kinds = [(span, aggregate) for span in SPANS for aggregate in AGGREGATES]
+    result = look_up(spark.createDataFrame(probes, SCHEMA), spark.createDataFrame(facts, SCHEMA), ["key"], **MEASURES)
+    assert rows_of(result) == answered_by_scanning(set(probes), facts)
 
-    def scan(probe, span, aggregate):
-        values = [value for key, time, value in facts if key == probe[0] and SPANS[span](time, probe[1])]
-        values = [value for value in values if value is not None]
-        return AGGREGATES[aggregate](values) if values else None
 
-    measures = {f"m{number}": span(aggregate, "value") for number, (span, aggregate) in enumerate(kinds)}
-    result = look_up(spark.createDataFrame(probes, SCHEMA), spark.createDataFrame(facts, SCHEMA), ["key"], **measures)
-    assert rows_of(result) == in_order((*probe, *(scan(probe, *kind) for kind in kinds)) for probe in set(probes))
+@pytest.mark.usefixtures("either_route")
+def test_running_measures_count_repeats_but_return_them_once(spark):
+    rows = 2 * rows_near_slice_borders(random.Random(1), ["a", "b", None], 120)
+    result = running(spark.createDataFrame(rows, SCHEMA), ["key"], **MEASURES)
+    assert rows_of(result) == answered_by_scanning(set(rows), rows)
+
+
+@pytest.mark.usefixtures("either_route")
+def test_annotating_keeps_repeated_rows(spark):
+    rng = random.Random(2)
+    rows = 2 * rows_near_slice_borders(rng, ["a", "b", "no facts"], 100)
+    facts = rows_near_slice_borders(rng, ["a", "b"], 90)
+    frames = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(facts, SCHEMA)
+    result = annotate(*frames, ["key"], find_hot_keys(["key"], *frames), **MEASURES)
+    assert rows_of(result) == answered_by_scanning(rows, facts)
 
 
 def test_aggregates_that_cannot_be_merged_are_refused(spark):

@@ -10,18 +10,20 @@ from touchline.catalog import QUERIES
 from touchline.operators.dedupe import REPEAT_RANGE_SECONDS
 from touchline.plans.backfill import backfill, daily_report_table
 from touchline.plans.impression_history import create_history, history_table, merge_deliveries
-from touchline.plans.loading import load_feed
+from touchline.plans.loading import load_feed, load_with_quarantine
 from touchline.plans.reporting import ReportJob, publish_reports, write_reports
 from touchline.plans.retargeting import audience_table, export_audience
 from touchline.plans.upsert import apply_deliveries, attribution_table
 from touchline.sources.feeds import watch_feed
-from touchline.sources.schemas import EVENT, FEEDS
+from touchline.sources.schemas import EVENT, FEEDS, IMPRESSION
 from touchline.sources.tables import (
+    EVENT_LOG,
+    IMPRESSION_LOG,
     read_advertisers,
     read_creatives,
     read_impressions,
+    read_lines,
     read_logs,
-    read_table,
     watch_table,
 )
 from touchline.streaming.attribution import LiveAttributions, LiveReports
@@ -31,7 +33,7 @@ from touchline.streaming.loading import EventLoader
 from touchline.streaming.sessions import UserSessions
 from touchline.streaming.spend import HourlySpend
 
-_BOTH_LOGS = ("ad_events", "ad_impressions")
+_BOTH_LOGS = (EVENT_LOG, IMPRESSION_LOG)
 
 # Each streaming job over the loaded logs, with the tables that it watches.
 STREAMS = {
@@ -39,9 +41,9 @@ STREAMS = {
     "reports": (LiveReports, _BOTH_LOGS),
     "unmatched-clicks": (UnmatchedClicks, _BOTH_LOGS),
     "sessions": (UserSessions, _BOTH_LOGS),
-    "kept-clicks": (KeptClicks, ("ad_events",)),
-    "click-bursts": (ClickBursts, ("ad_events",)),
-    "hourly-spend": (HourlySpend, ("ad_impressions",)),
+    "kept-clicks": (KeptClicks, (EVENT_LOG,)),
+    "click-bursts": (ClickBursts, (EVENT_LOG,)),
+    "hourly-spend": (HourlySpend, (IMPRESSION_LOG,)),
 }
 
 
@@ -64,11 +66,17 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(load_feed(spark, args.feed, args.input, args.table).count(), "rows loaded")
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split a feed's archived lines into a typed table and a quarantine."""
+    rejected = load_with_quarantine(read_lines(spark, args.data, args.feed), args.feed, args.output)
+    print(rejected.count(), "lines quarantined")
+
+
 def _merge_impressions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge newly delivered impression lines into the impression history."""
     history = history_table(spark, args.table)
     create_history(history, read_impressions(spark, args.data))
-    print(merge_deliveries(history, read_table(spark, args.data, "impression_lines")).count(), "rows changed")
+    print(merge_deliveries(history, read_lines(spark, args.data, IMPRESSION)).count(), "rows changed")
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,17 +102,22 @@ def _run_live(job: LiveTable, streams: Sequence[DataFrame], interval: str | None
     print(job.result.read().count(), "rows in", job.result.path)
 
 
+def _batch_limit(args: argparse.Namespace) -> dict[str, str]:
+    return {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current as Parquet files are added to the logs."""
     job_type, tables = STREAMS[args.job]
     side_tables = [read_creatives(spark, args.data)] if job_type is HourlySpend else []
-    streams = [watch_table(spark, args.data, name) for name in tables]
+    streams = [watch_table(spark, args.data, name, **_batch_limit(args)) for name in tables]
     _run_live(job_type(spark, args.folder, *side_tables), streams, args.interval)
 
 
 def _stream_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load event CSV files as they arrive, holding each row once."""
-    _run_live(EventLoader(spark, args.folder), [watch_feed(spark, EVENT, args.events)], args.interval)
+    events = watch_feed(spark, EVENT, args.events, **_batch_limit(args))
+    _run_live(EventLoader(spark, args.folder), [events], args.interval)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +133,7 @@ _PATHS = {
     "events": "file or folder of event CSV files",
     "impressions": "file or folder of impression CSV files",
     "input": "file or folder of CSV files",
-    "output": "folder for the reports",
+    "output": "folder for the results",
     "data": "folder of the loaded tables",
     "table": "folder of the stored table",
     "folder": "folder for the job's tables and progress",
@@ -162,6 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
 
     command("load", _load, "input", "table").add_argument("feed", choices=FEEDS)
+    command("validate", _validate, "data", "output").add_argument("feed", choices=FEEDS)
     command("merge-impressions", _merge_impressions, "data", "table")
     command("export-audience", _export_audience, "data", "table")
 
@@ -177,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     for live in (stream, command("stream-load", _stream_load, "events", "folder")):
         live.add_argument("--interval", help='such as "5 minutes"; without it the job ends when it has caught up')
+        live.add_argument("--files-per-batch", type=_at_least(1), help="most new files per log in one micro-batch")
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))

@@ -60,12 +60,13 @@ class StoredTable:
         ``scope`` selects rows by key columns. It runs first, so only those keys are resolved.
         """
         commits = self._live_commits(before)
+        has_replaced_rows = bool(self.key) and len(commits) > 1
+        if has_replaced_rows and not scope:
+            return self._visible(self._patched(self._load_rows(commits[:1]), self._load_rows(commits[1:])))
         rows = self._load_rows(commits)
         if scope and commits:
             rows = scope(rows)
-        if self.key and len(commits) > 1:
-            rows = self._latest(rows)
-        return self._visible(rows)
+        return self._visible(self._latest(rows) if has_replaced_rows else rows)
 
     def read_version(self, version: int) -> DataFrame:
         """Just the rows that one version added or replaced."""
@@ -136,6 +137,11 @@ class StoredTable:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc_nulls_first("commit"))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
+    def _patched(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The latest rows of both. The large ``base`` is not shuffled while the changes fit a broadcast."""
+        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
+        return base.join(changes, same_key, "anti").unionByName(self._latest(changes))
+
     def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
         casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields)
         return rows.selectExpr(*casts, *extra)
