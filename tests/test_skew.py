@@ -45,6 +45,12 @@ def test_only_the_large_key_is_hot(skewed_clicks):
     assert not find_hot_keys(PAIR, skewed_clicks.where("user_id != 'stuck'"))
 
 
+def test_a_key_is_measured_against_a_partition_of_its_own_log(spark, skewed_clicks):
+    even = spark.range(20 * ROWS).select(F.col("id").cast("string").alias("user_id"), F.lit(1).alias("advertiser_id"))
+    assert find_hot_keys(PAIR, skewed_clicks, even)
+    assert not find_hot_keys(PAIR, skewed_clicks.select(*PAIR).union(even))
+
+
 def test_no_task_deduplicates_the_whole_hot_key(skewed_clicks):
     assert largest_task_share(dedupe_clicks(skewed_clicks)) < 0.06
 

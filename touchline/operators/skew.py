@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A key with fewer rows than the first is never hot, and one with the second always is. The setting fixes both.
+HOT_KEY_ROWS_RANGE = (50_000, 1_000_000)
 HOT_KEY_ROWS_SETTING = "spark.touchline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
 
 BROADCAST_ROWS_SETTING = "spark.touchline.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -20,7 +21,7 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 # A key beyond the largest 10,000 holds under 0.01% of the rows and takes the ordinary route.
 MAX_HOT_KEYS = 10_000
 
-# Rows that a key of just the hot size is expected to have in the sample.
+# Rows that the smallest possible hot key is expected to have in the sample.
 _SAMPLED_ROWS = 100
 
 _NO_ROW, _EVERY_ROW = "false", "true"
@@ -63,27 +64,36 @@ class HotKeys:
 
 
 def find_hot_keys(keys: Sequence[str], *logs: DataFrame, row_cost: int = 1) -> HotKeys:
-    """Estimate which values of ``keys`` have ``spark.touchline.hotKeyRows`` rows or more in ``logs``.
+    """Estimate which values of ``keys`` would alone fill an average shuffle partition of one of the ``logs``.
 
-    This runs one small job that reads only the key columns, so give it stored tables rather than
+    This runs one sampling job that reads only the key columns, so give it stored tables rather than
     the results of costly steps. Operators that do much work per row lower the bar with ``row_cost``.
     """
-    hot_rows = int(logs[0].sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))) / row_cost
-    fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
-    rows = reduce(DataFrame.union, (log.select(*keys) for log in logs))
+    spark = logs[0].sparkSession
+    fixed_rows = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
+    fewest, most = (int(fixed_rows), int(fixed_rows)) if fixed_rows else HOT_KEY_ROWS_RANGE
+    fraction = min(1.0, _SAMPLED_ROWS * row_cost / fewest)
+    rows = reduce(DataFrame.union, (log.selectExpr(f"{number} AS log", *keys) for number, log in enumerate(logs)))
     # The casts give a key the same hash in tables that store it with different widths.
-    typed_keys = ", ".join(f"CAST(`{name}` AS {data_type})" for name, data_type in rows.dtypes)
+    typed_keys = ", ".join(f"CAST(`{name}` AS {data_type})" for name, data_type in rows.dtypes[1:])
     key_hash = f"xxhash64({typed_keys})"
+
     largest = (
         rows.sample(fraction, seed=0)
-        .groupBy(F.expr(f"{key_hash} AS hash"))
-        .count()
-        .where(f"count >= {hot_rows * fraction}")
-        .orderBy(F.desc("count"), "hash")
+        .selectExpr("log", f"{key_hash} AS key")
+        .rollup("log", "key")
+        .agg(F.expr(f"count(*) / {fraction}D AS size"))
+        .where(f"size * {row_cost} >= {fewest}")
+        .orderBy(F.desc("size"), "key")
         .take(MAX_HOT_KEYS)
     )
-    hashes = ", ".join(f"{row['hash']}L" for row in largest)
-    return HotKeys(tuple(keys), f"{key_hash} IN ({hashes})" if largest else _NO_ROW)
+    bars = {log: min(size / _shuffle_partitions(spark), most) for log, key, size in largest if key is None}
+    hot = sorted({f"{key}L" for log, key, size in largest if key is not None and size * row_cost >= bars[log]})
+    return HotKeys(tuple(keys), f"{key_hash} IN ({', '.join(hot)})" if hot else _NO_ROW)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -92,7 +102,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     Spark merges partitions by their bytes. That would put the slices of a hot key, which compress to
     almost nothing, back into one task, and likewise small rows that each cause much work.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *columns)
 
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:

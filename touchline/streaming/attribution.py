@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from touchline.functions.times import utc_date
 from touchline.operators.attribution import ATTRIBUTION_KEY, REPORT_KEY, attribute, count_events_and_users
 from touchline.operators.incremental import differences
-from touchline.operators.logs import stack_logs, unstack_logs
+from touchline.operators.logs import PAIR, unstack_logs
 from touchline.plans.upsert import attribution_table, recompute_pairs
 from touchline.session import materialize
-from touchline.sources.schemas import EVENT, IMPRESSION
-from touchline.streaming.live import LiveTable, both_feeds, rows_of
+from touchline.sources.schemas import IMPRESSION
+from touchline.streaming.live import LiveTable, both_feeds
 
 _PLACE = "user_id string, advertiser_id bigint, timestamp bigint"
 
@@ -37,7 +37,8 @@ class LiveAttributions(LiveTable):
 
     def _absorb(self, batch: DataFrame, version: int, scratch: str) -> tuple[DataFrame, DataFrame]:
         """Add a batch to the history; return its pairs' attributions without it and with it."""
-        self.history.write(stack_logs(rows_of(batch, EVENT), rows_of(batch, IMPRESSION).drop("event_type")), version)
+        is_typed = (F.col("feed") == IMPRESSION) | F.col("event_type").isNotNull()
+        self.history.write(batch.dropna(subset=[*PAIR, "timestamp"]).where(is_typed), version)
         arrivals = self.history.read_version(version)
         if version == 0:
             return self.attributions.read(before=version), attribute(*unstack_logs(arrivals))
