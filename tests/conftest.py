@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.hostile_data import write_hostile_tables
+from tests.hostile_data import BUSY_KEY_ROWS, write_hostile_tables
 from touchline.operators.skew import HOT_KEY_ROWS_SETTING
 from touchline.session import CHECKPOINT_DIR, overridden
 
@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Compiling generated code takes longer than running it here, so all sessions share one large cache.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         # Far from UTC and with daylight saving, to expose any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
@@ -50,7 +53,7 @@ def hostile_tables(tmp_path_factory):
 @pytest.fixture
 def busy_keys_split(spark):
     """Make the busiest keys of the hostile tables hot, while the others stay ordinary."""
-    with overridden(spark, {HOT_KEY_ROWS_SETTING: 60}):
+    with overridden(spark, {HOT_KEY_ROWS_SETTING: BUSY_KEY_ROWS}):
         yield
 
 

@@ -17,6 +17,9 @@ CREATIVES = [0, 1, 2, 3, 4, 5, 6, 7, -(2**63), 2**63 - 1]
 ODD_TYPES = ["Click", "click ", " visit", "réservation", "réservation", 'a,"b"\\', "", "two\r\nlines"]
 BAD_CLOCKS = [-1, 0, -DAY - 1, 2**31 - 1, -(2**31)]
 
+# Only the few busiest keys of the tables have this many rows.
+BUSY_KEY_ROWS = 60
+
 # Distances at which some rule changes its answer.
 STEPS = [0, 0, 1, 2, 3, 10, 11, 59, 60, 61, 300, 301, 1799, 1800, 1801, 3600, 3601, DAY - 1, DAY, 7 * DAY, 30 * DAY]
 

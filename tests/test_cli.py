@@ -16,6 +16,7 @@ REPORT = ["publish", "--events", "e", "--impressions", "i", "--output", "o"]
         [*REPORT, "--partitions", "0"],
         ["query", "no_such_query", "--data", "d"],
         ["backfill", "--data", "d", "--table", "t", "--first-day", "yesterday"],
+        ["backfill", "--data", "d", "--table", "t", "--first-day", "2025-04-01", "--last-day", "2025-03-01"],
     ],
 )
 def test_bad_arguments_are_refused(arguments):

@@ -1,14 +1,20 @@
 import pytest
 
+from tests.background import checked_in_background
 from tests.hostile_data import write_tables
 from touchline.catalog import QUERIES
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_checks(request, spark, tmp_path_factory):
+    empty_tables = write_tables(tmp_path_factory.mktemp("empty"))
+
+    def check(session, name):
+        assert QUERIES[name](session, empty_tables).collect() == []
+
+    yield from checked_in_background(request, spark, check)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_rows_in_gives_no_rows_out(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+def test_no_rows_in_gives_no_rows_out(empty_checks, name):
+    empty_checks[name].result()

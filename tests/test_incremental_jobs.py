@@ -51,6 +51,12 @@ def test_an_upsert_equals_a_full_rerun_and_can_be_repeated(spark, hostile_tables
     assert table.next_version() == version
 
 
+def test_an_upsert_fills_a_new_table_from_all_deliveries(spark, tmp_path):
+    table = attribution_table(spark, str(tmp_path))
+    apply_deliveries(table, *both_logs(spark, [event(5)], [impression(1)]), since=day(9))
+    assert rows_of(table.read()) == [(1, "u", "click", 1, 5)]
+
+
 def daily_visits(spark, days, users=("u",)):
     """Logs in which each user visits on each of the days, after an impression on the evening before."""
     events = [event(START + number * DAY, "visit", user) for number in days for user in users]

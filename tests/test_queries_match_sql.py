@@ -2,10 +2,13 @@
 
 import pytest
 
+from tests.background import checked_in_background
 from tests.compare import assert_matches_sql
+from tests.hostile_data import BUSY_KEY_ROWS
 from touchline.analytics import sql as analytics
 from touchline.catalog import QUERIES
 from touchline.operators import sql as operators
+from touchline.operators.skew import HOT_KEY_ROWS_SETTING
 from touchline.plans import sql as plans
 from touchline.streaming import sql as streaming
 
@@ -17,12 +20,28 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def ordinary_checks(request, spark, tiny_tables):
+    def check(session, name):
+        assert_matches_sql(QUERIES[name](session, tiny_tables), STATEMENTS[name], tiny_tables)
+
+    yield from checked_in_background(request, spark, check)
+
+
+@pytest.fixture(scope="module")
+def hostile_checks(request, spark, hostile_tables):
+    def check(session, name):
+        session.conf.set(HOT_KEY_ROWS_SETTING, BUSY_KEY_ROWS)
+        assert_matches_sql(QUERIES[name](session, hostile_tables), STATEMENTS[name], hostile_tables)
+
+    yield from checked_in_background(request, spark, check)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_tables(spark, tiny_tables, name):
-    assert_matches_sql(QUERIES[name](spark, tiny_tables), STATEMENTS[name], tiny_tables)
+def test_on_ordinary_tables(ordinary_checks, name):
+    ordinary_checks[name].result()
 
 
-@pytest.mark.usefixtures("busy_keys_split")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_hostile_tables_with_hot_keys(spark, hostile_tables, name):
-    assert_matches_sql(QUERIES[name](spark, hostile_tables), STATEMENTS[name], hostile_tables)
+def test_on_hostile_tables_with_hot_keys(hostile_checks, name):
+    hostile_checks[name].result()

@@ -81,6 +81,13 @@ def test_the_loader_holds_resent_rows_once_across_a_crash(spark, tmp_path):
     assert rows_of(job.quarantine.read()) == [(2, "e", 1, None, "visit", 2)]
 
 
+def test_results_without_saved_progress_are_refused(spark, tmp_path):
+    job = KeptClicks(spark, str(tmp_path))
+    job.result.write(event_log(spark, [event(0)]))
+    with pytest.raises(RuntimeError, match="no saved progress"):
+        deliver_logs(job, event_log(spark, [event(100)]))
+
+
 def test_a_late_click_displaces_one_and_revives_another(spark, tmp_path):
     job = KeptClicks(spark, str(tmp_path))
 

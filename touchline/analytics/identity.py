@@ -7,7 +7,7 @@ from touchline.operators.attribution import attribute, count_events_and_users
 from touchline.operators.components import connected_components
 from touchline.operators.logs import stack_logs, unstack_logs
 from touchline.operators.skew import find_hot_keys
-from touchline.session import materialize
+from touchline.session import materialize, scratch_folder
 
 
 def resolve_persons(links: DataFrame) -> DataFrame:
@@ -25,10 +25,12 @@ def cross_device_reports(events: DataFrame, impressions: DataFrame, persons: Dat
     """
     logs = stack_logs(events, impressions)
     renamed = persons.where("user_id != person_id").select("user_id", "person_id")
-    by_person = materialize(
+    by_person = (
         find_hot_keys(["user_id"], logs)
         .join(logs, renamed, "left")
         .withColumn("user_id", F.coalesce("person_id", "user_id"))
         .drop("person_id")
     )
-    return count_events_and_users(attribute(*unstack_logs(by_person))).withColumnRenamed("users", "persons")
+    with scratch_folder(events.sparkSession, "cross-device") as folder:
+        attributions = attribute(*unstack_logs(materialize(by_person, folder)))
+        return materialize(count_events_and_users(attributions).withColumnRenamed("users", "persons"))

@@ -200,5 +200,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(arguments)
-    args.run(SparkSession.builder.appName(f"touchline {args.command}").getOrCreate(), args)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
+    if args.run is _backfill and args.first_day and args.last_day and args.first_day > args.last_day:
+        parser.error("--first-day must not be after --last-day")
+    session = SparkSession.builder.appName(f"touchline {args.command}").config("spark.ui.enabled", "false")
+    args.run(session.getOrCreate(), args)

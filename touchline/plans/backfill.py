@@ -44,6 +44,8 @@ def backfill(
     A day is committed whole or not at all, so a stopped backfill can be run again as it was.
     With ``resume``, days that the table already holds are skipped instead of replaced.
     """
+    if first_day and last_day and first_day > last_day:
+        raise ValueError("first_day must not be after last_day")
     in_range = F.lit(True)
     if first_day:
         in_range &= F.col("day") >= first_day

@@ -31,11 +31,11 @@ def recompute_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """The stored and the up-to-date attributions of the pairs that occur in ``arrivals``.
 
-    ``history`` and ``arrivals`` are stacked logs, and the history includes the arrivals. What it
-    holds of those pairs is first copied below ``folder``, so that no later step reads all of it.
+    ``history`` and ``arrivals`` are stacked logs, and the history includes the arrivals. The
+    distinct rows of those pairs are first stored below ``folder``, so that the history is scanned once.
     """
     affected = touched_by(arrivals, PAIR, history, folder)
-    their_rows = materialize(affected(history).drop("since"), folder)
+    their_rows = materialize(affected(history).drop("since").distinct(), folder)
     return table.read(affected, before=version), attribute(*unstack_logs(their_rows))
 
 
@@ -45,9 +45,10 @@ def apply_deliveries(
     """Bring ``table`` up to date with the log rows delivered on or after ``since``.
 
     Returns one row per changed attribution with its ``action`` and its old and new event time.
-    Applying the same deliveries again finds no differences and writes nothing.
+    Applying the same deliveries again finds no differences and writes nothing. A table that was never
+    written lacks every delivery, so it is filled from the whole logs.
     """
-    is_new = F.col("delivery_day") >= since
+    is_new = F.col("delivery_day") >= since if table.next_version() else F.lit(True)
     arrivals = stack_logs(events.where(is_new), impressions.where(is_new))
     with scratch_folder(table.spark, "upsert") as folder:
         stored, current = recompute_pairs(table, stack_logs(events, impressions), arrivals, folder)

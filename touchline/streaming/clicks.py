@@ -41,7 +41,7 @@ class KeptClicks(LiveTable):
             return lambda rows: touched(rows).where(condition).drop("since")
 
         anchors = self.result.read(where_touched(f"since - timestamp BETWEEN 1 AND {self.range_seconds}"), version)
-        undecided = materialize(where_touched("timestamp >= since")(history).unionByName(anchors), scratch)
+        undecided = materialize(where_touched("timestamp >= since")(history).distinct().unionByName(anchors), scratch)
         stored = self.result.read(where_touched(f"since - timestamp <= {self.range_seconds}"), version)
         kept = drop_repeats(undecided, CLICK_KEYS, self.range_seconds)
         self.result.write(differences(stored, kept, self.result.key), version)

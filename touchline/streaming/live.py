@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline import filesystem
 from touchline.session import overridden, scratch_folder
 from touchline.sinks.table import StoredTable
 from touchline.sources.schemas import EVENT, IMPRESSION
@@ -45,6 +46,10 @@ class LiveTable(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Without an ``interval`` the query ends once it has caught up."""
+        progress = f"{self.folder}/progress"
+        if self.result.next_version() and not filesystem.exists(self.spark, progress):
+            # Batch ids would start again at 0, and every write would be skipped as a replay.
+            raise RuntimeError(f"{self.folder} holds results but no saved progress; start in a new folder")
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_folder(self.spark, "micro-batch") as scratch:
@@ -55,7 +60,7 @@ class LiveTable(ABC):
             return (
                 self.prepare(*streams)
                 .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", f"{self.folder}/progress")
+                .option("checkpointLocation", progress)
                 .foreachBatch(on_batch)
                 .trigger(**trigger)
                 .start()
