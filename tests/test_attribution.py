@@ -9,7 +9,12 @@ from touchline.operators.attribution import (
     count_of_users,
     events_per_user,
 )
-from touchline.operators.exposure import exposure_history, potential_attributions, resolve_potential
+from touchline.operators.exposure import (
+    exposure_history,
+    potential_attributions,
+    potential_from_history,
+    resolve_potential,
+)
 
 pytestmark = pytest.mark.usefixtures("either_route")
 
@@ -52,6 +57,7 @@ def test_worked_example(spark):
     ]
     assert rows_of(attribute(*logs)) == expected
     assert rows_of(resolve_potential(potential)) == expected
+    assert rows_of(potential_from_history(logs[0], exposure_history(logs[1]))) == rows_of(potential)
 
 
 def test_an_impression_is_claimed_once_per_type_without_fallback(spark):

@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,15 +86,19 @@ def dedupe_range_sensitivity(
     """
     each_range = F.explode(F.lit(list(ranges)).cast("array<bigint>"))
     clicks, shown = complete_rows(of_type(events, CLICK), "event_id"), complete_rows(impressions)
-    hot = find_hot_keys(PAIR, clicks, shown)
-    kept = drop_repeats(
-        clicks.withColumn("range_seconds", each_range), [*CLICK_KEYS, "range_seconds"], F.col("range_seconds"), hot
-    )
-    seconds = kept.groupBy(*PAIR, "timestamp", "range_seconds").count()
+
+    def kept_clicks_per_claim(route: HotKeys, clicks: DataFrame, shown: DataFrame) -> DataFrame:
+        tried = clicks.withColumn("range_seconds", each_range)
+        kept = drop_repeats(tried, [*CLICK_KEYS, "range_seconds"], F.col("range_seconds"), route)
+        return (
+            annotate(kept.drop("event_id"), shown, PAIR, route, taken=before(F.max, "timestamp"))
+            .groupBy(*PAIR, "range_seconds", "taken")
+            .count()
+        )
+
     results = (
-        look_up(seconds, shown, PAIR, hot, taken=before(F.max, "timestamp"))
-        .groupBy(*PAIR, "range_seconds", "taken")
-        .agg(F.sum("count").alias("count"))
+        find_hot_keys(PAIR, clicks, shown)
+        .per_route(kept_clicks_per_claim, clicks, shown)
         .groupBy("advertiser_id", "range_seconds")
         .agg(F.sum("count").alias("kept_clicks"), F.count("taken").alias("attributed_clicks"))
     )
@@ -123,12 +127,13 @@ def reports_as_of(events: DataFrame, impressions: DataFrame, dates: Sequence[dat
     hot = find_hot_keys(PAIR, events, shown)
     dates = sorted(set(dates))
     groups = (dates[start : start + _DATES_PER_PASS] for start in range(0, len(dates), _DATES_PER_PASS))
-    return reduce(DataFrame.union, (_reports_in_one_pass(events, shown, group, hot) for group in groups))
+    passes = (hot.per_route(partial(_attributions_as_of, dates=group), events, shown) for group in groups)
+    return count_events_and_users(reduce(DataFrame.union, passes), ["as_of", *REPORT_KEY])
 
 
-def _reports_in_one_pass(events: DataFrame, shown: DataFrame, dates: list[datetime.date], hot: HotKeys) -> DataFrame:
+def _attributions_as_of(route: HotKeys, events: DataFrame, shown: DataFrame, dates: list[datetime.date]) -> DataFrame:
     known = events.withColumn("as_of", F.explode(F.lit(dates))).where("delivery_day <= as_of")
-    kept_clicks = drop_repeats(of_type(known, CLICK), [*CLICK_KEYS, "event_type", "as_of"], hot=hot)
+    kept_clicks = drop_repeats(of_type(known, CLICK), [*CLICK_KEYS, "event_type", "as_of"], hot=route)
     clean = of_other_types(known, CLICK).drop("delivery_day").unionByName(kept_clicks).drop("event_id")
     latest_by = {
         f"latest_{place}": before(F.max, F.when(F.col("delivery_day") <= date, F.col("timestamp")))
@@ -136,8 +141,8 @@ def _reports_in_one_pass(events: DataFrame, shown: DataFrame, dates: list[dateti
     }
     taken = F.coalesce(*(F.when(F.col("as_of") == date, F.col(name)) for date, name in zip(dates, latest_by)))
     last_touches = (
-        look_up(clean, shown, PAIR, hot, **latest_by)
+        look_up(clean, shown, PAIR, route, **latest_by)
         .withColumns({"impression_timestamp": taken, "event_timestamp": F.col("timestamp")})
         .where("impression_timestamp IS NOT NULL")
     )
-    return count_events_and_users(claim_impressions(last_touches, ["as_of"]), ["as_of", *REPORT_KEY])
+    return claim_impressions(last_touches, ["as_of"])

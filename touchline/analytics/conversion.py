@@ -17,7 +17,7 @@ from touchline.operators.logs import (
     of_type,
     purchases,
 )
-from touchline.operators.skew import find_hot_keys
+from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.operators.timeline import after, ever, look_up
 from touchline.session import materialize
 
@@ -90,11 +90,19 @@ def time_to_first_purchase(events: DataFrame, impressions: DataFrame) -> DataFra
 
 def frequency_response(events: DataFrame, impressions: DataFrame, top_frequency: int = 20) -> DataFrame:
     """The chance of a first purchase after each number of exposures; the top one means "or more"."""
-    seconds = look_up(complete_rows(impressions), purchases(events), PAIR, bought_at=ever(F.min, "timestamp"))
+
+    def frequencies(route: HotKeys, shown: DataFrame, bought: DataFrame) -> DataFrame:
+        return (
+            look_up(shown, bought, PAIR, route, bought_at=ever(F.min, "timestamp"))
+            .where("bought_at IS NULL OR timestamp < bought_at")
+            .groupBy(*PAIR, "bought_at")
+            .agg(F.least(F.count("*"), F.lit(top_frequency)).cast("int").alias("frequency"))
+        )
+
+    logs = complete_rows(impressions), purchases(events)
     return (
-        seconds.where("bought_at IS NULL OR timestamp < bought_at")
-        .groupBy(*PAIR, "bought_at")
-        .agg(F.least(F.count("*"), F.lit(top_frequency)).cast("int").alias("frequency"))
+        find_hot_keys(PAIR, *logs)
+        .per_route(frequencies, *logs)
         .groupBy("advertiser_id", "frequency")
         .agg(F.count("*").alias("users"), F.count("bought_at").alias("buyers"))
         .withColumn("reached", _from_here_on(F.col("users"), "frequency"))

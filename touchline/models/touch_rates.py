@@ -160,7 +160,10 @@ def _fit_hazard(journeys: DataFrame, exposure: DataFrame, iterations: int, folde
     """Each creative's strength as ``rate`` and the array of timing factors, both relative to the average."""
     days, creatives = exposure.agg(F.sum("days"), F.count_distinct(*CREATIVE)).first()
     bought = journeys.agg(F.sum("purchases")).first()[0] or 0
-    exposure = exposure.withColumns({"expected": F.col("days") * bought / (days or 1), "credit": F.lit(0.0)})
+    # Carrying the channel as text would make every pass aggregate by sorting rather than by hashing.
+    exposure = exposure.withColumns(
+        {"expected": F.col("days") * bought / (days or 1), "credit": F.lit(0.0), "channel": F.xxhash64("channel")}
+    )
     cells, factors = exposure.withColumn("rate", F.lit(1.0)), F.lit([1.0] * _TIMINGS)
 
     def strength(group: list[str], prior: Column | float) -> Column:

@@ -45,14 +45,24 @@ def claim_impressions(last_touches: DataFrame, extra: Sequence[str] = ()) -> Dat
     return last_touches.groupBy(*ATTRIBUTION_KEY, *extra).agg(F.min("event_timestamp").alias("event_timestamp"))
 
 
-def attribute(events: DataFrame, impressions: DataFrame, range_seconds: int = REPEAT_RANGE_SECONDS) -> DataFrame:
-    """From the raw logs to one row per attribution: ``ATTRIBUTION_KEY`` and ``event_timestamp``."""
+def attribute(
+    events: DataFrame,
+    impressions: DataFrame,
+    range_seconds: int = REPEAT_RANGE_SECONDS,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """From the raw logs to one row per attribution: ``ATTRIBUTION_KEY`` and ``event_timestamp``.
+
+    Passing the ``hot`` pairs or users of an earlier run saves the scan that looks for them.
+    """
 
     def claims(route: HotKeys, events: DataFrame, shown: DataFrame) -> DataFrame:
         return claim_impressions(_last_touch(route, events, shown, range_seconds))
 
     logs = complete_events(events), complete_rows(impressions)
-    return find_hot_keys(PAIR, *logs).per_route(claims, *logs)
+    if hot is None:
+        hot = find_hot_keys(PAIR, *logs)
+    return hot.per_route(claims, *logs)
 
 
 def latest_then_smallest(id_column: str) -> Column:

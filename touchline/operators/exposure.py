@@ -6,6 +6,7 @@ Attribution itself needs none of this. These operators exist because their outpu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import earlier_than
 from touchline.functions.times import period_no, utc_date
 from touchline.operators.attribution import claim_impressions
 from touchline.operators.dedupe import clean_events
@@ -119,6 +120,17 @@ def _pair_by_hour(clean: DataFrame, shown: DataFrame) -> DataFrame:
     return clean.join(starts, list(PAIR)).where("start < event_timestamp").join(shown.hint("merge"), block)
 
 
+def potential_from_history(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Like :func:`potential_attributions`, from a stored :func:`exposure_history` instead of the log."""
+    earlier = earlier_than(F.col("impression_timestamp_list"), F.col("event_timestamp"))
+    return (
+        clean_events(complete_events(events))
+        .withColumnRenamed("timestamp", "event_timestamp")
+        .join(history, list(PAIR))
+        .select(*_EVENT_COLUMNS, F.explode(earlier).alias("impression_timestamp"))
+    )
+
+
 def resolve_potential(potential: DataFrame) -> DataFrame:
     """Attributions from a table of potential ones, for callers that filter the candidates first."""
     return claim_impressions(

@@ -52,7 +52,7 @@ class UnmatchedClicks(LiveTable):
 
     Impressions are kept as one span per pair and window-sized slot: all in a slot lie less than a
     window apart, so they explain one unbroken stretch of time. A matched click stays matched, so only
-    the unmatched ones are kept, and checked again when their slot gets new rows.
+    the unmatched ones are kept, and checked again when a slot near them gets new rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 30 * MINUTE):
@@ -73,8 +73,10 @@ class UnmatchedClicks(LiveTable):
         key, place = list(self.result.key), [*PAIR, "slot"]
         week = period_no(F.col("slot") * self.window_seconds, WEEK).alias("week")
 
-        def slotted(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("slot", period_no("click_timestamp", self.window_seconds))
+        def with_slots(clicked: DataFrame) -> DataFrame:
+            """Each click under its own slot and the one before, the two that can explain it."""
+            own = period_no("click_timestamp", self.window_seconds)
+            return clicked.withColumn("slot", F.explode(F.array(own, own - 1)))
 
         self.spans.write(self._explained_spans(rows_of(batch, IMPRESSION)).select("*", week), version)
         arrivals = materialize(
@@ -83,24 +85,24 @@ class UnmatchedClicks(LiveTable):
             .agg(F.count("*").alias("click_rows")),
             scratch,
         )
-        touched = slotted(arrivals).select(*place).union(self.spans.read_version(version).select(*place))
-        stored = self.result.read(lambda rows: slotted(rows).join(touched, place, "semi"), version)
+        touched = with_slots(arrivals).select(*place).union(self.spans.read_version(version).select(*place))
+        stored = self.result.read(
+            lambda rows: with_slots(rows).join(touched, place, "semi").drop("slot").distinct(), version
+        )
         stored = materialize(stored, scratch)
 
-        candidates = slotted(stored.unionByName(arrivals))
-        weeks = [row["week"] for row in candidates.select(week).distinct().collect()]
+        candidates = stored.unionByName(arrivals)
+        weeks = [row["week"] for row in with_slots(candidates).select(week).distinct().collect()]
         spans = self.spans.read().where(F.col("week").isin(weeks))
-        matched = candidates.join(spans, place).where("click_timestamp BETWEEN first AND last")
+        matched = with_slots(candidates).join(spans, place).where("click_timestamp BETWEEN first AND last")
         unmatched = candidates.groupBy(*key).agg(F.sum("click_rows").alias("click_rows")).join(matched, key, "anti")
         self.result.write(differences(stored, unmatched, key), version)
 
     def _explained_spans(self, impressions: DataFrame) -> DataFrame:
-        """The ``first`` and ``last`` second that a slot's impressions explain, under each slot it reaches."""
+        """The ``first`` and ``last`` second that each slot's impressions explain."""
         window = self.window_seconds
-        return (
-            impressions.groupBy(*PAIR, period_no("timestamp", window).alias("slot"))
-            .agg((F.min("timestamp") + 1).alias("first"), (F.max("timestamp") + window).alias("last"))
-            .withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+        return impressions.groupBy(*PAIR, period_no("timestamp", window).alias("slot")).agg(
+            (F.min("timestamp") + 1).alias("first"), (F.max("timestamp") + window).alias("last")
         )
 
 
