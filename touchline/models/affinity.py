@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.evaluation import once_per_row
 from touchline.operators.cooccurrence import co_occurrences
 from touchline.operators.logs import PAIR
-from touchline.operators.skew import spread
+from touchline.operators.skew import find_hot_keys, spread
 from touchline.session import materialize
 
 # An advertiser's neighbours are pulled towards general popularity with the weight of this many users.
@@ -21,6 +21,7 @@ def suggest_advertisers(events: DataFrame, cutoff: int, choices: int = 5) -> Dat
     The ``score`` is the chance that a random walk from one of the user's advertisers, through another
     of its users, ends at the suggestion. The model is one vector of such chances per advertiser, so
     its size depends on the number of advertisers alone, and every eligible advertiser is scored.
+    Users who know the same advertisers get the same suggestions, which are worked out once.
     """
     users = materialize(
         events.dropna(subset=PAIR)
@@ -28,10 +29,25 @@ def suggest_advertisers(events: DataFrame, cutoff: int, choices: int = 5) -> Dat
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_set("advertiser_id")).alias("known"))
     )
-    known = users.select("user_id", F.explode("known").alias("advertiser_id"))
-    popularity = materialize(known.groupBy("advertiser_id").count())
+    popularity = materialize(users.select(F.explode("known").alias("advertiser_id")).groupBy("advertiser_id").count())
     catalog = popularity.agg(F.sort_array(F.collect_list(F.struct("advertiser_id", "count")))).scalar()
     model = materialize(_walk_chances(users, catalog))
+    suggestions = materialize(_best_places(users.select("known").distinct(), model, choices))
+    return (
+        find_hot_keys(["known"], users)
+        .join(users, suggestions)
+        .select("user_id", F.posexplode("best").alias("rank", "choice"))
+        .select(
+            "user_id",
+            (F.col("rank") + 1).alias("choice_no"),
+            catalog[F.col("choice.place")]["advertiser_id"].alias("advertiser_id"),
+            (-F.col("choice.cost")).alias("score"),
+        )
+    )
+
+
+def _best_places(profiles: DataFrame, model: DataFrame, choices: int) -> DataFrame:
+    """Each set of ``known`` advertisers with the ``best`` places in the catalog and their negated scores."""
 
     def add(sums: Column, chances: Column) -> Column:
         return F.zip_with(sums, chances, lambda a, b: a + b)
@@ -45,19 +61,14 @@ def suggest_advertisers(events: DataFrame, cutoff: int, choices: int = 5) -> Dat
     leaders = F.filter(F.sequence(F.lit(0), F.size("sums") - 1), lambda place: F.col("sums")[place] >= F.col("bar"))
     best = F.slice(F.sort_array(F.transform(leaders, option)), 1, choices)
     return (
-        spread(known, "user_id")
+        spread(profiles, "known")
+        .withColumn("advertiser_id", F.explode("known"))
         .join(model, "advertiser_id")
-        .groupBy("user_id")
+        .groupBy("known")
         .agg(F.sort_array(F.collect_list("chances")).alias("chances"))
         .withColumn("sums", sums)
         .withColumn("bar", once_per_row(bar))
-        .select("user_id", F.posexplode(best).alias("rank", "choice"))
-        .select(
-            "user_id",
-            (F.col("rank") + 1).alias("choice_no"),
-            catalog[F.col("choice.place")]["advertiser_id"].alias("advertiser_id"),
-            (-F.col("choice.cost")).alias("score"),
-        )
+        .select("known", best.alias("best"))
     )
 
 

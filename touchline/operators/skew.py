@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key with fewer rows than the first is never hot, and one with the second always is. The setting fixes both.
+# Below this range of rows a key is never hot, and above it always. The setting names one fixed size instead.
 HOT_KEY_ROWS_RANGE = (50_000, 1_000_000)
 HOT_KEY_ROWS_SETTING = "spark.touchline.hotKeyRows"
 
@@ -87,6 +87,7 @@ def find_hot_keys(keys: Sequence[str], *logs: DataFrame, row_cost: int = 1) -> H
         .orderBy(F.desc("size"), "key")
         .take(MAX_HOT_KEYS)
     )
+    # The rollup adds a row without a key for each log, which holds the size of the whole log.
     bars = {log: min(size / _shuffle_partitions(spark), most) for log, key, size in largest if key is None}
     hot = sorted({f"{key}L" for log, key, size in largest if key is not None and size * row_cost >= bars[log]})
     return HotKeys(tuple(keys), f"{key_hash} IN ({', '.join(hot)})" if hot else _NO_ROW)
