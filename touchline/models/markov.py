@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.journeys import JOURNEY, ends_in_purchase, journey_touches
 from touchline.operators.logs import PAIR, purchases, touches
-from touchline.operators.skew import HotKeys, find_hot_keys
+from touchline.operators.skew import HotKeys, find_hot_keys, spread
 from touchline.operators.timeline import after, running
 from touchline.session import send_with_tasks
 
@@ -27,7 +27,11 @@ def transition_counts(events: DataFrame, impressions: DataFrame) -> DataFrame:
             return path.withColumn("next_creative_id", F.lead("creative_id").over(in_order))
         ahead = running(path, JOURNEY, route, later=after(F.min, F.struct("timestamp", "creative_id")))
         same_second = F.lead("creative_id").over(Window.partitionBy(*PAIR, "timestamp").orderBy("creative_id"))
-        return ahead.withColumn("next_creative_id", F.coalesce(same_second, "later.creative_id")).drop("later")
+        return (
+            spread(ahead, *PAIR, "timestamp")
+            .withColumn("next_creative_id", F.coalesce(same_second, "later.creative_id"))
+            .drop("later")
+        )
 
     return (
         find_hot_keys(PAIR, touches(impressions), purchases(events))

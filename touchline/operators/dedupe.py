@@ -90,7 +90,7 @@ def _carry_over(slices: DataFrame, keys: Sequence[str], gap: Column, width: Colu
 
     slice_ends = F.aggregate("routes", F.array().cast("array<bigint>"), follow)
     return (
-        slices.where(near_border)
+        spread(slices.where(near_border), *keys, "slice")
         .select(*keys, routes.alias("routes"))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("routes")).alias("routes"))
