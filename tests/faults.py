@@ -4,6 +4,8 @@ import itertools
 from contextlib import AbstractContextManager
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 from touchline import filesystem
 
 
@@ -17,3 +19,9 @@ def failing_commit(after: int = 0, of_table: str = "") -> AbstractContextManager
         create_marker(spark, path)
 
     return mock.patch.object(filesystem, "create_marker", stop_or_create)
+
+
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make Spark forget everything that the only executor has shuffled, as if that had been lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

@@ -3,7 +3,10 @@ from unittest import mock
 
 import pytest
 
+from tests.compare import rows_of
+from tests.faults import lose_shuffle_output
 from touchline import filesystem
+from touchline.catalog import QUERIES
 from touchline.session import materialize, shared_folder, side_by_side
 
 
@@ -42,3 +45,12 @@ def test_steps_run_side_by_side_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, lambda size: spark.range(size).count(), [30, 1, 2]) == [30, 1, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda number: 1 / number, [1, 0])
+
+
+@pytest.mark.usefixtures("busy_keys_split")
+@pytest.mark.parametrize("name", ["effective_attribution", "conversion_funnel"])
+def test_a_result_can_be_rebuilt_after_its_executor_is_lost(spark, hostile_tables, name):
+    result = QUERIES[name](spark, hostile_tables)
+    expected = rows_of(result)
+    lose_shuffle_output(spark)
+    assert rows_of(result) == expected
