@@ -41,7 +41,7 @@ def largest_task_share(frame) -> float:
 
 def test_only_the_large_key_is_hot(skewed_clicks):
     hot = find_hot_keys(PAIR, skewed_clicks)
-    assert rows_of(skewed_clicks.where(hot.condition).select("user_id").distinct()) == [("stuck",)]
+    assert rows_of(hot.split(skewed_clicks)[1].select("user_id").distinct()) == [("stuck",)]
     assert not find_hot_keys(PAIR, skewed_clicks.where("user_id != 'stuck'"))
 
 

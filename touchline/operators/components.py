@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import find_hot_keys
+from touchline.operators.skew import HotKeys, find_hot_keys, join_per_key
 from touchline.session import materialize, scratch_folder, send_with_tasks
 
 send_with_tasks(__name__)
@@ -29,17 +29,18 @@ _HUB_SHARES = 4096
 
 
 def connected_components(
-    edges: DataFrame, source: str, target: str, edges_per_block: int = EDGES_PER_BLOCK
+    edges: DataFrame, source: str, target: str, edges_per_block: int = EDGES_PER_BLOCK, folder: str | None = None
 ) -> DataFrame:
-    """Each text ``id`` on an edge with its ``component``, named by the smallest id, and that one's ``size``.
+    """Each text or integer ``id`` on an edge with its ``component``, named by the smallest id, and that one's ``size``.
 
-    Direction and repeats do not matter. Edges with a null end are ignored.
+    Direction and repeats do not matter. Edges with a null end are ignored. The result is stored below
+    ``folder``, by default the shared folder.
     """
     edges = edges.select(F.col(source).alias("a"), F.col(target).alias("b")).dropna()
-    with scratch_folder(edges.sparkSession, "components") as folder:
+    with scratch_folder(edges.sparkSession, "components") as scratch:
         parents = []
         for seed in itertools.count():
-            members = materialize(_contract(edges, seed, edges_per_block), folder)
+            members = materialize(_contract(edges, seed, edges_per_block), scratch)
             parents.append(members.where("root = parent").select("id", "parent"))
             edges = members.where("root != parent").select(F.col("root").alias("a"), F.col("parent").alias("b"))
             if edges.isEmpty():
@@ -48,11 +49,11 @@ def connected_components(
         labels = parents.pop()
         for finer in reversed(parents):
             coarser = labels.select(F.col("id").alias("parent"), F.col("parent").alias("ancestor"))
-            joined = find_hot_keys(["parent"], finer).join(finer, coarser, "left")
-            labels = materialize(joined.select("id", F.coalesce("ancestor", "parent").alias("parent")), folder)
+            joined = join_per_key(finer, coarser, ["parent"], "left")
+            labels = materialize(joined.select("id", F.coalesce("ancestor", "parent").alias("parent")), scratch)
 
         summary = labels.groupBy("parent").agg(F.min("id").alias("component"), F.count("*").alias("size"))
-        return materialize(find_hot_keys(["parent"], labels).join(labels, summary).drop("parent"))
+        return materialize(join_per_key(labels, summary, ["parent"]).drop("parent"), folder)
 
 
 def _contract(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
@@ -60,14 +61,20 @@ def _contract(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     both_ways = F.inline(F.array(F.struct("a", "b"), reverse))
     hubs = find_hot_keys(["a"], edges.select(both_ways))
-    share = F.when(F.expr(hubs.condition), F.pmod(F.xxhash64("b"), _HUB_SHARES))
+    id_type = edges.dtypes[0][1]
+
+    def shared_out(route: HotKeys, edges: DataFrame) -> DataFrame:
+        return edges.distinct().withColumn("share", F.pmod(F.xxhash64("b"), _HUB_SHARES)) if route else edges
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_merge_block, _blocks(batches, edges_per_block))
+
     return (
-        (edges.distinct() if hubs else edges)
-        .select(both_ways)
-        .repartition("a", share)
+        hubs.per_route(shared_out, edges.select(both_ways, F.lit(0).alias("share")))
+        .repartition("a", "share")
         .sortWithinPartitions("a", "b")
         .select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
-        .mapInArrow(lambda batches: map(_merge_block, _blocks(batches, edges_per_block)), "id string, root string")
+        .mapInArrow(merged, f"id {id_type}, root {id_type}")
         .repartition("id")
         .distinct()
         .withColumn("parent", F.min("root").over(Window.partitionBy("id")))
@@ -94,11 +101,15 @@ def _merge_block(block: pa.Table) -> pa.RecordBatch:
     ranks[codes] = np.concatenate([block["rank_a"].to_numpy(), block["rank_b"].to_numpy()])
     by_rank = np.argsort(ranks)
     a, b = np.split(np.argsort(by_rank)[codes], 2)
+    ids = ends.dictionary.take(by_rank)
+    return pa.record_batch({"id": ids, "root": ids.take(lowest_connected(a, b, len(ranks)))})
+
 
-    root = np.arange(len(ranks))
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each number below ``nodes``, the lowest one that the edges from ``a`` to ``b`` connect it to."""
+    root = np.arange(nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    ids = ends.dictionary.take(by_rank)
-    return pa.record_batch({"id": ids, "root": ids.take(root)})
+    return root

@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.session import materialize
+
 # Below this range of rows a key is never hot, and above it always. The setting names one fixed size instead.
 HOT_KEY_ROWS_RANGE = (50_000, 1_000_000)
 HOT_KEY_ROWS_SETTING = "spark.touchline.hotKeyRows"
@@ -18,8 +20,12 @@ HOT_KEY_ROWS_SETTING = "spark.touchline.hotKeyRows"
 BROADCAST_ROWS_SETTING = "spark.touchline.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# A key beyond the largest 10,000 holds under 0.01% of the rows and takes the ordinary route.
-MAX_HOT_KEYS = 10_000
+# Up to this many hot keys are written into the plan. More are stored in a table, and rows are routed by a join.
+LISTED_HOT_KEYS = 10_000
+
+# A scan is given a column's hot values only if they are this few and this short.
+_PUSHED_VALUES = 100
+_PUSHED_BYTES = 256
 
 # Rows that the smallest possible hot key is expected to have in the sample.
 _SAMPLED_ROWS = 100
@@ -29,14 +35,26 @@ _NO_ROW, _EVERY_ROW = "false", "true"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` values of ``columns``, as a SQL ``condition``. False if there are none."""
+    """``count`` values of ``columns``. False if there are none.
+
+    ``condition`` is the SQL that selects their rows, or that joins those rows to ``table`` if there is one.
+    """
 
     columns: tuple[str, ...]
     condition: str = _NO_ROW
+    count: int = 0
+    table: DataFrame | None = None
 
     def __bool__(self) -> bool:
         return self.condition != _NO_ROW
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ordinary rows and the hot rows."""
+        if self.table is None:
+            return rows.where(~F.expr(self.condition)), rows.where(self.condition)
+        table = broadcast_if_small(self.table, self.count)
+        return rows.join(table, F.expr(self.condition), "anti"), rows.join(table, F.expr(self.condition), "semi")
+
     def per_route(self, compute: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
         """The union of ``compute(route, *inputs)`` over the ordinary rows and over the hot rows.
 
@@ -46,10 +64,9 @@ class HotKeys:
         """
         if self.condition in (_NO_ROW, _EVERY_ROW):
             return compute(self, *inputs)
-        is_hot = F.expr(self.condition)
-        ordinary = compute(HotKeys(self.columns, _NO_ROW), *(rows.where(~is_hot) for rows in inputs))
-        hot = compute(HotKeys(self.columns, _EVERY_ROW), *(rows.where(is_hot) for rows in inputs))
-        return ordinary.unionByName(hot)
+        ordinary, hot = zip(*map(self.split, inputs))
+        hot_route = HotKeys(self.columns, _EVERY_ROW, self.count)
+        return compute(HotKeys(self.columns), *ordinary).unionByName(compute(hot_route, *hot))
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left, semi or anti join to a table with at most one row per key.
@@ -58,7 +75,7 @@ class HotKeys:
         """
 
         def joined(route: HotKeys, rows: DataFrame, per_key: DataFrame) -> DataFrame:
-            return rows.join(F.broadcast(per_key) if route else per_key, list(self.columns), how)
+            return rows.join(broadcast_if_small(per_key, self.count) if route else per_key, list(self.columns), how)
 
         return self.per_route(joined, rows, per_key)
 
@@ -73,27 +90,63 @@ def find_hot_keys(keys: Sequence[str], *logs: DataFrame, row_cost: int = 1) -> H
     fixed_rows = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
     fewest, most = (int(fixed_rows), int(fixed_rows)) if fixed_rows else HOT_KEY_ROWS_RANGE
     fraction = min(1.0, _SAMPLED_ROWS * row_cost / fewest)
-    rows = reduce(DataFrame.union, (log.selectExpr(f"{number} AS log", *keys) for number, log in enumerate(logs)))
-    # The casts give a key the same hash in tables that store it with different widths.
-    typed_keys = ", ".join(f"CAST(`{name}` AS {data_type})" for name, data_type in rows.dtypes[1:])
-    key_hash = f"xxhash64({typed_keys})"
+    rows = reduce(DataFrame.union, (log.select(F.lit(number).alias("_log"), *keys) for number, log in enumerate(logs)))
+    types = dict(rows.dtypes[1:])
 
-    largest = (
+    def key_hash(prefix: str = "") -> str:
+        # The casts give a key the same hash in tables that store it with different widths.
+        return f"xxhash64({', '.join(f'CAST({prefix}`{name}` AS {data_type})' for name, data_type in types.items())})"
+
+    # The rollup adds a row without a key for each log, which holds the size of the whole log.
+    sizes = (
         rows.sample(fraction, seed=0)
-        .selectExpr("log", f"{key_hash} AS key")
-        .rollup("log", "key")
+        .select("_log", F.struct(*keys).alias("key"))
+        .rollup("_log", "key")
         .agg(F.expr(f"count(*) / {fraction}D AS size"))
         .where(f"size * {row_cost} >= {fewest}")
-        .orderBy(F.desc("size"), "key")
-        .take(MAX_HOT_KEYS)
     )
-    # The rollup adds a row without a key for each log, which holds the size of the whole log.
-    bars = {log: min(size / _shuffle_partitions(spark), most) for log, key, size in largest if key is None}
-    hot = sorted({f"{key}L" for log, key, size in largest if key is not None and size * row_cost >= bars[log]})
-    return HotKeys(tuple(keys), f"{key_hash} IN ({', '.join(hot)})" if hot else _NO_ROW)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
+    literals = ", ".join(_as_literal(f"key.`{name}`", data_type) for name, data_type in types.items())
+    sizes = sizes.selectExpr("_log", "size", f"IF(key IS NULL, NULL, {key_hash('key.')}) AS hash", f"array({literals})")
+    largest = sizes.orderBy(F.isnotnull("hash"), F.desc("size"), "hash").take(LISTED_HOT_KEYS + len(logs) + 1)
+    bars = {log: min(size / shuffle_partitions(spark), most) for log, size, key, _ in largest if key is None}
+
+    if len(largest) - len(bars) > LISTED_HOT_KEYS:
+        is_hot = " OR ".join(f"(_log = {log} AND size * {row_cost} >= {bar}D)" for log, bar in bars.items())
+        table = materialize(sizes.where(is_hot).selectExpr("hash AS _hot_key").dropna().distinct())
+        return HotKeys(tuple(keys), f"{key_hash()} = _hot_key", table.count(), table)
+    hot = [row for row in largest if row.hash is not None and row.size * row_cost >= bars[row["_log"]]]
+    hashes = sorted({f"{row.hash}L" for row in hot})
+    conditions = [*_scan_filters(keys, hot), f"{key_hash()} IN ({', '.join(hashes)})"]
+    return HotKeys(tuple(keys), " AND ".join(conditions) if hot else _NO_ROW, len(hashes))
+
+
+def _as_literal(column: str, data_type: str) -> str:
+    """SQL that spells a column's value as a literal. It gives null for a value that no scan could filter on."""
+    if data_type == "string":
+        spelled = f"""IF(octet_length({column}) > {_PUSHED_BYTES}, NULL, 'string(X\\'' || hex({column}) || '\\')')"""
+    else:
+        spelled = f"{column} || 'L'" if data_type in ("int", "bigint") else "NULL"
+    return f"IF({column} IS NULL, 'NULL', {spelled})"
+
+
+def _scan_filters(keys: Sequence[str], hot: list[Row]) -> list[str]:
+    """Conditions that all hot rows meet and that, unlike a hash, let Parquet skip row groups. None is ever null."""
+    filters = []
+    for name, values in zip(keys, map(set, zip(*(row[-1] for row in hot)))):
+        if None not in values and len(values) <= _PUSHED_VALUES:
+            filters.append(f"({' OR '.join(f'`{name}` <=> {value}' for value in sorted(values))})")
+    return filters
+
+
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", sampled: DataFrame | None = None
+) -> DataFrame:
+    """:meth:`HotKeys.join` with the hot keys of ``rows``, or of a table ``sampled`` that is cheaper to read."""
+    return find_hot_keys(keys, rows if sampled is None else sampled).join(rows, per_key, how)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -103,7 +156,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     Spark merges partitions by their bytes. That would put the slices of a hot key, which compress to
     almost nothing, back into one task, and likewise small rows that each cause much work.
     """
-    return rows.repartition(_shuffle_partitions(rows.sparkSession), *columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
