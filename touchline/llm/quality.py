@@ -2,10 +2,11 @@
 
 A linear-chain conditional random field labels every line good or bad, from the shape of the line and of
 its two neighbours. Only documents have labels, so the lines' labels are hidden variables in training:
-a labelling is the less believable the larger the share of the text on which it contradicts the
+a labelling is the less believable the more and the longer the lines in which it contradicts the
 document's label. A short clean footer on a page of junk is thereby free to be good.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -29,6 +30,9 @@ _CONTRADICTION = 12.0
 # Training sequences join this many documents, so that the field sees quality change between lines.
 _DOCUMENTS_PER_SEQUENCE = 3
 
+# Under the penalty on weights, this makes the field rely on a neighbour only where the line itself says little.
+_NEIGHBOUR_SCALE = 0.3
+
 
 class QualityModel(NamedTuple):
     """The weights of the field, for bad and for good lines."""
@@ -62,7 +66,10 @@ def fit_quality_model(
     lines = _Lines(*map(np.concatenate, zip(*map(_measure_lines, batches.slices(texts)))))
     is_good = np.repeat(labels[label].to_numpy(), lines.counts)
     evidence = np.zeros((len(is_good), 2))
-    evidence[np.arange(len(is_good)), np.where(is_good, _BAD, _GOOD)] = -_CONTRADICTION * lines.shares
+    # Short lines are often boilerplate that good and bad pages share, so a line's say goes by its length squared.
+    say, owners = lines.shares**2, owners_of(offsets_of(lines.counts))
+    say = np.divide(say, np.bincount(owners, say)[owners], out=say, where=say > 0)
+    evidence[np.arange(len(is_good)), np.where(is_good, _BAD, _GOOD)] = -_CONTRADICTION * say
 
     offsets = np.append(offsets_of(lines.counts)[:-1:_DOCUMENTS_PER_SEQUENCE], len(is_good))
     features = np.hstack(list(_with_neighbours(lines.shapes, offsets)))
@@ -92,12 +99,12 @@ def _score(model: QualityModel, batch: pa.Array) -> pa.Array:
     return records(score=np.round(score, 9), lines=lists(np.round(good, 9), offsets))
 
 
-def _with_neighbours(shapes: np.ndarray, offsets: np.ndarray):
+def _with_neighbours(shapes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """The shapes of the lines, of those before them and of those after. An end line is its own neighbour."""
     owners, numbers = owners_of(offsets), np.arange(len(shapes))
     yield shapes
-    yield shapes[np.maximum(numbers - 1, offsets[owners])]
-    yield shapes[np.minimum(numbers + 1, offsets[owners + 1] - 1)]
+    yield _NEIGHBOUR_SCALE * shapes[np.maximum(numbers - 1, offsets[owners])]
+    yield _NEIGHBOUR_SCALE * shapes[np.minimum(numbers + 1, offsets[owners + 1] - 1)]
 
 
 def _measure_lines(batch: pa.Array) -> _Lines:
