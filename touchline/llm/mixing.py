@@ -209,6 +209,9 @@ def _newton(design: _Design, evaluate: Callable[[np.ndarray], np.ndarray], toler
             # Spark adds in no fixed order. Dropping the digits that this can change makes reruns agree.
             return np.array([float(f"{tilt:.9e}") for tilt in design.per_cell(trial)])
         value = dual.sum() - trial @ design.targets
+        # The dual never falls below the negated entropy of rates that meet the targets, and that has a limit.
+        if value < -design.sizes.sum() * design.max_copies**2:
+            break
         if value > lowest + 1e-12 * abs(lowest):
             step = step / 2
             continue
