@@ -27,11 +27,13 @@ _PROSE_PUNCTUATION = ".,;:?'\"()-’‘“”«»„–—…¿。、，"
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """Apply ``function``, which gives one value per text, to slices of a text column.
 
-    It sees null as the empty text and bytes that are not UTF-8 as replacement characters.
+    It sees null as the empty text and bytes that are not UTF-8 as replacement characters. A slice holds texts of
+    similar length, so work that advances through all of them in step is not held up by one long text in each.
     """
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts)])
+        by_length = np.argsort(pc.binary_length(texts).to_numpy())
+        return pa.concat_arrays(list(map(function, slices(texts.take(by_length))))).take(np.argsort(by_length))
 
     return F.arrow_udf(apply, result_type)(readable(text))
 
