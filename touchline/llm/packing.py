@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import binaries, bytes_of, lists, offsets_of, owners_of, readable, slices
 from touchline.llm.columns import constant
-from touchline.llm.tokens import ID_TYPE, Encoder
+from touchline.llm.tokens import ID_TYPE, Encoder, Vocabulary
 from touchline.session import materialize, overridden
 
 # A long document is stored in several rows, so that cutting a window never copies all of it.
@@ -28,7 +28,7 @@ _BYTES = ID_TYPE.itemsize
 
 def pack(
     documents: DataFrame,
-    tokenizer: str,
+    tokenizer: Vocabulary,
     sequence_length: int,
     separator_id: int,
     id_column: str = "doc_id",
@@ -91,7 +91,7 @@ def assemble_sequences(
     )
 
 
-def _tokenize(tokenizer: str, separator_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenize(tokenizer: Vocabulary, separator_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The tokens of one partition in rows of bounded length, each with its ``position`` in the partition."""
     encoder, position = None, 0
     for batch in batches:

@@ -1,85 +1,103 @@
-"""Token ids of whole texts from a ``tokenizers`` file, encoding each distinct word only once."""
+"""Token ids of whole texts from a ``tokenizers`` file."""
 
 import json
 import os
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from touchline.llm.batches import bytes_of, distinct_strings, offsets_of, ranges
+from touchline.llm.batches import bytes_of, offsets_of
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 ID_TYPE = np.dtype("<u4")
 
-# The memory of words is emptied when it is this full. Longer words are not remembered.
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_LENGTH = 32
+# How a byte-level tokenizer splits a text into the pieces that it merges within.
+_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_WORDS_PER_CALL = 4096
+# The bytes that a byte-level vocabulary spells as themselves. The others follow code point 255 in their order.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+# tiktoken is slow on words, and fails on white space, of many times this length.
+_LONG_RUN = 4096
 
-def load_tokenizer(name: str, folder: str | None = None) -> str:
-    """The definition in a tokenizer file of ``folder``, by default of the one that ``TOKENIZER_DIR`` names.
+
+class Vocabulary(NamedTuple):
+    """A tokenizer's ``definition``, and its tokens as ``ranks`` if merging by rank provably gives the same ids."""
+
+    definition: str
+    ranks: dict[bytes, int] | None
+    added: dict[str, int]
+
+
+def load_tokenizer(name: str, folder: str | None = None) -> Vocabulary:
+    """The tokenizer in a file of ``folder``, by default of the one that ``TOKENIZER_DIR`` names.
 
     It travels with the tasks, so only the machine that starts the job needs the file.
     """
-    return Tokenizer.from_file(os.path.join(folder or os.environ[TOKENIZER_DIR], name)).to_str()
+    tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ[TOKENIZER_DIR], name))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    definition = tokenizer.to_str()
+    parts = json.loads(definition)
+    added = {token["content"]: token["id"] for token in parts["added_tokens"]}
+    if not _merges_by_rank(tokenizer, parts):
+        return Vocabulary(definition, None, added)
+    hidden = {256 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)))}
+    tokens = {token: rank for token, rank in parts["model"]["vocab"].items() if token not in added}
+    ranks = {token.translate(hidden).encode("latin-1"): rank for token, rank in tokens.items()}
+    return Vocabulary(definition, ranks, added)
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut or padded.
 
-    A byte-level tokenizer always starts a token at a space that comes before a visible character. Texts are
-    cut there, and each distinct piece is encoded once. For other tokenizers a piece is a whole text.
+    Where it can, it lets ``tiktoken`` do the merging, which keeps no alignments and is several times faster.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._starts_word = _word_starting_bytes(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+    def __init__(self, vocabulary: Vocabulary):
+        self._definition, self._general, self._by_rank = vocabulary.definition, None, None
+        if vocabulary.ranks:
+            self._by_rank = tiktoken.Encoding(
+                "corpus", pat_str=_PIECE, mergeable_ranks=vocabulary.ranks, special_tokens=vocabulary.added
+            )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offsets among them."""
-        data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces, codes = distinct_strings(data, cuts)
-
-        encoded, bounds = bytes_of(pa.array(self._encode_pieces(pieces.to_pylist()), pa.large_binary()))
-        bounds = bounds // ID_TYPE.itemsize
-        lengths = np.diff(bounds)[codes]
-        ids = encoded.view(ID_TYPE)[ranges(bounds[codes], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)]
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, pieces))
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered = {piece: ids for piece, ids in zip(pieces, encoded) if ids is not None}
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            results = self._tokenizer.encode_batch_fast([pieces[place] for place in places], add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = np.array(result.ids, ID_TYPE).tobytes()
-                if len(pieces[place]) <= _REMEMBERED_LENGTH:
-                    self._remembered[pieces[place]] = encoded[place]
-        return encoded
-
-
-def _word_starting_bytes(definition: dict) -> np.ndarray:
-    """For each byte, whether a space before it is sure to start a token."""
-    safe = np.zeros(256, bool)
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    takes_spaces = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    if is_byte_level and not definition["normalizer"] and not takes_spaces:
-        # Visible ASCII, and the first bytes of those blocks of UTF-8 that hold no white space.
-        safe[0x21:0x7F] = safe[0xC3:0xE1] = safe[0xE4:0xF5] = True
-        safe[[token["content"].encode()[0] for token in added]] = False
-    return safe
+        ids = list(map(self._encode_one, texts.to_pylist(), _has_long_run(texts)))
+        return np.concatenate(ids, dtype=ID_TYPE), offsets_of(list(map(len, ids)))
+
+    def _encode_one(self, text: str, has_long_run: bool) -> np.ndarray:
+        if self._by_rank and not has_long_run:
+            return self._by_rank.encode_to_numpy(text, allowed_special="all")
+        self._general = self._general or Tokenizer.from_str(self._definition)
+        return np.array(self._general.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _merges_by_rank(tokenizer: Tokenizer, parts: dict) -> bool:
+    """Whether this is plain byte-level BPE whose ids follow its merges and whose tokens all encode as themselves."""
+    model, splitter, added = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    if (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True):
+        return False
+    extras = [parts["normalizer"], splitter["add_prefix_space"], len(added) > 1]
+    extras += [model[name] for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += [token[name] for token in added for name in ("lstrip", "rstrip", "single_word")]
+    merged = ["".join(pair) for pair in model["merges"]]
+    return (
+        not any(extras)
+        and len(model["vocab"].keys() - {token["content"] for token in added}) == 256 + len(merged)
+        and all(model["vocab"][first] < model["vocab"][second] for first, second in pairwise(merged))
+        and all(len(tokenizer.model.tokenize(token)) == 1 for token in merged)
+    )
+
+
+def _has_long_run(texts: pa.Array) -> np.ndarray:
+    """For each text, whether a block that starts in it has no ASCII white space or no visible ASCII character."""
+    data, offsets = bytes_of(texts)
+    blocks = data[: len(data) // _LONG_RUN * _LONG_RUN].reshape(-1, _LONG_RUN)
+    is_run = (blocks > 0x20).all(axis=1) | ((blocks <= 0x20) | (blocks >= 0x80)).all(axis=1)
+    return np.bincount(np.searchsorted(offsets, np.flatnonzero(is_run) * _LONG_RUN, "right") - 1, None, len(texts)) > 0
