@@ -19,7 +19,7 @@ from touchline.operators.logs import (
 )
 from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.operators.timeline import after, ever, look_up
-from touchline.session import materialize
+from touchline.session import materialize, stores_only_its_result
 
 
 def _from_here_on(count: Column, order: str) -> Column:
@@ -27,6 +27,7 @@ def _from_here_on(count: Column, order: str) -> Column:
     return F.sum(count).over(Window.partitionBy("advertiser_id").orderBy(F.desc(order)))
 
 
+@stores_only_its_result
 def funnel(events: DataFrame, impressions: DataFrame) -> DataFrame:
     """Per advertiser, the users who were exposed and then clicked, visited and purchased, in that order.
 
@@ -110,6 +111,7 @@ def frequency_response(events: DataFrame, impressions: DataFrame, top_frequency:
     )
 
 
+@stores_only_its_result
 def exposure_cohorts(events: DataFrame, impressions: DataFrame) -> DataFrame:
     """For each week's newly exposed users, how many are active and buy in each week after exposure."""
     cohort = ["advertiser_id", "cohort_week"]

@@ -16,7 +16,7 @@ from touchline.operators.journeys import (
 from touchline.operators.logs import PAIR, purchases, touches
 from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.operators.timeline import after, at_or_after, at_or_before, before, look_up, running
-from touchline.session import materialize
+from touchline.session import materialize, stores_only_its_result
 
 # The players of the Shapley game. Any channel not named here counts as the last one.
 CHANNELS = ("display", "video", "social", "native", "audio", "in_app", "other")
@@ -75,6 +75,7 @@ def multi_touch_credit(events: DataFrame, impressions: DataFrame) -> DataFrame:
     )
 
 
+@stores_only_its_result
 def time_decay_credit(
     events: DataFrame, impressions: DataFrame, lookback_seconds: int = 30 * DAY, half_life_seconds: int = WEEK
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from touchline.operators.attribution import (
 from touchline.operators.logs import CLICK, CREATIVE, PAIR, PURCHASE, VISIT, clicks, complete_rows, of_type, purchases
 from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.operators.timeline import at_or_before, before, ever, look_up, running
-from touchline.session import materialize
+from touchline.session import materialize, stores_only_its_result
 
 
 def rollup(attributions: DataFrame) -> DataFrame:
@@ -67,6 +67,7 @@ def campaign_cost_per_purchase(
     )
 
 
+@stores_only_its_result
 def lag_percentiles(attributions: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles of the time from impression to event, per advertiser and event type.
 

@@ -9,7 +9,7 @@ from touchline.functions.times import DAY, local_clock
 from touchline.operators.attribution import attribute, attribute_with_smallest, impressions_and_results
 from touchline.operators.logs import CLICK, PAIR, PURCHASE, VISIT, complete_rows, with_zone
 from touchline.operators.timeline import with_trailing_count
-from touchline.session import materialize
+from touchline.session import materialize, stores_only_its_result
 
 FREQUENCY_CAPS = (1, 2, 3, 5, 10, 20)
 
@@ -32,6 +32,7 @@ def daypart_performance(events: DataFrame, impressions: DataFrame, advertisers:
     )
 
 
+@stores_only_its_result
 def frequency_cap_sensitivity(
     events: DataFrame, impressions: DataFrame, caps: Sequence[int] = FREQUENCY_CAPS
 ) -> DataFrame:

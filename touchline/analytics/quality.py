@@ -7,7 +7,7 @@ from touchline.functions.times import MINUTE, utc_date
 from touchline.operators.logs import PAIR, clicks, complete_rows, is_complete, with_long_time
 from touchline.operators.skew import find_hot_keys
 from touchline.operators.timeline import at_or_before, look_up, with_trailing_count
-from touchline.session import materialize
+from touchline.session import materialize, stores_only_its_result
 from touchline.sources.schemas import EVENT, IMPRESSION
 
 # No person clicks an ad within this many seconds of its appearing.
@@ -80,6 +80,7 @@ def event_id_conflicts(events: DataFrame) -> DataFrame:
     )
 
 
+@stores_only_its_result
 def suspicious_clickers(
     events: DataFrame, impressions: DataFrame, min_clicks: int = 20, max_click_rate: float = 0.5
 ) -> DataFrame:

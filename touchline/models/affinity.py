@@ -9,12 +9,13 @@ from touchline.functions.evaluation import once_per_row
 from touchline.operators.cooccurrence import co_occurrences
 from touchline.operators.logs import PAIR
 from touchline.operators.skew import find_hot_keys, spread
-from touchline.session import materialize
+from touchline.session import materialize, stores_only_its_result
 
 # An advertiser's neighbours are pulled towards general popularity with the weight of this many users.
 _PRIOR_USERS = 20.0
 
 
+@stores_only_its_result
 def suggest_advertisers(events: DataFrame, cutoff: int, choices: int = 5) -> DataFrame:
     """For each user with an event before ``cutoff``, the best advertisers they had no event with.
 

@@ -8,7 +8,7 @@ from touchline.models.logistic import fit_probability
 from touchline.operators.logs import CLICK, PAIR, PURCHASE, VISIT, clicks, complete_rows, touches, with_long_time
 from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.operators.timeline import after, before, running
-from touchline.session import materialize
+from touchline.session import materialize, stores_only_its_result
 
 # A click rate is smoothed as if this many more impressions had earned one more click.
 _IMPRESSIONS_PER_PRIOR_CLICK = 10
@@ -21,6 +21,7 @@ _FOLDS = 5
 _RECENCY_HALF_LIFE = 3 * DAY
 
 
+@stores_only_its_result
 def predict_clicks(
     events: DataFrame, impressions: DataFrame, cutoff: int, within_seconds: int = 5 * MINUTE
 ) -> DataFrame:
@@ -98,6 +99,7 @@ def _creative_appeal(examples: DataFrame, in_training: Column, label: Column) ->
     )
 
 
+@stores_only_its_result
 def purchase_propensity(
     events: DataFrame, impressions: DataFrame, cutoff: int, horizon_seconds: int = WEEK
 ) -> DataFrame:

@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -19,6 +21,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_default_folder: ContextVar[str | None] = ContextVar("default_folder", default=None)
+
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
@@ -66,14 +70,39 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table that outlives any executor.
 
     Later steps read only the columns they need and are planned with the table's real size.
-    The table goes below ``folder``, by default the shared folder.
+    The table goes below ``folder``; by default that of :func:`tables_below`, or else the shared folder.
     """
-    spark = rows.sparkSession
+    spark, folder = rows.sparkSession, folder or _default_folder.get()
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def tables_below(folder: str) -> Iterator[None]:
+    """Make ``folder`` the default of :func:`materialize` for the length of a block."""
+    earlier = _default_folder.set(folder)
+    try:
+        yield
+    finally:
+        _default_folder.reset(earlier)
+
+
+def stores_only_its_result(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of DataFrames or of a session: its result is stored and its working tables are removed."""
+
+    @wraps(function)
+    def tidy(*args, **kwargs) -> DataFrame:
+        source = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame | SparkSession))
+        spark = source.sparkSession if isinstance(source, DataFrame) else source
+        with scratch_folder(spark, function.__name__) as folder:
+            with tables_below(folder):
+                result = function(*args, **kwargs)
+            return materialize(result)
+
+    return tidy
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, and so drops from joins and unions."""
     return spark.range(1).select().to(StructType.fromDDL(schema)).limit(0)
