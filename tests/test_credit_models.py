@@ -12,9 +12,11 @@ from tests.hostile_data import DAY, START
 from tests.logs import both_logs, event, impression, table_of
 from touchline.analytics.sql import LOGS
 from touchline.models import queries
+from touchline.models.convergence import fixed_point
 from touchline.models.lift import incremental_lift
 from touchline.models.touch_rates import learned_touch_credit
 from touchline.operators.sql import EVENTS_AND_USERS, STEPS
+from touchline.sources.tables import read_creatives, read_logs
 
 END = START + 42 * DAY
 
@@ -75,6 +77,18 @@ def test_learned_credit_hands_out_each_purchase_once(spark, hostile_tables, jour
     assert np.allclose(totals["sum"], 1) and (shared["credit"] > 0).all()
 
 
+def test_a_much_closer_fit_moves_no_learned_credit(spark, small_tables):
+    inputs = *read_logs(spark, small_tables), read_creatives(spark, small_tables)
+    usual, closer = rows_of(learned_touch_credit(*inputs)), rows_of(learned_touch_credit(*inputs, tolerance=1e-6))
+    assert max(abs(one[-1] - other[-1]) for one, other in zip(usual, closer, strict=True)) < 0.001
+
+
+def test_a_fit_that_does_not_converge_says_so():
+    assert fixed_point(lambda point: 0.999 * point + 0.001, np.zeros(1), 1e-9, most_passes=5) == pytest.approx(1)
+    with pytest.raises(RuntimeError, match="did not come within"):
+        fixed_point(lambda point: point + 1, np.zeros(1), 0.1)
+
+
 def test_learned_credit_finds_the_causing_touch_better_than_fixed_rules(spark):
     rng = random.Random(0)
     shown, bought, causes = list(BOOKENDS), [], {}
@@ -110,7 +124,7 @@ def test_lift_tells_a_real_effect_from_good_targeting(spark):
             bought += [event(time, "purchase", user, advertiser) for time in times]
 
     idle, effective = incremental_lift(*both_logs(spark, bought, shown)).orderBy("advertiser_id").collect()
-    assert idle.attributed_purchases > 500
+    assert idle.attributed_purchases > 500 and idle.reliable and effective.reliable
     assert idle.incremental_low < 0 < idle.incremental_high
     assert effective.rate_ratio == pytest.approx(3, rel=0.15)
     assert effective.incremental_low < effective.attributed_purchases * 2 / 3 < effective.incremental_high
@@ -122,3 +136,4 @@ def test_lift_starts_from_the_reported_purchases(spark, hostile_tables):
     lift = queries.incremental_lift(spark, hostile_tables).where("attributed_purchases > 0").collect()
     assert sorted(row[:2] for row in lift) == [(row[0], row[2]) for row in reported if row[1] == "purchase"]
     assert all(row.incremental_high < row.attributed_purchases for row in lift if row.rate_ratio)
+    assert not any(row.reliable for row in lift if row.control_purchases < 5)

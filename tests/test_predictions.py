@@ -12,8 +12,9 @@ from tests.logs import both_logs, impression
 from touchline.analytics.sql import LOGS
 from touchline.functions.times import midnight
 from touchline.models import queries
+from touchline.models.logistic import fit_probability
 from touchline.models.response import predict_clicks, purchase_propensity
-from touchline.models.segments import COUNTS, segment_users
+from touchline.models.segments import COUNTS, improve_centers, segment_users
 from touchline.operators.sql import COMPLETE, STEPS
 from touchline.sources.tables import read_logs
 
@@ -33,6 +34,14 @@ def log_loss(outcome: pd.Series, probability) -> float:
     return -np.log(np.where(outcome, probability, 1 - probability)).mean()
 
 
+@pytest.mark.parametrize("hits", [0, 1, 9])
+def test_a_model_is_fitted_whenever_both_outcomes_occur(spark, hits):
+    examples = spark.range(1000).selectExpr(f"id < {hits} AS hit", "IF(id < 15, 2, 0) AS signal")
+    probability = fit_probability(examples, examples.hit, {"signal": examples.signal})
+    (_, without), (_, with_signal) = rows_of(examples.select("signal", probability).distinct())
+    assert with_signal > 5 * without if hits else 0 < with_signal == without
+
+
 def test_click_prediction_beats_any_constant(spark, small_tables):
     result = queries.click_prediction(spark, small_tables).toPandas()
     clicked, probability = result["clicked"], result["probability"]
@@ -102,6 +111,13 @@ def test_few_distinct_users_each_get_a_segment(spark, points):
     assert rows_of(segments) == [(number + 1, number) for number in range(points)]
 
 
+def test_an_empty_cluster_starts_again_at_the_costliest_point(spark):
+    places = [0.0, 1.0, 10.0, 20.0]
+    points = spark.createDataFrame([([place, 0.0, 0.0, 0.0], 1) for place in places], "point array<double>, count long")
+    centers = improve_centers(points, [[[place, 0.0, 0.0, 0.0] for place in (5.0, 100.0, 200.0)]])
+    assert sorted(center[0] for center in centers) == [0.5, 10.0, 20.0]
+
+
 def eligible_advertisers(tables: str) -> dict[str, list[int]]:
     """For each user known before the cutoff, the advertisers new to them, most popular first."""
     known = defaultdict(set)

@@ -1,4 +1,6 @@
-"""Expressions over arrays of epoch seconds."""
+"""Expressions over arrays, mostly of epoch seconds."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +9,11 @@ from pyspark.sql import functions as F
 _FOLD_BLOCK = 256
 
 
+def constant(values: list, element_type: str) -> Column:
+    """An array that is a single literal in the plan, however many ``values`` it has."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def earlier_than(times: Column, target: Column | int) -> Column:
     """The elements strictly before ``target``, in their original order."""
     return F.filter(times, lambda time: time < target)

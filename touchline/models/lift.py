@@ -15,14 +15,18 @@ from touchline.functions.times import WEEK, period_no
 from touchline.operators.attribution import attribute
 from touchline.operators.logs import PAIR, PURCHASE, complete_rows, observed_period, of_type, purchases
 from touchline.operators.skew import find_hot_keys
-from touchline.session import materialize
+from touchline.session import materialize, stores_only_its_result
 
 _STRATUM = ("advertiser_id", "activity", "week")
 
 # The normal quantile of a 95% confidence interval.
 _Z = 1.96
 
+# The usual least count on each side for the normal approximation behind the interval.
+_RELIABLE_PURCHASES = 5
 
+
+@stores_only_its_result
 def incremental_lift(events: DataFrame, impressions: DataFrame) -> DataFrame:
     """Per advertiser, the ``rate_ratio`` of purchases with and without exposure, and what follows from it.
 
@@ -30,6 +34,7 @@ def incremental_lift(events: DataFrame, impressions: DataFrame) -> DataFrame:
     interval in ``incremental_low`` and ``incremental_high``. One purchase that shows no effect is added
     to each advertiser's evidence, so a small one gets a cautious estimate even if no control bought.
     The estimates are null only where there was no exposed time or no control time at all.
+    ``reliable`` is false where either side has under five purchases; do not act on those rows.
     """
     exposed_time, all_time = F.col("exposed_seconds"), F.col("exposed_seconds") + F.col("control_seconds")
     exposed_share, overall_share = exposed_time / all_time, F.sum(exposed_time) / F.sum(all_time)
@@ -69,6 +74,7 @@ def incremental_lift(events: DataFrame, impressions: DataFrame) -> DataFrame:
         caused(1 / ratio).alias("incremental_purchases"),
         caused(margin / ratio).alias("incremental_low"),
         caused(1 / (margin * ratio)).alias("incremental_high"),
+        (ratio.isNotNull() & (F.least(exposed, control) >= _RELIABLE_PURCHASES)).alias("reliable"),
     )
 
 

@@ -12,15 +12,13 @@ from touchline.session import materialize, scratch_folder
 # Scores are held within these log odds, so that no probability is ever exactly 0 or 1.
 _MAX_LOG_ODDS = 12.0
 
-# With fewer examples of either outcome than this, the features are ignored.
-_MIN_EXAMPLES = 10
-
 
 def fit_probability(examples: DataFrame, label: Column, features: Mapping[str, Column], step: float = 0.25) -> Column:
     """Learn the chance of ``label`` and return it as an expression over the same ``features``.
 
     For training, features are snapped to multiples of ``step`` and equal examples are merged. Every
-    example counts, but the solver's passes read a table that barely grows with the log.
+    example counts, but the solver's passes read a table that barely grows with the log. Only if one of the
+    two outcomes never occurs is there nothing to learn, and the result a constant.
     """
     snapped = [(F.rint(feature / step) * step).alias(name) for name, feature in features.items()]
     with scratch_folder(examples.sparkSession, "logistic") as folder:
@@ -28,7 +26,7 @@ def fit_probability(examples: DataFrame, label: Column, features: Mapping[str, C
             examples.groupBy(*snapped).agg(F.count("*").alias("rows"), F.count_if(label).alias("hits")), folder
         )
         rows, hits = (total or 0 for total in cells.agg(F.sum("rows"), F.sum("hits")).first())
-        if min(hits, rows - hits) < _MIN_EXAMPLES:
+        if hits in (0, rows):
             return F.lit((hits + 0.5) / (rows + 1))
         # The penalty equals a standard normal prior on each coefficient, so it fades as data grows.
         information = hits * (rows - hits) / rows

@@ -1,22 +1,25 @@
 """Segments of users by how much they see, click, visit and buy, found by k-means."""
 
-import numpy as np
+import itertools
+import math
+from operator import attrgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import constant
 from touchline.operators.logs import CLICK, PURCHASE, VISIT
 from touchline.session import materialize, scratch_folder
 
 COUNTS = ("impressions", "click_count", "visit_count", "purchase_count")
 
-# Starting centers are the best of this many tries on at most this many points, taken from a grid this fine.
-_STARTS = 10
-_STARTING_POINTS = 2000
-_GRID_STEP = 0.25
+# The best of this many independent starts is kept. They all advance in the same passes over the points.
+_STARTS = 8
+
+# A start has converged when a pass lowers its summed squared distances by less than this share.
+TOLERANCE = 1e-3
 
-# The search ends when a pass lowers the summed squared distances by less than this share.
-_TOLERANCE = 1e-3
-_MAX_PASSES = 50
+_Centers = list[list[float]]
 
 
 def activity_counts(events: DataFrame, impressions: DataFrame) -> DataFrame:
@@ -36,82 +39,67 @@ def activity_counts(events: DataFrame, impressions: DataFrame) -> DataFrame:
 def segment_users(events: DataFrame, impressions: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Each user's counts and ``segment``, clustered on the logarithms of one plus each count.
 
-    Users with equal counts are one weighted point, so Lloyd's passes read a small table. MLlib's
-    k-means ignores weights when it picks its starts and would spend them on crawlers.
+    Users with equal counts are one weighted point, so seeding and Lloyd's passes read all points from a small
+    table. MLlib's k-means ignores weights when it picks its starts and would spend them on crawlers.
+    Segments are numbered from the least active, and all are used if there are that many distinct points.
     """
     users = materialize(activity_counts(events, impressions))
-    weight = F.col("count")
+    point = F.array(*map(F.log1p, COUNTS))
     with scratch_folder(events.sparkSession, "segments") as folder:
-        points = materialize(users.groupBy(*COUNTS).count(), folder)
-        common = _representatives(points, segments)
-        if not len(common):
+        points = materialize(users.groupBy(*COUNTS).count().select(point.alias("point"), "count"), folder)
+        starts = _seed(points, segments, seed)
+        if not starts[0]:
             return users.withColumn("segment", F.lit(0))
-        centers = proposed = _starting_centers(np.log1p(common[:, :-1]), common[:, -1], segments, seed)
-
-        cost = np.inf
-        for _ in range(_MAX_PASSES):
-            clusters = (
-                points.withColumn("nearest", _nearest(proposed))
-                .groupBy("nearest.segment")
-                .agg(
-                    F.sum(weight * F.col("nearest.distance")),
-                    *(F.sum(weight * F.log1p(count)) / F.sum(weight) for count in COUNTS),
-                )
-                .collect()
-            )
-            if len(clusters) < len(proposed):
-                break
-            summary = np.array(sorted(clusters))
-            previous_cost, cost = cost, summary[:, 1].sum()
-            centers, proposed = proposed, summary[:, 2:]
-            if cost >= previous_cost * (1 - _TOLERANCE):
-                break
-    least_active_first = centers[np.argsort(centers.sum(axis=1), kind="stable")]
-    return users.withColumn("segment", _nearest(least_active_first)["segment"])
-
-
-def _nearest(centers: np.ndarray) -> Column:
-    """A struct of the squared ``distance`` to the nearest center and that center's ``segment``."""
-
-    def option(segment: int, center: np.ndarray) -> str:
-        distance = " + ".join(f"pow(log1p({count}) - {value:.17e}, 2)" for count, value in zip(COUNTS, center))
-        return f"struct({distance} AS distance, {segment} AS segment)"
+        centers = improve_centers(points, starts)
+    return users.withColumn("segment", _nearest(point, constant(sorted(centers, key=sum), "array<double>"))["segment"])
 
-    return F.expr(f"array_min(array({', '.join(option(*numbered) for numbered in enumerate(centers))}))")
 
+def _nearest(point: Column, centers: Column) -> Column:
+    """A struct of the squared ``distance`` to the nearest center and that center's ``segment``."""
 
-def _representatives(points: DataFrame, at_least: int) -> np.ndarray:
-    """The counts and weight of a bounded number of points, each standing for its cell of a grid."""
-
-    def heaviest(rows: DataFrame) -> np.ndarray:
-        return np.array(rows.orderBy(F.desc("count"), *COUNTS).take(_STARTING_POINTS), dtype=float)
-
-    cells = heaviest(
-        points.groupBy(*(F.floor(F.log1p(count) / _GRID_STEP) for count in COUNTS))
-        .agg(F.max(F.struct("count", *COUNTS)).alias("typical"), F.sum("count").alias("count"))
-        .select(*(f"typical.{count}" for count in COUNTS), "count")
-    )
-    return cells if len(cells) >= at_least else heaviest(points)
-
-
-def _starting_centers(points: np.ndarray, weights: np.ndarray, segments: int, seed: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on a few distinct points; none of its clusters is empty."""
-    random = np.random.default_rng(seed)
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centers) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        centers, odds = points[:0], weights
-        while len(centers) < min(segments, len(points)):
-            centers = np.vstack([centers, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centers).min(axis=1)
-        proposed = centers
-        for _ in range(_MAX_PASSES):
-            members = (distances(proposed).argmin(axis=1) == np.arange(len(centers))[:, None]) * weights
-            if not members.any(axis=1).all():
-                break
-            centers, proposed = proposed, members @ points / members.sum(axis=1, keepdims=True)
-        return centers
-
-    return min((one_run() for _ in range(_STARTS)), key=lambda centers: weights @ distances(centers).min(axis=1))
+    def option(center: Column, segment: Column) -> Column:
+        distance = sum((point[axis] - center[axis]) ** 2 for axis in range(len(COUNTS)))
+        return F.struct(distance.alias("distance"), segment.alias("segment"))
+
+    return F.array_min(F.transform(centers, option))
+
+
+def _assigned(points: DataFrame, starts: list[_Centers]) -> DataFrame:
+    """Each point once per ``start``, with its ``segment`` and ``distance`` under that start's centers."""
+    nearest = F.transform(constant(starts, "array<array<double>>"), lambda centers: _nearest(F.col("point"), centers))
+    return points.select("*", F.posexplode(nearest).alias("start", "nearest")).select("*", "nearest.*")
+
+
+def _seed(points: DataFrame, segments: int, seed: int) -> list[_Centers]:
+    """Weighted k-means++: each next center is drawn from all points, by count times squared distance."""
+    starts = [[] for _ in range(_STARTS)]
+    for number in range(segments):
+        draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(number), "start", "point"), 12) + 0.5) / 2**52
+        odds = F.col("count") * F.coalesce("distance", F.lit(1.0))
+        # Of exponential waiting times at these rates, the shortest falls to each point in proportion to its odds.
+        winners = _assigned(points, starts).where(odds > 0).groupBy("start").agg(F.min_by("point", -F.log(draw) / odds))
+        for start, center in winners.collect():
+            starts[start].append(center)
+    return starts
+
+
+def improve_centers(points: DataFrame, starts: list[_Centers]) -> _Centers:
+    """Run Lloyd's passes until every start has converged without an empty cluster, and return the best."""
+    weight, cost = F.col("count"), F.col("count") * F.col("distance")
+    mean = F.array(*(F.sum(weight * F.col("point")[axis]) / F.sum(weight) for axis in range(len(COUNTS))))
+    running, finished = [(math.inf, centers) for centers in starts], []
+    while running:
+        clusters = _assigned(points, [centers for _, centers in running]).groupBy("start", "segment")
+        clusters = clusters.agg(F.sum(cost).alias("cost"), mean.alias("mean"), F.max(F.struct(cost, "point")))
+        improving = []
+        for start, group in itertools.groupby(sorted(clusters.collect()), attrgetter("start")):
+            (previous, centers), (_, _, costs, means, worst_served) = running[start], zip(*group)
+            if len(means) < len(centers):
+                # An empty cluster starts again at the point that costs most.
+                improving.append((math.inf, [*means, *[max(worst_served)["point"]] * (len(centers) - len(means))]))
+            elif sum(costs) < previous * (1 - TOLERANCE):
+                improving.append((sum(costs), list(means)))
+            else:
+                finished.append((sum(costs), centers))
+        running = improving
+    return min(finished)[1]

@@ -7,15 +7,18 @@ Each iteration scans them, and shuffles only a table the size of the creative ca
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import constant
 from touchline.functions.times import DAY, HOUR, WEEK
+from touchline.models.convergence import fixed_point
 from touchline.operators.journeys import JOURNEY, ends_in_purchase, journey_creatives, journey_touches
 from touchline.operators.logs import CREATIVE, PAIR, observed_period, purchases, touches
 from touchline.operators.skew import HotKeys, broadcast_if_small, find_hot_keys
 from touchline.operators.timeline import before, ever, running
-from touchline.session import materialize, scratch_folder
+from touchline.session import materialize, scratch_folder, stores_only_its_result
 
 # A touch's effect is learned separately up to each of these ages in seconds, and for anything older.
 AGE_LIMITS = (HOUR, DAY, 3 * DAY, WEEK)
@@ -30,33 +33,20 @@ _PRIOR_PURCHASES = 5.0
 
 
 def _distinct_journeys(rows: DataFrame, *traits: str) -> DataFrame:
-    """Purchase journeys as arrays of ``touches`` per creative and ``traits``, identical ones merged."""
+    """Purchase journeys as arrays of ``touches`` per value of ``traits``, identical ones merged."""
     return (
         rows.groupBy(*JOURNEY)
-        .agg(F.sort_array(F.collect_list(F.struct("creative_id", *traits, "touches"))).alias("journey"))
+        .agg(F.sort_array(F.collect_list(F.struct(*traits, "touches"))).alias("journey"))
         .groupBy("advertiser_id", "journey")
         .agg(F.count("*").alias("purchases"))
     )
 
 
-def _share_purchases(
-    journeys: DataFrame, rates: DataFrame, creatives: int, weight: Callable[[Column], Column]
-) -> DataFrame:
-    """Each ``entry`` of each journey with its ``credit``, in proportion to ``weight`` times its ``rate``.
-
-    ``rates`` gives one ``rate`` to each creative, and ``creatives`` is their number.
-    """
-
-    def pull(entry: Column) -> Column:
-        return weight(entry) * F.col("rates")[entry["creative_id"]]
-
-    by_advertiser = rates.groupBy("advertiser_id").agg(
-        F.map_from_entries(F.collect_set(F.struct("creative_id", "rate"))).alias("rates")
-    )
+def _share_purchases(journeys: DataFrame, rate: Callable[[Column], Column]) -> DataFrame:
+    """Each ``entry`` of each journey with its ``credit``, in proportion to its touches times its ``rate``."""
     total = F.aggregate("pulls", F.lit(0.0), lambda so_far, one: so_far + one)
     return (
-        journeys.join(broadcast_if_small(by_advertiser, creatives), "advertiser_id")
-        .withColumn("pulls", F.transform("journey", pull))
+        journeys.withColumn("pulls", F.transform("journey", lambda entry: entry["touches"] * rate(entry)))
         .withColumn("unit", F.col("purchases") / total)
         .select("advertiser_id", "unit", F.inline(F.arrays_zip("journey", "pulls")).alias("entry", "pull"))
         .select("advertiser_id", "entry", (F.col("unit") * F.col("pull")).alias("credit"))
@@ -69,12 +59,15 @@ def fit_creative_rates(events: DataFrame, impressions: DataFrame, iterations: in
         raise ValueError("iterations must be at least 1")
     with scratch_folder(events.sparkSession, "creative-rates") as folder:
         rows = materialize(journey_creatives(events, impressions), folder)
-        journeys = materialize(_distinct_journeys(rows.where(ends_in_purchase())), folder)
+        journeys = materialize(_distinct_journeys(rows.where(ends_in_purchase()), "creative_id"), folder)
         totals = materialize(rows.groupBy(*CREATIVE).agg(F.sum("touches").alias("touches")), folder)
         creatives = totals.count()
         rates = totals.withColumn("rate", F.lit(1.0))
         for remaining in reversed(range(iterations)):
-            shares = _share_purchases(journeys, rates, creatives, lambda entry: entry["touches"])
+            by_creative = F.map_from_entries(F.collect_list(F.struct("creative_id", "rate"))).alias("rates")
+            by_advertiser = broadcast_if_small(rates.groupBy("advertiser_id").agg(by_creative), creatives)
+            rated = journeys.join(by_advertiser, "advertiser_id")
+            shares = _share_purchases(rated, lambda entry: F.col("rates")[entry["creative_id"]])
             rates = materialize(
                 shares.select("advertiser_id", "entry.creative_id", "credit", F.lit(0).alias("touches"))
                 .unionByName(totals.withColumn("credit", F.lit(0.0)))
@@ -86,8 +79,9 @@ def fit_creative_rates(events: DataFrame, impressions: DataFrame, iterations: in
     return rates
 
 
+@stores_only_its_result
 def learned_touch_credit(
-    events: DataFrame, impressions: DataFrame, creatives: DataFrame, iterations: int = 8
+    events: DataFrame, impressions: DataFrame, creatives: DataFrame, tolerance: float = 1e-4
 ) -> DataFrame:
     """Each touch of each purchase journey with its ``credit``; a purchase's credits sum to 1.
 
@@ -95,6 +89,9 @@ def learned_touch_credit(
     adds to the user's rate of buying: its creative's strength times a timing factor for its position
     in the journey and its age. Journeys that never end in a purchase count as exposure without
     reward. A touch's credit is its part of the summed rate at the moment of the purchase.
+
+    The fit ends when a further pass would change no strength or factor by more than the share ``tolerance``,
+    and raises ``RuntimeError`` if it cannot get there.
     """
     start, end = observed_period(events, impressions)
     channels = creatives.select("creative_id", "channel")
@@ -105,12 +102,10 @@ def learned_touch_credit(
         "timing", _timing_no(sum((age > limit).cast("int") for limit in AGE_LIMITS))
     )
 
-    with scratch_folder(events.sparkSession, "touch-credit") as folder:
-        seen = credited.where(F.col("purchase_timestamp").between(start + 1, end))
-        counts = seen.groupBy(*JOURNEY, "creative_id", "timing").agg(F.count("*").alias("touches"))
-        journeys = materialize(_distinct_journeys(counts, "timing"), folder)
-        exposure = materialize(_days_at_risk(placed, start, end).join(channels, "creative_id", "left"), folder)
-        strengths, factors = _fit_hazard(journeys, exposure, iterations, folder)
+    seen = credited.where(F.col("purchase_timestamp").between(start + 1, end))
+    by_timing = F.map_from_entries(F.collect_list(F.struct("timing", "days"))).alias("days")
+    exposure = _days_at_risk(placed, start, end).groupBy(*CREATIVE).agg(by_timing).join(channels, "creative_id", "left")
+    strengths, factors = _fit_hazard(seen, exposure, tolerance)
 
     weighed = (
         credited.join(strengths, list(CREATIVE), "left")
@@ -156,42 +151,52 @@ def _days_at_risk(placed: DataFrame, start: int, end: int) -> DataFrame:
     )
 
 
-def _fit_hazard(journeys: DataFrame, exposure: DataFrame, iterations: int, folder: str) -> tuple[DataFrame, Column]:
-    """Each creative's strength as ``rate`` and the array of timing factors, both relative to the average."""
-    days, creatives = exposure.agg(F.sum("days"), F.count_distinct(*CREATIVE)).first()
+def _fit_hazard(touched: DataFrame, exposure: DataFrame, tolerance: float) -> tuple[DataFrame, Column]:
+    """Each creative's strength as ``rate`` and the array of timing factors, both relative to the average.
+
+    Spark shares out the purchases in each pass. Only the parameters, a few numbers per creative, are collected.
+    """
+    catalog = sorted(exposure.select(*CREATIVE, "channel", "days").collect(), key=lambda row: row[:2])
+    channel_of = np.unique([repr(row.channel) for row in catalog], return_inverse=True)[1]
+    days = np.array([[row.days.get(timing, 0.0) for timing in range(_TIMINGS)] for row in catalog])
+
+    def per_creative(name: str, data_type: str, values: list) -> DataFrame:
+        rows = [dict(zip((*CREATIVE, name), (*row[:2], value))) for row, value in zip(catalog, values)]
+        fields = f"struct<advertiser_id: bigint, creative_id: bigint, {name}: {data_type}>"
+        return broadcast_if_small(exposure.sparkSession.range(1).select(F.inline(constant(rows, fields))), len(rows))
+
+    numbered = touched.join(per_creative("number", "int", list(range(len(catalog)))), list(CREATIVE))
+    counts = numbered.groupBy(*JOURNEY, "number", "timing").agg(F.count("*").alias("touches"))
+    journeys = materialize(_distinct_journeys(counts, "number", "timing"))
     bought = journeys.agg(F.sum("purchases")).first()[0] or 0
-    # Carrying the channel as text would make every pass aggregate by sorting rather than by hashing.
-    exposure = exposure.withColumns(
-        {"expected": F.col("days") * bought / (days or 1), "credit": F.lit(0.0), "channel": F.xxhash64("channel")}
-    )
-    cells, factors = exposure.withColumn("rate", F.lit(1.0)), F.lit([1.0] * _TIMINGS)
-
-    def strength(group: list[str], prior: Column | float) -> Column:
-        window = Window.partitionBy(*group)
-        return _shrunk_ratio(F.sum("credit").over(window), F.sum("predicted").over(window), prior)
-
-    creative_strength = strength(["channel", *CREATIVE], prior=strength(["channel"], prior=1.0))
-    timing_factor = _shrunk_ratio(F.sum("credit"), F.sum(F.col("expected") * F.col("rate")), prior=1.0)
-
-    def weight(entry: Column) -> Column:
-        return entry["touches"] * factors[entry["timing"]]
-
-    for _ in range(iterations):
-        cells = materialize(
-            _share_purchases(journeys, cells, creatives, weight)
-            .select("advertiser_id", "entry.creative_id", "entry.timing", "credit")
-            .unionByName(exposure, allowMissingColumns=True)
-            .groupBy(*CREATIVE, "timing")
-            .agg(F.max("channel").alias("channel"), *(F.sum(name).alias(name) for name in ("credit", "expected")))
-            .withColumn("predicted", F.col("expected") * factors[F.col("timing")])
-            .withColumn("rate", creative_strength),
-            folder,
-        )
-        learned = dict(cells.groupBy("timing").agg(timing_factor).collect())
-        factors = F.lit([learned.get(timing, 1.0) for timing in range(_TIMINGS)])
-    return materialize(cells.select(*CREATIVE, "rate").distinct()), factors
-
-
-def _shrunk_ratio(credit: Column, predicted: Column, prior: Column | float) -> Column:
+    expected = days.reshape(-1, _TIMINGS) * bought / (days.sum() or 1)
+
+    def one_pass(logarithms: np.ndarray) -> np.ndarray:
+        factor, strength = (constant(part.tolist(), "double") for part in np.split(np.exp(logarithms), [_TIMINGS]))
+        shares = _share_purchases(journeys, lambda entry: strength[entry["number"]] * factor[entry["timing"]])
+        parameter = F.explode(F.array("entry.timing", F.col("entry.number") + _TIMINGS)).alias("parameter")
+        credit = np.zeros(len(logarithms))
+        for number, earned in shares.select(parameter, "credit").groupBy("parameter").sum("credit").collect():
+            credit[number] = earned
+        return fixed_point(lambda guess: _refit(guess, credit, expected, channel_of), logarithms, tolerance / 1000)
+
+    fitted = fixed_point(one_pass, np.zeros(_TIMINGS + len(catalog)), tolerance)
+    factors, strengths = np.split(np.exp(fitted), [_TIMINGS])
+    return per_creative("rate", "double", strengths.tolist()), constant(factors.tolist(), "double")
+
+
+def _refit(logarithms: np.ndarray, credit: np.ndarray, expected: np.ndarray, channel_of: np.ndarray) -> np.ndarray:
+    """The strengths that explain the ``credit`` under the present timing factors, and then the factors under them."""
+    by_timing, by_creative = np.split(credit, [_TIMINGS])
+    predicted = expected @ np.exp(logarithms[:_TIMINGS])
+    channels = _shrunk_ratio(np.bincount(channel_of, by_creative), np.bincount(channel_of, predicted), 1.0)
+    strengths = _shrunk_ratio(by_creative, predicted, channels[channel_of])
+    factors = _shrunk_ratio(by_timing, strengths @ expected, 1.0)
+    # Only the product of strength and factor matters. Factors that average 1 keep the two from drifting apart.
+    average = (expected.sum(axis=0) @ factors + 1) / (expected.sum() + 1)
+    return np.log(np.append(factors / average, strengths))
+
+
+def _shrunk_ratio(credit: np.ndarray, predicted: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
     """Earned over predicted purchases, pulled towards ``prior`` where there are few of either."""
     return (credit + _PRIOR_PURCHASES) / (predicted + _PRIOR_PURCHASES / prior)
