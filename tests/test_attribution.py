@@ -9,12 +9,7 @@ from touchline.operators.attribution import (
     count_of_users,
     events_per_user,
 )
-from touchline.operators.exposure import (
-    exposure_history,
-    potential_attributions,
-    potential_from_history,
-    resolve_potential,
-)
+from touchline.operators.exposure import daily_exposure_history, exposure_history, potential_attributions
 
 pytestmark = pytest.mark.usefixtures("either_route")
 
@@ -56,8 +51,6 @@ def test_worked_example(spark):
         (1, "cy", "click", 1450503100, 1450503185),
     ]
     assert rows_of(attribute(*logs)) == expected
-    assert rows_of(resolve_potential(potential)) == expected
-    assert rows_of(potential_from_history(logs[0], exposure_history(logs[1]))) == rows_of(potential)
 
 
 def test_an_impression_is_claimed_once_per_type_without_fallback(spark):
@@ -101,3 +94,15 @@ def test_exposure_history_is_sorted_and_keeps_repeats(spark):
         (1, None, []),
         (1, "u", [1450501288, 1450501353, 1450501353]),
     ]
+
+
+def test_the_daily_history_holds_all_of_the_exposure_history(spark):
+    shown = [impression(time, user) for time in (-1, 0, 0, 86_399, 86_400, None) for user in ("u", None)]
+    log = impression_log(spark, [*shown, impression(None, advertiser=None)])
+    rebuilt = {}
+    for advertiser, user, _, total, seconds, counts in rows_of(daily_exposure_history(log)):
+        assert total == sum(counts)
+        times = rebuilt.setdefault((advertiser, user), [])
+        times += [second for second, count in zip(seconds, counts) for _ in range(count)]
+    assert [(*pair, times) for pair, times in rebuilt.items()] == rows_of(exposure_history(log))
+    assert rebuilt[1, None] == [-1, 0, 0, 86_399, 86_400]

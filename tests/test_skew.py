@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from touchline.analytics import sketches
+from touchline.operators import skew
 from touchline.operators.attribution import attribute, last_touch
 from touchline.operators.dedupe import dedupe_clicks
+from touchline.operators.exposure import count_exposure, potential_attributions
 from touchline.operators.logs import PAIR
-from touchline.operators.skew import BROADCAST_ROWS_SETTING, broadcast_if_small, find_hot_keys
+from touchline.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, broadcast_if_small, find_hot_keys
 from touchline.session import overridden
 from touchline.sources.tables import read_logs
 
@@ -34,8 +37,12 @@ def skewed_clicks(spark):
         )
 
 
+def task_rows(frame) -> list[int]:
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def largest_task_share(frame) -> float:
-    counts = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    counts = task_rows(frame)
     return max(counts) / sum(counts)
 
 
@@ -85,3 +92,64 @@ def test_a_table_over_the_limit_is_not_broadcast(spark, capsys):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_ROWS_SETTING: 100}):
         assert "Broadcast" in plan_of(spark.range(5).join(broadcast_if_small(rows, 100), "id"), capsys)
         assert "Broadcast" not in plan_of(spark.range(5).join(broadcast_if_small(rows, 101), "id"), capsys)
+
+
+def one_user(spark, rows, time, event_id="id"):
+    return spark.range(rows).selectExpr(
+        f"CAST({time} AS BIGINT) AS timestamp",
+        f"CAST({event_id} AS STRING) AS event_id",
+        "1 AS advertiser_id",
+        "'u' AS user_id",
+        "'visit' AS event_type",
+    )
+
+
+@pytest.mark.parametrize(
+    "event_time, event_id, impression_time, pairs, broadcast_bytes",
+    [
+        ("4 * id + 1", "id", "3 * id", sum((4 * number + 3) // 3 for number in range(600)), "10m"),
+        ("id + 1", "id", "0", 600 * 800, -1),
+        ("1", "0", "0", 600 * 800, "10m"),
+    ],
+    ids=["interleaved", "impressions in one second", "copies on both sides"],
+)
+def test_no_task_produces_most_pairs_of_a_hot_key(spark, event_time, event_id, impression_time, pairs, broadcast_bytes):
+    logs = one_user(spark, 600, event_time, event_id), one_user(spark, 800, impression_time).drop("event_type")
+    settings = {"spark.sql.shuffle.partitions": 32, "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}
+    with overridden(spark, {**settings, HOT_KEY_ROWS_SETTING: 500}):
+        counts = task_rows(potential_attributions(*logs))
+    assert sum(counts) == pairs and max(counts) < pairs / 10
+
+
+@pytest.mark.parametrize("time, event_id", [("0", "id"), ("NULL", "0")])
+def test_no_task_holds_most_events_of_a_hot_second(spark, time, event_id):
+    logs = one_user(spark, 20_000, time, event_id), one_user(spark, 10, "id - 5").drop("event_type")
+    with overridden(spark, {"spark.sql.shuffle.partitions": 32, HOT_KEY_ROWS_SETTING: 5000}):
+        counts = task_rows(count_exposure(*logs))
+    assert sum(counts) == 20_000 and max(counts) < 2000
+
+
+def test_hot_keys_too_many_to_list_are_still_split(spark, monkeypatch):
+    monkeypatch.setattr(skew, "LISTED_HOT_KEYS", 3)
+    rows = spark.range(70).selectExpr("nullif(IF(id < 60, id % 6, id), 0) AS key")
+    with overridden(spark, {HOT_KEY_ROWS_SETTING: 10}):
+        hot = find_hot_keys(["key"], rows)
+    assert hot.count == 6 and [part.count() for part in hot.split(rows)] == [10, 60]
+    assert hot.join(rows, rows.distinct(), "semi").count() == 60
+
+
+def test_the_hot_route_filters_in_the_scan_and_reads_each_log_a_fixed_number_of_times(spark, small_tables, capsys):
+    with overridden(spark, {HOT_KEY_ROWS_SETTING: 2000, "spark.sql.maxMetadataStringLength": 1000}):
+        attributions = attribute(*read_logs(spark, small_tables))
+        attributions.collect()
+        scans = [line for line in plan_of(attributions, capsys).partition("Initial")[0].splitlines() if "Scan" in line]
+    assert sum("ad_impressions" in scan for scan in scans) == 2
+    assert sum("ad_events" in scan for scan in scans) == 5
+    assert sum("EqualNullSafe(user_id,00000000-" in scan.partition("PushedFilters")[2] for scan in scans) == 4
+
+
+@pytest.mark.parametrize("partitions", [4, 40])
+def test_sketches_are_intersected_by_nearly_all_partitions(spark, partitions):
+    shown = spark.range(120).selectExpr("id AS advertiser_id", "'u' AS user_id")
+    with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert len(sketches.estimate_overlap(shown).inputFiles()) >= 0.9 * partitions

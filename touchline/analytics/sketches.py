@@ -1,5 +1,6 @@
 """Estimates from summaries of fixed size, which tasks build locally and merge."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from touchline.functions.times import monday_of, utc_date
 from touchline.operators.attribution import REPORT_KEY, attribute, events_per_user, lag_seconds
 from touchline.operators.logs import PAIR, complete_rows
-from touchline.session import materialize
+from touchline.operators.skew import join_spread, shuffle_partitions
+from touchline.session import materialize, stores_only_its_result
 
 # Base-2 logarithms of the sketch sizes: standard errors of 0.8% in 16 KB and of 0.4% in about 1 MB.
 HLL_PRECISION = 14
@@ -21,6 +23,10 @@ QUANTILE_ACCURACY = 1000
 _SUMMARIES_PER_MERGE = 4096
 
 
+def _first_merge() -> Column:
+    return F.floor(F.spark_partition_id() / _SUMMARIES_PER_MERGE)
+
+
 def _user_sketch() -> Column:
     # Sketches skip the empty text, so ids are hashed to numbers first.
     return F.hll_sketch_agg(F.xxhash64("user_id"), HLL_PRECISION)
@@ -65,20 +71,22 @@ def lag_quantiles(attributions: DataFrame, percents: Sequence[int] = (25, 50, 75
     )
 
 
-def estimate_overlap(impressions: DataFrame, groups: int = 4) -> DataFrame:
+@stores_only_its_result
+def estimate_overlap(impressions: DataFrame) -> DataFrame:
     """Shared and combined reach of every two advertisers, from one theta sketch per advertiser.
 
-    The advertisers are hashed into ``groups``, and each two groups meet under a join key of their
-    own. A sketch thus travels ``2 * groups`` times rather than once per partner.
+    The advertisers are hashed into groups, and each two groups meet under a join key of their own. There are
+    just enough groups to give every partition a few such meetings, since a sketch travels twice per group.
     """
     sketches = materialize(
         impressions.dropna(subset=PAIR)
-        .withColumn("merge", F.floor(F.spark_partition_id() / _SUMMARIES_PER_MERGE))
+        .withColumn("merge", _first_merge())
         .groupBy("advertiser_id", "merge")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), THETA_PRECISION).alias("sketch"))
         .groupBy("advertiser_id")
         .agg(F.theta_union_agg("sketch", THETA_PRECISION).alias("sketch"))
     )
+    groups = max(min(math.isqrt(8 * shuffle_partitions(impressions.sparkSession)), sketches.count()), 1)
 
     def side(own: str, other: str) -> DataFrame:
         return sketches.select(
@@ -86,13 +94,12 @@ def estimate_overlap(impressions: DataFrame, groups: int = 4) -> DataFrame:
             F.col("sketch").alias(f"sketch_{own}"),
             F.theta_sketch_estimate("sketch").alias(f"users_{own}"),
             F.pmod(F.hash("advertiser_id"), groups).alias(f"group_{own}"),
-            F.explode(F.lit(list(range(groups)))).alias(f"group_{other}"),
+            F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias(f"group_{other}"),
         )
 
     in_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), ["group_a", "group_b"])
+        join_spread(side("a", "b"), side("b", "a"), ["group_a", "group_b"])
         .where("advertiser_a < advertiser_b")
         .withColumn("shared_estimate", F.least(in_both, "users_a", "users_b"))
         .withColumn("union_estimate", F.col("users_a") + F.col("users_b") - F.col("shared_estimate"))
@@ -103,12 +110,18 @@ def estimate_overlap(impressions: DataFrame, groups: int = 4) -> DataFrame:
 def heavy_users(impressions: DataFrame, share: float = 0.001) -> DataFrame:
     """The users with at least ``share`` of all impression rows, without a count per user.
 
-    A Misra-Gries summary of ``2 / share`` counters is sure to hold every such user. A second scan
-    counts just those candidates, and everyone else together.
+    Each task keeps a frequent-items summary whose error is below half that share, and the summaries are merged
+    in two levels. Their ``2 / share`` leaders are then sure to include every such user. A second scan counts just
+    those candidates, and everyone else together.
     """
-    users = impressions.select("user_id").dropna()
-    summary = users.coalesce(_SUMMARIES_PER_MERGE).freqItems(["user_id"], share / 2)
-    candidates = summary.select(F.explode("user_id_freqItems").alias("candidate"))
+    users, leaders = impressions.select("user_id").dropna(), math.ceil(2 / share)
+    candidates = (
+        users.withColumn("merge", _first_merge())
+        .groupBy("merge")
+        .agg(F.expr(f"approx_top_k_accumulate(user_id, {4 * leaders}) AS summary"))
+        .agg(F.expr(f"approx_top_k_combine(summary, {4 * leaders}) AS summary"))
+        .selectExpr(f"explode(approx_top_k_estimate(summary, {leaders}).item) AS candidate")
+    )
     counts = materialize(
         users.join(F.broadcast(candidates), F.col("user_id") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("user_id"))

@@ -3,15 +3,16 @@
 Attribution itself needs none of this. These operators exist because their output is wanted.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import earlier_than
 from touchline.functions.times import period_no, utc_date
-from touchline.operators.attribution import claim_impressions
 from touchline.operators.dedupe import clean_events
 from touchline.operators.logs import LONG_TIME, PAIR, complete_events, complete_rows
-from touchline.operators.skew import HotKeys, find_hot_keys
+from touchline.operators.skew import HotKeys, deal_out, find_hot_keys, join_spread, shuffle_partitions, spelled_out
 from touchline.operators.timeline import SLICE_SECONDS, annotate, before, ever
 
 # Where rows without a time are placed on a timeline: before every real time.
@@ -20,6 +21,9 @@ _BEGINNING_OF_TIME = -(2**48)
 # Pairing a key's rows takes quadratic time, so a key counts as hot at a tenth of the usual size.
 _PAIRING_COST = 10
 
+# The squares of a hot key's grid are hashed to partitions, which comes out even only if each gets many.
+_SQUARES_PER_PARTITION = 16
+
 _EVENT_COLUMNS = ("event_timestamp", "event_id", "advertiser_id", "user_id", "event_type")
 
 
@@ -35,7 +39,7 @@ def exposure_history(impressions: DataFrame) -> DataFrame:
         if not route:
             return rows.groupBy(*PAIR).agg(F.sort_array(F.collect_list("timestamp")).alias("times"))
         run = F.when(F.col("timestamp").isNotNull(), F.struct("timestamp", "count"))
-        spelled_out = F.transform(
+        repeated = F.transform(
             F.flatten("hours"), lambda run: F.array_repeat(run["timestamp"], run["count"].cast("int"))
         )
         return (
@@ -45,7 +49,7 @@ def exposure_history(impressions: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(run)).alias("runs"))
             .groupBy(*PAIR)
             .agg(F.sort_array(F.collect_list("runs")).alias("hours"))
-            .select(*PAIR, F.flatten(spelled_out).alias("times"))
+            .select(*PAIR, F.flatten(repeated).alias("times"))
         )
 
     rows = impressions.selectExpr(*PAIR, LONG_TIME)
@@ -59,16 +63,25 @@ def exposure_history(impressions: DataFrame) -> DataFrame:
 def daily_exposure_history(impressions: DataFrame) -> DataFrame:
     """The exposure history in rows of bounded size: one per advertiser, user and UTC day.
 
-    ``impression_seconds`` lists the day's distinct times and ``impressions`` counts its rows.
+    ``impression_seconds`` lists the day's distinct times, ``impression_counts`` the rows at each of them and
+    ``impressions`` their sum. Null ids form groups, and rows without a time give a null day with empty lists,
+    so :func:`exposure_history` can be rebuilt from the result.
     """
+    run = F.when(F.col("timestamp").isNotNull(), F.struct("timestamp", "count"))
     return (
-        complete_rows(impressions)
+        impressions.selectExpr(*PAIR, LONG_TIME)
+        .groupBy(*PAIR, "timestamp")
+        .count()
         .groupBy(*PAIR, utc_date("timestamp").alias("day"))
-        .agg(
-            F.count("*").alias("impressions"),
-            F.sort_array(F.collect_set("timestamp")).alias("impression_seconds"),
+        .agg(F.sum(run["count"]).alias("impressions"), F.sort_array(F.collect_list(run)).alias("runs"))
+        .selectExpr(
+            "advertiser_id",
+            "user_id",
+            "day",
+            "coalesce(impressions, 0) AS impressions",
+            "runs.timestamp AS impression_seconds",
+            "runs.count AS impression_counts",
         )
-        .select("advertiser_id", "user_id", "day", "impressions", "impression_seconds")
     )
 
 
@@ -98,43 +111,38 @@ def count_exposure(events: DataFrame, impressions: DataFrame) -> DataFrame:
 def potential_attributions(events: DataFrame, impressions: DataFrame) -> DataFrame:
     """One row per clean event and strictly earlier impression of its user and advertiser.
 
-    A hot key is joined hour by hour, and an event is sent only to the hours that hold an earlier
-    impression. The work is thus spread over many tasks and follows the size of the output.
+    The pairs of a hot key are produced by all partitions alike, however its rows are spread over time.
     """
 
     def paired(route: HotKeys, events: DataFrame, shown: DataFrame) -> DataFrame:
         clean = clean_events(events, hot=route).withColumnRenamed("timestamp", "event_timestamp")
         shown = shown.withColumnRenamed("timestamp", "impression_timestamp")
-        pairs = _pair_by_hour(clean, shown) if route else clean.join(shown.hint("merge"), list(PAIR))
-        return pairs.where("impression_timestamp < event_timestamp").select(*_EVENT_COLUMNS, "impression_timestamp")
+        if route:
+            pairs = _pair_on_a_grid(clean, shown)
+        else:
+            pairs = clean.join(shown.hint("merge"), list(PAIR)).where("impression_timestamp < event_timestamp")
+        return pairs.select(*_EVENT_COLUMNS, "impression_timestamp")
 
     logs = complete_events(events), complete_rows(impressions)
     return find_hot_keys(PAIR, *logs, row_cost=_PAIRING_COST).per_route(paired, *logs)
 
 
-def _pair_by_hour(clean: DataFrame, shown: DataFrame) -> DataFrame:
-    """Each event with the impressions of those of its key's hours that start before it."""
-    block = [*PAIR, "hour"]
-    shown = shown.withColumn("hour", period_no("impression_timestamp", SLICE_SECONDS))
-    starts = shown.groupBy(*block).agg(F.min("impression_timestamp").alias("start"))
-    return clean.join(starts, list(PAIR)).where("start < event_timestamp").join(shown.hint("merge"), block)
-
+def _pair_on_a_grid(clean: DataFrame, shown: DataFrame) -> DataFrame:
+    """Deal a key's events to the rows of a grid and its impressions to the columns, and pair them square by square.
 
-def potential_from_history(events: DataFrame, history: DataFrame) -> DataFrame:
-    """Like :func:`potential_attributions`, from a stored :func:`exposure_history` instead of the log."""
-    earlier = earlier_than(F.col("impression_timestamp_list"), F.col("event_timestamp"))
-    return (
-        clean_events(complete_events(events))
-        .withColumnRenamed("timestamp", "event_timestamp")
-        .join(history, list(PAIR))
-        .select(*_EVENT_COLUMNS, F.explode(earlier).alias("impression_timestamp"))
-    )
-
-
-def resolve_potential(potential: DataFrame) -> DataFrame:
-    """Attributions from a table of potential ones, for callers that filter the candidates first."""
-    return claim_impressions(
-        potential.groupBy(*PAIR, "event_type", "event_timestamp").agg(
-            F.max("impression_timestamp").alias("impression_timestamp")
-        )
+    A column's impressions travel as counts per second, in stretches of a few thousand seconds. An event skips
+    each stretch that begins after it, so the work follows the size of the output.
+    """
+    side = math.isqrt(_SQUARES_PER_PARTITION * shuffle_partitions(clean.sparkSession))
+    square, across = [*PAIR, "row", "column"], F.explode(F.sequence(F.lit(0).cast("long"), F.lit(side - 1)))
+    events = deal_out(clean, side).withColumnRenamed("_share", "row").withColumn("column", across)
+    stretches = (
+        deal_out(shown, side)
+        .groupBy(*PAIR, F.col("_share").alias("column"), period_no("impression_timestamp", side * SLICE_SECONDS))
+        .agg(F.sort_array(F.collect_list(F.struct("impression_timestamp", "_copies"))).alias("runs"))
+        .select(*PAIR, "column", "runs", F.col("runs")[0]["impression_timestamp"].alias("first"), across.alias("row"))
     )
+    met = join_spread(events, stretches, square)
+    event_second = F.struct(F.col("event_timestamp").alias("impression_timestamp"), F.lit(0).alias("_copies"))
+    earlier_runs = F.inline(earlier_than(F.col("runs"), event_second))
+    return spelled_out(spelled_out(met.where("first < event_timestamp")).select(*clean.columns, earlier_runs))

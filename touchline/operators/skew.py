@@ -30,6 +30,8 @@ _PUSHED_BYTES = 256
 # Rows that the smallest possible hot key is expected to have in the sample.
 _SAMPLED_ROWS = 100
 
+_COPIES_PER_ROW = 65_536
+
 _NO_ROW, _EVERY_ROW = "false", "true"
 
 
@@ -103,7 +105,7 @@ def find_hot_keys(keys: Sequence[str], *logs: DataFrame, row_cost: int = 1) -> H
         .select("_log", F.struct(*keys).alias("key"))
         .rollup("_log", "key")
         .agg(F.expr(f"count(*) / {fraction}D AS size"))
-        .where(f"size * {row_cost} >= {fewest}")
+        .where(f"_log IS NOT NULL AND size * {row_cost} >= {fewest}")
     )
     literals = ", ".join(_as_literal(f"key.`{name}`", data_type) for name, data_type in types.items())
     sizes = sizes.selectExpr("_log", "size", f"IF(key IS NULL, NULL, {key_hash('key.')}) AS hash", f"array({literals})")
@@ -159,6 +161,39 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
+def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, null being a value, that runs in all shuffle partitions however few bytes go into it.
+
+    The keys are joined as one struct. Were one of them constant, Spark would shuffle again and merge the partitions.
+    """
+    key = F.struct(*keys).cast(left.select(*keys).union(right.select(*keys)).schema.toNullable())
+    left, right = (spread(rows.withColumn("_keys", key), "_keys") for rows in (left, right))
+    return left.join(right.drop(*keys).hint("merge"), "_keys").drop("_keys")
+
+
+def deal_out(rows: DataFrame, shares: int) -> DataFrame:
+    """Deal rows evenly to a ``_share`` below ``shares``, even if they are all alike.
+
+    A hash would give all copies of a row one share, and a random number would change if a task were run again.
+    So copies are counted first, and each row of the result stands for a bounded number of ``_copies``.
+    """
+    count, parts, part = F.col("_count"), F.col("_parts"), F.col("_part")
+    share = F.pmod(F.pmod(F.xxhash64(*rows.columns), shares) + part, shares)
+    copies = F.expr("_count DIV _parts") + (part < count % parts).cast("long")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_parts", F.greatest(F.least(count, F.lit(shares)), F.ceil(count / _COPIES_PER_ROW)))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select(*rows.columns, share.alias("_share"), copies.cast("int").alias("_copies"))
+    )
+
+
+def spelled_out(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``_copies`` says."""
+    return rows.withColumn("_copies", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).drop("_copies")
+
+
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether ``spark.touchline.broadcastRows`` allows a table of this many narrow rows."""
     return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

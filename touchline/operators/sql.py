@@ -75,9 +75,13 @@ SELECT advertiser_id, user_id,
 FROM ad_impressions GROUP BY advertiser_id, user_id"""
 
 DAILY_EXPOSURE_HISTORY = f"""
-SELECT advertiser_id, user_id, {utc_day("timestamp")} AS day, count(*) AS impressions,
-       list_sort(list(DISTINCT timestamp::BIGINT)) AS impression_seconds
-FROM ad_impressions WHERE {COMPLETE} GROUP BY 1, 2, 3"""
+SELECT advertiser_id, user_id, {utc_day("second")} AS day, sum(copies)::BIGINT AS impressions,
+       coalesce(list(second ORDER BY second) FILTER (copies > 0), []) AS impression_seconds,
+       coalesce(list(copies ORDER BY second) FILTER (copies > 0), []) AS impression_counts
+FROM (
+    SELECT advertiser_id, user_id, timestamp::BIGINT AS second, count(timestamp) AS copies
+    FROM ad_impressions GROUP BY 1, 2, 3
+) GROUP BY 1, 2, 3"""
 
 EVENT_IMPRESSION_JOIN = f"""
 WITH {STEPS},

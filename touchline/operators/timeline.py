@@ -16,10 +16,21 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import HOUR, period_no
 from touchline.operators.logs import LONG_TIME, with_long_time
-from touchline.operators.skew import HotKeys, find_hot_keys, spread
+from touchline.operators.skew import (
+    HotKeys,
+    deal_out,
+    find_hot_keys,
+    join_spread,
+    shuffle_partitions,
+    spelled_out,
+    spread,
+)
 
 SLICE_SECONDS = HOUR
 
+# Shares are hashed to partitions, which comes out even only if each gets many.
+_SHARES_PER_PARTITION = 16
+
 Aggregate = Callable[[Column | str], Column]
 
 
@@ -90,13 +101,18 @@ def annotate(rows: DataFrame, facts: DataFrame, keys: Sequence[str], hot: HotKey
     """Like :func:`look_up`, but every row is kept, repeats included. ``keys`` must not be null.
 
     The rows of a hot key cannot be merged here, so each of its seconds asks once and is joined back.
+    That join is dealt over all partitions, because a bad clock can put most of a key into one second.
     """
     place = [*keys, "timestamp"]
+    share = [*place, "_share"]
 
     def answered(route: HotKeys, rows: DataFrame, facts: DataFrame) -> DataFrame:
-        if route:
-            return rows.join(look_up(rows.select(*place), facts, keys, route, **measures), place)
-        return _sweep(_interleave(rows, facts, keys, measures), keys, measures, sliced=False)
+        if not route:
+            return _sweep(_interleave(rows, facts, keys, measures), keys, measures, sliced=False)
+        dealt = deal_out(rows, _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        asking = dealt.groupBy(*place).agg(F.sort_array(F.collect_set("_share")).alias("_share"))
+        answers = look_up(asking, facts, keys, route, **measures).withColumn("_share", F.explode("_share"))
+        return spelled_out(join_spread(dealt, answers, share)).drop("_share")
 
     return hot.per_route(answered, rows, facts)
 
