@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -45,6 +46,17 @@ def test_each_report_is_one_ordered_file_with_its_text_unchanged(spark, job):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_the_partitions_of_a_job_reach_its_shuffles(spark, job, monkeypatch, capsys):
+    def explained(attributions):
+        attributions.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(reporting, "count_events_and_users", explained)
+    with pytest.raises(InterruptedError):
+        write_reports(spark, job)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out) == ["3", "3"]
+
+
 def test_an_existing_report_folder_stops_the_job_before_it_writes(spark, job):
     Path(job.output_dir, "count_of_users").mkdir(parents=True)
     with pytest.raises(FileExistsError):

@@ -34,6 +34,14 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+@pytest.mark.parametrize("name", ["conversion_funnel", "activity_log_attribution"])
+def test_a_query_leaves_nothing_but_its_result(spark, tiny_tables, name):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.iterdir())
+    files = QUERIES[name](spark, tiny_tables).inputFiles()
+    assert {entry.name for entry in set(shared.iterdir()) - earlier} == {Path(file).parent.name for file in files}
+
+
 def test_a_working_folder_takes_nothing_else_with_it(spark, tmp_path):
     (tmp_path / "neighbour").touch()
     with filesystem.working_folder(spark, str(tmp_path), "work") as folder:
@@ -48,7 +56,7 @@ def test_steps_run_side_by_side_keep_their_order_and_their_errors(spark):
 
 
 @pytest.mark.usefixtures("busy_keys_split")
-@pytest.mark.parametrize("name", ["effective_attribution", "conversion_funnel"])
+@pytest.mark.parametrize("name", ["effective_attribution", "conversion_funnel", "potential_attribution"])
 def test_a_result_can_be_rebuilt_after_its_executor_is_lost(spark, hostile_tables, name):
     result = QUERIES[name](spark, hostile_tables)
     expected = rows_of(result)

@@ -2,11 +2,18 @@ import pytest
 
 from tests.compare import in_order, rows_of
 from touchline.plans.loading import load_feed, load_with_quarantine
-from touchline.sources.feeds import parse_lines
+from touchline.sources.activity import json_remainder
+from touchline.sources.feeds import parse_lines, watch_feed
 from touchline.sources.schemas import feed_schema
 
 # Made-up impression lines, most of them deliberately damaged, with their typed row and their fault.
 LINES = [
+    ("\ufeff5,1,2,ann", (5, 1, 2, "ann"), None),
+    ('\ufeff6,1,2,"ann"', (6, 1, 2, "ann"), None),
+    ("\t", (None, None, None, None), "field_count"),
+    ("١٢,１２,2,ann", (None, None, 2, "ann"), "bad_number"),
+    ('7,1,2,"ann",""', (7, 1, 2, "ann"), "field_count"),
+    ('8,"1"', (8, 1, None, None), "field_count"),
     ("10,1,2,ann", (10, 1, 2, "ann"), None),
     ('"+11","01",,"ann,b"', (11, 1, None, "ann,b"), None),
     ("12,1,2, ann ", (12, 1, 2, " ann "), None),
@@ -34,12 +41,34 @@ def test_schemas_are_looked_up_by_name():
         feed_schema("events")
 
 
-def test_files_and_line_tables_parse_alike(spark, tmp_path, lines):
-    (tmp_path / "day.csv").write_text("\n".join(line for line, _, _ in LINES))
+def test_files_streams_and_line_tables_parse_alike(spark, tmp_path, lines):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed/day.csv").write_text("\n".join(line for line, _, _ in LINES), encoding="utf-8")
     expected = in_order(row for _, row, _ in LINES if row)
-    assert rows_of(load_feed(spark, "impression", f"{tmp_path}/day.csv", f"{tmp_path}/table")) == expected
+    assert rows_of(load_feed(spark, "impression", f"{tmp_path}/feed", f"{tmp_path}/table")) == expected
     assert rows_of(parse_lines(lines.select("line"), "impression")) == expected
 
+    stream = watch_feed(spark, "impression", f"{tmp_path}/feed").writeStream.trigger(availableNow=True)
+    stream.start(f"{tmp_path}/streamed", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/streamed")) == expected
+
+
+def test_only_an_integer_in_a_whole_json_object_has_a_remainder(spark):
+    expected = {
+        ' {"k": 4} ': 1,
+        '{"k": -5}': -2,
+        '{"k": 9223372036854775808}': 2,
+        f'{{"k": -{10**60}}}': -1,
+        f'{{"k": "{10**60}"}}': None,
+        f'{{"k": {10**60}.0}}': None,
+        '{"k": 4} junk': None,
+        '{"k": 4}] junk': None,
+        '{"k": 4}, {"k": 4}': None,
+        "": None,
+    }
+    documents = spark.createDataFrame([(text,) for text in expected], "props string")
+    assert dict(documents.select("props", json_remainder("props", "k", 3)).collect()) == expected
+
 
 def test_every_line_is_either_accepted_or_quarantined(spark, tmp_path, lines):
     rejected = load_with_quarantine(lines, "impression", str(tmp_path))

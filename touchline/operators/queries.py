@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import attribution, dedupe, exposure
 from touchline.operators.logs import CLICK, of_other_types, of_type
-from touchline.sources.activity import json_integer, split_activity_log
+from touchline.session import stores_only_its_result
+from touchline.sources.activity import json_remainder, split_activity_log
 from touchline.sources.tables import read_events, read_impressions, read_logs, read_table
 
 # The activity log names no advertiser; the remainder of its property ``k`` tells which one it is.
@@ -71,8 +72,9 @@ def events_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.events_per_user(effective_attribution(spark, data_dir))
 
 
+@stores_only_its_result
 def activity_log_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both report figures from the general activity log, with its views as impressions."""
-    advertiser = (json_integer("props", "k") % ACTIVITY_LOG_ADVERTISERS).cast("int")
+    advertiser = json_remainder("props", "k", ACTIVITY_LOG_ADVERTISERS).cast("int")
     events, impressions = split_activity_log(read_table(spark, data_dir, "events"), advertiser)
     return attribution.count_events_and_users(attribution.attribute(events, impressions))

@@ -8,9 +8,29 @@ from touchline.operators.logs import of_other_types, of_type
 from touchline.session import materialize
 
 
-def json_integer(document: Column | str, name: str) -> Column:
-    """A JSON object's top-level integer ``name``; null for text, fractions and broken documents."""
-    return F.from_json(document, f"`{name}` bigint", {"allowSingleQuotes": "false"})[name]
+def json_remainder(column: str, name: str, divisor: int) -> Column:
+    """The remainder, with its sign, of a JSON object's top-level integer ``name``, however many digits that has.
+
+    It is null for text, fractions and broken documents, which include those with anything after the object.
+    """
+    # Spark stops reading at the end of the first value. In an array before a seal, all of the document must parse.
+    seal = F.xxhash64(column)
+    sealed = F.concat(F.lit("["), column, F.lit(',{"_seal":'), seal, F.lit("}]"))
+
+    def member(data_type: str) -> Column:
+        def if_whole(values: Column) -> Column:
+            return F.when((F.size(values) == 2) & (F.get(values, 1)["_seal"] == seal), values[0][name])
+
+        schema = f"array<struct<`{name}`: {data_type}, _seal: bigint>>"
+        return F.transform(F.array(F.from_json(sealed, schema, {"allowSingleQuotes": "false"})), if_whole)[0]
+
+    def long_division(text: Column) -> Column:
+        digits = F.regexp_extract_all(text, F.lit("[0-9]"), 0).cast("array<bigint>")
+        remainder = F.aggregate(digits, F.lit(0).cast("long"), lambda rest, digit: (rest * 10 + digit) % divisor)
+        return F.when(text.rlike("^[0-9]+$"), remainder).when(text.rlike("^-[0-9]+$"), -remainder)
+
+    may_exceed_64_bits = F.col(column).rlike("[0-9]{19}") & member("double").isNotNull()
+    return F.coalesce(member("bigint") % divisor, F.when(may_exceed_64_bits, long_division(member("string"))))
 
 
 def split_activity_log(

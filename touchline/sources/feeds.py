@@ -1,4 +1,7 @@
-"""Read and check the headerless CSV feeds."""
+"""Read and check the headerless CSV feeds.
+
+Files, streams of files and archived lines all go through one rule, so a line means the same wherever it stands.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,26 +15,29 @@ from touchline.sources.schemas import feed_schema
 # so that a line with a flood of extra fields still yields the declared ones.
 CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "1000000"}
 
+# It tells a file's encoding and is no part of the text. Joining files leaves it at the start of any line.
+_BYTE_ORDER_MARK = "﻿"
+
 
 def read_feed(spark: SparkSession, feed: str, path: str | list[str]) -> DataFrame:
     """Typed rows of a feed's files. No line makes this fail.
 
-    Blank lines are skipped and extra fields dropped. Missing fields, empty fields and numbers that
-    are not 32-bit integers become null, so a header line turns into a row without time or advertiser.
+    Lines that are empty or all spaces are skipped and extra fields dropped. Missing fields, empty fields and
+    numbers that are not a sign and ASCII digits within 32 bits become null, so a header line turns into a row
+    without time or advertiser. A byte order mark before a line is ignored; nothing else is trimmed.
     """
-    return spark.read.schema(feed_schema(feed)).options(**CSV_DIALECT).csv(path)
+    return parse_lines(spark.read.text(path).select(F.col("value").alias("line")), feed)
 
 
 def watch_feed(spark: SparkSession, feed: str, folder: str, **options: str) -> DataFrame:
     """Like :func:`read_feed`, as a stream of the files that arrive in ``folder``."""
-    return spark.readStream.schema(feed_schema(feed)).options(**CSV_DIALECT, **options).csv(folder)
+    return parse_lines(spark.readStream.options(**options).text(folder).select(F.col("value").alias("line")), feed)
 
 
 def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Replace the raw ``line`` column by the feed's typed fields, by the rules of :func:`read_feed`."""
-    fields = once_per_row(F.from_csv("line", feed_schema(feed).toDDL(), CSV_DIALECT))
-    parsed = lines.where(F.trim("line") != "").withColumn("line", fields)
-    return parsed.select("line.*", "*").drop("line")
+    split = lines.where(~_is_blank()).withColumn("line", _split_line(feed))
+    return split.select(*_typed_fields(F.col("line"), feed), "*").drop("line")
 
 
 def check_lines(lines: DataFrame, feed: str) -> DataFrame:
@@ -40,31 +46,54 @@ def check_lines(lines: DataFrame, feed: str) -> DataFrame:
     The reason is the first that applies of ``blank``, ``field_count``, ``header``, ``bad_number``
     and ``missing_value``.
     """
-    schema = feed_schema(feed)
-    # Any text is a valid string, so this parse fills ``misfit`` only for a wrong number of fields.
-    as_text = ", ".join(f"`{name}` string" for name in [*schema.names, "misfit"])
-    split = F.from_csv("line", as_text, {**CSV_DIALECT, "columnNameOfCorruptRecord": "misfit"})
-
-    def texts(names) -> Column:
-        return F.array(*(F.col("text")[name] for name in names))
-
-    def is_no_number(text: Column) -> Column:
-        return text.isNotNull() & (~text.rlike(r"^[+-]?[0-9]+\z") | text.try_cast("int").isNull())
-
-    numbers = [field.name for field in schema if field.dataType == IntegerType()]
-    required = [name for name in schema.names if name in REQUIRED_FIELDS]
+    schema, texts = feed_schema(feed), F.col("texts")
+    fields = _typed_fields(texts, feed)
+    unreadable = (field.isNull() & (F.get(texts, place) != "") for place, field in enumerate(fields))
+    missing = (field.isNull() for name, field in zip(schema.names, fields) if name in REQUIRED_FIELDS)
     reason = (
-        F.when(F.trim("line") == "", "blank")
-        .when(F.col("text.misfit").isNotNull(), "field_count")
-        .when(texts(schema.names) == F.lit(schema.names), "header")
-        .when(F.exists(texts(numbers), is_no_number), "bad_number")
-        .when(F.exists(texts(required), lambda text: text.isNull()), "missing_value")
+        F.when(_is_blank(), "blank")
+        .when(F.size(texts) != len(schema), "field_count")
+        .when(texts == F.lit(schema.names), "header")
+        .when(F.array_contains(F.array(*unreadable), True), "bad_number")
+        .when(F.array_contains(F.array(*missing), True), "missing_value")
     )
-    fields = F.struct(*(F.col("text")[field.name].try_cast(field.dataType).alias(field.name) for field in schema))
-    return lines.withColumn("text", once_per_row(split)).withColumns({"fields": fields, "reason": reason}).drop("text")
+    split = lines.withColumn("texts", _split_line(feed))
+    return split.withColumns({"fields": F.struct(*fields), "reason": reason}).drop("texts")
 
 
 def restore_files(lines: DataFrame, folder: str) -> str:
     """Add archived ``line`` texts to ``folder`` as files, unchanged, and return the folder."""
     lines.select("line").write.mode("append").text(folder)
     return folder
+
+
+def _content() -> Column:
+    return F.ltrim("line", F.lit(_BYTE_ORDER_MARK))
+
+
+def _is_blank() -> Column:
+    return F.trim(_content()) == ""
+
+
+def _split_line(feed: str) -> Column:
+    """The texts of a line's fields. There are as many as the feed declares only if the line has that many."""
+    names, line = feed_schema(feed).names, _content()
+    # Any text is a valid string, so this parse fills ``misfit`` only for a wrong number of fields.
+    as_text = ", ".join(f"`{name}` string" for name in [*names, "misfit"])
+    parsed = F.from_csv(line, as_text, {**CSV_DIALECT, "columnNameOfCorruptRecord": "misfit"})
+
+    def texts(row: Column) -> Column:
+        return F.concat(F.array(*(row[name] for name in names)), F.array_compact(F.array(row["misfit"])))
+
+    unquoted = F.transform(F.array(parsed), texts)[0]
+    return once_per_row(F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", len(names) + 1)))
+
+
+def _typed_fields(texts: Column, feed: str) -> list[Column]:
+    def typed(text: Column, is_number: bool) -> Column:
+        return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int")) if is_number else F.when(text != "", text)
+
+    return [
+        typed(F.get(texts, place), field.dataType == IntegerType()).alias(field.name)
+        for place, field in enumerate(feed_schema(feed))
+    ]
