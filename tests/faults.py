@@ -13,10 +13,10 @@ def failing_commit(after: int = 0, of_table: str = "") -> AbstractContextManager
     """Let ``after`` commits through, then stop each one once its data is written but not yet visible."""
     create_marker, commits = filesystem.create_marker, itertools.count()
 
-    def stop_or_create(spark, path):
+    def stop_or_create(spark, path, text):
         if path.startswith(of_table) and next(commits) >= after:
             raise InterruptedError("stopped by the test")
-        create_marker(spark, path)
+        create_marker(spark, path, text)
 
     return mock.patch.object(filesystem, "create_marker", stop_or_create)
 

@@ -47,7 +47,7 @@ def test_a_stream_picks_up_where_it_stopped(spark, tmp_path, capsys):
 
 
 @pytest.mark.usefixtures("spark")
-@pytest.mark.parametrize("command", [["merge-impressions"], ["upsert", "--since=2025-01-01"], ["backfill", "--resume"]])
+@pytest.mark.parametrize("command", [["upsert", "--since=2025-01-01"], ["backfill", "--resume"]])
 def test_a_maintenance_job_finds_nothing_to_do_the_second_time(tiny_tables, tmp_path, capsys, command):
     for _ in range(2):
         main([*command, "--data", tiny_tables, "--table", str(tmp_path)])
@@ -55,6 +55,15 @@ def test_a_maintenance_job_finds_nothing_to_do_the_second_time(tiny_tables, tmp_
     assert first > 0 and second == 0
 
 
+@pytest.mark.usefixtures("spark")
+def test_merging_again_reports_the_same_and_commits_nothing(tiny_tables, tmp_path, capsys):
+    for _ in range(2):
+        main(["merge-impressions", "--data", tiny_tables, "--table", str(tmp_path)])
+        assert len(list(tmp_path.glob("commits/0*"))) == 2
+    first, second = (int(line.split()[0]) for line in capsys.readouterr().out.splitlines())
+    assert first == second > 0
+
+
 def test_validation_accounts_for_every_line(spark, tiny_tables, tmp_path):
     main(["validate", "event", "--data", tiny_tables, "--output", str(tmp_path)])
     stored = [spark.read.parquet(f"{tmp_path}/{name}/event").count() for name in ("accepted", "quarantine")]

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 from tests.compare import rows_of
@@ -9,12 +7,12 @@ from tests.logs import both_logs, day, event, impression, impression_log, table_
 from touchline.operators.attribution import attribute
 from touchline.plans.backfill import backfill, daily_report_table
 from touchline.plans.impression_history import create_history, history_table, merge_deliveries
-from touchline.plans.retargeting import audience_table, export_audience
+from touchline.plans.retargeting import export_audience, read_audience
 from touchline.plans.upsert import apply_deliveries, attribution_table
 from touchline.sources.tables import read_logs
 
 
-def test_a_merge_survives_a_stop_and_counts_each_file_once(spark, tmp_path):
+def test_a_merge_survives_a_stop_and_counts_each_line_once(spark, tmp_path):
     history = history_table(spark, str(tmp_path))
     create_history(history, impression_log(spark, [impression(5, creative=None), impression(6), impression(START)]))
     original = rows_of(history.read())
@@ -27,12 +25,13 @@ def test_a_merge_survives_a_stop_and_counts_each_file_once(spark, tmp_path):
         merge(first_file)
     assert rows_of(history.read()) == original
 
-    assert merge(first_file) == [
-        (5, 1, None, "u", "update", day(0), day(1), 2),
-        (7, 1, 1, "u", "insert", day(1), day(1), 2),
-    ]
-    assert merge(first_file) == []
-    assert merge([*first_file, ("b.csv", 1, "7,1,1,u", day(2))]) == [(7, 1, 1, "u", "update", day(1), day(2), 3)]
+    known, new = (5, 1, None, "u", "update", day(0), day(1), 2), (7, 1, 1, "u", "insert", day(1), day(1), 2)
+    assert merge(first_file[:1]) == [known]
+    assert merge(first_file) == [known, new]
+    version = history.next_version()
+    assert merge(first_file) == [known, new]
+    assert history.next_version() == version
+    assert merge([("b.csv", 1, "7,1,1,u", day(2))]) == [(7, 1, 1, "u", "update", day(1), day(2), 3)]
     assert rows_of(history.read().select("timestamp", "copies")) == [(5, 2), (6, 1), (7, 3), (START, 1)]
 
 
@@ -57,6 +56,15 @@ def test_an_upsert_fills_a_new_table_from_all_deliveries(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "u", "click", 1, 5)]
 
 
+def test_an_upsert_finds_its_rows_when_the_logs_have_narrower_ids(spark, tmp_path):
+    logs = both_logs(spark, [event(30, "visit")], [impression(10), impression(20, delivered=1)])
+    logs = [log.withColumn("advertiser_id", log.advertiser_id.cast("int")) for log in logs]
+    table = attribution_table(spark, str(tmp_path))
+    table.replace(attribute(*(log.where(log.delivery_day < day(1)) for log in logs)))
+    assert [row[3:5] for row in rows_of(apply_deliveries(table, *logs, day(1)))] == [(10, "delete"), (20, "insert")]
+    assert rows_of(table.read()) == [(1, "u", "visit", 20, 30)]
+
+
 def daily_visits(spark, days, users=("u",)):
     """Logs in which each user visits on each of the days, after an impression on the evening before."""
     events = [event(START + number * DAY, "visit", user) for number in days for user in users]
@@ -82,15 +90,22 @@ def test_a_rerun_replaces_its_range_and_keeps_the_other_days(spark, tmp_path):
     assert rows_of(table.read().select("day", "users")) == [(day(0), 1), (day(2), 2), (day(3), 1)]
 
 
-def test_an_export_replaces_the_previous_one(spark, tmp_path):
-    table = audience_table(spark, str(tmp_path))
+def test_an_export_replaces_the_previous_one_for_any_reader(spark, tmp_path):
+    path = tmp_path / "audience"
     shown = [impression(1, advertiser=1), impression(1, advertiser=2)]
     responses = [event(5, advertiser=1), event(5, "visit", advertiser=2)]
 
     def export(events):
-        folder = export_audience(table, *both_logs(spark, events, shown))
-        return sorted(entry.name for entry in Path(folder).glob("advertiser_id=*"))
+        export_audience(*both_logs(spark, events, shown), str(path))
+        return sorted(entry.name for entry in path.iterdir() if entry.is_dir())
 
     assert export(responses) == ["advertiser_id=1", "advertiser_id=2"]
     assert export([*responses, event(5, "purchase", advertiser=2)]) == ["advertiser_id=1"]
-    assert rows_of(table.read()) == [(1, "u", 1, 5)]
+    assert rows_of(spark.read.parquet(str(path))) == [("u", 1, 5, 1)]
+    assert rows_of(read_audience(spark, str(path))) == [(1, "u", 1, 5)]
+
+
+def test_an_export_refuses_a_folder_that_holds_something_else(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        export_audience(*both_logs(spark, [], []), str(tmp_path))

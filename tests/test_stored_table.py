@@ -4,6 +4,7 @@ from tests.compare import rows_of
 from tests.faults import failing_commit
 from touchline.operators.incremental import differences
 from touchline.sinks import table as table_module
+from touchline.sinks.grid import Grid
 from touchline.sinks.table import StoredTable
 
 SCHEMA = "name string, value long"
@@ -37,7 +38,7 @@ def test_differences_turn_the_old_rows_into_the_new(table, frame):
 def test_a_version_is_written_once_and_earlier_ones_stay_readable(table, frame):
     for version, value in [(0, 1), (1, 2), (1, 3)]:
         table.write(frame(("a", value)), version)
-    assert rows_of(table.read()) == rows_of(table.read_version(1)) == [("a", 2)]
+    assert rows_of(table.read()) == [("a", 2)]
     assert rows_of(table.read(before=1)) == [("a", 1)]
 
 
@@ -49,11 +50,38 @@ def test_a_write_that_stops_is_invisible(table, frame):
     assert rows_of(table.read_attachment("notes", SCHEMA)) == []
 
 
-def test_many_changes_are_folded_into_a_snapshot(table, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "CHANGES_PER_SNAPSHOT", 2)
+def test_many_changes_are_folded_into_one_folder(table, frame, monkeypatch):
+    monkeypatch.setattr(table_module, "COMMITS_PER_PARTITION", 3)
     for number in range(4):
         wanted = frame(("kept", 0), (f"only in {number}", number))
         table.write(differences(table.read(), wanted, table.key), notes=frame(("note", number)))
     assert (len(table.live_folders()), len(table.obsolete_folders())) == (1, 3)
     assert rows_of(table.read()) == [("kept", 0), ("only in 3", 3)]
     assert table.read_attachment("notes", SCHEMA).count() == 4
+
+
+@pytest.mark.parametrize("key, copies", [((), 3), (("name", "value"), 1)])
+def test_only_a_crowded_partition_is_rewritten(spark, tmp_path, frame, monkeypatch, key, copies):
+    monkeypatch.setattr(table_module, "COMMITS_PER_PARTITION", 2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, key, Grid(1, period_seconds=10, time="value", column="name"))
+    table.write(frame(("quiet", -5), ("busy", 15)))
+    quiet_folder = table.live_folders()[0]
+    for _ in range(2):
+        table.write(frame(("busy", 15)))
+    assert len(table.live_folders()) == 2 and quiet_folder in table.live_folders()
+    assert rows_of(table.read()) == [("busy", 15)] * copies + [("quiet", -5)]
+
+
+def test_a_read_opens_only_the_cells_asked_for_and_refuses_another_grid(spark, tmp_path, frame):
+    grid = Grid(4, period_seconds=10, time="value", column="name")
+    table = StoredTable(spark, str(tmp_path), SCHEMA, partition_by=grid)
+    table.write(frame(*(("a", time) for time in (-1, 9, 10, 29, 30))))
+
+    def times_in(cells):
+        return [time for _, time in rows_of(table.read(cells=cells))]
+
+    assert times_in(grid.near(frame(("a", 10)))) == [10]
+    assert times_in(grid.near(frame(("a", 0)), 1)) == [-1, 9]
+    assert times_in(grid.onward(frame(("a", 20)), 1)) == [10, 29, 30]
+    with pytest.raises(ValueError, match="not written with"):
+        StoredTable(spark, str(tmp_path), SCHEMA, partition_by=Grid(5, 10, "value", "name")).read()

@@ -1,12 +1,16 @@
 """Streaming jobs must reach the batch result whatever the order of arrival and wherever they stop."""
 
+from unittest import mock
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.faults import failing_commit
-from tests.hostile_data import START
+from tests.hostile_data import DAY, START
 from tests.logs import both_logs, event, event_log, impression
 from touchline.sources.feeds import watch_feed
 from touchline.sources.tables import read_creatives, read_table
@@ -50,18 +54,42 @@ def test_random_order_and_a_crash_before_the_last_commit(spark, hostile_tables,
     assert_matches_sql(restarted().result.read().drop("cpm_total"), statement, hostile_tables)
 
 
-def test_a_table_split_by_delivery_day_is_streamed_where_it_lies(spark, tiny_tables, tmp_path):
+def test_a_table_split_by_delivery_day_is_streamed_where_it_lies_in_several_batches(spark, tiny_tables, tmp_path):
     for name in BOTH:
         read_table(spark, tiny_tables, name).write.partitionBy("delivery_day").parquet(f"{tmp_path}/{name}.parquet")
-    result = replay_tables(LiveReports(spark, f"{tmp_path}/job"), str(tmp_path), *BOTH)
-    assert_matches_sql(result, sql.STREAM_ATTRIBUTION_REPORTS, tiny_tables)
+    job = LiveReports(spark, f"{tmp_path}/job")
+    assert_matches_sql(replay_tables(job, str(tmp_path), *BOTH), sql.STREAM_ATTRIBUTION_REPORTS, tiny_tables)
+    assert job.result.next_version() == 3
     assert not (tmp_path / "job/inbox").exists()
 
 
-@pytest.mark.parametrize("single_days, parts", [(0, [[0, 1, 5]]), (1, [[0, 1], [5]]), (9, [[0], [1], [5]])])
-def test_instalments_cover_every_delivery_once(spark, single_days, parts):
-    log = event_log(spark, [event(number, delivered=number) for number in (0, 1, 5)])
-    assert [[row[0] for row in rows_of(log.where(part))] for part in instalments([log], single_days)] == parts
+@pytest.mark.parametrize("days_per_batch, parts", [(1, [[0], [1], [5], [6]]), (9, [[0, 1], [5, 6]])])
+def test_instalments_cover_every_delivery_once(spark, days_per_batch, parts):
+    log = event_log(spark, [event(number, delivered=number) for number in (0, 1, 5, 6)])
+    assert [[row[0] for row in rows_of(log.where(part))] for part in instalments([log], days_per_batch)] == parts
+
+
+@pytest.mark.parametrize("job_type", [LiveAttributions, UserSessions, HourlySpend])
+def test_a_batch_of_one_row_opens_a_twentieth_of_the_stored_rows_at_most(spark, small_tables, tmp_path, job_type):
+    names, _ = JOBS[job_type]
+    job = job_type(spark, str(tmp_path), *([read_creatives(spark, small_tables)] if job_type is HourlySpend else []))
+    deliver_logs(job, *(read_table(spark, small_tables, name) for name in names))
+    stored = {file: pq.read_metadata(file).num_rows for file in tmp_path.glob("*/rows/**/*.parquet")}
+
+    one_row = dict(zip(BOTH, both_logs(spark, [], [impression(START + 40 * DAY)])))
+    with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as read:
+        deliver_logs(job, *(one_row[name] for name in names))
+    opened = {path for call in read.call_args_list for path in call.args[1:]}
+    assert 0 < sum(rows for file, rows in stored.items() if str(file.parent) in opened) < sum(stored.values()) / 20
+    assert not (tmp_path / "progress/state").exists()
+
+
+def test_a_late_impression_overturns_an_attribution_when_the_ids_are_narrow(spark, tmp_path):
+    job = LiveAttributions(spark, str(tmp_path))
+    for events, shown in [([event(30, "visit")], [impression(10)]), ([event(40, "visit")], [impression(20)])]:
+        logs = both_logs(spark, events, shown)
+        deliver_logs(job, *(log.withColumn("advertiser_id", log.advertiser_id.cast("int")) for log in logs))
+    assert rows_of(job.result.read()) == [(1, "u", "visit", 20, 30)]
 
 
 def test_the_loader_holds_resent_rows_once_across_a_crash(spark, tmp_path):

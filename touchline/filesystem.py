@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,10 +32,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that is never seen without all its ``text``; fails if it exists."""
+    folder, _, name = path.rpartition("/")
+    file_system, unfinished = _locate(spark, f"{folder}/_{name}")
+    with closing(file_system.create(unfinished, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    rename(spark, f"{folder}/_{name}", path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a file made by :func:`create_marker`."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def move_into_place(spark: SparkSession, source: str, target: str) -> None:

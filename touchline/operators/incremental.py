@@ -23,7 +23,8 @@ def touched_by(arrivals: DataFrame, keys: Sequence[str], history: DataFrame, fol
     """
 
     def hashed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", F.xxhash64(*keys))
+        # As text, an id has the same hash whatever the width of its integer type.
+        return rows.withColumn("_key", F.xxhash64(*(F.col(name).cast("string") for name in keys)))
 
     touched = materialize(hashed(arrivals).groupBy("_key").agg(F.min("timestamp").alias("since")), folder)
     if fits_broadcast(touched.sparkSession, touched.count()):
@@ -32,6 +33,12 @@ def touched_by(arrivals: DataFrame, keys: Sequence[str], history: DataFrame, fol
     return lambda rows: hot.join(hashed(rows), touched).drop("_key")
 
 
+def matching(wanted: DataFrame, columns: Sequence[str], how: str = "semi") -> Scope:
+    """The scope of the rows that agree with one of ``wanted`` in ``columns``, null being a value; or ``"anti"``."""
+    others = wanted.select(*(F.col(name).alias(f"_wanted_{name}") for name in columns))
+    return lambda rows: rows.join(others, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in columns], how)
+
+
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """What turns ``old`` into ``new``, each of which holds a key at most once.
 

@@ -20,7 +20,7 @@ DAYS_PER_COMMIT = 31
 def daily_report_table(spark: SparkSession, path: str) -> StoredTable:
     """The daily report at ``path``, split by day."""
     schema = "day date, advertiser_id bigint, event_type string, events bigint, users bigint"
-    return StoredTable(spark, path, schema, key=DAILY_KEY, partition_by=["day"])
+    return StoredTable(spark, path, schema, key=DAILY_KEY, partition_by="day")
 
 
 def daily_report(attributions: DataFrame, advertisers: DataFrame) -> DataFrame:

@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.times import monday_of, utc_date
-from touchline.operators.incremental import INSERT, UPDATE
+from touchline.operators.incremental import INSERT, UPDATE, matching
 from touchline.operators.logs import is_complete
-from touchline.session import materialize
+from touchline.session import materialize, stores_only_its_result
 from touchline.sinks.table import StoredTable
 from touchline.sources.feeds import parse_lines
 from touchline.sources.schemas import IMPRESSION
 
 IMPRESSION_KEY = ("timestamp", "advertiser_id", "creative_id", "user_id")
 
-_DELIVERY = ("file_name", "delivery_day")
+# The merged lines of a file are recorded as bits, in words of 64 line numbers.
+_WORD = ["file_name", "word"]
+_MERGED_LINES = "file_name string, word bigint, merged bigint"
 
 
 def history_table(spark: SparkSession, path: str) -> StoredTable:
@@ -22,16 +24,16 @@ def history_table(spark: SparkSession, path: str) -> StoredTable:
         "timestamp bigint, advertiser_id bigint, creative_id bigint, user_id string, "
         "first_delivery date, last_delivery date, copies bigint, week date"
     )
-    return StoredTable(spark, path, schema, key=IMPRESSION_KEY, partition_by=["week"])
+    return StoredTable(spark, path, schema, key=IMPRESSION_KEY, partition_by="week")
 
 
-def _as_history_rows(log: DataFrame) -> DataFrame:
+def _as_history_rows(log: DataFrame, copies: Column | int = 1) -> DataFrame:
     return log.where(is_complete(log)).select(
         *(F.col(name).cast("long") for name in ("timestamp", "advertiser_id", "creative_id")),
         "user_id",
         F.col("delivery_day").alias("first_delivery"),
         F.col("delivery_day").alias("last_delivery"),
-        F.lit(1).alias("copies"),
+        F.lit(copies).alias("copies"),
     )
 
 
@@ -53,27 +55,30 @@ def create_history(history: StoredTable, impressions: DataFrame) -> None:
     history.replace(_combined(_as_history_rows(impressions)), version=0)
 
 
+@stores_only_its_result
 def merge_deliveries(history: StoredTable, lines: DataFrame) -> DataFrame:
-    """Merge delivered files, given as ``file_name``, ``delivery_day`` and ``line``, into the history.
+    """Merge delivered lines, given as ``file_name``, ``line_no``, ``line`` and ``delivery_day``, into the history.
 
-    Returns the history rows that changed, with ``action`` saying whether each is new. The files are
-    recorded in the same commit as their rows and skipped from then on. Only the weeks that the
-    lines fall in are read, and only the changed rows are written.
+    Returns the merged history's row for each impression in the lines. Its ``action`` is ``insert`` if only these
+    lines delivered it, else ``update``. A line is recorded in the same commit as its row and never counted again,
+    so a file may come in parts or twice. Only the weeks that the lines fall in are read, and only changes written.
     """
-    merged_files = history.read_attachment("files", "file_name string, delivery_day date")
-    new_files = materialize(lines.select(*_DELIVERY).distinct().join(merged_files, list(_DELIVERY), "anti"))
-    new_lines = lines.join(new_files, list(_DELIVERY), "semi")
-    delivered = materialize(_combined(_as_history_rows(parse_lines(new_lines, IMPRESSION))))
-
-    weeks = [row["week"] for row in delivered.select("week").distinct().collect()]
-
-    def delivered_again(stored: DataFrame) -> DataFrame:
-        same = [stored[name].eqNullSafe(delivered[name]) for name in IMPRESSION_KEY]
-        return stored.where(F.col("week").isin(weeks)).join(delivered, same, "semi")
-
-    known = history.read(delivered_again).withColumn("known", F.lit(True))
-    action = F.when(F.bool_or("known"), UPDATE).otherwise(INSERT).alias("action")
-    changed = materialize(_combined(delivered.unionByName(known, allowMissingColumns=True), action))
-    if not new_files.isEmpty():
-        history.write(changed, files=new_files)
-    return changed.drop("week")
+    bit = F.expr("shiftleft(1L, CAST(line_no & 63 AS INT))")
+    lines = lines.withColumn("word", F.shiftright(F.col("line_no").cast("long"), 6))
+    merged = history.read_attachment("lines", _MERGED_LINES).join(lines.select("file_name").distinct(), "file_name")
+    merged = merged.groupBy(*_WORD).agg(F.bit_or("merged").alias("merged"))
+    was_merged = F.coalesce(F.col("merged").bitwiseAND(bit) != 0, F.lit(False))
+    lines = lines.join(merged, _WORD, "left").withColumn("is_new", ~was_merged)
+
+    rows = _as_history_rows(parse_lines(lines, IMPRESSION), copies=F.col("is_new").cast("long"))
+    delivered = materialize(_combined(rows, F.count("*").alias("lines")).withColumn("changes", F.col("copies") > 0))
+    weeks = [week for (week,) in delivered.select("week").distinct().collect()]
+    known = history.read(lambda stored: matching(delivered, IMPRESSION_KEY)(stored.where(F.col("week").isin(weeks))))
+    action = F.when(F.sum("copies") > F.sum("lines"), UPDATE).otherwise(INSERT).alias("action")
+    both = delivered.unionByName(known, allowMissingColumns=True)
+    result = materialize(_combined(both, action, F.bool_or("changes").alias("changes")))
+
+    new_lines = materialize(lines.where("is_new").groupBy(*_WORD).agg(F.bit_or(bit).alias("merged")))
+    if not new_lines.isEmpty():
+        history.write(result.where("changes"), lines=new_lines)
+    return result.drop("week", "changes")

@@ -1,17 +1,15 @@
 """Export the users who responded to an advertiser's ads and have not bought since."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline import filesystem
 from touchline.operators.attribution import attribute
 from touchline.operators.logs import CLICK, VISIT, purchases
-from touchline.sinks.table import StoredTable
-
 
-def audience_table(spark: SparkSession, path: str) -> StoredTable:
-    """The export at ``path``, with one folder per advertiser."""
-    schema = "advertiser_id bigint, user_id string, responses bigint, last_response bigint"
-    return StoredTable(spark, path, schema, partition_by=["advertiser_id"])
+_SCHEMA = "advertiser_id bigint, user_id string, responses bigint, last_response bigint"
 
 
 def open_responders(events: DataFrame, impressions: DataFrame) -> DataFrame:
@@ -30,7 +28,24 @@ def open_responders(events: DataFrame, impressions: DataFrame) -> DataFrame:
     )
 
 
-def export_audience(table: StoredTable, events: DataFrame, impressions: DataFrame) -> str:
-    """Replace the previous export entirely and return the folder that holds the new one."""
-    table.replace(open_responders(events, impressions))
-    return table.live_folders()[0]
+def export_audience(events: DataFrame, impressions: DataFrame, path: str) -> None:
+    """Make ``path`` a plain Parquet table of the audience, with one folder per advertiser.
+
+    The export is finished beside ``path`` and then takes its place, so nothing of a previous one remains there
+    and a failed run leaves that as it was. The previous export is kept below ``<path>.previous``, to go back to.
+    A ``path`` that holds anything but an export is refused.
+    """
+    spark, path = events.sparkSession, path.rstrip("/")
+    if not all(name.startswith(("advertiser_id=", "_SUCCESS")) for name in filesystem.list_names(spark, path)):
+        raise FileExistsError(f"{path} holds something other than an audience export")
+    run = uuid.uuid4().hex
+    audience = open_responders(events, impressions).hint("rebalance", "advertiser_id")
+    audience.write.partitionBy("advertiser_id").parquet(f"{path}.next-{run}")
+    if filesystem.exists(spark, path):
+        filesystem.rename(spark, path, f"{path}.previous/before-{run}")
+    filesystem.rename(spark, f"{path}.next-{run}", path)
+
+
+def read_audience(spark: SparkSession, path: str) -> DataFrame:
+    """The export at ``path``, with its types even if it is empty."""
+    return spark.read.schema(_SCHEMA).parquet(path).select("advertiser_id", "user_id", "responses", "last_response")

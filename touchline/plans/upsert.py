@@ -1,42 +1,68 @@
 """Keep a stored attribution table current without recomputing all of it.
 
 Attribution never looks beyond one user and advertiser, so a new row can only change the
-attributions of its own pair. It can change any of them, since a row may be weeks late and there is
-no lookback limit. Those pairs are recomputed from their whole history; the others are not touched.
+attributions of its own pair, and only those of events from its own second on. A pair is therefore redone
+from its earliest arrival. Of the time before, it needs its latest impression, its latest event of each
+type to tell whether that impression is claimed, and its clicks, since a chain of repeats has no limit.
 """
 
 import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.attribution import ATTRIBUTION_KEY, attribute
 from touchline.operators.incremental import differences, touched_by
-from touchline.operators.logs import PAIR, stack_logs, unstack_logs
+from touchline.operators.logs import CLICK, PAIR, stack_logs, unstack_logs
 from touchline.session import materialize, scratch_folder
+from touchline.sinks.grid import Cells, Grid
 from touchline.sinks.table import StoredTable
 
+# Attribution has no lookback limit, so its tables are split by user alone, and more finely than others.
+USER_BUCKETS = Grid(buckets=64, time=None)
 
-def attribution_table(spark: SparkSession, path: str) -> StoredTable:
+
+def attribution_table(spark: SparkSession, path: str, grid: Grid = USER_BUCKETS) -> StoredTable:
     """The table of row-level attributions at ``path``."""
     schema = (
         "advertiser_id bigint, user_id string, event_type string, "
         "impression_timestamp bigint, event_timestamp bigint"
     )
-    return StoredTable(spark, path, schema, key=(*PAIR, "event_type", "impression_timestamp"))
+    return StoredTable(spark, path, schema, (*PAIR, "event_type", "impression_timestamp"), grid.on(None))
+
+
+class Revision(NamedTuple):
+    """The attributions of some pairs: those ``settled`` before the pair's arrivals, and the others old and new."""
 
+    settled: DataFrame
+    old: DataFrame
+    new: DataFrame
 
-def recompute_pairs(
-    table: StoredTable, history: DataFrame, arrivals: DataFrame, folder: str, version: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The stored and the up-to-date attributions of the pairs that occur in ``arrivals``.
+    def changes(self) -> DataFrame:
+        """What a stored table needs to be brought up to date."""
+        return differences(self.old, self.new, ATTRIBUTION_KEY)
 
-    ``history`` and ``arrivals`` are stacked logs, and the history includes the arrivals. The
-    distinct rows of those pairs are first stored below ``folder``, so that the history is scanned once.
+
+def revise_pairs(
+    table: StoredTable, history: DataFrame, arrivals: DataFrame, cells: Cells, folder: str, version: int | None = None
+) -> Revision:
+    """Redo the pairs that occur in ``arrivals``, which lie in these ``cells`` of the table.
+
+    ``history`` and ``arrivals`` are stacked logs, and the history includes the arrivals. It is scanned once,
+    and the few rows that are needed of it are stored below ``folder``.
     """
     affected = touched_by(arrivals, PAIR, history, folder)
-    their_rows = materialize(affected(history).drop("since").distinct(), folder)
-    return table.read(affected, before=version), attribute(*unstack_logs(their_rows))
+    time, is_click = F.col("timestamp"), F.col("event_type") == CLICK
+    click_id = F.when(is_click, F.col("event_id")).alias("event_id")
+    own_second = F.when(is_click | (time >= F.col("since")), time).alias("second")
+    needed = affected(history).groupBy(*PAIR, "event_type", click_id, own_second).agg(F.max(time).alias("timestamp"))
+    redone = attribute(*unstack_logs(materialize(needed.drop("second"), folder)))
+
+    stored = affected(materialize(table.read(affected, version, cells), folder))
+    is_open = F.col("event_timestamp") >= F.col("since")
+    parts = stored.where(~is_open), stored.where(is_open), affected(redone).where(is_open)
+    return Revision(*(rows.drop("since") for rows in parts))
 
 
 def apply_deliveries(
@@ -51,8 +77,8 @@ def apply_deliveries(
     is_new = F.col("delivery_day") >= since if table.next_version() else F.lit(True)
     arrivals = stack_logs(events.where(is_new), impressions.where(is_new))
     with scratch_folder(table.spark, "upsert") as folder:
-        stored, current = recompute_pairs(table, stack_logs(events, impressions), arrivals, folder)
-        changes = materialize(differences(stored, current, ATTRIBUTION_KEY))
+        cells = table.partition_by.near(arrivals)
+        changes = materialize(revise_pairs(table, stack_logs(events, impressions), arrivals, cells, folder).changes())
     if not changes.isEmpty():
         table.write(changes)
     return changes.select(

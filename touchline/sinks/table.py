@@ -2,13 +2,14 @@
 
 Each change is written by Spark to a folder of its own and counts once its marker file exists::
 
-    <table>/rows/commit=0000000007-<id>/...
+    <table>/rows/commit=0000000007-<id>/<partition>/...
     <table>/commits/0000000007-<id>
 
-A job that stops halfway leaves a folder that nothing refers to. Nothing is renamed, overwritten or
-deleted, so this also holds on object stores.
+The marker names, for each partition, the commits that make it up from then on. A job that stops halfway
+leaves a folder that nothing refers to. No data is renamed, overwritten or deleted.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,24 +22,35 @@ from pyspark.sql.types import StructType
 from touchline import filesystem
 from touchline.operators.incremental import DELETE, Scope
 from touchline.session import empty_table, overridden
+from touchline.sinks.grid import Cells, Grid
 
-# A keyed table is rewritten whole after this many changes, which bounds the cost of reading it.
-CHANGES_PER_SNAPSHOT = 32
-
-_SNAPSHOT = "-snapshot"
+# A partition that lies in this many commits is folded into the next one, which bounds the cost of reading it.
+COMMITS_PER_PARTITION = 16
 
 # Writing many folders takes time per file rather than per byte, so even a small write uses every core.
 _MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}
 
+# Listing a few hundred folders is quicker than starting a job to do so.
+_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 512}
+
+# The commits of each partition, oldest first, by the name of its folder. A table that is not split has one, "".
+_Layout = dict[str, list[str]]
+
 
 def _version_of(commit: str) -> int:
     return int(commit.partition("-")[0])
 
 
+def _value_of(partition: str) -> str:
+    return partition.partition("=")[2]
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table with one writer at a time. With a ``key``, a later row replaces an earlier one.
 
+    ``partition_by`` is a :class:`Grid`, or a date or integer column that is never null. The key must determine it.
+
     Writes take an optional ``version``. Writing a version that exists does nothing, so a replayed
     micro-batch that passes its batch id is applied exactly once.
     """
@@ -47,91 +59,112 @@ class StoredTable:
     path: str
     schema: str
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    partition_by: Grid | str | None = None
 
     def next_version(self) -> int:
         """The version after the latest one written; 0 for a new table."""
         commits = self._commits()
         return _version_of(commits[-1]) + 1 if commits else 0
 
-    def read(self, scope: Scope | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a version.
+    def read(self, scope: Scope | None = None, before: int | None = None, cells: Cells | None = None) -> DataFrame:
+        """The current rows, or those before a version. With ``cells`` only that part of the grid is opened.
 
         ``scope`` selects rows by key columns. It runs first, so only those keys are resolved.
         """
-        commits = self._live_commits(before)
-        has_replaced_rows = bool(self.key) and len(commits) > 1
+        layout = self._layout(before)
+        if cells:
+            layout = {name: commits for name, commits in layout.items() if cells(int(_value_of(name)))}
+        has_replaced_rows = bool(self.key) and any(len(commits) > 1 for commits in layout.values())
         if has_replaced_rows and not scope:
-            return self._visible(self._patched(self._load_rows(commits[:1]), self._load_rows(commits[1:])))
-        rows = self._load_rows(commits)
-        if scope and commits:
+            base = self._load_rows({name: commits[:1] for name, commits in layout.items()})
+            changes = self._load_rows({name: commits[1:] for name, commits in layout.items()})
+            return self._visible(self._patched(base, changes))
+        rows = self._load_rows(layout)
+        if scope and layout:
             rows = scope(rows)
         return self._visible(self._latest(rows) if has_replaced_rows else rows)
 
-    def read_version(self, version: int) -> DataFrame:
-        """Just the rows that one version added or replaced."""
-        return self._visible(self._load_rows([name for name in self._commits() if _version_of(name) == version]))
-
     def read_attachment(self, name: str, schema: str) -> DataFrame:
         """All rows that were ever committed alongside a change under ``name``."""
-        written = filesystem.list_names(self.spark, f"{self.path}/{name}")
-        commits = [commit for commit in self._commits() if f"commit={commit}" in written]
-        return self._load(name, schema, commits).drop("commit")
+        written = set(filesystem.list_names(self.spark, f"{self.path}/{name}"))
+        folders = [self._folder(name, commit) for commit in self._commits() if f"commit={commit}" in written]
+        return self._load(name, schema, folders).drop("commit")
 
     def write(self, rows: DataFrame, version: int | None = None, **attachments: DataFrame) -> None:
         """Add or replace ``rows``; those whose ``action`` column says ``delete`` remove their key.
 
         ``attachments`` are further tables that become visible in the same instant.
         """
-        deletions = [f"action = '{DELETE}' AS _deleted"] if "action" in rows.columns else []
-        rows = self._conformed(rows, *deletions)
-        commits = self._live_commits()
-        snapshot = bool(self.key) and len(commits) > CHANGES_PER_SNAPSHOT
-        if snapshot:
-            stored = self._load_rows(commits)
-            rows = self._visible(self._latest(stored.unionByName(rows, allowMissingColumns=True)))
-        self._commit(rows, version, snapshot, attachments)
+        rows = self._conformed(rows, f"action = '{DELETE}'" if "action" in rows.columns else "false")
+        layout = self._layout()
+        crowded = {name: layout.pop(name) for name in list(layout) if len(layout[name]) >= COMMITS_PER_PARTITION}
+        if crowded:
+            rows = rows.unionByName(self._load_rows(crowded), allowMissingColumns=True)
+            is_folded = F.lit(True)
+            if self._column:
+                is_folded = F.col(self._column).cast("string").isin(list(map(_value_of, crowded)))
+            rows = (self._latest(rows) if self.key else rows).where(~(F.col("_deleted") & is_folded)).drop("commit")
+        self._commit(rows, version, layout, attachments)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's entire content."""
-        self._commit(self._conformed(rows), version, snapshot=True, attachments={})
+        self._commit(self._conformed(rows, "false"), version, {}, {})
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table now. After :meth:`replace` there is exactly one."""
-        return [self._folder("rows", commit) for commit in self._live_commits()]
+        """The folders that make up the table now."""
+        return self._folders(self._layout())
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that a later snapshot has superseded, for the owner's retention policy to clear."""
-        live = self._live_commits()
-        return [self._folder("rows", commit) for commit in self._commits() if commit not in live]
+        """Folders that a later commit has superseded, for the owner's retention policy to clear."""
+        written = (self._folders(dict.fromkeys(self._partitions_in(commit), [commit])) for commit in self._commits())
+        return sorted({folder for folders in written for folder in folders} - set(self.live_folders()))
 
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    @property
+    def _grid(self) -> Grid | None:
+        return self.partition_by if isinstance(self.partition_by, Grid) else None
+
+    @property
+    def _column(self) -> str:
+        return self._grid.name if self._grid else self.partition_by or ""
+
     def _folder(self, name: str, commit: str) -> str:
         return f"{self.path}/{name}/commit={commit}"
 
+    def _folders(self, layout: _Layout) -> list[str]:
+        return [f"{self._folder('rows', commit)}/{name}".rstrip("/") for name in layout for commit in layout[name]]
+
+    def _partitions_in(self, commit: str) -> list[str]:
+        if not self._column:
+            return [""]
+        return [name for name in filesystem.list_names(self.spark, self._folder("rows", commit)) if "=" in name]
+
     def _commits(self) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.path}/commits")
+        return [name for name in filesystem.list_names(self.spark, f"{self.path}/commits") if name[0].isdigit()]
 
-    def _live_commits(self, before: int | None = None) -> list[str]:
+    def _layout(self, before: int | None = None) -> _Layout:
         commits = [commit for commit in self._commits() if before is None or _version_of(commit) < before]
-        snapshots = [place for place, commit in enumerate(commits) if commit.endswith(_SNAPSHOT)]
-        return commits[max(snapshots, default=0) :]
+        layout = json.loads(filesystem.read_marker(self.spark, f"{self.path}/commits/{commits[-1]}")) if commits else {}
+        if any(name.partition("=")[0] != self._column for name in layout):
+            raise ValueError(f"{self.path} was not written with the partitions {self._column or 'none'}")
+        return layout
 
-    def _load(self, name: str, schema: str, commits: list[str]) -> DataFrame:
+    def _load(self, name: str, schema: str, folders: list[str]) -> DataFrame:
         fields = f"{schema}, commit string"
-        if not commits:
+        if not folders:
             return empty_table(self.spark, fields)
-        reader = self.spark.read.schema(fields).option("basePath", f"{self.path}/{name}")
-        return reader.parquet(*(self._folder(name, commit) for commit in commits))
+        with overridden(self.spark, _LISTING):
+            return self.spark.read.schema(fields).option("basePath", f"{self.path}/{name}").parquet(*folders)
 
-    def _load_rows(self, commits: list[str]) -> DataFrame:
-        return self._load("rows", f"{self.schema}, _deleted boolean", commits)
+    def _load_rows(self, layout: _Layout) -> DataFrame:
+        cell = f", {self._column} bigint" if self._grid else ""
+        return self._load("rows", f"{self.schema}, _deleted boolean{cell}", self._folders(layout))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("_deleted IS NOT TRUE").selectExpr(*self._fields.names)
+        return rows.where("NOT _deleted").selectExpr(*self._fields.names)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc_nulls_first("commit"))
@@ -142,22 +175,23 @@ class StoredTable:
         same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         return base.join(changes, same_key, "anti").unionByName(self._latest(changes))
 
-    def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
+    def _conformed(self, rows: DataFrame, is_deleted: str) -> DataFrame:
         casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields)
-        return rows.selectExpr(*casts, *extra)
+        rows = rows.selectExpr(*casts, f"({is_deleted}) IS TRUE AS _deleted")
+        return rows.withColumn(self._column, self._grid.cell()) if self._grid else rows
 
-    def _commit(self, rows: DataFrame, version: int | None, snapshot: bool, attachments: dict[str, DataFrame]) -> None:
+    def _commit(self, rows: DataFrame, version: int | None, kept: _Layout, attachments: dict[str, DataFrame]) -> None:
         next_version = self.next_version()
         if version is None:
             version = next_version
         elif version < next_version:
             return
-        commit = f"{version:010d}-{uuid.uuid4().hex}{_SNAPSHOT if snapshot else ''}"
-        if self.partition_by:
-            # Unlike repartition, this lets Spark spread a large partition value over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        with overridden(rows.sparkSession, _MANY_FOLDERS if self.partition_by else {}):
-            rows.write.partitionBy(*self.partition_by).parquet(self._folder("rows", commit))
+        commit = f"{version:010d}-{uuid.uuid4().hex}"
+        # Unlike repartition, rebalancing lets Spark spread a large partition value over many tasks.
+        writer = rows.hint("rebalance", self._column).write.partitionBy(self._column) if self._column else rows.write
+        with overridden(rows.sparkSession, _MANY_FOLDERS if self._column else {}):
+            writer.parquet(self._folder("rows", commit))
         for name, attachment in attachments.items():
             attachment.write.parquet(self._folder(name, commit))
-        filesystem.create_marker(self.spark, f"{self.path}/commits/{commit}")
+        layout = kept | {name: [*kept.get(name, []), commit] for name in self._partitions_in(commit)}
+        filesystem.create_marker(self.spark, f"{self.path}/commits/{commit}", json.dumps(layout))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.times import utc_date
-from touchline.operators.attribution import ATTRIBUTION_KEY, REPORT_KEY, attribute, count_events_and_users
-from touchline.operators.incremental import differences
+from touchline.operators.attribution import REPORT_KEY, attribute, count_events_and_users
 from touchline.operators.logs import PAIR, unstack_logs
-from touchline.plans.upsert import attribution_table, recompute_pairs
+from touchline.plans.upsert import USER_BUCKETS, Revision, attribution_table, revise_pairs
 from touchline.session import materialize
+from touchline.sinks.grid import Grid
 from touchline.sources.schemas import IMPRESSION
 from touchline.streaming.live import LiveTable, both_feeds
 
@@ -19,30 +19,33 @@ class LiveAttributions(LiveTable):
     """Row-level attributions of an event stream to an impression stream.
 
     The history is kept in tables rather than in per-key state, where one very active user would
-    become a single huge value. Each batch recomputes the pairs that it touches and writes what changed.
+    become a single huge value. Each batch redoes its pairs from their earliest new row and writes what changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.history = self._table("history", f"{_PLACE}, event_id string, event_type string")
-        self.attributions = attribution_table(spark, f"{folder}/attributions")
+    def __init__(self, spark: SparkSession, folder: str, grid: Grid = USER_BUCKETS):
+        super().__init__(spark, folder, grid.on(None))
+        self.history = self._table("history", f"{_PLACE}, event_id string, event_type string", self.grid)
+        self.attributions = attribution_table(spark, f"{folder}/attributions", self.grid)
         self.result = self.attributions
 
     def prepare(self, events: DataFrame, impressions: DataFrame) -> DataFrame:
         return both_feeds(events, impressions)
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
-        stored, current = self._absorb(batch, version, scratch)
-        self.attributions.write(differences(stored, current, ATTRIBUTION_KEY), version)
+        self.attributions.write(self._absorb(batch, version, scratch).changes(), version)
 
-    def _absorb(self, batch: DataFrame, version: int, scratch: str) -> tuple[DataFrame, DataFrame]:
-        """Add a batch to the history; return its pairs' attributions without it and with it."""
+    def _absorb(self, batch: DataFrame, version: int, scratch: str) -> Revision:
+        """Add a batch to the history and redo the attributions that it can change."""
         is_typed = (F.col("feed") == IMPRESSION) | F.col("event_type").isNotNull()
-        self.history.write(batch.dropna(subset=[*PAIR, "timestamp"]).where(is_typed), version)
-        arrivals = self.history.read_version(version)
+        complete = batch.dropna(subset=[*PAIR, "timestamp"]).where(is_typed)
+        arrivals = materialize(complete.select(*PAIR, "timestamp", "event_id", "event_type"), scratch)
+        self.history.write(arrivals, version)
         if version == 0:
-            return self.attributions.read(before=version), attribute(*unstack_logs(arrivals))
-        return recompute_pairs(self.attributions, self.history.read(), arrivals, scratch, version)
+            nothing = self.attributions.read(before=version)
+            return Revision(nothing, nothing, attribute(*unstack_logs(arrivals)))
+        cells = self.grid.near(arrivals)
+        history = self.history.read(before=version, cells=cells).unionByName(arrivals)
+        return revise_pairs(self.attributions, history, arrivals, cells, scratch, version)
 
 
 class LiveReports(LiveAttributions):
@@ -52,23 +55,26 @@ class LiveReports(LiveAttributions):
     That depends on the row alone, so the outcome is the same for any order and batching.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_late_days: int = 3):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, max_late_days: int = 3, grid: Grid = USER_BUCKETS):
+        super().__init__(spark, folder, grid)
         self.max_late_days = max_late_days
         self.late_rows = self._table(
             "late_rows",
             f"feed string, {_PLACE}, event_id string, event_type string, creative_id bigint, delivery_day date",
+            Grid(buckets=1),
         )
-        self.result = self._table("reports", "advertiser_id bigint, event_type string, events bigint, users bigint")
+        figures = "advertiser_id bigint, event_type string, events bigint, users bigint"
+        self.result = self._table("reports", figures, grid=None)
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
         days_late = F.coalesce(F.datediff("delivery_day", utc_date("timestamp")), F.lit(0))
         self.late_rows.write(batch.where(days_late > self.max_late_days), version)
-        stored, current = self._absorb(batch.where(days_late <= self.max_late_days), version, scratch)
-        current = materialize(current, scratch)
-        self.attributions.write(differences(stored, current, ATTRIBUTION_KEY), version)
+        settled, old, new = self._absorb(batch.where(days_late <= self.max_late_days), version, scratch)
+        new = materialize(new, scratch)
+        self.attributions.write(Revision(settled, old, new).changes(), version)
 
-        # Pairs are recomputed whole, so even their distinct users can be taken out and put back in.
+        # These are all attributions of the touched pairs, so even their distinct users can be taken out and put back.
+        stored, current = settled.unionByName(old), settled.unionByName(new)
         withdrawn = count_events_and_users(stored).withColumns({"events": -F.col("events"), "users": -F.col("users")})
         reports = (
             self.result.read(before=version)

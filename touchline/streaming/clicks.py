@@ -1,13 +1,16 @@
 """Live views of the click stream: kept clicks, unexplained clicks and bursts."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.times import MINUTE, WEEK, period_no
+from touchline.functions.times import MINUTE, period_no
 from touchline.operators.dedupe import CLICK_KEYS, REPEAT_RANGE_SECONDS, drop_repeats
-from touchline.operators.incremental import Scope, differences, touched_by
-from touchline.operators.logs import CLICK, PAIR, clicks, complete_rows, of_type
+from touchline.operators.incremental import Scope, differences, matching, touched_by
+from touchline.operators.logs import CLICK, LONG_TIME, PAIR, clicks, complete_rows, of_type
 from touchline.session import materialize
+from touchline.sinks.grid import Grid
 from touchline.sources.schemas import EVENT, IMPRESSION
 from touchline.streaming.live import LiveTable, both_feeds, rows_of
 
@@ -19,30 +22,35 @@ class KeptClicks(LiveTable):
     from its earliest new click on, starting from the kept click just before that.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, range_seconds: int = REPEAT_RANGE_SECONDS):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, range_seconds: int = REPEAT_RANGE_SECONDS, grid: Grid = Grid()
+    ):
+        super().__init__(spark, folder, grid)
         self.range_seconds = range_seconds
         schema = "timestamp bigint, event_id string, advertiser_id bigint, user_id string"
-        self.history = self._table("clicks", schema)
-        self.result = self._table("kept_clicks", schema, key=(*CLICK_KEYS, "timestamp"))
+        self.history = self._table("clicks", schema, grid)
+        self.result = self._table("kept_clicks", schema, grid, key=(*CLICK_KEYS, "timestamp"))
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return of_type(events, CLICK).where("timestamp IS NOT NULL").select("timestamp", *CLICK_KEYS)
+        return of_type(events, CLICK).where("timestamp IS NOT NULL").selectExpr(LONG_TIME, *CLICK_KEYS)
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
-        self.history.write(batch, version)
-        history, arrivals = self.history.read(), self.history.read_version(version)
+        arrivals = materialize(batch.distinct(), scratch)
+        self.history.write(arrivals, version)
         if version == 0:
             self.result.write(drop_repeats(arrivals, CLICK_KEYS, self.range_seconds), version)
             return
+        cells = self.grid.onward(arrivals, self.range_seconds)
+        history = self.history.read(before=version, cells=cells).unionByName(arrivals)
         touched = touched_by(arrivals, CLICK_KEYS, history, scratch)
 
         def where_touched(condition: str) -> Scope:
             return lambda rows: touched(rows).where(condition).drop("since")
 
-        anchors = self.result.read(where_touched(f"since - timestamp BETWEEN 1 AND {self.range_seconds}"), version)
+        stored = self.result.read(where_touched(f"since - timestamp <= {self.range_seconds}"), version, cells)
+        stored = materialize(stored, scratch)
+        anchors = where_touched("timestamp < since")(stored)
         undecided = materialize(where_touched("timestamp >= since")(history).distinct().unionByName(anchors), scratch)
-        stored = self.result.read(where_touched(f"since - timestamp <= {self.range_seconds}"), version)
         kept = drop_repeats(undecided, CLICK_KEYS, self.range_seconds)
         self.result.write(differences(stored, kept, self.result.key), version)
 
@@ -55,15 +63,16 @@ class UnmatchedClicks(LiveTable):
     the unmatched ones are kept, and checked again when a slot near them gets new rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 30 * MINUTE):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 30 * MINUTE, grid: Grid = Grid()):
+        super().__init__(spark, folder, grid)
         self.window_seconds = window_seconds
         pair = "advertiser_id bigint, user_id string"
-        self.spans = self._table(
-            "explained_spans", f"{pair}, slot bigint, first bigint, last bigint, week bigint", partition_by=["week"]
-        )
+        self.spans = self._table("explained_spans", f"{pair}, slot bigint, first bigint, last bigint", grid.on("first"))
         self.result = self._table(
-            "unmatched_clicks", f"{pair}, click_timestamp bigint, click_rows bigint", key=(*PAIR, "click_timestamp")
+            "unmatched_clicks",
+            f"{pair}, click_timestamp bigint, click_rows bigint",
+            grid.on("click_timestamp"),
+            key=(*PAIR, "click_timestamp"),
         )
 
     def prepare(self, events: DataFrame, impressions: DataFrame) -> DataFrame:
@@ -71,29 +80,27 @@ class UnmatchedClicks(LiveTable):
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
         key, place = list(self.result.key), [*PAIR, "slot"]
-        week = period_no(F.col("slot") * self.window_seconds, WEEK).alias("week")
 
         def with_slots(clicked: DataFrame) -> DataFrame:
             """Each click under its own slot and the one before, the two that can explain it."""
             own = period_no("click_timestamp", self.window_seconds)
             return clicked.withColumn("slot", F.explode(F.array(own, own - 1)))
 
-        self.spans.write(self._explained_spans(rows_of(batch, IMPRESSION)).select("*", week), version)
-        arrivals = materialize(
-            rows_of(batch, EVENT)
-            .groupBy(*PAIR, F.col("timestamp").alias("click_timestamp"))
-            .agg(F.count("*").alias("click_rows")),
-            scratch,
-        )
-        touched = with_slots(arrivals).select(*place).union(self.spans.read_version(version).select(*place))
+        batch = materialize(batch, scratch)
+        new_spans = self._explained_spans(rows_of(batch, IMPRESSION))
+        self.spans.write(new_spans, version)
+        clicked = rows_of(batch, EVENT).withColumnRenamed("timestamp", "click_timestamp")
+        arrivals = clicked.groupBy(*key).agg(F.count("*").alias("click_rows"))
+
+        # A new row shares a slot only with clicks, and a new click only with spans, within two windows of it.
+        cells = self.grid.near(batch, 2 * self.window_seconds)
+        touched = with_slots(clicked).select(*place).union(new_spans.select(*place)).distinct()
         stored = self.result.read(
-            lambda rows: with_slots(rows).join(touched, place, "semi").drop("slot").distinct(), version
+            lambda rows: with_slots(rows).join(touched, place, "semi").drop("slot").distinct(), version, cells
         )
         stored = materialize(stored, scratch)
 
-        candidates = stored.unionByName(arrivals)
-        weeks = [row["week"] for row in with_slots(candidates).select(week).distinct().collect()]
-        spans = self.spans.read().where(F.col("week").isin(weeks))
+        candidates, spans = stored.unionByName(arrivals), self.spans.read(cells=cells)
         matched = with_slots(candidates).join(spans, place).where("click_timestamp BETWEEN first AND last")
         unmatched = candidates.groupBy(*key).agg(F.sum("click_rows").alias("click_rows")).join(matched, key, "anti")
         self.result.write(differences(stored, unmatched, key), version)
@@ -107,9 +114,10 @@ class UnmatchedClicks(LiveTable):
 
 
 class ClickBursts(LiveTable):
-    """One alert per user and sliding window that holds at least ``min_clicks`` click rows."""
+    """One alert per user and sliding window that holds at least ``min_clicks`` click rows.
 
-    output_mode = "update"
+    Clicks are kept as counts per user and step of the window. A batch adds up only the windows that it falls in.
+    """
 
     def __init__(
         self,
@@ -118,26 +126,37 @@ class ClickBursts(LiveTable):
         min_clicks: int = 8,
         window_seconds: int = 5 * MINUTE,
         slide_seconds: int = MINUTE,
+        grid: Grid = Grid(),
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, grid)
         self.min_clicks, self.window_seconds, self.slide_seconds = min_clicks, window_seconds, slide_seconds
+        if not 0 < slide_seconds <= window_seconds:
+            raise ValueError("slide_seconds must be positive and at most window_seconds")
+        self.counts = self._table("click_counts", "user_id string, timestamp bigint, click_rows bigint", grid)
         self.result = self._table(
-            "alerts", "user_id string, window_start bigint, click_rows bigint", key=("user_id", "window_start")
+            "alerts",
+            "user_id string, window_start bigint, click_rows bigint",
+            grid.on("window_start"),
+            key=("user_id", "window_start"),
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        window = F.window(
-            F.timestamp_seconds("timestamp"), f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds"
-        )
-        return (
-            of_type(events, CLICK)
-            .dropna(subset=["timestamp", "user_id"])
-            .groupBy("user_id", window)
-            .agg(F.count("*").alias("click_rows"))
-            .where(F.col("click_rows") >= self.min_clicks)
-            .select("user_id", F.unix_seconds("window.start").alias("window_start"), "click_rows")
-        )
+        step = math.gcd(self.window_seconds, self.slide_seconds)
+        clicked = of_type(events, CLICK).dropna(subset=["timestamp", "user_id"])
+        return clicked.select("user_id", (period_no("timestamp", step) * step).alias("timestamp"))
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
-        # The batch must run even when its write is skipped on replay, or its state would be lost.
-        self.result.write(materialize(batch, scratch), version)
+        arrivals = materialize(batch.groupBy("user_id", "timestamp").agg(F.count("*").alias("click_rows")), scratch)
+        self.counts.write(arrivals, version)
+        same_user = matching(arrivals.select("user_id").distinct(), ["user_id"])
+        earlier = self.counts.read(same_user, version, self.grid.near(arrivals, self.window_seconds))
+
+        time, slide = F.col("timestamp"), self.slide_seconds
+        windows = F.sequence(period_no(time - self.window_seconds, slide) + 1, period_no(time, slide))
+        totals = (
+            earlier.unionByName(arrivals.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+            .withColumn("window", F.explode(windows))
+            .groupBy("user_id", (F.col("window") * slide).alias("window_start"))
+            .agg(F.sum("click_rows").alias("click_rows"), F.bool_or("is_new").alias("is_new"))
+        )
+        self.result.write(totals.where(F.col("is_new") & (F.col("click_rows") >= self.min_clicks)), version)

@@ -8,33 +8,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline import filesystem
-from touchline.session import overridden, scratch_folder
+from touchline.operators.incremental import matching
+from touchline.session import scratch_folder
+from touchline.sinks.grid import Cells, Grid
 from touchline.sinks.table import StoredTable
 from touchline.sources.schemas import EVENT, IMPRESSION
 
-# State is never evicted, so it is kept on the executors' disks rather than on their heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class LiveTable(ABC):
     """A stored ``result`` that a stream keeps current. Tables and progress all live below ``folder``.
 
     Every write carries the micro-batch's id as its version, and every read asks for the state before
     that version. A batch that is replayed after a failure thus repeats exactly the missing writes.
+
+    What a job remembers is in tables split by its ``grid``, of which a batch opens only the cells that it can
+    affect. Spark's state store is not used: without a watermark it would come to hold the whole log.
     """
 
-    output_mode = "append"
     result: StoredTable
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, grid: Grid):
         self.spark = spark
         self.folder = folder
+        self.grid = grid
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -56,35 +52,24 @@ class LiveTable(ABC):
                 self.apply(batch, batch_id, scratch)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with overridden(self.spark, _STATE_SETTINGS):
-            return (
-                self.prepare(*streams)
-                .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", progress)
-                .foreachBatch(on_batch)
-                .trigger(**trigger)
-                .start()
-            )
+        writer = self.prepare(*streams).writeStream.option("checkpointLocation", progress)
+        return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived since the saved progress, then stop."""
         self.start(*streams).awaitTermination()
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
+    def _table(self, name: str, schema: str, grid: Grid | None, key: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, grid)
 
 
-def count_copies(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row of a batch with its ``copies`` so far and whether it ``is_new``.
+def unseen(arrivals: DataFrame, table: StoredTable, version: int, cells: Cells) -> DataFrame:
+    """The ``arrivals`` that ``table`` lacked before ``version``.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges them before
-    the shuffle, and a row is new if all its copies bear the time of the same batch.
+    The table is narrowed to the arrivals first, because Spark can then broadcast them instead of shuffling it.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.count("*").alias("copies"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    known = table.read(matching(arrivals, arrivals.columns), version, cells)
+    return matching(known, arrivals.columns, "anti")(arrivals)
 
 
 def both_feeds(events: DataFrame, impressions: DataFrame) -> DataFrame:

@@ -3,27 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.incremental import matching
 from touchline.operators.logs import is_complete
 from touchline.session import materialize
+from touchline.sinks.grid import Grid
 from touchline.sources.schemas import EVENT, feed_schema
-from touchline.streaming.live import LiveTable, count_copies
+from touchline.streaming.live import LiveTable, unseen
 
 
 class EventLoader(LiveTable):
     """Holds each complete event once. Incomplete rows go to ``quarantine`` with their ``copies``."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, grid: Grid = Grid()):
+        super().__init__(spark, folder, grid)
         schema = feed_schema(EVENT)
-        self.result = self._table("events", schema.toDDL())
-        self.quarantine = self._table("quarantine", f"{schema.toDDL()}, copies bigint", key=schema.names)
+        self.result = self._table("events", schema.toDDL(), grid)
+        self.quarantine = self._table("quarantine", f"{schema.toDDL()}, copies bigint", grid, key=schema.names)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return count_copies(events.select(*feed_schema(EVENT).names))
+        return events.select(*feed_schema(EVENT).names)
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
-        batch = materialize(batch, scratch)
-        self.quarantine.write(batch.where(~is_complete(batch)), version)
-        self.result.write(batch.where(is_complete(batch) & F.col("is_new")), version)
+        fields = batch.columns
+        arrivals = materialize(batch.groupBy(*fields).agg(F.count("*").alias("copies")), scratch)
+        cells = self.grid.near(arrivals)
+        incomplete = arrivals.where(~is_complete(batch))
+        copies = self.quarantine.read(matching(incomplete, fields), version, cells).unionByName(incomplete)
+        self.quarantine.write(copies.groupBy(*fields).agg(F.sum("copies").alias("copies")), version)
+        complete = arrivals.where(is_complete(batch)).drop("copies")
+        self.result.write(unseen(complete, self.result, version, cells), version)

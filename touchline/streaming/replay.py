@@ -1,7 +1,7 @@
 """Feed stored deliveries to a streaming job, to build up its tables before it goes live.
 
-The backlog is delivered in one piece and the latest days one by one, as they would arrive. The job
-stops after each instalment and resumes from its saved progress for the next.
+A backlog is never one micro-batch. It is taken in bounded instalments, after each of which the job
+could stop and resume from its saved progress.
 """
 
 from collections.abc import Sequence
@@ -15,15 +15,24 @@ from touchline.sources.feeds import restore_files, watch_feed
 from touchline.sources.tables import can_be_watched, read_table, watch_table
 from touchline.streaming.live import LiveTable
 
-DEFAULT_SINGLE_DAYS = 1
+# The most files of one log, or delivery days, in one micro-batch.
+FILES_PER_BATCH = 1000
+DAYS_PER_BATCH = 14
 
+# A backlog that is within those limits is still divided into this many batches, if it has enough files or days.
+FEWEST_BATCHES = 3
 
-def instalments(logs: Sequence[DataFrame], single_days: int) -> list[Column]:
-    """Conditions that split the logs into a backlog and each of their last ``single_days`` delivery days."""
-    day = F.col("delivery_day")
-    calendar = reduce(DataFrame.union, (log.select(day) for log in logs)).distinct()
-    days = sorted(row[0] for row in calendar.orderBy(day.desc()).take(single_days + 1))
-    return [day <= last for last in days[:1]] + [day == single for single in days[1:]]
+
+def _batch_size(backlog: int, most: int) -> int:
+    return min(max(-(-backlog // FEWEST_BATCHES), 1), most)
+
+
+def instalments(logs: Sequence[DataFrame], days_per_batch: int = DAYS_PER_BATCH) -> list[Column]:
+    """Conditions that split the logs into runs of delivery days, earliest first."""
+    calendar = reduce(DataFrame.union, (log.select("delivery_day") for log in logs)).distinct()
+    days = sorted(day for (day,) in calendar.collect())
+    size = _batch_size(len(days), days_per_batch)
+    return [F.col("delivery_day").isin(days[start : start + size]) for start in range(0, len(days), size)]
 
 
 def deliver_logs(job: LiveTable, *logs: DataFrame) -> None:
@@ -37,25 +46,26 @@ def deliver_logs(job: LiveTable, *logs: DataFrame) -> None:
     job.catch_up(*side_by_side(job.spark, delivered, range(len(logs))))
 
 
-def replay_tables(job: LiveTable, data_dir: str, *names: str, single_days: int = DEFAULT_SINGLE_DAYS) -> DataFrame:
+def replay_tables(job: LiveTable, data_dir: str, *names: str) -> DataFrame:
     """Run a new job over whole tables of a data folder and return its result.
 
-    Tables that are folders are streamed where they lie. A single file cannot arrive piece by piece,
-    so its rows are copied to a watched folder in instalments.
+    Tables that are folders are streamed where they lie, some files at a time. A single file cannot
+    arrive piece by piece, so its rows are copied to a watched folder, some days at a time.
     """
     spark = job.spark
+    logs = [read_table(spark, data_dir, name) for name in names]
     if all(can_be_watched(spark, data_dir, name) for name in names):
-        job.catch_up(*(watch_table(spark, data_dir, name) for name in names))
+        sizes = (str(_batch_size(len(log.inputFiles()), FILES_PER_BATCH)) for log in logs)
+        job.catch_up(*(watch_table(spark, data_dir, name, maxFilesPerTrigger=size) for name, size in zip(names, sizes)))
     else:
-        logs = [read_table(spark, data_dir, name) for name in names]
-        for in_instalment in instalments(logs, single_days):
+        for in_instalment in instalments(logs):
             deliver_logs(job, *(log.where(in_instalment) for log in logs))
     return job.result.read()
 
 
-def replay_lines(job: LiveTable, feed: str, lines: DataFrame, single_days: int = DEFAULT_SINGLE_DAYS) -> DataFrame:
+def replay_lines(job: LiveTable, feed: str, lines: DataFrame) -> DataFrame:
     """Run a new job over archived lines, delivered as CSV files in instalments, and return its result."""
-    for in_instalment in instalments([lines], single_days):
+    for in_instalment in instalments([lines]):
         inbox = restore_files(lines.where(in_instalment), f"{job.folder}/inbox/{feed}")
         job.catch_up(watch_feed(job.spark, feed, inbox))
     return job.result.read()

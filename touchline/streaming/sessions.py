@@ -7,6 +7,7 @@ from touchline.functions.times import MINUTE, period_no
 from touchline.operators.incremental import differences
 from touchline.operators.logs import PURCHASE, with_long_time
 from touchline.session import materialize
+from touchline.sinks.grid import Grid
 from touchline.sources.schemas import EVENT, IMPRESSION
 from touchline.streaming.live import LiveTable, both_feeds
 
@@ -49,14 +50,16 @@ def join_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
 class UserSessions(LiveTable):
     """Each user's sessions across advertisers, open ones included. A late row can join two into one."""
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS, grid: Grid = Grid()):
+        super().__init__(spark, folder, grid)
         self.gap_seconds = gap_seconds
         schema = (
             "user_id string, session_start bigint, session_end bigint, "
             "impressions bigint, events bigint, purchases bigint"
         )
-        self.result = self._table("sessions", schema, key=("user_id", "session_start"))
+        # A session is filed under its end, because one that ended long before a row cannot be joined by it.
+        key = ("user_id", "session_start", "session_end")
+        self.result = self._table("sessions", schema, grid.on("session_end"), key)
 
     def prepare(self, events: DataFrame, impressions: DataFrame) -> DataFrame:
         rows = both_feeds(events, impressions).select("feed", "user_id", "timestamp", "event_type")
@@ -64,6 +67,12 @@ class UserSessions(LiveTable):
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
         pieces = materialize(session_pieces(batch, self.gap_seconds), scratch)
-        stored = self.result.read(lambda rows: rows.join(pieces, "user_id", "semi"), version)
+        earliest = pieces.groupBy("user_id").agg((F.min("session_start") - self.gap_seconds).alias("since"))
+        cells = self.grid.on("session_start").onward(pieces, self.gap_seconds)
+
+        def still_open(sessions: DataFrame) -> DataFrame:
+            return sessions.join(earliest, "user_id").where("session_end > since")
+
+        stored = materialize(self.result.read(still_open, version, cells), scratch)
         sessions = join_pieces(stored.unionByName(pieces), self.gap_seconds)
         self.result.write(differences(stored, sessions, self.result.key), version)

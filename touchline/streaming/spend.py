@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.times import HOUR, period_no
+from touchline.operators.incremental import matching
 from touchline.operators.logs import complete_rows
 from touchline.session import materialize
-from touchline.streaming.live import LiveTable, count_copies
+from touchline.sinks.grid import Grid
+from touchline.streaming.live import LiveTable, unseen
 
 _KEY = ("advertiser_id", "campaign_id", "hour_start")
 
@@ -17,34 +19,33 @@ class HourlySpend(LiveTable):
     Prices are added up as the integer ``cpm_total``, so that many small updates cannot drift.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, creatives: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, creatives: DataFrame, grid: Grid = Grid()):
+        super().__init__(spark, folder, grid)
+        shown = "user_id string, advertiser_id bigint, timestamp bigint, creative_id bigint"
+        self.counted = self._table("impressions", shown, grid)
         self.prices = creatives.select("creative_id", "campaign_id", "cpm_cents")
         schema = (
             "advertiser_id bigint, campaign_id bigint, hour_start bigint, "
             "impressions bigint, spend_cents double, cpm_total bigint"
         )
-        self.result = self._table("hourly_spend", schema, key=_KEY)
+        self.result = self._table("hourly_spend", schema, grid.on("hour_start", "advertiser_id"), key=_KEY)
 
     def prepare(self, impressions: DataFrame) -> DataFrame:
-        return count_copies(complete_rows(impressions, "creative_id")).where("is_new")
+        return complete_rows(impressions, "creative_id")
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
+        arrivals = materialize(batch.distinct(), scratch)
+        new = materialize(unseen(arrivals, self.counted, version, self.grid.near(arrivals)), scratch)
+        self.counted.write(new, version)
         added = materialize(
-            batch.groupBy("advertiser_id", "creative_id", (period_no("timestamp", HOUR) * HOUR).alias("hour_start"))
+            new.groupBy("advertiser_id", "creative_id", (period_no("timestamp", HOUR) * HOUR).alias("hour_start"))
             .agg(F.count("*").alias("impressions"))
             .join(self.prices, "creative_id", "left")
             .select(*_KEY, "impressions", F.expr("impressions * coalesce(cpm_cents, 0)").alias("cpm_total")),
             scratch,
         )
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return rows.join(added, [rows[name].eqNullSafe(added[name]) for name in _KEY], "semi")
-
         totals = (
-            self.result.read(touched, version)
+            self.result.read(matching(added, _KEY), version, self.result.partition_by.near(added))
             .drop("spend_cents")
             .unionByName(added)
             .groupBy(*_KEY)
