@@ -60,6 +60,8 @@ COLUMNS = {
         "cpm_cents": _INT,
     },
     "events": {"event_id": _LONG, "ts": pa.timestamp("us"), "user_id": _LONG, "event_type": _TEXT, "props": _TEXT},
+    "ad_orders": {"order_id": _LONG, "timestamp": _INT, "advertiser_id": _LONG, "user_id": _TEXT, "value_cents": _INT},
+    "erasure_requests": {"user_id": _TEXT, "request_day": _DATE},
 }
 
 
@@ -100,6 +102,8 @@ def write_hostile_tables(folder: Path, seed: int = 1) -> str:
             (99, 99, 13, "native", 1),
         ],
         events=_activity(rng),
+        ad_orders=_orders(rng, events),
+        erasure_requests=[(user, FIRST_DAY) for user in ("ann", "ann", "", "busy", "nobody", None)],
     )
 
 
@@ -188,6 +192,7 @@ def _links(rng: random.Random) -> list[tuple]:
 
 def _activity(rng: random.Random) -> list[tuple]:
     odd = [None, "{", "{}", '{"k": "4"}', '{"k": 1.5}', '{"k": null}', '{"a": {"k": 1}}', "[1]", '{"K": 1}']
+    odd += ['{"k": 4} junk', '{"k": 4}]', '{"k": 4}, {"k": 5}', '[{"k": 4}]', '{"k": 9223372036854775808}']
     # One stretch spans the epoch, and one the hour that daylight saving skips in the tests' time zone.
     starts = [datetime.datetime(1969, 12, 31, 23, 58), datetime.datetime(2025, 3, 9, 2, 58)]
     return [
@@ -200,3 +205,12 @@ def _activity(rng: random.Random) -> list[tuple]:
         )
         for _ in range(1500)
     ]
+
+
+def _orders(rng: random.Random, events: list[tuple]) -> list[tuple]:
+    """None, one or two orders per purchase, some for other events, and a flood of them in one second."""
+    moments = [(row[0], *row[2:4]) for row in events if row[4] == "purchase" or rng.random() < 0.03]
+    moments = [moment for moment in moments for _ in range(rng.choice([0, 1, 1, 2]))] + [(0, 0, "busy")] * 80
+    values = [None, 0, -250, 1999, 2**31 - 1]
+    orders = [(2**40 + number, *moment, rng.choice(values)) for number, moment in enumerate(moments)]
+    return orders + orders[::9]

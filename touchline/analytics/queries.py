@@ -8,6 +8,7 @@ from touchline.analytics import (
     conversion,
     credit,
     identity,
+    orders,
     performance,
     planning,
     quality,
@@ -236,3 +237,15 @@ def frequency_cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclusive_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whom an advertiser would lose by dropping each channel."""
     return planning.exclusive_channel_reach(read_impressions(spark, data_dir), read_creatives(spark, data_dir))
+
+
+def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each advertiser's daily orders that tracking missed, and tracked purchases that no order backs."""
+    placed = read_table(spark, data_dir, "ad_orders")
+    return orders.reconcile_orders(read_events(spark, data_dir), placed, new_folder(spark, "discrepancies"))
+
+
+def return_on_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order value of each campaign's attributed purchases against its media spend."""
+    placed = read_table(spark, data_dir, "ad_orders")
+    return orders.return_on_ad_spend(*read_logs(spark, data_dir), placed, read_creatives(spark, data_dir))

@@ -542,3 +542,40 @@ reached AS (
 )
 SELECT advertiser_id, channel, count(*) AS users, count(*) FILTER (channels = 1) AS exclusive_users
 FROM (SELECT *, count(*) OVER (PARTITION BY advertiser_id, user_id) AS channels FROM reached) GROUP BY ALL"""
+
+RECONCILE_ORDERS = f"""
+WITH placed AS (SELECT DISTINCT * FROM ad_orders),
+bought AS (SELECT DISTINCT advertiser_id, user_id, timestamp FROM ad_events WHERE event_type = 'purchase'),
+matched AS (SELECT *, true AS found FROM bought SEMI JOIN placed USING (advertiser_id, user_id, timestamp))
+SELECT advertiser_id, {utc_day("timestamp")} AS day,
+       count(order_id) AS orders, count(*) - count(order_id) AS purchases,
+       count(order_id) FILTER (found IS NULL) AS untracked_orders,
+       count(*) FILTER (order_id IS NULL AND found IS NULL) AS unbacked_purchases,
+       coalesce(sum(value_cents), 0)::BIGINT AS order_cents,
+       coalesce(sum(value_cents) FILTER (found IS NULL), 0)::BIGINT AS untracked_cents
+FROM (FROM placed UNION ALL BY NAME FROM bought) LEFT JOIN matched USING (advertiser_id, user_id, timestamp)
+GROUP BY 1, 2"""
+
+RETURN_ON_AD_SPEND = f"""
+WITH {LOGS},
+taken AS (
+    SELECT s.*, b.t AS bought_at FROM bought b JOIN shown s ON {_same_pair("s", "b")} AND s.t < b.t
+    QUALIFY row_number() OVER (
+        PARTITION BY b.advertiser_id, b.user_id, b.t ORDER BY s.t DESC, creative_id NULLS LAST
+    ) = 1
+),
+earned AS (
+    SELECT advertiser_id, user_id, t, creative_id, count(order_id) AS orders, sum(value_cents) AS cents
+    FROM (SELECT advertiser_id, user_id, t, creative_id, min(bought_at) AS timestamp FROM taken GROUP BY ALL)
+    LEFT JOIN (SELECT DISTINCT * FROM ad_orders) USING (advertiser_id, user_id, timestamp)
+    GROUP BY ALL
+),
+totals AS (
+    SELECT s.advertiser_id, campaign_id, count(k.t) AS purchases, coalesce(sum(orders), 0)::BIGINT AS orders,
+           coalesce(sum(cents), 0)::BIGINT AS revenue_cents, sum(coalesce(cpm_cents, 0)) / 1000 AS spend_cents
+    FROM shown s
+    LEFT JOIN earned k ON {_same_pair("k", "s")} AND k.t = s.t AND k.creative_id IS NOT DISTINCT FROM s.creative_id
+    LEFT JOIN creatives c ON c.creative_id = s.creative_id
+    GROUP BY ALL
+)
+SELECT *, revenue_cents / nullif(spend_cents, 0) AS roas FROM totals"""

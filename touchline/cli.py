@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.catalog import QUERIES
+from touchline.functions.times import midnight
 from touchline.operators.dedupe import REPEAT_RANGE_SECONDS
 from touchline.plans.backfill import backfill, daily_report_table
+from touchline.plans.erasure import create_store, erase_users
 from touchline.plans.impression_history import create_history, history_table, merge_deliveries
 from touchline.plans.loading import load_feed, load_with_quarantine
 from touchline.plans.reporting import ReportJob, publish_reports, write_reports
-from touchline.plans.retargeting import audience_table, export_audience
+from touchline.plans.retargeting import export_audience, read_audience
+from touchline.plans.retention import expire_logs
 from touchline.plans.upsert import apply_deliveries, attribution_table
 from touchline.sources.feeds import watch_feed
 from touchline.sources.schemas import EVENT, FEEDS, IMPRESSION
@@ -24,12 +27,14 @@ from touchline.sources.tables import (
     read_impressions,
     read_lines,
     read_logs,
+    read_table,
     watch_table,
 )
 from touchline.streaming.attribution import LiveAttributions, LiveReports
 from touchline.streaming.clicks import ClickBursts, KeptClicks, UnmatchedClicks
 from touchline.streaming.live import LiveTable
 from touchline.streaming.loading import EventLoader
+from touchline.streaming.replay import FILES_PER_BATCH
 from touchline.streaming.sessions import UserSessions
 from touchline.streaming.spend import HourlySpend
 
@@ -76,7 +81,7 @@ def _merge_impressions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge newly delivered impression lines into the impression history."""
     history = history_table(spark, args.table)
     create_history(history, read_impressions(spark, args.data))
-    print(merge_deliveries(history, read_lines(spark, args.data, IMPRESSION)).count(), "rows changed")
+    print(merge_deliveries(history, read_lines(spark, args.data, IMPRESSION)).count(), "impressions merged")
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,7 +99,25 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export_audience(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the retargeting audience, one folder per advertiser."""
-    print(export_audience(audience_table(spark, args.table), *read_logs(spark, args.data)))
+    export_audience(*read_logs(spark, args.data), args.table)
+    print(read_audience(spark, args.table).count(), "rows exported")
+
+
+def _store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write both logs, their attributions and both reports into a new store."""
+    create_store(*read_logs(spark, args.data), args.output)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the next generation of a store, without the users who asked to be forgotten."""
+    audit = erase_users(read_table(spark, args.data, "erasure_requests"), args.store, args.output)
+    erased = audit.selectExpr("coalesce(sum(rows_before - rows_after), 0)").first()[0]
+    print(erased, f"rows left out of {args.output}; remove {args.store} to complete the erasure")
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the logs from a day on, and the state that replaces the older rows, into a new folder."""
+    print(expire_logs(spark, args.data, args.output, midnight(args.before)).count(), "rows of state carried over")
 
 
 def _run_live(job: LiveTable, streams: Sequence[DataFrame], interval: str | None) -> None:
@@ -103,7 +126,7 @@ def _run_live(job: LiveTable, streams: Sequence[DataFrame], interval: str | None
 
 
 def _batch_limit(args: argparse.Namespace) -> dict[str, str]:
-    return {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
+    return {"maxFilesPerTrigger": str(args.files_per_batch)}
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,6 +158,7 @@ _PATHS = {
     "input": "file or folder of CSV files",
     "output": "folder for the results",
     "data": "folder of the loaded tables",
+    "store": "folder written by the store or the erase command",
     "table": "folder of the stored table",
     "folder": "folder for the job's tables and progress",
 }
@@ -178,6 +202,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("validate", _validate, "data", "output").add_argument("feed", choices=FEEDS)
     command("merge-impressions", _merge_impressions, "data", "table")
     command("export-audience", _export_audience, "data", "table")
+    command("store", _store, "data", "output")
+    command("erase", _erase, "data", "store", "output")
+    command("expire", _expire, "data", "output").add_argument("--before", required=True, help="first day kept", **day)
 
     upsert = command("upsert", _upsert, "data", "table")
     upsert.add_argument("--since", required=True, help="first delivery day that the table lacks", **day)
@@ -191,7 +218,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     for live in (stream, command("stream-load", _stream_load, "events", "folder")):
         live.add_argument("--interval", help='such as "5 minutes"; without it the job ends when it has caught up')
-        live.add_argument("--files-per-batch", type=_at_least(1), help="most new files per log in one micro-batch")
+        live.add_argument(
+            "--files-per-batch", type=_at_least(1), default=FILES_PER_BATCH, help="most files per log in a micro-batch"
+        )
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))

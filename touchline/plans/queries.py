@@ -6,20 +6,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.times import midnight
 from touchline.operators import attribution
-from touchline.plans import reporting
+from touchline.plans import erasure, reporting
 from touchline.plans.backfill import backfill, daily_report_table
 from touchline.plans.impression_history import create_history, history_table, merge_deliveries
 from touchline.plans.loading import load_feed, load_with_quarantine
-from touchline.plans.retargeting import audience_table, export_audience
+from touchline.plans.retargeting import export_audience, read_audience
+from touchline.plans.retention import expire_logs
 from touchline.plans.upsert import apply_deliveries, attribution_table
-from touchline.session import new_folder, side_by_side
+from touchline.session import new_folder, scratch_folder, side_by_side
 from touchline.sinks.reports import read_report, write_report
 from touchline.sources.feeds import restore_files
 from touchline.sources.schemas import EVENT, FEEDS, IMPRESSION
-from touchline.sources.tables import read_advertisers, read_impressions, read_lines, read_logs
+from touchline.sources.tables import (
+    EVENT_LOG,
+    IMPRESSION_LOG,
+    read_advertisers,
+    read_impressions,
+    read_lines,
+    read_logs,
+    read_table,
+    write_tables,
+)
 
 DEFAULT_UPSERT_SINCE = datetime.date(2025, 4, 7)
+DEFAULT_RETENTION_CUTOFF = midnight(datetime.date(2025, 4, 1))
 
 
 def _restore_feed(spark: SparkSession, data_dir: str, feed: str, folder: str) -> str:
@@ -124,6 +136,20 @@ def backfill_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retargeting_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported users who responded to an ad and have not bought since."""
-    table = audience_table(spark, new_folder(spark, "audience"))
-    export_audience(table, *read_logs(spark, data_dir))
-    return table.read()
+    path = new_folder(spark, "audience")
+    export_audience(*read_logs(spark, data_dir), path)
+    return read_audience(spark, path)
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows and users before and after forgetting those who asked for it."""
+    with scratch_folder(spark, "before-erasure") as store:
+        erasure.create_store(*read_logs(spark, data_dir), store)
+        return erasure.erase_users(read_table(spark, data_dir, "erasure_requests"), store, new_folder(spark, "store"))
+
+
+def expire_old_logs(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_RETENTION_CUTOFF) -> DataFrame:
+    """The few rows per user and advertiser that later attribution needs of the expired logs."""
+    with scratch_folder(spark, "before-expiry") as store:
+        write_tables(store, dict(zip((EVENT_LOG, IMPRESSION_LOG), read_logs(spark, data_dir))))
+        return expire_logs(spark, store, new_folder(spark, "store"), cutoff)

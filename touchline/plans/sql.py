@@ -93,3 +93,36 @@ SELECT * FROM responders r WHERE NOT EXISTS (
     WHERE e.event_type = 'purchase' AND e.advertiser_id = r.advertiser_id AND e.user_id = r.user_id
       AND e.timestamp >= r.last_response
 )"""
+
+ERASE_USERS = f"""
+WITH {STEPS},
+stores AS (
+    SELECT 'events' AS store, advertiser_id, event_type, user_id FROM ad_events
+    UNION ALL
+    SELECT 'impressions', advertiser_id, NULL, user_id FROM ad_impressions
+    UNION ALL
+    SELECT 'attributions', advertiser_id, event_type, user_id FROM attributions
+),
+judged AS (SELECT *, NOT EXISTS (SELECT 1 FROM erasure_requests r WHERE r.user_id = s.user_id) AS stays FROM stores s)
+SELECT store, advertiser_id, event_type, count(*) AS rows_before, count(*) FILTER (stays) AS rows_after,
+       count(DISTINCT user_id) AS users_before, count(DISTINCT user_id) FILTER (stays) AS users_after
+FROM judged GROUP BY ALL"""
+
+_FIRST_OF_APRIL = 1743465600
+
+EXPIRE_OLD_LOGS = f"""
+WITH old_events AS (SELECT * FROM ad_events WHERE {COMPLETE} AND timestamp < {_FIRST_OF_APRIL}),
+old_impressions AS (SELECT * FROM ad_impressions WHERE {COMPLETE} AND timestamp < {_FIRST_OF_APRIL}),
+{attribution_steps("old_events", "old_impressions")},
+latest AS (
+    SELECT advertiser_id, user_id, max(timestamp)::BIGINT AS impression_timestamp FROM old_impressions GROUP BY ALL
+)
+SELECT 'impression' AS kind, advertiser_id, user_id, NULL AS event_type, NULL AS event_id,
+       impression_timestamp AS timestamp
+FROM latest
+UNION ALL
+SELECT 'claim', advertiser_id, user_id, event_type, NULL, event_timestamp
+FROM attributions JOIN latest USING (advertiser_id, user_id, impression_timestamp)
+UNION ALL
+SELECT 'open_click', advertiser_id, user_id, event_type, event_id, timestamp
+FROM kept_clicks WHERE timestamp >= {_FIRST_OF_APRIL} - 60"""

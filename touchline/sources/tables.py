@@ -1,8 +1,11 @@
 """The loaded tables of a data folder, each stored as ``<name>.parquet``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import filesystem
+from touchline.session import side_by_side
 
 EVENT_LOG = "ad_events"
 IMPRESSION_LOG = "ad_impressions"
@@ -22,6 +25,8 @@ TABLE_SCHEMAS = {
         "click_window_days bigint, view_window_days bigint, frequency_cap bigint"
     ),
     "creatives": "creative_id bigint, advertiser_id bigint, campaign_id bigint, channel string, cpm_cents bigint",
+    "ad_orders": "order_id bigint, timestamp bigint, advertiser_id bigint, user_id string, value_cents bigint",
+    "erasure_requests": "user_id string, request_day date",
 }
 
 
@@ -31,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_tables(data_dir: str, tables: Mapping[str, DataFrame]) -> None:
+    """Add tables to a data folder. Fails if one of them exists."""
+    spark = next(iter(tables.values())).sparkSession
+    side_by_side(spark, lambda name: tables[name].write.parquet(f"{data_dir}/{name}.parquet"), tables)
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log: the event feed's fields and ``delivery_day``."""
     return read_table(spark, data_dir, EVENT_LOG)
