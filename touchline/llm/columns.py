@@ -1,7 +1,5 @@
 """Small column expressions that the operators share. None of them runs Python on an executor."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +21,6 @@ def fold_of(identifier: str, folds: int) -> Column:
     return F.crc32(F.col(identifier).cast("string")) % folds
 
 
-def constant(values: list, element_type: str) -> Column:
-    """An array that is a single literal in the plan, however many ``values`` it has."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
 def all_finite(vector: Column) -> Column:
     """Whether a vector of doubles is there and holds no null, NaN or infinite component."""
     return F.coalesce(F.forall(vector, lambda component: F.abs(component) < float("inf")), F.lit(False))

@@ -20,7 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.columns import constant, uniform, unused_name
+from touchline.functions.arrays import constant
+from touchline.llm.columns import uniform, unused_name
 from touchline.llm.rounding import copies_of, plan_rounding
 from touchline.session import materialize, scratch_folder
 

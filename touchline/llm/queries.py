@@ -68,11 +68,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of near-equal bytes, ordered by a hash that keeps equal texts together."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("long") + 1
     return histogram_sort(documents, [F.xxhash64("text")], size, SHARDS).select(
         "doc_id",
         size.alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

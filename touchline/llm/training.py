@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import constant
 from touchline.llm.batches import readable
-from touchline.llm.columns import constant, uniform
+from touchline.llm.columns import uniform
 from touchline.session import materialize, scratch_folder
 
 MAX_CLASSES = 1000
