@@ -7,6 +7,7 @@ Only the vectors with a partner possibly above the threshold are then fetched in
 are recomputed. No link is missed, and links leave a task as counts and a spanning forest, never as pairs.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,8 +20,8 @@ from touchline.llm.batches import binaries, bytes_of, flattened, owners_of, reco
 from touchline.llm.clusters import with_leaders
 from touchline.llm.columns import all_finite
 from touchline.operators.components import lowest_connected
-from touchline.operators.skew import join_per_key, spread
-from touchline.session import materialize, scratch_folder
+from touchline.operators.skew import join_per_key, join_spread, shuffle_partitions, spread
+from touchline.session import materialize, overridden, scratch_folder
 
 _LARGEST_CODE = 127
 
@@ -29,6 +30,12 @@ _ROUNDING = 1e-9
 
 _VALUES_AT_ONCE = 1 << 20
 
+# However large a group is, its tiles hold about this many components at most.
+_LARGEST_TILE = 1 << 22
+
+# A tile is a row of megabytes, so the reader must not take thousands at a time.
+_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": 16}
+
 _TILE_PAIR = ["group", "left", "right"]
 
 
@@ -61,7 +68,8 @@ def embedding_clusters(
         vector.alias("vector"),
     )
 
-    with scratch_folder(vectors.sparkSession, "embedding-dedup") as folder:
+    spark = vectors.sparkSession
+    with overridden(spark, _SETTINGS), scratch_folder(spark, "embedding-dedup") as folder:
         nodes = materialize(_distinct_vectors(rows), folder)
         screened = _tile_pairs(nodes, tile_rows, folder).mapInArrow(
             partial(_screen, threshold), "group string, left long, right long, is_left boolean, node long"
@@ -106,8 +114,14 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _tile_pairs(nodes: DataFrame, tile_rows: int, folder: str) -> DataFrame:
-    """Each pair of tiles of a group once, spread over all partitions however large the group is."""
-    counts = nodes.groupBy("group").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    """Each pair of tiles of a group once, spread over all partitions however large the group is.
+
+    A tile is copied once per tile of its group. So once there are pairs enough for all partitions, the tiles
+    grow beyond ``tile_rows`` rather than in number, as far as memory allows.
+    """
+    enough = F.least(F.ceil(F.count("*") / tile_rows), F.lit(math.isqrt(8 * shuffle_partitions(nodes.sparkSession))))
+    fewest = F.ceil(F.sum(F.length("quantized.codes")) / _LARGEST_TILE)
+    counts = nodes.groupBy("group").agg(F.greatest(enough, fewest).alias("tiles"))
     tiles = (
         join_per_key(nodes.select("group", "node", "quantized"), counts, ["group"])
         .groupBy("group", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile"))
@@ -116,7 +130,7 @@ def _tile_pairs(nodes: DataFrame, tile_rows: int, folder: str) -> DataFrame:
     tiles = materialize(tiles, folder)
     left = tiles.selectExpr("group", "tile AS left", "explode(sequence(tile, tiles - 1)) AS right", "members AS rows")
     right = tiles.selectExpr("group", "explode(sequence(0L, tile)) AS left", "tile AS right", "members AS columns")
-    return spread(left, *_TILE_PAIR).join(spread(right, *_TILE_PAIR).hint("merge"), _TILE_PAIR)
+    return join_spread(left, right, _TILE_PAIR)
 
 
 def _quantize(vectors: pa.Array) -> pa.Array:
