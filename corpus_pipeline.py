@@ -15,7 +15,7 @@ from touchline.llm.packing import pack
 from touchline.llm.quality import score_quality
 from touchline.llm.tokens import load_tokenizer
 from touchline.llm.toxicity import score_toxicity
-from touchline.session import materialize, scratch_folder
+from touchline.session import materialize, scratch_folder, tables_below
 from touchline.sources.tables import read_table
 
 
@@ -64,6 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *preparing, (_, final_stage) = STAGES
     with scratch_folder(spark, "corpus") as folder:
-        for _, stage in preparing:
-            docs = materialize(stage(spark, docs, sf_dir), folder)
+        with tables_below(folder):
+            for _, stage in preparing:
+                docs = materialize(stage(spark, docs, sf_dir))
         return final_stage(spark, docs, sf_dir)
