@@ -38,18 +38,18 @@ def plan_rounding(rated: DataFrame, cells: DataFrame, folder: str) -> DataFrame:
         narrowed = _narrow(queued_in(stretches.where(crowded)))
         stretches = materialize(stretches.where(~crowded).unionByName(narrowed), folder)
 
-    places = queued_in(stretches).groupBy("cell", "low", "wanted", "place").agg(F.sum("size").alias("size"))
-    cuts = places.groupBy("cell", "low", "wanted").agg(
+    places = queued_in(stretches).groupBy("cell", "wanted", "place").agg(F.sum("size").alias("size"))
+    around_cut = places.groupBy("cell", "wanted").agg(
         F.sort_array(F.collect_list(F.struct("place", "size"))).alias("queue"), F.sum("size").alias("offered")
     )
-    plan = materialize(cells.join(cuts.select("cell", "low", _fill().alias("chosen")), "cell", "left"))
-    return broadcast_if_small(plan, plan.select(F.explode_outer("chosen")).count())
+    plan = materialize(cells.join(_cut(around_cut), "cell", "left"))
+    return broadcast_if_small(plan, plan.select(F.explode_outer("exceptions")).count())
 
 
 def copies_of(rate: Column, draw: Column, cut: Column) -> Column:
     """A document's rate rounded down or up, given its cell's row of the plan as the struct ``cut``."""
     place = _place(rate, draw)
-    served = F.coalesce((place < cut["low"]) | F.array_contains(cut["chosen"], place), F.lit(False))
+    served = F.coalesce((place < cut["end"]) != F.array_contains(cut["exceptions"], place), F.lit(False))
     return F.floor(rate).cast("int") + served.cast("int")
 
 
@@ -73,17 +73,31 @@ def _narrow(queued: DataFrame) -> DataFrame:
     )
 
 
-def _fill() -> Column:
-    """The places of ``queue`` to serve: each that fits, or that overshoots by less than skipping it must fall short."""
+def _cut(cells: DataFrame) -> DataFrame:
+    """The ``end`` of the served part of each ``queue``, and the few places that are ``exceptions`` on either side.
 
-    def serve(state: Column, entry: Column) -> Column:
-        later, left = state["offered"] - entry["size"], state["wanted"] - entry["size"]
-        takes = (left >= 0) | (-left < state["wanted"] - later)
-        return F.struct(
-            F.when(takes, left).otherwise(state["wanted"]).alias("wanted"),
-            later.alias("offered"),
-            F.when(takes, F.array_append(state["chosen"], entry["place"])).otherwise(state["chosen"]).alias("chosen"),
-        )
-
-    start = F.struct("wanted", "offered", F.array().cast("array<long>").alias("chosen"))
-    return F.aggregate("queue", start, serve, lambda state: state["chosen"])
+    Serving from the front whatever fits falls short of the tokens ``wanted``, and refusing from the back whatever
+    can be spared overshoots. The nearer of the two is taken, which is within half the largest size.
+    """
+    served, refused, places = F.col("served"), F.col("refused"), F.col("queue.place")
+    fits = {
+        "served": _first_fit(F.col("queue"), F.col("wanted")),
+        "refused": _first_fit(F.reverse("queue"), F.col("offered") - F.col("wanted")),
+    }
+    is_nearer = served["room"] <= F.abs(refused["room"])
+    outcome = {
+        "chosen": F.when(is_nearer, served["places"]).otherwise(F.array_except(places, refused["places"])),
+        "end": F.coalesce(F.array_min(F.array_except(places, served["places"])), F.array_max(places) + 1),
+    }
+    exceptions = F.filter(places, lambda place: (place < F.col("end")) != F.array_contains("chosen", place))
+    return cells.withColumns(fits).withColumns(outcome).select("cell", "end", exceptions.alias("exceptions"))
+
+
+def _first_fit(queue: Column, room: Column) -> Column:
+    def take_if_it_fits(state: Column, entry: Column) -> Column:
+        left = state["room"] - entry["size"]
+        taken = F.struct(left.alias("room"), F.array_append(state["places"], entry["place"]).alias("places"))
+        return F.when(left >= 0, taken).otherwise(state)
+
+    start = F.struct(room.alias("room"), F.array().cast("array<long>").alias("places"))
+    return F.aggregate(queue, start, take_if_it_fits)
