@@ -13,6 +13,8 @@
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +37,7 @@ _LEAST_TOKENS = 256
 # A posting list of more blocks than this is joined in several shares.
 BLOCKS_PER_SHARE = 512
 
+_COPIERS = 256
 _TOKENS_AT_ONCE = 1 << 18
 _COLUMNS_AT_ONCE = 4096
 
@@ -243,10 +246,16 @@ def _verify_blocks(
     )
     pairs = materialize(_block_pairs(materialize(listed, folder), folder), folder)
 
-    needed = homes.join(pairs.select(F.explode(F.array("left", "right")).alias("block")).distinct(), "block")
+    both_ways = pairs.selectExpr("stack(2, left, right, right, left) AS (block, partner)")
+    needed = homes.join(both_ways.select("block").distinct(), "block")
     blocks = sets.join(needed, "node").groupBy("block").agg(F.collect_list(F.struct("component", "size", "tokens")))
-    tiles = pairs.join(blocks.toDF("left", "left_sets"), "left").join(blocks.toDF("right", "right_sets"), "right")
-    tiles = spread(tiles, "left", "right").select("left_sets", "right_sets")
+
+    # A block is copied in two steps, so that no task has to make all copies of one that has many partners.
+    orders = both_ways.groupBy("block", F.pmod("partner", _COPIERS).alias("copier")).agg(F.collect_set("partner"))
+    orders = spread(orders.join(blocks, "block").toDF("block", "copier", "partners", "sets"), "block", "copier")
+    copies = orders.withColumn("partner", F.explode("partners"))
+    copies = copies.select(F.sort_array(F.array("block", "partner")).alias("pair"), "sets")
+    tiles = spread(copies, "pair").sortWithinPartitions("pair")
     return tiles.mapInArrow(partial(_link_tiles, similarity.threshold), "a long, b long").distinct()
 
 
@@ -295,18 +304,18 @@ def _block_pairs(listed: DataFrame, folder: str) -> DataFrame:
 
 
 def _link_tiles(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For pairs of blocks, a forest that connects the components which similar sets connect."""
-    for batch in batches:
-        forests = []
-        for left, right in zip(batch["left_sets"], batch["right_sets"]):
-            left, right = left.values, right.values
-            overlaps = _overlaps(left.field("tokens"), right.field("tokens"))
-            sizes = left.field("size").to_numpy()[:, None], right.field("size").to_numpy()
-            rows, columns = np.nonzero(_is_similar(overlaps, *sizes, threshold))
+    """For the one or two blocks of each ``pair``, a forest that connects the components of similar sets."""
+    rows = (row for batch in batches for row in zip(batch["pair"].to_pylist(), batch["sets"]))
+    for _, tile in groupby(rows, itemgetter(0)):
+        sides = [sets.values for _, sets in tile]
+        left, right = sides[0], sides[-1]
+        overlaps = _overlaps(left.field("tokens"), right.field("tokens"))
+        sizes = left.field("size").to_numpy()[:, None], right.field("size").to_numpy()
+        a, b = np.nonzero(_is_similar(overlaps, *sizes, threshold))
+        if len(a):
             names, codes = np.unique(np.append(left.field("component"), right.field("component")), return_inverse=True)
-            roots = names[lowest_connected(codes[rows], codes[len(left) + columns], len(names))]
-            forests.append((names[names != roots], roots[names != roots]))
-        yield pa.record_batch(list(map(np.concatenate, zip(*forests))), ["a", "b"])
+            roots = names[lowest_connected(codes[a], codes[len(left) + b], len(names))]
+            yield pa.record_batch({"a": names, "b": roots}).filter(names != roots)
 
 
 def _overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
