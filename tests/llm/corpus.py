@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # Names that the operators give to their own working and result columns.
 CLASHING_NAMES = "id size row node part plan copy cell rate position score tokens group query shard mix".split()
 
-ODD_TEXTS = [None, "", " \n\t ", "12 345 !?", "́", "x" * 30_000]
+ODD_TEXTS = [None, "", " \n\t ", "12 345 !?", "\N{COMBINING ACUTE ACCENT}", "x" * 30_000]
 
 
 def table(spark: SparkSession, schema: dict[str, pa.DataType], rows, partitions: int = 3) -> DataFrame:

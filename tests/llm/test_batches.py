@@ -16,7 +16,8 @@ def test_words_and_their_places_agree_with_a_regular_expression(strings):
     words = texts.words(texts.kinds() != batches.SPACE)
     owners = owners_of(words.offsets)
     found = zip(owners, texts.characters_before(words.starts, owners), words.vocabulary.take(words.codes).to_pylist())
-    assert list(found) == [(n, word.start(), word[0]) for n, one in enumerate(strings) for word in re.finditer(r"\S+", one)]
+    expected = [(n, word.start(), word[0]) for n, one in enumerate(strings) for word in re.finditer(r"\S+", one)]
+    assert list(found) == expected
 
 
 def test_every_text_gets_its_own_value_whatever_the_slices(spark, monkeypatch):

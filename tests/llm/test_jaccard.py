@@ -49,7 +49,7 @@ def hostile_corpus() -> list[tuple]:
         *(drift[start : start + 100] for start in range(0, 300, 9)),
         *[numbered[:14], numbered[:12], numbered[:10], long, edited(long, 100), long[:10_000], *[crowd[:40]] * 70],
     ]
-    short = ["one two", "ONE\ttwo\n", "one two three", "two one", "É", "é", "a b", "a b", "la " * 9, "la " * 99]
+    short = ["one two", "ONE\ttwo\n", "one two three", "two one", "É", "é", "a b", "a\xa0b", "la " * 9, "la " * 99]
     texts = [*map(" ".join, texts), *short, *ODD_TEXTS, *ODD_TEXTS]
     rows = list(zip(rng.sample(range(-200, 10_000), len(texts)), texts))
     return [*rows, rows[0], (None, rows[1][1]), (None, "without a name"), (rows[2][0], "under a used name")]

@@ -39,8 +39,10 @@ def every_passage_against_every_template(text, templates, threshold):
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_size_bounds_lose_no_match(spark, threshold):
     rng = random.Random(0)
-    templates = [Template(f"T{n}", "test", " ".join(rng.choices("abcd", k=size))) for n, size in enumerate([2, 4, 4, 9, 25])]
-    texts = ["".join(word + rng.choice([" ", " ", ", ", ". ", "\n"]) for word in rng.choices("abcde", k=n)) for n in range(60)]
+    wordings = [" ".join(rng.choices("abcd", k=size)) for size in (2, 4, 4, 9, 25)]
+    templates = [Template(f"T{number}", "test", wording) for number, wording in enumerate(wordings)]
+    gaps = [" ", " ", ", ", ". ", "\n"]
+    texts = ["".join(word + rng.choice(gaps) for word in rng.choices("abcde", k=size)) for size in range(60)]
     expected = [every_passage_against_every_template(text, templates, threshold) for text in texts]
     found = scan(spark, texts, templates=templates, threshold=threshold)
     assert [[(match.license, match.dice) for match in matches] for matches in found] == expected

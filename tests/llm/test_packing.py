@@ -15,7 +15,7 @@ from touchline.llm import queries
 from touchline.llm.packing import assemble_sequences, pack
 from touchline.llm.tokens import Encoder, load_tokenizer
 
-AWKWARD_PIECES = [" ", "  ", "\n", "\n\n", "\t", " ", "　", "\x1c", "\x85", "'s", "'LL", "<|endoftext|>", "12", "the"]
+AWKWARD_PIECES = [*" \n\t\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}", "  ", "\n\n", "'s", "'LL", "<|endoftext|>", "12", "the"]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,7 @@ def test_merging_by_rank_gives_the_tokenizers_own_ids(encoder, ids_of, text):
 
 
 def test_long_runs_and_other_kinds_of_tokenizer_take_the_general_way(encoder, ids_of):
-    text = "a" + "  " * 20_000 + "b" * 20_000
+    text = "a" + " \xa0" * 20_000 + "b" * 20_000
     assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
     other = load_tokenizer("word_bpe_49k.json")
     expected = Tokenizer.from_str(other.definition).encode("Kalo  miren", add_special_tokens=False).ids
