@@ -14,7 +14,7 @@ def failing_commit(after: int = 0, of_table: str = "") -> AbstractContextManager
     create_marker, commits = filesystem.create_marker, itertools.count()
 
     def stop_or_create(spark, path, text):
-        if path.startswith(of_table) and next(commits) >= after:
+        if path.startswith(of_table and f"{of_table}/commits") and next(commits) >= after:
             raise InterruptedError("stopped by the test")
         create_marker(spark, path, text)
 

@@ -65,6 +65,14 @@ def test_an_upsert_finds_its_rows_when_the_logs_have_narrower_ids(spark, tmp_pat
     assert rows_of(table.read()) == [(1, "u", "visit", 20, 30)]
 
 
+def test_a_later_upsert_needs_no_old_delivery_and_takes_in_a_skipped_day(spark, tmp_path):
+    table = attribution_table(spark, str(tmp_path))
+    apply_deliveries(table, *both_logs(spark, [event(15, "visit")], [impression(10)]), day(0))
+    later = [event(20, "visit", delivered=2), event(30, "purchase", delivered=1)]
+    apply_deliveries(table, *both_logs(spark, later, []), day(2))
+    assert rows_of(table.read()) == [(1, "u", "purchase", 10, 30), (1, "u", "visit", 10, 15)]
+
+
 def daily_visits(spark, days, users=("u",)):
     """Logs in which each user visits on each of the days, after an impression on the evening before."""
     events = [event(START + number * DAY, "visit", user) for number in days for user in users]

@@ -74,7 +74,7 @@ def test_a_batch_of_one_row_opens_a_twentieth_of_the_stored_rows_at_most(spark,
     names, _ = JOBS[job_type]
     job = job_type(spark, str(tmp_path), *([read_creatives(spark, small_tables)] if job_type is HourlySpend else []))
     deliver_logs(job, *(read_table(spark, small_tables, name) for name in names))
-    stored = {file: pq.read_metadata(file).num_rows for file in tmp_path.glob("*/rows/**/*.parquet")}
+    stored = {file: pq.read_metadata(file).num_rows for file in tmp_path.glob("**/rows/**/*.parquet")}
 
     one_row = dict(zip(BOTH, both_logs(spark, [], [impression(START + 40 * DAY)])))
     with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as read:

@@ -7,9 +7,10 @@ type to tell whether that impression is claimed, and its clicks, since a chain o
 """
 
 import datetime
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.attribution import ATTRIBUTION_KEY, attribute
@@ -32,6 +33,12 @@ def attribution_table(spark: SparkSession, path: str, grid: Grid = USER_BUCKETS)
     return StoredTable(spark, path, schema, (*PAIR, "event_type", "impression_timestamp"), grid.on(None))
 
 
+def history_of(attributions: StoredTable) -> StoredTable:
+    """The stacked logs behind a table of attributions, kept inside its folder and split in the same way."""
+    schema = "user_id string, advertiser_id bigint, timestamp bigint, event_id string, event_type string"
+    return replace(attributions, path=f"{attributions.path}/history", schema=schema, key=())
+
+
 class Revision(NamedTuple):
     """The attributions of some pairs: those ``settled`` before the pair's arrivals, and the others old and new."""
 
@@ -73,12 +80,32 @@ def apply_deliveries(
     Returns one row per changed attribution with its ``action`` and its old and new event time.
     Applying the same deliveries again finds no differences and writes nothing. A table that was never
     written lacks every delivery, so it is filled from the whole logs.
+
+    Only the first run reads the older deliveries, to file them by user. Later runs open just the touched
+    buckets of that history, and also take in any day after the last one applied, should ``since`` skip it.
     """
-    is_new = F.col("delivery_day") >= since if table.next_version() else F.lit(True)
-    arrivals = stack_logs(events.where(is_new), impressions.where(is_new))
+    history, day = history_of(table), F.col("delivery_day")
+
+    def delivered(condition: Column) -> tuple[DataFrame, DataFrame]:
+        logs = events.where(condition), impressions.where(condition)
+        return stack_logs(*logs), logs[0].select(day).union(logs[1].select(day)).distinct()
+
+    is_new = day >= since if table.next_version() else F.lit(True)
+    if history.next_version():
+        last_day = history.read_attachment("days", "delivery_day date").agg(F.max(day)).first()[0]
+        is_new |= day > last_day if last_day else F.lit(True)
+    else:
+        older, days = delivered(~is_new)
+        history.write(older, days=days)
+
     with scratch_folder(table.spark, "upsert") as folder:
+        arrivals, days = delivered(is_new)
+        arrivals = materialize(arrivals.distinct(), folder)
         cells = table.partition_by.near(arrivals)
-        changes = materialize(revise_pairs(table, stack_logs(events, impressions), arrivals, cells, folder).changes())
+        unseen = materialize(history.lacking(arrivals, cells=cells), folder)
+        if not unseen.isEmpty():
+            history.write(unseen, days=days)
+        changes = materialize(revise_pairs(table, history.read(cells=cells), arrivals, cells, folder).changes())
     if not changes.isEmpty():
         table.write(changes)
     return changes.select(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline import filesystem
-from touchline.operators.incremental import DELETE, Scope
+from touchline.operators.incremental import DELETE, Scope, matching
 from touchline.session import empty_table, overridden
 from touchline.sinks.grid import Cells, Grid
 
@@ -84,6 +84,13 @@ class StoredTable:
             rows = scope(rows)
         return self._visible(self._latest(rows) if has_replaced_rows else rows)
 
+    def lacking(self, rows: DataFrame, before: int | None = None, cells: Cells | None = None) -> DataFrame:
+        """Those of ``rows`` that :meth:`read` does not return.
+
+        The table is narrowed to the rows first, because Spark can then broadcast them instead of shuffling it.
+        """
+        return matching(self.read(matching(rows, rows.columns), before, cells), rows.columns, "anti")(rows)
+
     def read_attachment(self, name: str, schema: str) -> DataFrame:
         """All rows that were ever committed alongside a change under ``name``."""
         written = set(filesystem.list_names(self.spark, f"{self.path}/{name}"))

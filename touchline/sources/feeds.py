@@ -16,7 +16,7 @@ from touchline.sources.schemas import feed_schema
 CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "1000000"}
 
 # It tells a file's encoding and is no part of the text. Joining files leaves it at the start of any line.
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_feed(spark: SparkSession, feed: str, path: str | list[str]) -> DataFrame:

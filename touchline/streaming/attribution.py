@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from touchline.functions.times import utc_date
 from touchline.operators.attribution import REPORT_KEY, attribute, count_events_and_users
 from touchline.operators.logs import PAIR, unstack_logs
-from touchline.plans.upsert import USER_BUCKETS, Revision, attribution_table, revise_pairs
+from touchline.plans.upsert import USER_BUCKETS, Revision, attribution_table, history_of, revise_pairs
 from touchline.session import materialize
 from touchline.sinks.grid import Grid
 from touchline.sources.schemas import IMPRESSION
 from touchline.streaming.live import LiveTable, both_feeds
 
-_PLACE = "user_id string, advertiser_id bigint, timestamp bigint"
+_LATE_ROW = (
+    "feed string, user_id string, advertiser_id bigint, timestamp bigint, "
+    "event_id string, event_type string, creative_id bigint, delivery_day date"
+)
 
 
 class LiveAttributions(LiveTable):
@@ -24,8 +27,8 @@ class LiveAttributions(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = USER_BUCKETS):
         super().__init__(spark, folder, grid.on(None))
-        self.history = self._table("history", f"{_PLACE}, event_id string, event_type string", self.grid)
         self.attributions = attribution_table(spark, f"{folder}/attributions", self.grid)
+        self.history = history_of(self.attributions)
         self.result = self.attributions
 
     def prepare(self, events: DataFrame, impressions: DataFrame) -> DataFrame:
@@ -58,11 +61,7 @@ class LiveReports(LiveAttributions):
     def __init__(self, spark: SparkSession, folder: str, max_late_days: int = 3, grid: Grid = USER_BUCKETS):
         super().__init__(spark, folder, grid)
         self.max_late_days = max_late_days
-        self.late_rows = self._table(
-            "late_rows",
-            f"feed string, {_PLACE}, event_id string, event_type string, creative_id bigint, delivery_day date",
-            Grid(buckets=1),
-        )
+        self.late_rows = self._table("late_rows", _LATE_ROW, Grid(buckets=1))
         figures = "advertiser_id bigint, event_type string, events bigint, users bigint"
         self.result = self._table("reports", figures, grid=None)
 

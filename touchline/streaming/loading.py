@@ -8,7 +8,7 @@ from touchline.operators.logs import is_complete
 from touchline.session import materialize
 from touchline.sinks.grid import Grid
 from touchline.sources.schemas import EVENT, feed_schema
-from touchline.streaming.live import LiveTable, unseen
+from touchline.streaming.live import LiveTable
 
 
 class EventLoader(LiveTable):
@@ -31,4 +31,4 @@ class EventLoader(LiveTable):
         copies = self.quarantine.read(matching(incomplete, fields), version, cells).unionByName(incomplete)
         self.quarantine.write(copies.groupBy(*fields).agg(F.sum("copies").alias("copies")), version)
         complete = arrivals.where(is_complete(batch)).drop("copies")
-        self.result.write(unseen(complete, self.result, version, cells), version)
+        self.result.write(self.result.lacking(complete, version, cells), version)

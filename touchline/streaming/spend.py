@@ -8,7 +8,7 @@ from touchline.operators.incremental import matching
 from touchline.operators.logs import complete_rows
 from touchline.session import materialize
 from touchline.sinks.grid import Grid
-from touchline.streaming.live import LiveTable, unseen
+from touchline.streaming.live import LiveTable
 
 _KEY = ("advertiser_id", "campaign_id", "hour_start")
 
@@ -35,7 +35,7 @@ class HourlySpend(LiveTable):
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
         arrivals = materialize(batch.distinct(), scratch)
-        new = materialize(unseen(arrivals, self.counted, version, self.grid.near(arrivals)), scratch)
+        new = materialize(self.counted.lacking(arrivals, version, self.grid.near(arrivals)), scratch)
         self.counted.write(new, version)
         added = materialize(
             new.groupBy("advertiser_id", "creative_id", (period_no("timestamp", HOUR) * HOUR).alias("hour_start"))
