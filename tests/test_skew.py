@@ -138,6 +138,12 @@ def test_hot_keys_too_many_to_list_are_still_split(spark, monkeypatch):
     assert hot.join(rows, rows.distinct(), "semi").count() == 60
 
 
+def test_jobs_over_the_same_tables_share_one_profile(spark, tiny_tables, small_tables):
+    folders = tiny_tables, small_tables, tiny_tables
+    first, other, again = (find_hot_keys(PAIR, *read_logs(spark, folder)) for folder in folders)
+    assert again is first and other is not first
+
+
 def test_the_hot_route_filters_in_the_scan_and_reads_each_log_a_fixed_number_of_times(spark, small_tables, capsys):
     with overridden(spark, {HOT_KEY_ROWS_SETTING: 2000, "spark.sql.maxMetadataStringLength": 1000}):
         attributions = attribute(*read_logs(spark, small_tables))

@@ -4,6 +4,7 @@ Ad logs always have some: an opt-out id, a crawler, a stuck device. Which keys c
 only how the work is split. Every operator returns the same rows for any choice.
 """
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.times import HOUR
 from touchline.session import materialize
 
 # Below this range of rows a key is never hot, and above it always. The setting names one fixed size instead.
@@ -82,18 +84,37 @@ class HotKeys:
         return self.per_route(joined, rows, per_key)
 
 
+_REMEMBERED_PROFILES = 256
+_profiles: dict[tuple, HotKeys] = {}
+
+
 def find_hot_keys(keys: Sequence[str], *logs: DataFrame, row_cost: int = 1) -> HotKeys:
     """Estimate which values of ``keys`` would alone fill an average shuffle partition of one of the ``logs``.
 
     This runs one sampling job that reads only the key columns, so give it stored tables rather than
-    the results of costly steps. Operators that do much work per row lower the bar with ``row_cost``.
+    the results of costly steps. Its outcome serves all jobs over the same tables until the hour is over.
+    Operators that do much work per row lower the bar with ``row_cost``.
     """
     spark = logs[0].sparkSession
     fixed_rows = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
-    fewest, most = (int(fixed_rows), int(fixed_rows)) if fixed_rows else HOT_KEY_ROWS_RANGE
-    fraction = min(1.0, _SAMPLED_ROWS * row_cost / fewest)
+    limits = (int(fixed_rows), int(fixed_rows)) if fixed_rows else HOT_KEY_ROWS_RANGE
     rows = reduce(DataFrame.union, (log.select(F.lit(number).alias("_log"), *keys) for number, log in enumerate(logs)))
-    types = dict(rows.dtypes[1:])
+    subject = rows.semanticHash(), *rows.dtypes, limits, row_cost, shuffle_partitions(spark), time.time() // HOUR
+    hot = _profiles.get(subject)
+    if hot is None:
+        hot = _profile(rows, len(logs), *limits, row_cost)
+        if len(_profiles) >= _REMEMBERED_PROFILES:
+            _profiles.clear()
+        # A stored table of keys may lie in a working folder that is about to go.
+        if hot.table is None:
+            _profiles[subject] = hot
+    return hot
+
+
+def _profile(rows: DataFrame, logs: int, fewest: int, most: int, row_cost: int) -> HotKeys:
+    """The hot keys of a table with the number of each row's ``_log`` and then its key columns."""
+    spark, keys, types = rows.sparkSession, rows.columns[1:], dict(rows.dtypes[1:])
+    fraction = min(1.0, _SAMPLED_ROWS * row_cost / fewest)
 
     def key_hash(prefix: str = "") -> str:
         # The casts give a key the same hash in tables that store it with different widths.
@@ -109,7 +130,7 @@ def find_hot_keys(keys: Sequence[str], *logs: DataFrame, row_cost: int = 1) -> H
     )
     literals = ", ".join(_as_literal(f"key.`{name}`", data_type) for name, data_type in types.items())
     sizes = sizes.selectExpr("_log", "size", f"IF(key IS NULL, NULL, {key_hash('key.')}) AS hash", f"array({literals})")
-    largest = sizes.orderBy(F.isnotnull("hash"), F.desc("size"), "hash").take(LISTED_HOT_KEYS + len(logs) + 1)
+    largest = sizes.orderBy(F.isnotnull("hash"), F.desc("size"), "hash").take(LISTED_HOT_KEYS + logs + 1)
     bars = {log: min(size / shuffle_partitions(spark), most) for log, size, key, _ in largest if key is None}
 
     if len(largest) - len(bars) > LISTED_HOT_KEYS:
