@@ -85,6 +85,7 @@ def embedding_clusters(
         per_digest = nodes.join(linked.select("node", "links", "leader"), "node", "left").selectExpr(
             "digest", "copies - 1 + coalesce(links, 0) AS links", "coalesce(leader, smallest) AS leader"
         )
+        per_digest = materialize(per_digest.where("links > 0"), folder)
         component = F.coalesce("leader", "id")
         result = join_per_key(rows.select("id", "digest"), per_digest, ["digest"], "left").select(
             F.col("id").alias(id_column),
