@@ -40,6 +40,15 @@ def test_a_version_is_written_once_and_earlier_ones_stay_readable(table, frame):
         table.write(frame(("a", value)), version)
     assert rows_of(table.read()) == [("a", 2)]
     assert rows_of(table.read(before=1)) == [("a", 1)]
+    with pytest.raises(ValueError, match="lacks the versions"):
+        table.write(frame(("a", 4)), 3)
+
+
+def test_the_next_version_is_found_among_any_number_of_markers(table, tmp_path):
+    (tmp_path / "commits").mkdir()
+    for version in range(20):
+        assert table.next_version() == version
+        (tmp_path / f"commits/{version:010d}").touch()
 
 
 def test_a_write_that_stops_is_invisible(table, frame):

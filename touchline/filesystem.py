@@ -34,11 +34,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that is never seen without all its ``text``; fails if it exists."""
-    folder, _, name = path.rpartition("/")
-    file_system, unfinished = _locate(spark, f"{folder}/_{name}")
-    with closing(file_system.create(unfinished, False)) as stream:
+    unfinished = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, unfinished)
+    with closing(file_system.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
-    rename(spark, f"{folder}/_{name}", path)
+    rename(spark, unfinished, path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

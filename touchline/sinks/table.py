@@ -3,7 +3,7 @@
 Each change is written by Spark to a folder of its own and counts once its marker file exists::
 
     <table>/rows/commit=0000000007-<id>/<partition>/...
-    <table>/commits/0000000007-<id>
+    <table>/commits/0000000007
 
 The marker names, for each partition, the commits that make it up from then on. A job that stops halfway
 leaves a folder that nothing refers to. No data is renamed, overwritten or deleted.
@@ -11,6 +11,7 @@ leaves a folder that nothing refers to. No data is renamed, overwritten or delet
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -37,10 +38,6 @@ _LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 512}
 _Layout = dict[str, list[str]]
 
 
-def _version_of(commit: str) -> int:
-    return int(commit.partition("-")[0])
-
-
 def _value_of(partition: str) -> str:
     return partition.partition("=")[2]
 
@@ -51,8 +48,8 @@ class StoredTable:
 
     ``partition_by`` is a :class:`Grid`, or a date or integer column that is never null. The key must determine it.
 
-    Writes take an optional ``version``. Writing a version that exists does nothing, so a replayed
-    micro-batch that passes its batch id is applied exactly once.
+    Writes take an optional ``version``. Versions count up from 0 without gaps, and writing one that
+    exists does nothing, so a replayed micro-batch that passes its batch id is applied exactly once.
     """
 
     spark: SparkSession
@@ -62,16 +59,22 @@ class StoredTable:
     partition_by: Grid | str | None = None
 
     def next_version(self) -> int:
-        """The version after the latest one written; 0 for a new table."""
-        commits = self._commits()
-        return _version_of(commits[-1]) + 1 if commits else 0
+        """The version after the latest one written; 0 for a new table. It is searched for, as markers pile up."""
+
+        def is_missing(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._marker(version))
+
+        limit = 1
+        while not is_missing(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit - 1), True, lo=limit // 2, key=is_missing)
 
     def read(self, scope: Scope | None = None, before: int | None = None, cells: Cells | None = None) -> DataFrame:
         """The current rows, or those before a version. With ``cells`` only that part of the grid is opened.
 
         ``scope`` selects rows by key columns. It runs first, so only those keys are resolved.
         """
-        layout = self._layout(before)
+        layout, _ = self._contents(before)
         if cells:
             layout = {name: commits for name, commits in layout.items() if cells(int(_value_of(name)))}
         has_replaced_rows = bool(self.key) and any(len(commits) > 1 for commits in layout.values())
@@ -93,8 +96,7 @@ class StoredTable:
 
     def read_attachment(self, name: str, schema: str) -> DataFrame:
         """All rows that were ever committed alongside a change under ``name``."""
-        written = set(filesystem.list_names(self.spark, f"{self.path}/{name}"))
-        folders = [self._folder(name, commit) for commit in self._commits() if f"commit={commit}" in written]
+        folders = [self._folder(name, commit) for commit in self._contents()[1].get(name, [])]
         return self._load(name, schema, folders).drop("commit")
 
     def write(self, rows: DataFrame, version: int | None = None, **attachments: DataFrame) -> None:
@@ -103,7 +105,7 @@ class StoredTable:
         ``attachments`` are further tables that become visible in the same instant.
         """
         rows = self._conformed(rows, f"action = '{DELETE}'" if "action" in rows.columns else "false")
-        layout = self._layout()
+        layout, _ = self._contents()
         crowded = {name: layout.pop(name) for name in list(layout) if len(layout[name]) >= COMMITS_PER_PARTITION}
         if crowded:
             rows = rows.unionByName(self._load_rows(crowded), allowMissingColumns=True)
@@ -119,11 +121,13 @@ class StoredTable:
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now."""
-        return self._folders(self._layout())
+        return self._folders(self._contents()[0])
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that a later commit has superseded, for the owner's retention policy to clear."""
-        written = (self._folders(dict.fromkeys(self._partitions_in(commit), [commit])) for commit in self._commits())
+        """Folders that were superseded or never committed, for the owner's retention policy to clear."""
+        names, unfinished = filesystem.list_names(self.spark, f"{self.path}/rows"), f"{self.next_version():010d}"
+        commits = [commit for commit in map(_value_of, names) if commit < unfinished]
+        written = (self._folders(dict.fromkeys(self._partitions_in(commit), [commit])) for commit in commits)
         return sorted({folder for folders in written for folder in folders} - set(self.live_folders()))
 
     @cached_property
@@ -149,15 +153,18 @@ class StoredTable:
             return [""]
         return [name for name in filesystem.list_names(self.spark, self._folder("rows", commit)) if "=" in name]
 
-    def _commits(self) -> list[str]:
-        return [name for name in filesystem.list_names(self.spark, f"{self.path}/commits") if name[0].isdigit()]
+    def _marker(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}"
 
-    def _layout(self, before: int | None = None) -> _Layout:
-        commits = [commit for commit in self._commits() if before is None or _version_of(commit) < before]
-        layout = json.loads(filesystem.read_marker(self.spark, f"{self.path}/commits/{commits[-1]}")) if commits else {}
+    def _contents(self, before: int | None = None) -> tuple[_Layout, dict[str, list[str]]]:
+        """The layout of the rows and the commits of each attachment, now or before a version."""
+        version = self.next_version() if before is None else min(before, self.next_version())
+        if version == 0:
+            return {}, {}
+        layout, attached = json.loads(filesystem.read_marker(self.spark, self._marker(version - 1)))
         if any(name.partition("=")[0] != self._column for name in layout):
             raise ValueError(f"{self.path} was not written with the partitions {self._column or 'none'}")
-        return layout
+        return layout, attached
 
     def _load(self, name: str, schema: str, folders: list[str]) -> DataFrame:
         fields = f"{schema}, commit string"
@@ -193,12 +200,16 @@ class StoredTable:
             version = next_version
         elif version < next_version:
             return
+        elif version > next_version:
+            raise ValueError(f"{self.path} lacks the versions from {next_version} to {version - 1}")
         commit = f"{version:010d}-{uuid.uuid4().hex}"
         # Unlike repartition, rebalancing lets Spark spread a large partition value over many tasks.
         writer = rows.hint("rebalance", self._column).write.partitionBy(self._column) if self._column else rows.write
         with overridden(rows.sparkSession, _MANY_FOLDERS if self._column else {}):
             writer.parquet(self._folder("rows", commit))
+        _, attached = self._contents()
         for name, attachment in attachments.items():
             attachment.write.parquet(self._folder(name, commit))
+            attached.setdefault(name, []).append(commit)
         layout = kept | {name: [*kept.get(name, []), commit] for name in self._partitions_in(commit)}
-        filesystem.create_marker(self.spark, f"{self.path}/commits/{commit}", json.dumps(layout))
+        filesystem.create_marker(self.spark, self._marker(version), json.dumps([layout, attached]))
