@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of, sql_rows
 from touchline.analytics import queries, sketches
 from touchline.operators.sql import COMPLETE, EVENTS_AND_USERS, EVENTS_PER_USER, STEPS, utc_day
+from touchline.session import overridden
 
 
 @pytest.fixture(params=["hostile_tables", "small_tables"])
@@ -72,10 +73,12 @@ def test_heavy_users_are_found_and_counted_exactly(spark, tables):
     assert rows_of(queries.approx_heavy_users(spark, tables)) == sql_rows(exact, tables)
 
 
-def test_a_barely_heavy_user_survives_among_many_light_ones(spark):
+def test_a_barely_heavy_user_survives_among_many_light_ones(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_SUMMARIES_PER_MERGE", 4)
     user = F.when(F.col("id") % 100 == 0, "heavy").otherwise(F.col("id").cast("string"))
-    shown = spark.range(50_000).select(user.alias("user_id"))
-    assert rows_of(sketches.heavy_users(shown, share=0.01)) == [("heavy", 500, 50_000)]
+    shown = spark.range(50_000, numPartitions=10).select(user.alias("user_id"))
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert rows_of(sketches.heavy_users(shown, share=0.01)) == [("heavy", 500, 50_000)]
 
 
 def test_the_preview_holds_whole_users_and_about_a_tenth_of_them(spark, small_tables):

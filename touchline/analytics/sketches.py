@@ -119,6 +119,8 @@ def heavy_users(impressions: DataFrame, share: float = 0.001) -> DataFrame:
         users.withColumn("merge", _first_merge())
         .groupBy("merge")
         .agg(F.expr(f"approx_top_k_accumulate(user_id, {4 * leaders}) AS summary"))
+        # Without a group, Spark fails on the summary of an empty partition.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(summary, {4 * leaders}) AS summary"))
         .selectExpr(f"explode(approx_top_k_estimate(summary, {leaders}).item) AS candidate")
     )
