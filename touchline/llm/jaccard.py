@@ -116,9 +116,11 @@ def _clustered(documents: DataFrame, similarity: Similarity, id_column: str, tex
         links = materialize(_verify_blocks(postings, sets, members, similarity, folder), folder)
         led = with_leaders(members.join(nodes, "node"), links, folder).select("digest", "leader")
 
-        copies = rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("smallest"))
-        result = join_per_key(rows.drop("tokens"), copies.join(led, "digest", "left"), ["digest"], "left")
-        return materialize(result.select("row", "size", F.coalesce("leader", "smallest", "row").alias("leader")))
+        copies = rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("smallest"), F.count("*").alias("n"))
+        leaders = copies.join(led, "digest", "left").where("n > 1 OR leader IS NOT NULL")
+        leaders = materialize(leaders.select("digest", F.coalesce("leader", "smallest").alias("leader")), folder)
+        result = join_per_key(rows.drop("tokens"), leaders, ["digest"], "left")
+        return materialize(result.select("row", "size", F.coalesce("leader", "row").alias("leader")))
 
 
 def _shingled(texts: DataFrame, similarity: Similarity, share: float) -> DataFrame:
