@@ -22,15 +22,16 @@ def shingles(text: str | None) -> set[tuple]:
 
 def clusters_by_all_pairs(rows: list[tuple]) -> list[tuple]:
     sets = [shingles(text) for _, text in rows]
-    components = [{number} for number in range(len(rows))]
+    components, links = [{number} for number in range(len(rows))], Counter()
     for (a, first), (b, second) in itertools.combinations(enumerate(sets), 2):
         shared = len(first & second)
         if shared and 5 * shared >= 4 * (len(first) + len(second) - shared):
+            links.update([a, b])
             merged = components[a] | components[b]
             for member in merged:
                 components[member] = merged
     names = [min({rows[member][0] for member in component} - {None}, default=None) for component in components]
-    return in_order((row[0], len(own), name) for row, own, name in zip(rows, sets, names))
+    return in_order((row[0], len(sets[number]), names[number], links[number]) for number, row in enumerate(rows))
 
 
 def hostile_corpus() -> list[tuple]:
@@ -55,13 +56,14 @@ def hostile_corpus() -> list[tuple]:
     return [*rows, rows[0], (None, rows[1][1]), (None, "without a name"), (rows[2][0], "under a used name")]
 
 
-def test_clusters_equal_those_of_comparing_all_pairs_when_all_is_split_finely(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_clusters_equal_those_of_comparing_all_pairs_when_all_is_split_finely(spark, monkeypatch, count_links):
     monkeypatch.setattr(jaccard, "BLOCK_TOKENS", 2000)
     monkeypatch.setattr(jaccard, "BLOCKS_PER_SHARE", 3)
     rows = hostile_corpus()
     with overridden(spark, {HOT_KEY_ROWS_SETTING: 60, BROADCAST_ROWS_SETTING: 50}):
-        clusters = jaccard_clusters(documents(spark, rows), Similarity(class_limits=(4, 45)))
-    assert rows_of(clusters) == clusters_by_all_pairs(rows)
+        clusters = jaccard_clusters(documents(spark, rows), Similarity(class_limits=(4, 45)), count_links=count_links)
+    assert rows_of(clusters) == [row if count_links else row[:3] for row in clusters_by_all_pairs(rows)]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])

@@ -58,7 +58,11 @@ class Similarity(NamedTuple):
 
 
 def jaccard_clusters(
-    documents: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """Each row's id, ``n_shingles``, and ``component_id``: the smallest id that a chain of links leads to.
 
@@ -68,10 +72,16 @@ def jaccard_clusters(
 
     Every row is a document, even if its id is repeated or null. A null id never names a component that has
     another. Other columns are ignored, and an empty table gives an empty result.
+
+    ``count_links`` adds ``n_links``, the other rows linked to a row directly. Pivots then save no comparison,
+    so the arithmetic grows with the square of the distinct texts in a group of near copies.
     """
-    rows = _clustered(documents, similarity, id_column, text_column)
+    rows = _clustered(documents, similarity, id_column, text_column, count_links)
     return rows.select(
-        F.col("row.id").alias(id_column), F.col("size").alias("n_shingles"), F.col("leader.id").alias("component_id")
+        F.col("row.id").alias(id_column),
+        F.col("size").alias("n_shingles"),
+        F.col("leader.id").alias("component_id"),
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -95,8 +105,10 @@ def _row_key(id_column: str, text_column: str) -> Column:
     return F.struct(identifier.isNull().alias("no_id"), identifier.alias("id"), F.xxhash64(text_column).alias("text"))
 
 
-def _clustered(documents: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
-    """Each document's ``row`` key, the ``size`` of its set, and the key of its component's ``leader``."""
+def _clustered(
+    documents: DataFrame, similarity: Similarity, id_column: str, text_column: str, count_links: bool = False
+) -> DataFrame:
+    """Each document's ``row`` key, its set's ``size``, its component's ``leader`` and the ``n_links`` that were met."""
     similarity = similarity._replace(threshold=Fraction(similarity.threshold).limit_denominator(10**6))
     if not 0 < similarity.threshold <= 1 or similarity.shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs at least one word")
@@ -105,22 +117,31 @@ def _clustered(documents: DataFrame, similarity: Similarity, id_column: str, tex
 
     with overridden(spark, _SETTINGS), scratch_folder(spark, "jaccard") as folder:
         # Half again as many tokens as a partner may lack are enough to prove most lone documents lone.
-        sampled = _shingled(texts, similarity, 1.5 * (1 - similarity.threshold))
-        rows = materialize(sampled.withColumn("node", F.monotonically_increasing_id()), folder)
+        listed = _shingled(texts, similarity, 1.5 * (1 - similarity.threshold))
+        rows = materialize(listed.withColumn("node", F.monotonically_increasing_id()), folder)
         nodes = materialize(_nodes_with_possible_partners(rows, similarity), folder)
         sets = materialize(_whole_sets(texts, nodes, similarity), folder)
         sets = materialize(_in_frequency_order(sets, similarity), folder)
         postings = materialize(_useful(materialize(_postings(sets, similarity), folder)), folder)
 
-        members = _follow_pivots(_verify_pivots(postings, sets, similarity, folder), folder)
-        links = materialize(_verify_blocks(postings, sets, members, similarity, folder), folder)
-        led = with_leaders(members.join(nodes, "node"), links, folder).select("digest", "leader")
+        members = materialize(_choose_pivots(postings).join(nodes.select("node", "copies"), "node"), folder)
+        if not count_links:
+            members = _follow_pivots(_verify_pivots(members, sets, similarity), folder)
+        found = materialize(_verify_blocks(postings, sets, members, similarity, folder), folder)
+        named = members.select("node", "component").join(nodes, "node")
+        led = with_leaders(named, found.where("a != b"), folder).select("node", "digest", "leader")
+        links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+        led = led.join(links, "node", "left") if count_links else led.withColumn("links", F.lit(0))
+        return materialize(_per_document(rows, led, folder))
+
 
-        copies = rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("smallest"), F.count("*").alias("n"))
-        leaders = copies.join(led, "digest", "left").where("n > 1 OR leader IS NOT NULL")
-        leaders = materialize(leaders.select("digest", F.coalesce("leader", "smallest").alias("leader")), folder)
-        result = join_per_key(rows.drop("tokens"), leaders, ["digest"], "left")
-        return materialize(result.select("row", "size", F.coalesce("leader", "row").alias("leader")))
+def _per_document(rows: DataFrame, led: DataFrame, folder: str) -> DataFrame:
+    """Hand the ``leader`` and ``links`` of each node on to all its copies. Any other document leads itself."""
+    copies = rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("smallest"), F.count("*").alias("copies"))
+    grouped = copies.join(led, "digest", "left").where("copies > 1 OR leader IS NOT NULL")
+    grouped = grouped.selectExpr("digest", "coalesce(leader, smallest) AS leader", "copies - 1 + ifnull(links, 0) AS n")
+    result = join_per_key(rows.drop("tokens"), materialize(grouped, folder), ["digest"], "left")
+    return result.selectExpr("row", "size", "coalesce(leader, row) AS leader", "ifnull(n, 0) AS n_links")
 
 
 def _shingled(texts: DataFrame, similarity: Similarity, share: float) -> DataFrame:
@@ -151,7 +172,8 @@ def _nodes_with_possible_partners(rows: DataFrame, similarity: Similarity) -> Da
         .groupBy("node")
         .agg(F.count("*").alias("own"))
     )
-    nodes = copies.agg(F.min("node").alias("node"), F.min("row").alias("smallest"), F.min("size").alias("size"))
+    nodes = copies.agg(F.min("node"), F.min("row"), F.min("size"), F.count("*"))
+    nodes = nodes.toDF("digest", "node", "smallest", "size", "copies")
     shared = F.col("size") - F.coalesce("own", F.lit(0))
     return nodes.join(own_tokens, "node", "left").where(_could_be_similar(shared, similarity)).drop("own", "size")
 
@@ -200,23 +222,23 @@ def _useful(postings: DataFrame) -> DataFrame:
     return reaching.select("signature", "node", "size", "reach", "pivot")
 
 
-def _verify_pivots(postings: DataFrame, sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """Each indexed node and the ``pivot`` with which it shares most signatures, if it has any.
-
-    Its ``component`` is that pivot if the two are similar, and else the node itself.
-    """
+def _choose_pivots(postings: DataFrame) -> DataFrame:
+    """Each indexed node as its own ``component``, and the ``pivot`` with which it shares most signatures, if any."""
     is_candidate = F.expr("pivot.node != node AND pivot.size <= reach AND size <= pivot.reach")
     votes = postings.groupBy("node", "size", F.when(is_candidate, F.col("pivot.node")).alias("pivot")).count()
     best = F.max_by("pivot", F.struct(F.col("pivot").isNotNull(), "count", "pivot"))
-    chosen = materialize(votes.groupBy("node", "size").agg(best.alias("pivot")), folder)
+    return votes.groupBy("node", "size").agg(best.alias("pivot")).withColumn("component", F.col("node"))
+
 
+def _verify_pivots(chosen: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make the pivot the ``component`` of each node that is similar to it."""
     pairs = chosen.where("pivot IS NOT NULL").join(sets.select("node", "tokens"), "node")
     pivots = sets.selectExpr("node AS pivot", "size AS pivot_size", "tokens AS pivot_tokens")
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("long")
     is_linked = _is_similar(overlap, F.col("size"), F.col("pivot_size"), similarity.threshold)
-    component = F.when(is_linked, F.col("pivot")).otherwise(F.col("node")).alias("component")
-    verified = join_per_key(pairs, pivots, ["pivot"], sampled=chosen).select(*chosen.columns, component)
-    return verified.unionByName(chosen.where("pivot IS NULL").withColumn("component", F.col("node")))
+    component = F.when(is_linked, F.col("pivot")).otherwise(F.col("node"))
+    verified = join_per_key(pairs, pivots, ["pivot"], sampled=chosen).withColumn("component", component)
+    return verified.select(*chosen.columns).unionByName(chosen.where("pivot IS NULL"))
 
 
 def _follow_pivots(members: DataFrame, folder: str) -> DataFrame:
@@ -237,7 +259,7 @@ def _follow_pivots(members: DataFrame, folder: str) -> DataFrame:
 def _verify_blocks(
     postings: DataFrame, sets: DataFrame, members: DataFrame, similarity: Similarity, folder: str
 ) -> DataFrame:
-    """Links from ``a`` to ``b`` that connect all components of ``members`` which hold similar sets."""
+    """Edges from ``a`` to ``b`` that connect all components with similar sets, and the ``links`` met for ``a``."""
     homes = materialize(_assign_blocks(members), folder)
     listed = postings.join(homes, "node").groupBy("signature", "block", "settled_in")
     listed = listed.agg(
@@ -250,7 +272,8 @@ def _verify_blocks(
 
     both_ways = pairs.selectExpr("stack(2, left, right, right, left) AS (block, partner)")
     needed = homes.join(both_ways.select("block").distinct(), "block")
-    blocks = sets.join(needed, "node").groupBy("block").agg(F.collect_list(F.struct("component", "size", "tokens")))
+    member = F.struct("component", "copies", "size", "tokens")
+    blocks = sets.join(needed, "node").groupBy("block").agg(F.collect_list(member))
 
     # A block is copied in two steps, so that no task has to make all copies of one that has many partners.
     orders = both_ways.groupBy("block", F.pmod("partner", _COPIERS).alias("copier")).agg(F.collect_set("partner"))
@@ -258,7 +281,8 @@ def _verify_blocks(
     copies = orders.withColumn("partner", F.explode("partners"))
     copies = copies.select(F.sort_array(F.array("block", "partner")).alias("pair"), "sets")
     tiles = spread(copies, "pair").sortWithinPartitions("pair")
-    return tiles.mapInArrow(partial(_link_tiles, similarity.threshold), "a long, b long").distinct()
+    found = tiles.mapInArrow(partial(_link_tiles, similarity.threshold), "a long, b long, links long")
+    return found.groupBy("a", "b").agg(F.sum("links").alias("links"))
 
 
 def _assign_blocks(members: DataFrame) -> DataFrame:
@@ -271,13 +295,14 @@ def _assign_blocks(members: DataFrame) -> DataFrame:
     families = members.select(
         "node",
         "component",
+        "copies",
         F.greatest("size", F.lit(_LEAST_TOKENS)).alias("load"),
         F.when(~is_stray, F.col("component")).alias("settled_in"),
         F.when(is_stray, -1 - F.col("pivot")).otherwise(F.col("component")).alias("family"),
     )
     parts = families.groupBy("family").agg(F.ceil(F.sum("load") / BLOCK_TOKENS).alias("parts"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return join_per_key(families, parts, ["family"]).select("node", "component", "settled_in", block.alias("block"))
+    return join_per_key(families, parts, ["family"]).withColumn("block", block).drop("family", "load", "parts")
 
 
 def _block_pairs(listed: DataFrame, folder: str) -> DataFrame:
@@ -313,11 +338,14 @@ def _link_tiles(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Itera
         left, right = sides[0], sides[-1]
         overlaps = _overlaps(left.field("tokens"), right.field("tokens"))
         sizes = left.field("size").to_numpy()[:, None], right.field("size").to_numpy()
-        a, b = np.nonzero(_is_similar(overlaps, *sizes, threshold))
+        is_link = _is_similar(overlaps, *sizes, threshold)
+        a, b = np.nonzero(np.triu(is_link, 1) if left is right else is_link)
         if len(a):
             names, codes = np.unique(np.append(left.field("component"), right.field("component")), return_inverse=True)
-            roots = names[lowest_connected(codes[a], codes[len(left) + b], len(names))]
-            yield pa.record_batch({"a": names, "b": roots}).filter(names != roots)
+            copies, b = np.append(left.field("copies"), right.field("copies")), b + len(left)
+            links = np.bincount(codes[np.append(a, b)], copies[np.append(b, a)], len(names)).astype(np.int64)
+            roots = names[lowest_connected(codes[a], codes[b], len(names))]
+            yield pa.record_batch({"a": names, "b": roots, "links": links}).filter(links > 0)
 
 
 def _overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
