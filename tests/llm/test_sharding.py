@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
+from tests.faults import lose_shuffle_output
 from tests.llm.corpus import ODD_TEXTS, documents
 from touchline.llm import queries, sharding
 from touchline.llm.sharding import histogram_sort, write_shards
@@ -30,6 +31,9 @@ def test_shards_meet_the_tolerance_and_only_a_hot_key_is_cut(spark, monkeypatch,
     with overridden(spark, {"spark.sql.shuffle.partitions": 20}):
         result = sharded(spark, rows, 7, tolerance=0.005)
     assert_sorted_without_gaps(result, rows)
+    before_loss = rows_of(result)
+    lose_shuffle_output(spark)
+    assert rows_of(result) == before_loss
 
     table = result.withColumn("task", F.spark_partition_id()).toPandas()
     sizes = table["text"].str.len().groupby(table["shard"]).sum()

@@ -86,7 +86,7 @@ def identify_languages(
     the model on a tie, and ``score`` is that share. ``spans`` lists the runs of words with the same
     likeliest language, as ranges of characters from 0 that leave out ``end``. A text that is null or has
     no letter, like any text if the model knows no language, is ``und`` with score 0 and no spans.
-    Every row is kept, repeated or not, and only its text is looked at.
+    Every row is kept, repeated or not, and only its text is looked at. An empty table stays empty.
     """
     return documents.withColumn(output, map_texts(partial(_identify, model), text_column, LANGUAGE_TYPE))
 

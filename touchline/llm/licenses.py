@@ -41,7 +41,8 @@ def scan_licenses(
     Case, punctuation, layout and British spelling are ignored. The best match comes first, and one that overlaps
     a better is left out. Ties go to more shared bigrams, the shorter and earlier passage, and the earlier template.
 
-    A text that is null, empty or without a match gets an empty array. Every row is kept, repeated or not.
+    A text that is null, empty or without a match gets an empty array. Every row is kept, repeated or not,
+    and only its text is looked at. An empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

@@ -76,7 +76,7 @@ def mix(
     Every row is kept and gains the struct column ``output``, which replaces any column of that name:
     ``size``, ``rate``, ``copies``, and ``<column>_size`` and ``<column>_target`` for its group in each balanced
     column. A size that is null or negative is 0, and such a document gets no copy. Rows that agree in id (null
-    included), size and groups are decided together, as if they were one larger document.
+    included), size and groups are decided together, as if they were one larger document. An empty table stays empty.
     """
     if budget < 0 or max_copies < 1 or any(weight < 0 for values in weights.values() for weight in values.values()):
         raise ValueError("weights and budget must not be negative, and max_copies must be at least 1")

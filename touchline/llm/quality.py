@@ -84,7 +84,7 @@ def score_quality(
     ``lines`` has the probability of being good for every line of the whole text, split at line feeds.
     ``score`` is their mean, weighted by the lines' characters other than white space. A text that is
     null, empty or only white space has nothing good in it and scores 0. Every row is kept, repeated or
-    not, and only its text is looked at.
+    not, and only its text is looked at, so equal texts tie. An empty table stays empty.
     """
     return documents.withColumn(output, map_texts(partial(_score, model), text_column, QUALITY_TYPE))
 

@@ -51,7 +51,7 @@ def histogram_sort(
 
     Every row is kept and gains ``shard``, from 0, and ``slot``, its place in the shard from 0. Columns of
     these names are replaced. Repeated rows get consecutive slots, a null or negative size counts as 0, and
-    with fewer rows than shards some shards stay empty.
+    with fewer rows than shards, or none, some shards stay empty.
 
     Each cut is within ``tolerance`` times a shard's bytes of its ideal place, or within half the largest row
     if that is more. Rows with equal keys stay together unless only a cut between their ids achieves this;

@@ -114,7 +114,8 @@ def score_toxicity(
     """Add the struct column ``output``, replacing any column of that name. Nothing is shuffled.
 
     It has one probability per category, from all words of the text. A text that is null or has no word
-    gets 0 in every category. Every row is kept, repeated or not, and only its text is looked at.
+    gets 0 in every category. Every row is kept, repeated or not, and only its text is looked at, so equal
+    texts tie. An empty table stays empty.
     """
     fields = ", ".join(f"`{name}`: double" for name in model.links)
     return documents.withColumn(output, map_texts(partial(_score, model), text_column, f"struct<{fields}>"))
