@@ -1,7 +1,8 @@
 """From a raw corpus to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes the documents that the one before it kept. The two classifiers learn from the ``documents``
-and ``labels`` of the data folder. No stage fails on null or empty texts, repeated rows or an empty table.
+and ``labels`` of the data folder. Texts count whole, however long. All stages but the last hand on every column
+unchanged, whatever its name, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
