@@ -40,7 +40,7 @@ def test_shards_meet_the_tolerance_and_only_a_hot_key_is_cut(spark, monkeypatch,
     assert np.abs(sizes.cumsum() / sizes.mean() - np.arange(1, 8)).max() <= 0.005
     assert table.groupby("source")["shard"].nunique().loc[lambda shards: shards > 1].index.tolist() == ["hot"]
     assert table["task"].value_counts().max() < 0.08 * len(table)
-    result.explain()
+    result.select("*").explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and not any(node in plan for node in ("Python", "Arrow", "RDD"))
 
