@@ -49,16 +49,17 @@ def test_the_verdict_leans_on_the_categories_before_it(model):
     assert insult > 0.5 and slur > 0.5 and contempt == 0
 
 
-def test_a_link_learns_from_probabilities_that_never_saw_their_own_row(training_tables, monkeypatch):
-    fits, fit_link = [], toxicity._fit_link
+def test_a_link_learns_from_probabilities_that_never_saw_their_own_row(training_tables):
+    fits = []
 
-    def recorded(bags, earlier, is_positive, training, **settings):
-        link = fit_link(bags, earlier, is_positive, training, **settings)
+    def recorded(bags, earlier, is_positive, training):
+        link = toxicity._fit_link(bags, earlier, is_positive, training, penalty=0.1, tolerance=1e-3)
         fits.append((earlier, training, link.predict(bags.features, earlier)))
         return link
 
-    monkeypatch.setattr(toxicity, "_fit_link", recorded)
-    fit_toxicity_model(*training_tables, cues={"insult": ["idiot"]}, folds=3)
+    corpus, marks = training_tables
+    rows = corpus.join(marks, "doc_id").select("text", "toxic").dropna().toArrow()
+    toxicity._fit_chain(["toxic"], {"insult": ["idiot"]}, 3, recorded, rows["text"].combine_chunks(), rows)
     _, *by_fold, (fed, _, _) = fits
     assert (sum(~training for _, training, _ in by_fold) == 1).all()
     assert all((fed[~training, 0] == predicted[~training]).all() for _, training, predicted in by_fold)

@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import documents, labels
 from touchline.llm.crf import Chains
-from touchline.llm.training import SampleSize, labelled_sample, minimize
+from touchline.llm.training import SampleSize, fit_on_sample, minimize
 
 
 def test_forward_backward_agrees_with_listing_every_labelling():
@@ -42,9 +42,11 @@ def test_the_solver_finds_the_minimum_of_a_narrow_valley():
 def test_a_sample_keeps_its_bounds_and_the_rare_class_whatever_the_partitions(spark):
     texts = [(number, "w" * (5000 if number == 50 else 10)) for number in range(400)]
     marks = labels(spark, [(number, int(number % 50 == 0)) for number in range(400)] + [(None, 1), (3, None)], "toxic")
-    first, second = (
-        labelled_sample(documents(spark, texts, parts), marks, "toxic", SampleSize(40, 1000), "doc_id", "text")[1]
-        for parts in (1, 5)
-    )
+
+    def sampled_labels(partitions):
+        corpus = documents(spark, texts, partitions)
+        return fit_on_sample(lambda *sample: sample, corpus, marks, "toxic", SampleSize(40, 1000), "doc_id", "text")[1]
+
+    first, second = sampled_labels(1), sampled_labels(5)
     assert first == second and 30 < len(first) < 40
     assert sum(first["toxic"].to_pylist()) == 7

@@ -6,6 +6,7 @@ Documents are labelled as a whole, so the field is trained on fragments of them,
 random: that gives code-switched sequences in which every word's language is known.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from touchline.llm.batches import MARK, UPPER, Texts, Words, lists, map_texts, offsets_of, owners_of, ranges, records
 from touchline.llm.crf import Chains, fit_crf
-from touchline.llm.training import SampleSize, Sparse, labelled_sample
+from touchline.llm.training import SampleSize, Sparse, fit_on_sample
 
 UNDETERMINED = "und"
 
@@ -56,10 +57,16 @@ def fit_language_model(
     Without any labelled word the model knows no language.
     """
     labels = documents.select(id_column, label)
-    texts, labels = labelled_sample(documents, labels, label, sample, id_column, text_column)
+    fit = partial(_fit, label, training_words, lexicon_words, partial(fit_crf, penalty=penalty, tolerance=tolerance))
+    return LanguageModel(*fit_on_sample(fit, documents, labels, label, sample, id_column, text_column))
+
+
+def _fit(
+    label: str, training_words: int, lexicon_words: int, fit_field: Callable, texts: pa.Array, labels: pa.Table
+) -> tuple:
     words = _words(Texts(texts))
     if not len(words.codes):
-        return LanguageModel([], [], np.zeros((0, 0)), np.zeros((0, 0)))
+        return [], [], np.zeros((0, 0)), np.zeros((0, 0))
     names, name_of_text = np.unique(labels[label].cast(pa.string()).to_numpy(), return_inverse=True)
     present, truth = np.unique(name_of_text[owners_of(words.offsets)], return_inverse=True)
 
@@ -73,8 +80,7 @@ def fit_language_model(
     offsets = np.append(np.arange(0, len(spliced), _SEQUENCE_WORDS), len(spliced))
     evidence = np.where(truth[spliced, None] == np.arange(len(present)), 0.0, -np.inf)
     features = _features(words.vocabulary.take(used), lexicons)
-    weights, transitions = fit_crf(features, items, offsets, evidence, penalty, tolerance)
-    return LanguageModel(list(names[present]), lexicons, weights, transitions)
+    return list(names[present]), lexicons, *fit_field(features, items, offsets, evidence)
 
 
 def identify_languages(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchline.llm import batches
 from touchline.llm.batches import Texts, distinct_strings, lists, map_texts, offsets_of, owners_of, records
 from touchline.llm.crf import Chains, fit_crf
-from touchline.llm.training import SampleSize, labelled_sample
+from touchline.llm.training import SampleSize, fit_on_sample
 
 QUALITY_TYPE = "struct<score: double, lines: array<double>>"
 
@@ -62,7 +62,11 @@ def fit_quality_model(
     Null labels, and labels without a document, are ignored. Without any label all lines score 0.5.
     """
     labels = labels.select(id_column, F.col(label).cast("boolean"))
-    texts, labels = labelled_sample(documents, labels, label, sample, id_column, text_column)
+    fit = partial(_fit, label, penalty, tolerance)
+    return QualityModel(*fit_on_sample(fit, documents, labels, label, sample, id_column, text_column))
+
+
+def _fit(label: str, penalty: float, tolerance: float, texts: pa.Array, labels: pa.Table) -> tuple:
     lines = _Lines(*map(np.concatenate, zip(*map(_measure_lines, batches.slices(texts)))))
     is_good = np.repeat(labels[label].to_numpy(), lines.counts)
     evidence = np.zeros((len(is_good), 2))
@@ -73,7 +77,7 @@ def fit_quality_model(
 
     offsets = np.append(offsets_of(lines.counts)[:-1:_DOCUMENTS_PER_SEQUENCE], len(is_good))
     features = np.hstack(list(_with_neighbours(lines.shapes, offsets)))
-    return QualityModel(*fit_crf(features, np.arange(len(is_good)), offsets, evidence, penalty, tolerance))
+    return fit_crf(features, np.arange(len(is_good)), offsets, evidence, penalty, tolerance)
 
 
 def score_quality(

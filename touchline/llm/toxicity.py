@@ -4,7 +4,7 @@ A model that was trained on the true earlier labels, or on probabilities fitted
 trust them more than it can at scoring time. So every link learns from out-of-fold probabilities.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import DIGIT, Texts, Words, map_texts, owners_of, records, slices
-from touchline.llm.training import SampleSize, Sparse, labelled_sample, minimize
+from touchline.llm.training import SampleSize, Sparse, fit_on_sample, minimize
 
 # Words that tell which kind of abuse an English text holds, once it is known to be toxic.
 CATEGORY_CUES = {
@@ -81,7 +81,14 @@ def fit_toxicity_model(
     A category without positive examples always has probability 0.
     """
     labels = labels.select(id_column, *(F.col(name).cast("double") for name in categories))
-    texts, labels = labelled_sample(documents, labels, categories[-1], sample, id_column, text_column)
+    fit = partial(_fit_chain, categories, cues, folds, partial(_fit_link, penalty=penalty, tolerance=tolerance))
+    terms, links = fit_on_sample(fit, documents, labels, categories[-1], sample, id_column, text_column)
+    return ToxicityModel(terms, {name: Link(*link) for name, link in links.items()})
+
+
+def _fit_chain(
+    categories: Sequence[str], cues: Mapping, folds: int, fit_link: Callable, texts: pa.Array, labels: pa.Table
+) -> tuple:
     given = {name: labels[name].to_numpy() for name in categories}
     is_toxic = given[categories[-1]]
     derived = {name: is_toxic * _mentions(texts, words) for name, words in cues.items() if name not in given}
@@ -93,7 +100,7 @@ def fit_toxicity_model(
 
     links, earlier = {}, np.zeros((len(texts), 0))
     for name, truth in (derived | given).items():
-        fit = partial(_fit_link, bags, earlier, truth == 1, penalty=penalty, tolerance=tolerance)
+        fit = partial(fit_link, bags, earlier, truth == 1)
         known = ~np.isnan(truth)
         links[name] = fit(known)
         if name != categories[-1]:
@@ -104,8 +111,7 @@ def fit_toxicity_model(
             earlier = np.column_stack([earlier, out_of_fold])
 
     used = np.any([link.term_weights != 0 for link in links.values()], axis=0)
-    links = {name: link._replace(term_weights=link.term_weights[used]) for name, link in links.items()}
-    return ToxicityModel(terms.filter(used), links)
+    return terms.filter(used), {name: (weights[used], *rest) for name, (weights, *rest) in links.items()}
 
 
 def score_toxicity(

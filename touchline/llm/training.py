@@ -1,18 +1,18 @@
 """What the three classifiers share: a bounded sample of labelled texts and a solver for linear models."""
 
+import pickle
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.arrays import constant
 from touchline.llm.batches import readable
 from touchline.llm.columns import uniform
-from touchline.session import materialize, scratch_folder
 
 MAX_CLASSES = 1000
 
@@ -27,12 +27,19 @@ class SampleSize(NamedTuple):
     text_bytes: int = 16 << 20
 
 
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, size: SampleSize, id_column: str, text_column: str
-) -> tuple[pa.Array, pa.Table]:
-    """Whole texts and their rows of ``labels``, in an order that looks random but is the same in every run.
+def fit_on_sample(
+    fit: Callable[[pa.Array, pa.Table], tuple],
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str,
+    size: SampleSize,
+    id_column: str,
+    text_column: str,
+) -> tuple:
+    """Call ``fit`` with a bounded sample of whole texts and their rows of ``labels``, and return its plain values.
 
-    All labelled documents are taken if ``size`` allows it. Otherwise the values of ``label`` get equal
+    It runs in a task, so only the model is collected. The sample and its order look random but are the same in
+    every run. All labelled documents are taken if ``size`` allows it. Otherwise the values of ``label`` get equal
     room, so that a rare class is not crowded out. Rows with a null id or label are left out.
     """
     labels = labels.dropna(subset=[id_column, label])
@@ -46,18 +53,32 @@ def labelled_sample(
     drawn = drawn.where(F.col("turn") < size.rows).distinct().orderBy("turn", "labels").limit(size.rows)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sample = texts.join(F.broadcast(drawn), "id").select("turn", "labels", readable("text").alias("text"))
+    sample = sample.distinct().repartition(1).sortWithinPartitions("turn", F.xxhash64("labels", "text"))
 
-    with scratch_folder(documents.sparkSession, "sample") as folder:
-        sample = materialize(sample.distinct().withColumn("key", F.xxhash64("labels", "text")), folder)
-        room, chosen = size.text_bytes, []
-        for key, length in sample.orderBy("turn", "key").select("key", F.octet_length("text")).take(size.rows):
-            if length <= room:
-                room -= length
-                chosen.append(key)
-        table = sample.where(F.array_contains(constant(chosen, "long"), F.col("key"))).toArrow()
-    table = table.sort_by([("turn", "ascending"), ("key", "ascending")])
-    table = table.take(np.random.default_rng(0).permutation(len(table)))
-    return table["text"].combine_chunks(), pa.Table.from_struct_array(table["labels"].combine_chunks())
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if taken := list(_within(size, batches)):
+            yield pa.record_batch({"model": [pickle.dumps(fit(*_shuffled(pa.Table.from_batches(taken))))]})
+
+    models = sample.mapInArrow(fitted, "model binary").collect()
+    return pickle.loads(models[0].model) if models else fit(*_shuffled(sample.limit(0).toArrow()))
+
+
+def _within(size: SampleSize, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in their turn, passing over each that no longer fits."""
+    rows, room = size
+    for batch in batches:
+        taken = []
+        for row, length in enumerate(pc.binary_length(batch["text"]).to_pylist()):
+            if rows and length <= room:
+                rows, room = rows - 1, room - length
+                taken.append(row)
+        yield batch.take(np.array(taken, int))
+
+
+def _shuffled(sample: pa.Table) -> tuple[pa.Array, pa.Table]:
+    """The texts and labels in an order in which the rare classes no longer come first."""
+    sample = sample.take(np.random.default_rng(0).permutation(len(sample)))
+    return sample["text"].combine_chunks(), pa.Table.from_struct_array(sample["labels"].combine_chunks())
 
 
 class Sparse(NamedTuple):
