@@ -24,5 +24,13 @@ def test_every_text_gets_its_own_value_whatever_the_slices(spark, monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 8)
     raw = [b"a much longer text", None, b"short", b"\xff", b"", b"middling"]
     rows = spark.createDataFrame([(text,) for text in raw], "raw binary").coalesce(1)
-    seen = rows.select(map_texts(lambda texts: texts, F.col("raw").cast("string"), "string")).collect()
+    seen = map_texts(rows.select(F.col("raw").cast("string")), "raw", lambda texts: texts, "raw", "string").collect()
     assert [text for (text,) in seen] == [(text or b"").decode(errors="replace") for text in raw]
+
+
+def test_a_batch_limit_that_the_session_has_is_left_alone(spark):
+    setting, unset, chosen = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "100m")
+    for session in (unset, chosen):
+        batches.use_small_batches(session)
+    assert (unset.conf.get(setting), chosen.conf.get(setting)) == (str(batches.BATCH_BYTES), "100m")

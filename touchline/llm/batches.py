@@ -12,11 +12,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some twenty times the bytes of the text that is handled at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+# Both the JVM and Python hold several batches at a time, outside the memory that Spark accounts for.
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Kinds of characters. Letters of scripts without case count as lower case.
 LOWER, UPPER, MARK, DIGIT, PUNCTUATION, SYMBOL, SPACE = KINDS = range(7)
@@ -24,18 +28,33 @@ LOWER, UPPER, MARK, DIGIT, PUNCTUATION, SYMBOL, SPACE = KINDS = range(7)
 _PROSE_PUNCTUATION = ".,;:?'\"()-’‘“”«»„–—…¿。、，"
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
-    """Apply ``function``, which gives one value per text, to slices of a text column.
+def map_texts(
+    rows: DataFrame, text: str, function: Callable[[pa.Array], pa.Array], output: str, output_type: str
+) -> DataFrame:
+    """Set the column ``output`` by applying ``function``, which gives one value per text, to slices of ``text``.
 
     It sees null as the empty text and bytes that are not UTF-8 as replacement characters. A slice holds texts of
     similar length, so work that advances through all of them in step is not held up by one long text in each.
     """
 
     def apply(texts: pa.Array) -> pa.Array:
-        by_length = np.argsort(pc.binary_length(texts).to_numpy())
-        return pa.concat_arrays(list(map(function, slices(texts.take(by_length))))).take(np.argsort(by_length))
+        lengths = pc.binary_length(texts).to_numpy()
+        order = np.argsort(lengths)
+        results = [function(texts.take(part)) for part in slices_by_weight(order, lengths[order], SLICE_BYTES)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results).take(np.argsort(order))
+
+    use_small_batches(rows.sparkSession)
+    return rows.withColumn(output, F.arrow_udf(apply, output_type)(readable(text)))
+
 
-    return F.arrow_udf(apply, result_type)(readable(text))
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless its owner has chosen a limit.
+
+    Spark reads the setting when a result is computed, so it cannot be put back when an operator returns.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def readable(text: Column | str) -> Column:
@@ -48,7 +67,7 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
     return slices_by_weight(texts, pc.binary_length(texts).to_numpy(), SLICE_BYTES)
 
 
-def slices_by_weight(rows: pa.Array | pa.RecordBatch, weights: np.ndarray, limit: int) -> Iterator:
+def slices_by_weight(rows: pa.Array | pa.RecordBatch | np.ndarray, weights: np.ndarray, limit: int) -> Iterator:
     """Consecutive runs of ``rows`` that weigh less than ``limit`` without their last row."""
     cuts = [0, *(np.flatnonzero(np.diff(offsets_of(weights)[:-1] // limit)) + 1), len(rows)]
     return (rows[start:end] for start, end in pairwise(cuts))

@@ -145,8 +145,8 @@ def _per_document(rows: DataFrame, led: DataFrame, folder: str) -> DataFrame:
 
 
 def _shingled(texts: DataFrame, similarity: Similarity, share: float) -> DataFrame:
-    sets = map_texts(partial(shingle_sets, similarity.shingle_words, share), "text", SET_TYPE)
-    return texts.withColumn("set", sets).select(*texts.drop("text").columns, "set.*")
+    sets = map_texts(texts, "text", partial(shingle_sets, similarity.shingle_words, share), "set", SET_TYPE)
+    return sets.select(*texts.drop("text").columns, "set.*")
 
 
 def _could_be_similar(shared: Column, similarity: Similarity) -> Column:

@@ -94,7 +94,7 @@ def identify_languages(
     no letter, like any text if the model knows no language, is ``und`` with score 0 and no spans.
     Every row is kept, repeated or not, and only its text is looked at. An empty table stays empty.
     """
-    return documents.withColumn(output, map_texts(partial(_identify, model), text_column, LANGUAGE_TYPE))
+    return map_texts(documents, text_column, partial(_identify, model), output, LANGUAGE_TYPE)
 
 
 def _identify(model: LanguageModel, batch: pa.Array) -> pa.Array:

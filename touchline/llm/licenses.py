@@ -46,7 +46,7 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    return documents.withColumn(output, map_texts(_Matcher(templates, threshold).scan, text_column, MATCHES_TYPE))
+    return map_texts(documents, text_column, _Matcher(templates, threshold).scan, output, MATCHES_TYPE)
 
 
 def license_inventory(scanned: DataFrame, *group_columns: str, matches: str = "licenses") -> DataFrame:

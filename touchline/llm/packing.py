@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import constant
-from touchline.llm.batches import binaries, bytes_of, lists, offsets_of, owners_of, readable, slices
+from touchline.llm.batches import binaries, bytes_of, lists, offsets_of, owners_of, readable, slices, use_small_batches
 from touchline.llm.tokens import ID_TYPE, Encoder, Vocabulary
 from touchline.session import materialize, overridden
 
@@ -47,6 +47,7 @@ def pack(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), readable(text_column).alias("text"))
     schema = f"id {texts.dtypes[0][1]}, part int, position long, start long, doc_tokens long, length long, ids binary"
     # Token ids leave half their bytes unused, which only an entropy coder gets back.

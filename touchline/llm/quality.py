@@ -90,7 +90,7 @@ def score_quality(
     null, empty or only white space has nothing good in it and scores 0. Every row is kept, repeated or
     not, and only its text is looked at, so equal texts tie. An empty table stays empty.
     """
-    return documents.withColumn(output, map_texts(partial(_score, model), text_column, QUALITY_TYPE))
+    return map_texts(documents, text_column, partial(_score, model), output, QUALITY_TYPE)
 
 
 def _score(model: QualityModel, batch: pa.Array) -> pa.Array:

@@ -124,7 +124,7 @@ def score_toxicity(
     texts tie. An empty table stays empty.
     """
     fields = ", ".join(f"`{name}`: double" for name in model.links)
-    return documents.withColumn(output, map_texts(partial(_score, model), text_column, f"struct<{fields}>"))
+    return map_texts(documents, text_column, partial(_score, model), output, f"struct<{fields}>")
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:

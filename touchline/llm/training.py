@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import readable
+from touchline.llm.batches import readable, use_small_batches
 from touchline.llm.columns import uniform
 
 MAX_CLASSES = 1000
@@ -57,8 +57,12 @@ def fit_on_sample(
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if taken := list(_within(size, batches)):
-            yield pa.record_batch({"model": [pickle.dumps(fit(*_shuffled(pa.Table.from_batches(taken))))]})
+            model = fit(*_shuffled(pa.Table.from_batches(taken)))
+            taken.clear()
+            pa.default_memory_pool().release_unused()
+            yield pa.record_batch({"model": [pickle.dumps(model)]})
 
+    use_small_batches(documents.sparkSession)
     models = sample.mapInArrow(fitted, "model binary").collect()
     return pickle.loads(models[0].model) if models else fit(*_shuffled(sample.limit(0).toArrow()))
 
