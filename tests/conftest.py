@@ -7,6 +7,8 @@ from tests.hostile_data import BUSY_KEY_ROWS, write_hostile_tables
 from touchline.operators.skew import HOT_KEY_ROWS_SETTING
 from touchline.session import CHECKPOINT_DIR, overridden
 
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +22,8 @@ def spark(tmp_path_factory):
         # Compiling generated code takes longer than running it here, so all sessions share one large cache.
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
+        # Thousands of tiny jobs never repay the optimizing compiler, and would fill the default cache of machine code.
+        .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
         # Far from UTC and with daylight saving, to expose any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
