@@ -27,7 +27,7 @@ from touchline.session import materialize, overridden, scratch_folder
 BLOCK_VALUES = 1 << 17
 SCAN_VALUES = 1 << 22
 
-_BOUNDS_AT_ONCE = 1 << 20
+_BOUNDS_AT_ONCE = 1 << 18
 _LARGEST_SCORE = 2**63 - 1
 
 # A block is a row of about a megabyte, so the reader must not take thousands at a time.
@@ -129,22 +129,28 @@ def _stored(block: pa.StructScalar, name: str, data_type: type) -> np.ndarray:
     return np.frombuffer(block[name].as_py(), data_type)
 
 
-def _score_bounds(
+def _cell_scores(
     block: pa.StructScalar, query_ids: np.ndarray, queries: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For a few queries at a time, the least and the most that each vector of a block can score."""
+    """For a few queries at a time, what the centre of each vector's cell scores, and by how much that may be off.
+
+    A query's own vector scores minus infinity.
+    """
     ids, low, width = _stored(block, "ids", np.int64), _stored(block, "low", float), _stored(block, "width", float)
     centres = low + (_stored(block, "cells", np.uint8).reshape(len(ids), -1) + 0.5) * width
     rounding = (np.abs(centres).max(axis=0) + np.abs(low) + width) * (len(low) + 16) * np.finfo(float).eps
+    is_here = np.isin(query_ids, ids)
     step = max(_BOUNDS_AT_ONCE // len(ids), 1)
     for start in range(0, len(queries), step):
         part = slice(start, start + step)
-        asked = queries[part].astype(float)
-        middle, radius = asked @ centres.T, (np.abs(asked) @ (width / 2 + rounding))[:, None]
-        least, most = (np.clip(bound, -_LARGEST_SCORE, _LARGEST_SCORE) for bound in (middle - radius, middle + radius))
-        is_own = query_ids[part, None] == ids
-        least[is_own] = most[is_own] = -np.inf
-        yield part, least, most
+        asked, here = queries[part].astype(float), is_here[part]
+        scores = asked @ centres.T
+        scores[here] = np.where(query_ids[part][here, None] == ids, -np.inf, scores[here])
+        yield part, scores, np.abs(asked) @ (width / 2 + rounding)
+
+
+def _within_64_bits(bounds: np.ndarray) -> np.ndarray:
+    return np.where(np.isinf(bounds), bounds, np.clip(bounds, -_LARGEST_SCORE, _LARGEST_SCORE))
 
 
 def _scan_cells(
@@ -153,10 +159,15 @@ def _scan_cells(
     """The best possible score of each block that a query may need; then, without a block, its k best guarantees."""
     guaranteed = np.full((len(queries), k), -np.inf)
     for block in _blocks(batches):
-        for part, least, most in _score_bounds(block, query_ids, queries):
-            guaranteed[part] = np.partition(np.hstack([guaranteed[part], least]), -k)[:, -k:]
-            best = most.max(axis=1)
-            needed = best >= guaranteed[part].min(axis=1)
+        for part, scores, radius in _cell_scores(block, query_ids, queries):
+            known, highest = guaranteed[part], scores.max(axis=1)
+            # After the first few blocks most queries gain nothing from one, and its highest score proves that.
+            gains = highest - radius > known.min(axis=1)
+            leading = np.partition(scores[gains], -min(k, scores.shape[1]))[:, -k:]
+            least = _within_64_bits(leading - radius[gains, None])
+            known[gains] = np.partition(np.hstack([known[gains], least]), -k)[:, -k:]
+            best = _within_64_bits(highest + radius)
+            needed = best >= known.min(axis=1)
             blocks = pa.repeat(block["block"], needed.sum())
             yield pa.record_batch({"query": numbers[part][needed], "block": blocks, "bound": best[needed]})
     no_block = pa.nulls(guaranteed.size, pa.int64())
@@ -169,10 +180,11 @@ def _read_exact(dimensions: int, k: int, batches: Iterator[pa.RecordBatch]) -> I
         visitors = pa.Table.from_struct_array(block["visitors"].values)
         query_ids, queries = _as_matrix(visitors, dimensions)
         ids, exact = _stored(block, "ids", np.int64), _stored(block, "exact", np.int64).reshape(-1, dimensions)
+        floors = visitors["floor"].to_numpy()
         results = [
-            _read_in_order(exact, ids, query, bounds, floor, k)
-            for part, _, most in _score_bounds(block, query_ids, queries)
-            for query, bounds, floor in zip(queries[part], most, visitors["floor"].to_numpy()[part])
+            _read_in_order(exact, ids, query, _within_64_bits(centres + radius), floor, k)
+            for part, scores, radii in _cell_scores(block, query_ids, queries)
+            for query, centres, radius, floor in zip(queries[part], scores, radii, floors[part])
         ]
         askers = np.repeat(np.arange(len(results)), [len(rows) for rows, _ in results])
         rows, scores = map(np.concatenate, zip(*results))
