@@ -8,6 +8,8 @@ from tests.compare import assert_matches_sql, in_order, rows_of
 from tests.llm.corpus import table
 from touchline.llm import queries, search, sql
 from touchline.llm.search import fixed_point, top_k_search
+from touchline.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
+from touchline.session import overridden
 
 SCHEMA = {"vec_id": pa.int64(), "vector": pa.list_(pa.int64())}
 
@@ -42,6 +44,16 @@ def test_results_equal_those_of_scoring_all_pairs_across_many_blocks(spark, monk
     assert rows_of(found) == best_by_all_pairs(rows, asked, k)
 
 
+def test_a_large_group_of_copies_needs_few_cells_and_loses_no_result(spark, tmp_path):
+    rows = [*((key, [9, 9]) for key in [0, 0, 0, *range(100)]), (100, [1, 2]), (101, [10, 9])]
+    vectors = table(spark, SCHEMA, rows)
+    with overridden(spark, {BROADCAST_ROWS_SETTING: 0, HOT_KEY_ROWS_SETTING: 50}):
+        findable = search._findable(vectors.selectExpr("vec_id AS id", "vector"), 3, str(tmp_path))
+        assert sorted(row.id for row in findable.collect()) == [0, 0, 0, 0, 1, 2, 3, 100, 101]
+    asked = [*rows, (0, [0, 1]), (2, [-1, 5])]
+    assert rows_of(top_k_search(vectors, table(spark, SCHEMA, asked), 3)) == best_by_all_pairs(rows, asked, 3)
+
+
 def test_reading_stops_once_the_last_result_is_certain(monkeypatch):
     read, scores = [], search._scores
     monkeypatch.setattr(search, "_scores", lambda vectors, query: read.extend(vectors[:, 0]) or scores(vectors, query))

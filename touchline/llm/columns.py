@@ -16,6 +16,11 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(1 << 52)
 
 
+def digest_of(*columns: Column | str) -> Column:
+    """A hash of 128 bits."""
+    return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in range(2)))
+
+
 def fold_of(identifier: str, folds: int) -> Column:
     """Which of ``folds`` parts an id belongs to, by a rule that any other tool can repeat."""
     return F.crc32(F.col(identifier).cast("string")) % folds

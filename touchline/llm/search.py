@@ -8,6 +8,9 @@ which each vector lies on each axis: one byte in place of eight. A cell bounds a
 2. Those blocks read their exact vectors in the order of their bounds, best first, and stop as soon as no
    unread vector can displace the k-th result.
 
+Equal vectors tie, and ties go to the smaller id. Copies that k + 1 smaller ids outrank can therefore be in no
+result, and get no cell. Otherwise each query near a large group of copies would have to visit every block.
+
 Distance is the negated score here, so the order of upper bounds on scores is that of lower bounds on distances.
 """
 
@@ -20,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import flattened, owners_of
-from touchline.llm.columns import all_finite
+from touchline.llm.columns import all_finite, digest_of
+from touchline.operators.skew import fits_broadcast, join_per_key
 from touchline.session import materialize, overridden, scratch_folder
 
 # Components in one stored block, and in the queries that are sent along with one scan of the cells.
@@ -64,8 +68,10 @@ def top_k_search(
     spark = vectors.sparkSession
     vectors, queries = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
     dimensions = max(vectors.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
+    settings = {**_SETTINGS, "spark.sql.optimizer.windowGroupLimitThreshold": k + 2}
 
-    with overridden(spark, _SETTINGS), scratch_folder(spark, "search") as folder:
+    with overridden(spark, settings), scratch_folder(spark, "search") as folder:
+        vectors = _findable(vectors, k, folder)
         blocks = vectors.mapInArrow(partial(_build_blocks, dimensions, cell_bits), f"{_APPROXIMATION}, exact binary")
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), folder)
         queries = queries.withColumn("vector", F.slice("vector", 1, dimensions))
@@ -99,6 +105,20 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
+def _findable(vectors: DataFrame, k: int, folder: str) -> DataFrame:
+    """The rows with one of the k + 1 smallest ids among their copies: k results and the id of the query itself."""
+    vectors = vectors.withColumn("digest", digest_of("vector"))
+    # Spark applies a limit on the place before the shuffle too, so no task receives a whole group of copies.
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+    placed = vectors.select("digest", "id").distinct().withColumn("place", place)
+    limits = materialize(placed.where(F.col("place") == k + 2).selectExpr("digest", "id AS outranked"), folder)
+    if fits_broadcast(vectors.sparkSession, limits.count()):
+        vectors = vectors.join(F.broadcast(limits), "digest", "left")
+    else:
+        vectors = join_per_key(vectors, limits, ["digest"], "left")
+    return vectors.where("outranked IS NULL OR id < outranked").select("id", "vector")
+
+
 def _as_matrix(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of some rows, and their vectors padded to ``dimensions``."""
     values, offsets = flattened(rows["vector"].combine_chunks())
