@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import sql_rows
@@ -65,6 +66,29 @@ def test_a_link_learns_from_probabilities_that_never_saw_their_own_row(training_
     assert all((fed[~training, 0] == predicted[~training]).all() for _, training, predicted in by_fold)
 
 
+def test_the_words_of_a_much_copied_toxic_text_do_not_become_signs_of_toxicity(spark, training_tables):
+    harmless = prose(random.Random(3), 6)
+    copies = [(number, f"{harmless} idiot moron {number}") for number in range(1000, 1120)]
+    corpus, marks = training_tables
+
+    def fitted_with(rows):
+        added = labels(spark, [(number, 0, 1) for number, _ in rows], "slur", "toxic")
+        return fit_toxicity_model(corpus.union(documents(spark, rows)), marks.union(added), ["slur", "toxic"])
+
+    model = fitted_with(copies)
+    texts = [harmless, copies[0][1], f"{prose(random.Random(4))} zorgul zorgulo"]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    assert [row.toxicity.toxic >= 0.5 for row in scored] == [False, True, True]
+    assert set(model.terms.to_pylist()) == set(fitted_with(copies[:1]).terms.to_pylist())
+
+
+def test_a_near_copy_is_a_new_example_only_under_other_labels():
+    first, second = prose(random.Random(5), 6), prose(random.Random(6), 6)
+    texts = pa.array([first, first, f"{first} again", f"{first} idiot", second, ""])
+    is_new = toxicity._is_new_example(texts, pa.table({"toxic": [0, 0, 0, 1, 0, 0]}))
+    assert is_new.tolist() == [True, False, False, True, True, True]
+
+
 def test_the_whole_of_a_long_text_counts_and_repeated_rows_agree(score):
     clean = prose(random.Random(2), 1000)
     first, harmless, second = score(clean + " idiot moron" * 300, clean, clean + " idiot moron" * 300)

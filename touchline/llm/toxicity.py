@@ -4,6 +4,7 @@ A model that was trained on the true earlier labels, or on probabilities fitted
 trust them more than it can at scoring time. So every link learns from out-of-fold probabilities.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import DIGIT, Texts, Words, map_texts, owners_of, records, slices
+from touchline.llm.shingles import shingle_sets
 from touchline.llm.training import SampleSize, Sparse, fit_on_sample, minimize
 
 # Words that tell which kind of abuse an English text holds, once it is known to be toxic.
@@ -34,6 +36,10 @@ _SIGNIFICANCE = 10.8
 # Added to the length of a text, so that one word is not all the evidence there can be in a very short one.
 _PRIOR_WORDS = 50
 
+# Near copies in the training sample are recognized by this many of their shingles: those with the lowest hashes.
+_SKETCH_SHINGLES = 32
+_SHINGLE_WORDS = 5
+
 
 class _Bags(NamedTuple):
     """The ``counts`` of terms in texts, and the ``features``: the square roots of their shares of the words."""
@@ -78,7 +84,8 @@ def fit_toxicity_model(
     labelled, at the head of the chain: a toxic document is an example of one if it holds one of its words.
     Rows without the overall label are ignored, and any other null label only leaves its row out of that
     category. Both classes of a category weigh the same, so its probabilities do not depend on how rare it is.
-    A category without positive examples always has probability 0.
+    A category without positive examples always has probability 0. Copies and near copies with equal labels
+    are one example, or every word of a much repeated toxic text would look like a sign of toxicity.
     """
     labels = labels.select(id_column, *(F.col(name).cast("double") for name in categories))
     fit = partial(_fit_chain, categories, cues, folds, partial(_fit_link, penalty=penalty, tolerance=tolerance))
@@ -89,7 +96,8 @@ def fit_toxicity_model(
 def _fit_chain(
     categories: Sequence[str], cues: Mapping, folds: int, fit_link: Callable, texts: pa.Array, labels: pa.Table
 ) -> tuple:
-    given = {name: labels[name].to_numpy() for name in categories}
+    is_new = _is_new_example(texts, labels.select(list(categories)))
+    texts, given = texts.filter(is_new), {name: labels[name].to_numpy()[is_new] for name in categories}
     is_toxic = given[categories[-1]]
     derived = {name: is_toxic * _mentions(texts, words) for name, words in cues.items() if name not in given}
 
@@ -114,6 +122,17 @@ def _fit_chain(
     return terms.filter(used), {name: (weights[used], *rest) for name, (weights, *rest) in links.items()}
 
 
+def _is_new_example(texts: pa.Array, labels: pa.Table) -> np.ndarray:
+    """For each text, whether at most half of its sketch occurs in earlier texts with the same labels."""
+    sets = (shingle_sets(_SHINGLE_WORDS, 1, part).field("tokens") for part in slices(texts) if len(part))
+    sketches = (sketch for tokens in sets for sketch in pc.list_slice(tokens, 0, _SKETCH_SHINGLES).to_pylist())
+    seen, is_new = defaultdict(set), []
+    for sketch, marks in zip(sketches, zip(*labels.to_pydict().values())):
+        is_new.append(2 * len(seen[marks].intersection(sketch)) <= len(sketch))
+        seen[marks].update(sketch)
+    return np.array(is_new, bool)
+
+
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, text_column: str = "text", output: str = "toxicity"
 ) -> DataFrame:
