@@ -2,10 +2,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.compare import assert_matches_sql, in_order, rows_of
 from tests.llm.corpus import table
-from touchline.llm import queries, sql
+from touchline.llm import embedding_dedup, queries, sql
 from touchline.llm.embedding_dedup import _possible_links, _quantize, embedding_clusters
 from touchline.operators.skew import HOT_KEY_ROWS_SETTING
 from touchline.session import overridden
@@ -32,7 +33,8 @@ def clusters_by_all_pairs(rows: list[tuple], threshold: float) -> list[tuple]:
     return in_order((row[0], own.sum() - 1, name, name == row[0]) for row, own, name in zip(rows, linked, names))
 
 
-def test_clusters_equal_those_of_comparing_all_pairs_across_many_tiles(spark):
+def test_clusters_equal_those_of_comparing_all_pairs_across_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PATCH_ROWS", 7)
     random = np.random.default_rng(0)
     centre = random.normal(size=8)
     angles = [0, math.acos(0.93) - 1e-9, -math.acos(0.93) - 1e-9]
@@ -52,16 +54,43 @@ def test_clusters_equal_those_of_comparing_all_pairs_across_many_tiles(spark):
     assert rows_of(clusters) == clusters_by_all_pairs(rows, 0.93)
 
 
+def screened(vectors: np.ndarray, threshold: float, is_diagonal: bool = False) -> np.ndarray:
+    """How often the screen calls each pair possible, and how often certain."""
+    quantized, verdicts = _quantize(pa.array(vectors.tolist())), np.zeros((2, len(vectors), len(vectors)), int)
+    for rows, columns, *patch in _possible_links(threshold, quantized, quantized, is_diagonal):
+        verdicts[:, rows[:, None], columns] += patch
+    return verdicts
+
+
+@pytest.mark.parametrize("dimensions", [2, 16, 1040, 1100])
+def test_the_screen_is_never_wrong_and_leaves_only_close_calls_open(dimensions):
+    random = np.random.default_rng(1)
+    vectors = random.standard_t(2, size=(600, 16)) @ random.normal(size=(16, dimensions))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines, (possible, certain) = units @ units.T, screened(vectors, 0.5) > 0
+    assert possible[cosines >= 0.5].all() and cosines[possible].min() > 0.47
+    assert certain[cosines >= 0.53].all() and cosines[certain].min() >= 0.5
+
+
 def test_the_screen_keeps_every_pair_above_the_threshold_and_few_below():
     vectors = np.random.default_rng(1).standard_t(2, size=(600, 16))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines, quantized = units @ units.T, _quantize(pa.array(vectors.tolist()))
-    possible = np.zeros(cosines.shape, bool)
-    for rows, columns in _possible_links(0.5, quantized, quantized, False):
-        possible[rows, columns] = True
+    cosines, (possible, _) = units @ units.T, screened(vectors, 0.5) > 0
     assert possible[cosines >= 0.5].all() and cosines[possible].min() > 0.47
 
 
+def test_a_pair_at_the_threshold_stays_open_even_if_its_codes_are_exact():
+    vectors = np.array([[127.0, 0.0], [127.0, 50.0]])
+    possible, certain = screened(vectors, 127 / math.hypot(127, 50))
+    assert possible[0, 1] and not certain[0, 1]
+
+
+def test_near_copies_in_one_tile_are_each_paired_once_and_need_no_recomputing():
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=64) + random.normal(size=(1100, 64)) * 0.05
+    assert (screened(vectors, 0.93, is_diagonal=True) == np.triu(np.ones((1100, 1100)), 1)).all()
+
+
 def test_an_empty_table_has_no_clusters(spark):
     assert embedding_clusters(table(spark, SCHEMA, []), 0.9).collect() == []
 

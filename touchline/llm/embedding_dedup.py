@@ -3,13 +3,15 @@
 A unit vector ``u`` is stored as ``scale * codes``, which misses it by a known distance ``error``. By the
 Cauchy-Schwarz inequality the product of two such approximations is within ``e + f + e * f`` of the cosine.
 Tiles of codes, an eighth of the size of the doubles, are all that is copied to compare a group with itself.
-Only the vectors with a partner possibly above the threshold are then fetched in full, and only those pairs
-are recomputed. No link is missed, and links leave a task as counts and a spanning forest, never as pairs.
+Only the vectors with a partner possibly above the threshold are then fetched in full, and those pairs are
+recomputed unless the same bound already proves them linked, as it does within a group of near copies.
+No link is missed, and links leave a task as counts and a spanning forest, never as pairs.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,14 @@ from touchline.session import materialize, overridden, scratch_folder
 
 _LARGEST_CODE = 127
 
-# Far more than the rounding of the bound's own arithmetic can amount to.
-_ROUNDING = 1e-9
+# Far more than the rounding of the bound's own arithmetic, in single precision, can amount to.
+_ROUNDING = 1e-5
 
 _VALUES_AT_ONCE = 1 << 20
 
+# Two tiles are multiplied in square patches of this side, whose products stay in the processor's cache.
+PATCH_ROWS = 512
+
 # However large a group is, its tiles hold about this many components at most.
 _LARGEST_TILE = 1 << 22
 
@@ -39,6 +44,24 @@ _SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": 16}
 _TILE_PAIR = ["group", "left", "right"]
 
 
+class _Strip(NamedTuple):
+    """Some consecutive ``rows`` of a tile."""
+
+    rows: np.ndarray
+    codes: np.ndarray
+    scales: np.ndarray
+    errors: np.ndarray
+
+
+class _Patch(NamedTuple):
+    """For some ``rows`` of the left tile and ``columns`` of the right, which pairs may be linked and which must be."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    possible: np.ndarray
+    certain: np.ndarray
+
+
 def embedding_clusters(
     vectors: DataFrame,
     threshold: float,
@@ -144,28 +167,30 @@ def _quantize(vectors: pa.Array) -> pa.Array:
     return records(codes=binaries(codes.astype(np.int8), offsets), scale=scales, error=errors)
 
 
-def _code_matrix(quantized: pa.Array) -> np.ndarray:
-    """The codes as floats wide enough to hold their products exactly; integers have no fast matrix product."""
+def _strips(quantized: pa.Array) -> list[_Strip]:
+    """A tile as floats wide enough to hold the products of its codes exactly; integers have no fast matrix product."""
     codes = bytes_of(quantized.field("codes"))[0].view(np.int8).reshape(len(quantized), -1)
-    return codes.astype(np.float32 if codes.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64)
-
-
-def _possible_links(
-    threshold: float, left: pa.Array, right: pa.Array, is_diagonal: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row and column numbers of the pairs whose cosine may reach the threshold, a few rows at a time."""
-    left_codes, right_codes = _code_matrix(left), _code_matrix(right)
-    left_scales, right_scales = left.field("scale").to_numpy(), right.field("scale").to_numpy()
-    left_errors, right_errors = left.field("error").to_numpy(), right.field("error").to_numpy()
-
-    step = max(_VALUES_AT_ONCE // len(right), 1)
-    for start in range(0, len(left), step):
-        part, rest = slice(start, start + step), slice(start if is_diagonal else 0, None)
-        highest = (left_codes[part] @ right_codes[rest].T) * np.outer(left_scales[part], right_scales[rest])
-        highest += np.outer(1 + left_errors[part], 1 + right_errors[rest]) - 1
-        possible = highest >= threshold - _ROUNDING
-        rows, columns = np.nonzero(np.triu(possible, 1) if is_diagonal else possible)
-        yield rows + start, columns + rest.start
+    exact = np.float32 if codes.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64
+    scales, errors = (quantized.field(name).to_numpy().astype(exact) for name in ("scale", "error"))
+    tile = np.arange(len(codes)), codes.astype(exact), scales, errors
+    return list(map(_Strip, *(np.split(values, range(PATCH_ROWS, len(codes), PATCH_ROWS)) for values in tile)))
+
+
+def _possible_links(threshold: float, left: pa.Array, right: pa.Array, is_diagonal: bool) -> Iterator[_Patch]:
+    """The patches of two tiles in which a cosine may reach the threshold. A tile and itself give each pair once."""
+    right_strips = _strips(right)
+    for number, a in enumerate(right_strips if is_diagonal else _strips(left)):
+        for b in right_strips[number if is_diagonal else 0 :]:
+            estimates = a.codes @ b.codes.T
+            estimates *= b.scales
+            widest = (1 + a.errors) * (1 + b.errors.max()) - (1 - _ROUNDING)
+            if (estimates.max(axis=1) * a.scales + widest < threshold).all():
+                continue
+            estimates *= a.scales[:, None]
+            bounds = np.outer(1 + a.errors, 1 + b.errors) - (1 - _ROUNDING)
+            possible = estimates + bounds >= threshold
+            possible = np.triu(possible, 1) if a is b else possible
+            yield _Patch(a.rows, b.rows, possible, possible & (estimates - bounds >= threshold))
 
 
 def _screen(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +201,8 @@ def _screen(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             is_diagonal = batch["left"][number] == batch["right"][number]
             is_suspect = np.zeros(len(left) + len(right), bool)
             codes = left.field("quantized"), right.field("quantized")
-            for rows, columns in _possible_links(threshold, *codes, is_diagonal):
+            for rows, columns, possible, _ in _possible_links(threshold, *codes, is_diagonal):
+                rows, columns = rows[possible.any(axis=1)], columns[possible.any(axis=0)]
                 is_suspect[rows] = is_suspect[columns if is_diagonal else columns + len(left)] = True
             suspects = np.flatnonzero(is_suspect)
             pair = batch.select(_TILE_PAIR).take(np.full(len(suspects), number))
@@ -197,11 +223,15 @@ def _verify(threshold: float, suspects: pa.Table) -> pa.Table:
 
     links, roots = np.zeros(len(suspects), np.int64), np.arange(len(suspects))
     left, right = quantized[: first_right or None], quantized[first_right:]
-    for rows, columns in _possible_links(threshold, left, right, is_diagonal):
-        parts = len(rows) * vectors.shape[1] // _VALUES_AT_ONCE + 1
-        for a, b in zip(np.array_split(rows, parts), np.array_split(columns + first_right, parts)):
-            is_link = np.einsum("ij,ij->i", vectors[a], vectors[b]) / np.sqrt(squares[a] * squares[b]) >= threshold
-            a, b = a[is_link], b[is_link]
-            np.add.at(links, np.append(a, b), copies[np.append(b, a)])
-            roots = lowest_connected(roots[a], roots[b], len(roots))[roots]
+    for rows, columns, possible, is_link in _possible_links(threshold, left, right, is_diagonal):
+        columns, doubtful = columns + first_right, np.flatnonzero(possible & ~is_link)
+        for places in np.array_split(doubtful, len(doubtful) * vectors.shape[1] // _VALUES_AT_ONCE + 1):
+            a, b = rows[places // len(columns)], columns[places % len(columns)]
+            cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / np.sqrt(squares[a] * squares[b])
+            is_link.flat[places] = cosines >= threshold
+        links[rows] += np.einsum("ij,j->i", is_link, copies[columns])
+        links[columns] += np.einsum("ij,i->j", is_link, copies[rows])
+        a, b = np.nonzero(is_link & (roots[rows, None] != roots[columns]))
+        if len(a):
+            roots = lowest_connected(roots[rows[a]], roots[columns[b]], len(roots))[roots]
     return pa.table({"a": suspects["node"], "b": suspects["node"].take(roots), "links": links}).filter(links > 0)
