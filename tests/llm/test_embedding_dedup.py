@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 from tests.compare import assert_matches_sql, in_order, rows_of
 from tests.llm.corpus import table
 from touchline.llm import embedding_dedup, queries, sql
-from touchline.llm.embedding_dedup import _possible_links, _quantize, embedding_clusters
+from touchline.llm.embedding_dedup import _possible_links, _quantize, _tile_pairs, embedding_clusters
 from touchline.operators.skew import HOT_KEY_ROWS_SETTING
 from touchline.session import overridden
 
@@ -35,6 +36,7 @@ def clusters_by_all_pairs(rows: list[tuple], threshold: float) -> list[tuple]:
 
 def test_clusters_equal_those_of_comparing_all_pairs_across_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "PATCH_ROWS", 7)
+    monkeypatch.setattr(embedding_dedup, "WAVE_DISTANCES", 2)
     random = np.random.default_rng(0)
     centre = random.normal(size=8)
     angles = [0, math.acos(0.93) - 1e-9, -math.acos(0.93) - 1e-9]
@@ -54,6 +56,18 @@ def test_clusters_equal_those_of_comparing_all_pairs_across_many_tiles(spark, mo
     assert rows_of(clusters) == clusters_by_all_pairs(rows, 0.93)
 
 
+def test_waves_pair_all_tiles_once_with_few_copies_at_a_time(spark):
+    sizes = [1, 2, 3, 8, 9, 20]
+    rows = [{"group": size, "tiles": size, "tile": tile, "members": tile} for size in sizes for tile in range(size)]
+    tiles, met = spark.createDataFrame(pa.Table.from_pylist(rows)), []
+    for nearest in range(0, 11, embedding_dedup.WAVE_DISTANCES):
+        wave = _tile_pairs(tiles, nearest).select("group", "rows", "columns").collect()
+        copies = Counter((group, tile) for group, *pair in wave for tile in pair)
+        assert max(copies.values()) <= 2 * embedding_dedup.WAVE_DISTANCES
+        met += [(group, *sorted(pair)) for group, *pair in wave]
+    assert sorted(met) == [(size, a, b) for size in sizes for a in range(size) for b in range(a, size)]
+
+
 def screened(vectors: np.ndarray, threshold: float, is_diagonal: bool = False) -> np.ndarray:
     """How often the screen calls each pair possible, and how often certain."""
     quantized, verdicts = _quantize(pa.array(vectors.tolist())), np.zeros((2, len(vectors), len(vectors)), int)

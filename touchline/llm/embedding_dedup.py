@@ -3,6 +3,7 @@
 A unit vector ``u`` is stored as ``scale * codes``, which misses it by a known distance ``error``. By the
 Cauchy-Schwarz inequality the product of two such approximations is within ``e + f + e * f`` of the cosine.
 Tiles of codes, an eighth of the size of the doubles, are all that is copied to compare a group with itself.
+They meet in waves, so only a few copies of a tile are on disk at a time, however large its group is.
 Only the vectors with a partner possibly above the threshold are then fetched in full, and those pairs are
 recomputed unless the same bound already proves them linked, as it does within a group of near copies.
 No link is missed, and links leave a task as counts and a spanning forest, never as pairs.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import binaries, bytes_of, flattened, owners_of, records
 from touchline.llm.clusters import with_leaders
-from touchline.llm.columns import all_finite
+from touchline.llm.columns import all_finite, digest_of
 from touchline.operators.components import lowest_connected
 from touchline.operators.skew import join_per_key, join_spread, shuffle_partitions, spread
 from touchline.session import materialize, overridden, scratch_folder
@@ -38,9 +39,17 @@ PATCH_ROWS = 512
 # However large a group is, its tiles hold about this many components at most.
 _LARGEST_TILE = 1 << 22
 
-# A tile is a row of megabytes, so the reader must not take thousands at a time.
-_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": 16}
+# In one wave a tile meets this many others on either side. Its copies then take about the room of its doubles.
+WAVE_DISTANCES = 4
 
+_SETTINGS = {
+    # A tile is a row of megabytes, so the reader must not take thousands at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": 16,
+    # A wave ends in a stored table, so its shuffle files can go before the next one starts.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+}
+
+_LINKS = "a long, b long, links long"
 _TILE_PAIR = ["group", "left", "right"]
 
 
@@ -86,21 +95,19 @@ def embedding_clusters(
     is_usable = group.isNotNull() & all_finite(vector) & F.exists(vector, lambda component: component != 0)
     rows = vectors.select(
         F.col(id_column).alias("id"),
-        _digest(group, F.size(vector)).alias("group"),
-        F.when(is_usable, _digest(group, vector)).alias("digest"),
+        digest_of(group, F.size(vector)).alias("group"),
+        F.when(is_usable, digest_of(group, vector)).alias("digest"),
         vector.alias("vector"),
     )
 
     spark = vectors.sparkSession
     with overridden(spark, _SETTINGS), scratch_folder(spark, "embedding-dedup") as folder:
         nodes = materialize(_distinct_vectors(rows), folder)
-        screened = _tile_pairs(nodes, tile_rows, folder).mapInArrow(
-            partial(_screen, threshold), "group string, left long, right long, is_left boolean, node long"
-        )
-        suspects = screened.join(nodes.select("node", "copies", "quantized", "vector"), "node")
-        verified = spread(suspects, *_TILE_PAIR).groupBy(*_TILE_PAIR)
-        found = verified.applyInArrow(lambda tile: _verify(threshold, tile), "a long, b long, links long")
-        found = materialize(found, folder)
+        tiles = materialize(_tiles(nodes, tile_rows), folder)
+        farthest = (tiles.agg(F.max("tiles")).first()[0] or 0) // 2
+        for nearest in range(0, farthest + 1, WAVE_DISTANCES):
+            _links(_tile_pairs(tiles, nearest), nodes, threshold).write.mode("append").parquet(f"{folder}/links")
+        found = spark.read.schema(_LINKS).parquet(f"{folder}/links")
 
         linked = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         linked = linked.join(nodes.selectExpr("node", "node AS component", "smallest"), "node")
@@ -119,11 +126,6 @@ def embedding_clusters(
         return materialize(result)
 
 
-def _digest(*columns: Column) -> Column:
-    """A hash of 128 bits."""
-    return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in range(2)))
-
-
 def _distinct_vectors(rows: DataFrame) -> DataFrame:
     """One ``node`` for all ``copies`` of a usable vector in a group."""
     quantize = F.arrow_udf(_quantize, "struct<codes: binary, scale: double, error: double>")
@@ -137,24 +139,47 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return nodes.withColumn("quantized", quantize("vector")).withColumn("node", F.monotonically_increasing_id())
 
 
-def _tile_pairs(nodes: DataFrame, tile_rows: int, folder: str) -> DataFrame:
-    """Each pair of tiles of a group once, spread over all partitions however large the group is.
+def _tiles(nodes: DataFrame, tile_rows: int) -> DataFrame:
+    """The ``members`` of each ``tile`` of a group, and the group's number of ``tiles``.
 
-    A tile is copied once per tile of its group. So once there are pairs enough for all partitions, the tiles
+    A tile is copied once per tile of its group. So once a wave has pairs enough for all partitions, the tiles
     grow beyond ``tile_rows`` rather than in number, as far as memory allows.
     """
-    enough = F.least(F.ceil(F.count("*") / tile_rows), F.lit(math.isqrt(8 * shuffle_partitions(nodes.sparkSession))))
+    partitions = shuffle_partitions(nodes.sparkSession)
+    enough = F.lit(max(math.isqrt(8 * partitions), partitions // WAVE_DISTANCES))
+    wanted = F.least(F.ceil(F.count("*") / tile_rows), enough)
     fewest = F.ceil(F.sum(F.length("quantized.codes")) / _LARGEST_TILE)
-    counts = nodes.groupBy("group").agg(F.greatest(enough, fewest).alias("tiles"))
-    tiles = (
+    counts = nodes.groupBy("group").agg(F.greatest(wanted, fewest).alias("tiles"))
+    return (
         join_per_key(nodes.select("group", "node", "quantized"), counts, ["group"])
         .groupBy("group", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile"))
         .agg(F.collect_list(F.struct("node", "quantized")).alias("members"))
     )
-    tiles = materialize(tiles, folder)
-    left = tiles.selectExpr("group", "tile AS left", "explode(sequence(tile, tiles - 1)) AS right", "members AS rows")
-    right = tiles.selectExpr("group", "explode(sequence(0L, tile)) AS left", "tile AS right", "members AS columns")
-    return join_spread(left, right, _TILE_PAIR)
+
+
+def _tile_pairs(tiles: DataFrame, nearest: int) -> DataFrame:
+    """One wave of pairs, spread over all partitions: those from ``nearest`` apart on the circle of a group's tiles.
+
+    Waves up to half the circle give each pair once.
+    """
+    distances = f"sequence({nearest}L, least({nearest + WAVE_DISTANCES - 1}, tiles DIV 2))"
+    copies = tiles.where(F.col("tiles") >= 2 * nearest).selectExpr("*", f"explode({distances}) AS distance")
+
+    def side(name: str, left: str, right: str) -> DataFrame:
+        placed = copies.selectExpr("*", f"{left} AS left", f"{right} AS right")
+        return placed.where("2 * distance < tiles OR left < right").select(*_TILE_PAIR, F.col("members").alias(name))
+
+    rows = side("rows", "tile", "pmod(tile + distance, tiles)")
+    return join_spread(rows, side("columns", "pmod(tile - distance, tiles)", "tile"), _TILE_PAIR)
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Screen pairs of tiles, and verify them with the full vectors of the nodes that remain suspect."""
+    schema = "group string, left long, right long, is_left boolean, node long"
+    screened = pairs.mapInArrow(partial(_screen, threshold), schema)
+    suspects = screened.join(nodes.select("node", "copies", "quantized", "vector"), "node")
+    by_pair = spread(suspects, *_TILE_PAIR).groupBy(*_TILE_PAIR)
+    return by_pair.applyInArrow(lambda pair: _verify(threshold, pair), _LINKS)
 
 
 def _quantize(vectors: pa.Array) -> pa.Array:
