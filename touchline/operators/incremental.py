@@ -14,6 +14,12 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 Scope = Callable[[DataFrame], DataFrame]
 
 
+def touches_few_keys(arrivals: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether, by an estimate, :func:`touched_by` can narrow a table to these arrivals without shuffling it."""
+    estimate = arrivals.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+    return fits_broadcast(arrivals.sparkSession, estimate)
+
+
 def touched_by(arrivals: DataFrame, keys: Sequence[str], history: DataFrame, folder: str) -> Scope:
     """The scope of the keys in ``arrivals``. It adds ``since``, the time of the key's earliest arrival.
 

@@ -49,6 +49,11 @@ def stack_logs(events: DataFrame, impressions: DataFrame) -> DataFrame:
     return complete_events(events).unionByName(complete_rows(impressions), allowMissingColumns=True)
 
 
+def click_id() -> Column:
+    """The ``event_id`` of a click and null for other rows, whose ids play no part in attribution."""
+    return F.when(F.col("event_type") == CLICK, F.col("event_id")).alias("event_id")
+
+
 def unstack_logs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The events and the impressions in a table made by :func:`stack_logs`."""
     return rows.where("event_type IS NOT NULL"), rows.where("event_type IS NULL").drop("event_id", "event_type")

@@ -14,15 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.attribution import ATTRIBUTION_KEY, attribute
-from touchline.operators.incremental import differences, touched_by
-from touchline.operators.logs import CLICK, PAIR, stack_logs, unstack_logs
-from touchline.session import materialize, scratch_folder
+from touchline.operators.incremental import differences, touched_by, touches_few_keys
+from touchline.operators.logs import CLICK, PAIR, click_id, stack_logs, unstack_logs
+from touchline.operators.skew import fits_broadcast
+from touchline.session import materialize, materialize_sorted, scratch_folder
 from touchline.sinks.grid import Cells, Grid
 from touchline.sinks.table import StoredTable
 
 # Attribution has no lookback limit, so its tables are split by user alone, and more finely than others.
 USER_BUCKETS = Grid(buckets=64, time=None)
 
+# Arrivals come mostly from the active pairs, so from this share of a history on they touch much of it.
+_LARGE_SHARE = 0.1
+
 
 def attribution_table(spark: SparkSession, path: str, grid: Grid = USER_BUCKETS) -> StoredTable:
     """The table of row-level attributions at ``path``."""
@@ -51,6 +55,14 @@ class Revision(NamedTuple):
         return differences(self.old, self.new, ATTRIBUTION_KEY)
 
 
+def _is_worth_narrowing(history: DataFrame, arrivals: DataFrame) -> bool:
+    """False for many arrivals that touch much of the history, or whose pairs only a shuffle could pick out."""
+    rows = arrivals.count()
+    if fits_broadcast(arrivals.sparkSession, rows):
+        return True
+    return rows < _LARGE_SHARE * history.count() and touches_few_keys(arrivals, PAIR)
+
+
 def revise_pairs(
     table: StoredTable, history: DataFrame, arrivals: DataFrame, cells: Cells, folder: str, version: int | None = None
 ) -> Revision:
@@ -58,15 +70,20 @@ def revise_pairs(
 
     ``history`` and ``arrivals`` are stacked logs, and the history includes the arrivals. It is scanned once,
     and the few rows that are needed of it are stored below ``folder``.
+
+    Where picking out the pairs would cost more than it saves, all pairs of the cells are redone, in one shuffle.
     """
+    if not _is_worth_narrowing(history, arrivals):
+        stored = table.read(before=version, cells=cells)
+        return Revision(stored.limit(0), stored, attribute(*unstack_logs(history)))
+
     affected = touched_by(arrivals, PAIR, history, folder)
     time, is_click = F.col("timestamp"), F.col("event_type") == CLICK
-    click_id = F.when(is_click, F.col("event_id")).alias("event_id")
     own_second = F.when(is_click | (time >= F.col("since")), time).alias("second")
-    needed = affected(history).groupBy(*PAIR, "event_type", click_id, own_second).agg(F.max(time).alias("timestamp"))
-    redone = attribute(*unstack_logs(materialize(needed.drop("second"), folder)))
+    needed = affected(history).groupBy(*PAIR, "event_type", click_id(), own_second).agg(F.max(time).alias("timestamp"))
+    redone = attribute(*unstack_logs(materialize_sorted(needed.drop("second"), PAIR, folder)))
 
-    stored = affected(materialize(table.read(affected, version, cells), folder))
+    stored = affected(materialize_sorted(table.read(affected, version, cells), PAIR, folder))
     is_open = F.col("event_timestamp") >= F.col("since")
     parts = stored.where(~is_open), stored.where(is_open), affected(redone).where(is_open)
     return Revision(*(rows.drop("since") for rows in parts))

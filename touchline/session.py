@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
@@ -18,6 +18,9 @@ from touchline.filesystem import working_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Most of a log's bytes are random ids in hexadecimal, which Spark's default codec cannot shorten.
+DENSE_CODEC = "zstd"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -66,7 +69,7 @@ def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[st
     return working_folder(spark, shared_folder(spark), label)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table that outlives any executor.
 
     Later steps read only the columns they need and are planned with the table's real size.
@@ -74,10 +77,15 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark, folder = rows.sparkSession, folder or _default_folder.get()
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_sorted(rows: DataFrame, order: Sequence[str], folder: str | None = None) -> DataFrame:
+    """:func:`materialize` with each file in ``order``. A run of equal ids is small, on disk and in later shuffles."""
+    return materialize(rows.sortWithinPartitions(*order), folder, DENSE_CODEC)
+
+
 @contextmanager
 def tables_below(folder: str) -> Iterator[None]:
     """Make ``folder`` the default of :func:`materialize` for the length of a block."""

@@ -16,13 +16,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline import filesystem
 from touchline.operators.incremental import DELETE, Scope, matching
-from touchline.session import empty_table, overridden
+from touchline.session import DENSE_CODEC, empty_table, overridden
 from touchline.sinks.grid import Cells, Grid
 
 # A partition that lies in this many commits is folded into the next one, which bounds the cost of reading it.
@@ -87,6 +87,12 @@ class StoredTable:
             rows = scope(rows)
         return self._visible(self._latest(rows) if has_replaced_rows else rows)
 
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that a version wrote, among them the older rows of any partition that it folded."""
+        layout, _ = self._contents(version + 1)
+        own = {name: commits[-1:] for name, commits in layout.items() if commits[-1].startswith(f"{version:010d}")}
+        return self._visible(self._load_rows(own))
+
     def lacking(self, rows: DataFrame, before: int | None = None, cells: Cells | None = None) -> DataFrame:
         """Those of ``rows`` that :meth:`read` does not return.
 
@@ -194,6 +200,17 @@ class StoredTable:
         rows = rows.selectExpr(*casts, f"({is_deleted}) IS TRUE AS _deleted")
         return rows.withColumn(self._column, self._grid.cell()) if self._grid else rows
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self._column:
+            return rows.write
+        # Unlike repartition, rebalancing lets Spark spread a large partition value over many tasks.
+        rows = rows.hint("rebalance", self._column)
+        if not self._grid:
+            return rows.write.partitionBy(self._column)
+        # A run of equal ids is small, both in the file and whenever its rows are shuffled again.
+        order = dict.fromkeys([self._column, self._grid.column, *self._fields.names])
+        return rows.sortWithinPartitions(*order).write.partitionBy(self._column).option("compression", DENSE_CODEC)
+
     def _commit(self, rows: DataFrame, version: int | None, kept: _Layout, attachments: dict[str, DataFrame]) -> None:
         next_version = self.next_version()
         if version is None:
@@ -203,10 +220,8 @@ class StoredTable:
         elif version > next_version:
             raise ValueError(f"{self.path} lacks the versions from {next_version} to {version - 1}")
         commit = f"{version:010d}-{uuid.uuid4().hex}"
-        # Unlike repartition, rebalancing lets Spark spread a large partition value over many tasks.
-        writer = rows.hint("rebalance", self._column).write.partitionBy(self._column) if self._column else rows.write
         with overridden(rows.sparkSession, _MANY_FOLDERS if self._column else {}):
-            writer.parquet(self._folder("rows", commit))
+            self._writer(rows).parquet(self._folder("rows", commit))
         _, attached = self._contents()
         for name, attachment in attachments.items():
             attachment.write.parquet(self._folder(name, commit))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import utc_date
 from touchline.operators.attribution import REPORT_KEY, attribute, count_events_and_users
-from touchline.operators.logs import PAIR, unstack_logs
+from touchline.operators.logs import PAIR, click_id, unstack_logs
 from touchline.plans.upsert import USER_BUCKETS, Revision, attribution_table, history_of, revise_pairs
 from touchline.session import materialize
 from touchline.sinks.grid import Grid
@@ -41,13 +41,13 @@ class LiveAttributions(LiveTable):
         """Add a batch to the history and redo the attributions that it can change."""
         is_typed = (F.col("feed") == IMPRESSION) | F.col("event_type").isNotNull()
         complete = batch.dropna(subset=[*PAIR, "timestamp"]).where(is_typed)
-        arrivals = materialize(complete.select(*PAIR, "timestamp", "event_id", "event_type"), scratch)
-        self.history.write(arrivals, version)
+        self.history.write(complete.select(*PAIR, "timestamp", click_id(), "event_type"), version)
+        arrivals = self.history.written_in(version)
         if version == 0:
             nothing = self.attributions.read(before=version)
             return Revision(nothing, nothing, attribute(*unstack_logs(arrivals)))
         cells = self.grid.near(arrivals)
-        history = self.history.read(before=version, cells=cells).unionByName(arrivals)
+        history = self.history.read(before=version + 1, cells=cells)
         return revise_pairs(self.attributions, history, arrivals, cells, scratch, version)
 
 
