@@ -7,12 +7,12 @@ from tests.compare import rows_of
 from tests.hostile_data import START
 from tests.logs import both_logs, day, event, impression
 from tests.writes import written_files
-from touchline.operators.attribution import attribute
+from touchline.operators.attribution import attribute, count_events_and_users
 from touchline.operators.skew import BROADCAST_ROWS_SETTING
 from touchline.session import overridden
 from touchline.sinks import table as table_module
 from touchline.sinks.grid import Grid
-from touchline.streaming.attribution import LiveAttributions
+from touchline.streaming.attribution import LiveAttributions, LiveReports
 from touchline.streaming.replay import deliver_logs
 
 USERS = 100
@@ -64,3 +64,14 @@ def test_live_attributions_stay_right_when_their_history_is_folded(spark, tmp_pa
     deliver_logs(job, *both_logs(spark, [event(30), event(30, user="v")], [impression(10), impression(10, "v")]))
     deliver_logs(job, *both_logs(spark, [], [impression(20)]))
     assert rows_of(job.result.read()) == [(1, "u", "click", 20, 30), (1, "v", "click", 10, 30)]
+
+
+@pytest.mark.usefixtures("large_batches")
+def test_live_reports_write_a_large_batch_once_and_count_untouched_users_once(spark, tmp_path):
+    first, second, logs = two_deliveries(spark)
+    job = LiveReports(spark, str(tmp_path), grid=GRID)
+    deliver_logs(job, *first)
+    with written_files() as files:
+        deliver_logs(job, *second)
+    assert rows_of(job.result.read()) == rows_of(count_events_and_users(attribute(*logs)))
+    assert SHOWN < rows_with_users(files) < 1.2 * SHOWN

@@ -7,7 +7,7 @@ from touchline.functions.times import utc_date
 from touchline.operators.attribution import REPORT_KEY, attribute, count_events_and_users
 from touchline.operators.logs import PAIR, click_id, unstack_logs
 from touchline.plans.upsert import USER_BUCKETS, Revision, attribution_table, history_of, revise_pairs
-from touchline.session import materialize
+from touchline.session import materialize_sorted
 from touchline.sinks.grid import Grid
 from touchline.sources.schemas import IMPRESSION
 from touchline.streaming.live import LiveTable, both_feeds
@@ -69,7 +69,7 @@ class LiveReports(LiveAttributions):
         days_late = F.coalesce(F.datediff("delivery_day", utc_date("timestamp")), F.lit(0))
         self.late_rows.write(batch.where(days_late > self.max_late_days), version)
         settled, old, new = self._absorb(batch.where(days_late <= self.max_late_days), version, scratch)
-        new = materialize(new, scratch)
+        new = materialize_sorted(new, PAIR, scratch)
         self.attributions.write(Revision(settled, old, new).changes(), version)
 
         # These are all attributions of the touched pairs, so even their distinct users can be taken out and put back.
