@@ -9,9 +9,11 @@ from tests.logs import both_logs, day, event, impression
 from tests.writes import written_files
 from touchline.operators.attribution import attribute, count_events_and_users
 from touchline.operators.skew import BROADCAST_ROWS_SETTING
+from touchline.plans.upsert import apply_deliveries, attribution_table
 from touchline.session import overridden
 from touchline.sinks import table as table_module
 from touchline.sinks.grid import Grid
+from touchline.sinks.table import StoredTable
 from touchline.streaming.attribution import LiveAttributions, LiveReports
 from touchline.streaming.replay import deliver_logs
 
@@ -75,3 +77,25 @@ def test_live_reports_write_a_large_batch_once_and_count_untouched_users_once(sp
         deliver_logs(job, *second)
     assert rows_of(job.result.read()) == rows_of(count_events_and_users(attribute(*logs)))
     assert SHOWN < rows_with_users(files) < 1.2 * SHOWN
+
+
+@pytest.mark.usefixtures("large_batches")
+def test_a_large_upsert_makes_no_working_copy_of_the_history(spark, tmp_path):
+    first, _, logs = two_deliveries(spark)
+    table = attribution_table(spark, str(tmp_path), GRID)
+    table.replace(attribute(*first))
+    with written_files() as files:
+        assert apply_deliveries(table, *logs, day(1)).count() == USERS
+    assert rows_of(table.read()) == rows_of(attribute(*logs))
+    assert rows_with_users(files) < 3.5 * SHOWN
+    assert apply_deliveries(table, *logs, day(1)).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100], ids=["shuffled", "broadcast"])
+def test_a_row_is_lacking_even_if_a_stored_row_has_its_hash(spark, tmp_path, broadcast_rows):
+    table = StoredTable(spark, str(tmp_path), "one string, other string")
+    table.write(spark.createDataFrame([("a", None), ("b", "b")], table.schema))
+    # Spark's hash skips nulls, so the first two rows share theirs.
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("b", "b"), ("c", "c"), ("c", "c")], table.schema)
+    with overridden(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        assert rows_of(table.lacking(rows)) == [(None, "a"), ("c", "c"), ("c", "c")]

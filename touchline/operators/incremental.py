@@ -1,6 +1,7 @@
 """The two halves of an incremental update: find what new rows can affect, and what then changed."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 Scope = Callable[[DataFrame], DataFrame]
 
 
+def _hashed(keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    # As text, an id has the same hash whatever the width of its integer type.
+    return rows.withColumn("_key", F.xxhash64(*(F.col(name).cast("string") for name in keys)))
+
+
 def touches_few_keys(arrivals: DataFrame, keys: Sequence[str]) -> bool:
     """Whether, by an estimate, :func:`touched_by` can narrow a table to these arrivals without shuffling it."""
     estimate = arrivals.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
@@ -27,11 +33,7 @@ def touched_by(arrivals: DataFrame, keys: Sequence[str], history: DataFrame, fol
     only brings one more key into scope. Up to a counted size the hashes are broadcast, and the
     narrowed tables are not shuffled. Beyond it they are, except for the hot keys of ``history``.
     """
-
-    def hashed(rows: DataFrame) -> DataFrame:
-        # As text, an id has the same hash whatever the width of its integer type.
-        return rows.withColumn("_key", F.xxhash64(*(F.col(name).cast("string") for name in keys)))
-
+    hashed = partial(_hashed, keys)
     touched = materialize(hashed(arrivals).groupBy("_key").agg(F.min("timestamp").alias("since")), folder)
     if fits_broadcast(touched.sparkSession, touched.count()):
         return lambda rows: hashed(rows).join(F.broadcast(touched), "_key").drop("_key")
@@ -45,6 +47,24 @@ def matching(wanted: DataFrame, columns: Sequence[str], how: str = "semi") -> Sc
     return lambda rows: rows.join(others, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in columns], how)
 
 
+def absent_from(known: DataFrame, rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Those of ``rows`` that equal no row of ``known``, null being a value.
+
+    Few rows come twice, so the two sides first meet as hashes, and only rows that share one are shuffled and
+    compared. If those hashes are too many to broadcast, all rows are.
+    """
+    columns = rows.columns
+    known, rows = _hashed(columns, known), _hashed(columns, rows)
+    shared = materialize(known.select("_key").join(rows.select("_key"), "_key", "semi").distinct(), folder)
+    if not fits_broadcast(rows.sparkSession, shared.count()):
+        return matching(known, columns, "anti")(rows.drop("_key"))
+
+    def by_hash(side: DataFrame, how: str) -> DataFrame:
+        return side.join(F.broadcast(shared), "_key", how).drop("_key")
+
+    return by_hash(rows, "anti").unionByName(matching(by_hash(known, "semi"), columns, "anti")(by_hash(rows, "semi")))
+
+
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """What turns ``old`` into ``new``, each of which holds a key at most once.
 

@@ -105,7 +105,8 @@ def apply_deliveries(
 
     def delivered(condition: Column) -> tuple[DataFrame, DataFrame]:
         logs = events.where(condition), impressions.where(condition)
-        return stack_logs(*logs), logs[0].select(day).union(logs[1].select(day)).distinct()
+        days = logs[0].select(day).union(logs[1].select(day)).distinct()
+        return stack_logs(*logs).withColumn("event_id", click_id()), days
 
     is_new = day >= since if table.next_version() else F.lit(True)
     if history.next_version():
@@ -117,9 +118,10 @@ def apply_deliveries(
 
     with scratch_folder(table.spark, "upsert") as folder:
         arrivals, days = delivered(is_new)
-        arrivals = materialize(arrivals.distinct(), folder)
+        # Ranges bring copies together and keep a user's rows side by side, yet split a very active user.
+        arrivals = materialize_sorted(arrivals.repartitionByRange(*arrivals.columns).distinct(), PAIR, folder)
         cells = table.partition_by.near(arrivals)
-        unseen = materialize(history.lacking(arrivals, cells=cells), folder)
+        unseen = history.lacking(arrivals, cells=cells, folder=folder)
         if not unseen.isEmpty():
             history.write(unseen, days=days)
         changes = materialize(revise_pairs(table, history.read(cells=cells), arrivals, cells, folder).changes())

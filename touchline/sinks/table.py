@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline import filesystem
-from touchline.operators.incremental import DELETE, Scope, matching
+from touchline.operators.incremental import DELETE, Scope, absent_from
 from touchline.session import DENSE_CODEC, empty_table, overridden
 from touchline.sinks.grid import Cells, Grid
 
@@ -93,12 +93,11 @@ class StoredTable:
         own = {name: commits[-1:] for name, commits in layout.items() if commits[-1].startswith(f"{version:010d}")}
         return self._visible(self._load_rows(own))
 
-    def lacking(self, rows: DataFrame, before: int | None = None, cells: Cells | None = None) -> DataFrame:
-        """Those of ``rows`` that :meth:`read` does not return.
-
-        The table is narrowed to the rows first, because Spark can then broadcast them instead of shuffling it.
-        """
-        return matching(self.read(matching(rows, rows.columns), before, cells), rows.columns, "anti")(rows)
+    def lacking(
+        self, rows: DataFrame, before: int | None = None, cells: Cells | None = None, folder: str | None = None
+    ) -> DataFrame:
+        """Those of ``rows`` that :meth:`read` does not return. A small working table goes below ``folder``."""
+        return absent_from(self.read(before=before, cells=cells), rows, folder)
 
     def read_attachment(self, name: str, schema: str) -> DataFrame:
         """All rows that were ever committed alongside a change under ``name``."""

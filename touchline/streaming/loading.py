@@ -31,4 +31,4 @@ class EventLoader(LiveTable):
         copies = self.quarantine.read(matching(incomplete, fields), version, cells).unionByName(incomplete)
         self.quarantine.write(copies.groupBy(*fields).agg(F.sum("copies").alias("copies")), version)
         complete = arrivals.where(is_complete(batch)).drop("copies")
-        self.result.write(self.result.lacking(complete, version, cells), version)
+        self.result.write(self.result.lacking(complete, version, cells, scratch), version)

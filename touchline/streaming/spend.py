@@ -35,7 +35,7 @@ class HourlySpend(LiveTable):
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
         arrivals = materialize(batch.distinct(), scratch)
-        new = materialize(self.counted.lacking(arrivals, version, self.grid.near(arrivals)), scratch)
+        new = materialize(self.counted.lacking(arrivals, version, self.grid.near(arrivals), scratch), scratch)
         self.counted.write(new, version)
         added = materialize(
             new.groupBy("advertiser_id", "creative_id", (period_no("timestamp", HOUR) * HOUR).alias("hour_start"))
