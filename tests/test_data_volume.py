@@ -1,4 +1,4 @@
-"""Jobs must not copy their logs over and over. The logs here are made up for the tests."""
+"""Jobs must not copy their logs over and over, nor give a task more as they grow. The logs here are made up."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +7,9 @@ from tests.compare import rows_of
 from tests.hostile_data import START
 from tests.logs import both_logs, day, event, impression
 from tests.writes import written_files
+from touchline.models.response import predict_clicks
 from touchline.operators.attribution import attribute, count_events_and_users
+from touchline.operators.sizing import TASK_ROWS_SETTING
 from touchline.operators.skew import BROADCAST_ROWS_SETTING
 from touchline.plans.upsert import apply_deliveries, attribution_table
 from touchline.session import overridden
@@ -19,6 +21,7 @@ from touchline.streaming.replay import deliver_logs
 
 USERS = 100
 SHOWN = 4000
+TASK_ROWS = 500
 GRID = Grid(buckets=2)
 
 
@@ -29,6 +32,15 @@ def large_batches(spark):
         yield
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Ask for small tasks in a session that would put everything into one."""
+    settings = {"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}
+    with overridden(spark, {**settings, TASK_ROWS_SETTING: TASK_ROWS}):
+        yield
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 def delivery(spark, number, users=USERS, shown=SHOWN):
     """Impressions ten seconds apart and then one click per user. Each delivery comes a second after the last."""
     common = f"md5(string(id % {users})) AS user_id", "1L AS advertiser_id", f"DATE '{day(number)}' AS delivery_day"
@@ -99,3 +111,10 @@ def test_a_row_is_lacking_even_if_a_stored_row_has_its_hash(spark, tmp_path, bro
     rows = spark.createDataFrame([("a", None), (None, "a"), ("b", "b"), ("c", "c"), ("c", "c")], table.schema)
     with overridden(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
         assert rows_of(table.lacking(rows)) == [(None, "a"), ("c", "c"), ("c", "c")]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_click_prediction_builds_its_features_in_bounded_tasks(spark):
+    with written_files() as files:
+        assert predict_clicks(*delivery(spark, 0, users=SHOWN), START).count() == SHOWN
+    assert max(file.rows for file in files if "next_click" in file.columns) < 2 * TASK_ROWS

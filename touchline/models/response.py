@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.times import DAY, MINUTE, WEEK
 from touchline.models.logistic import fit_probability
 from touchline.operators.logs import CLICK, PAIR, PURCHASE, VISIT, clicks, complete_rows, touches, with_long_time
+from touchline.operators.sizing import in_bounded_tasks
 from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.operators.timeline import after, before, running
 from touchline.session import materialize, stores_only_its_result
@@ -21,6 +22,7 @@ _FOLDS = 5
 _RECENCY_HALF_LIFE = 3 * DAY
 
 
+@in_bounded_tasks
 @stores_only_its_result
 def predict_clicks(
     events: DataFrame, impressions: DataFrame, cutoff: int, within_seconds: int = 5 * MINUTE
