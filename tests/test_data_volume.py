@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import rows_of
 from tests.hostile_data import START
-from tests.logs import both_logs, day, event, impression
+from tests.logs import both_logs, day, event, impression, table_of
 from tests.writes import written_files
 from touchline.models.response import predict_clicks
 from touchline.operators.attribution import attribute, count_events_and_users
@@ -18,6 +18,7 @@ from touchline.sinks.grid import Grid
 from touchline.sinks.table import StoredTable
 from touchline.streaming.attribution import LiveAttributions, LiveReports
 from touchline.streaming.replay import deliver_logs
+from touchline.streaming.spend import HourlySpend
 
 USERS = 100
 SHOWN = 4000
@@ -118,3 +119,12 @@ def test_click_prediction_builds_its_features_in_bounded_tasks(spark):
     with written_files() as files:
         assert predict_clicks(*delivery(spark, 0, users=SHOWN), START).count() == SHOWN
     assert max(file.rows for file in files if "next_click" in file.columns) < 2 * TASK_ROWS
+
+
+def test_hourly_spend_keeps_a_users_impressions_together_in_its_working_tables(spark, tmp_path):
+    _, shown = delivery(spark, 0, users=5000, shown=50_000)
+    job = HourlySpend(spark, str(tmp_path), table_of(spark, "creatives", []), GRID)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}), written_files() as files:
+        deliver_logs(job, shown.union(shown))
+    assert rows_of(job.result.read().select("impressions")) == [(50_000,)]
+    assert sum(file.size for file in files) < 20 * 50_000

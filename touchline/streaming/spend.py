@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import HOUR, period_no
 from touchline.operators.incremental import matching
-from touchline.operators.logs import complete_rows
-from touchline.session import materialize
+from touchline.operators.logs import PAIR, complete_rows
+from touchline.session import materialize, materialize_sorted
 from touchline.sinks.grid import Grid
 from touchline.streaming.live import LiveTable
 
@@ -34,8 +34,10 @@ class HourlySpend(LiveTable):
         return complete_rows(impressions, "creative_id")
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
-        arrivals = materialize(batch.distinct(), scratch)
-        new = materialize(self.counted.lacking(arrivals, version, self.grid.near(arrivals), scratch), scratch)
+        # Ranges bring copies together and keep a user's rows side by side, yet split a very active user.
+        arrivals = materialize_sorted(batch.repartitionByRange(*batch.columns).distinct(), PAIR, scratch)
+        uncounted = self.counted.lacking(arrivals, version, self.grid.near(arrivals), scratch)
+        new = materialize_sorted(uncounted, PAIR, scratch)
         self.counted.write(new, version)
         added = materialize(
             new.groupBy("advertiser_id", "creative_id", (period_no("timestamp", HOUR) * HOUR).alias("hour_start"))
