@@ -8,6 +8,7 @@ from tests.hostile_data import START
 from tests.logs import both_logs, day, event, impression, table_of
 from tests.writes import written_files
 from touchline.models.response import predict_clicks
+from touchline.models.touch_rates import learned_touch_credit
 from touchline.operators.attribution import attribute, count_events_and_users
 from touchline.operators.sizing import TASK_ROWS_SETTING
 from touchline.operators.skew import BROADCAST_ROWS_SETTING
@@ -128,3 +129,12 @@ def test_hourly_spend_keeps_a_users_impressions_together_in_its_working_tables(s
         deliver_logs(job, shown.union(shown))
     assert rows_of(job.result.read().select("impressions")) == [(50_000,)]
     assert sum(file.size for file in files) < 20 * 50_000
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_learned_credit_numbers_its_touches_in_bounded_tasks(spark):
+    events, shown = delivery(spark, 0, users=SHOWN)
+    with written_files() as files:
+        credit = learned_touch_credit(events.replace("click", "purchase"), shown, table_of(spark, "creatives", []))
+    assert rows_of(credit.groupBy("credit").count()) == [(1.0, SHOWN)]
+    assert max(file.rows for file in files if {"position", "timestamp"} <= set(file.columns)) < 2 * TASK_ROWS

@@ -16,6 +16,7 @@ from touchline.functions.times import DAY, HOUR, WEEK
 from touchline.models.convergence import fixed_point
 from touchline.operators.journeys import JOURNEY, ends_in_purchase, journey_creatives, journey_touches
 from touchline.operators.logs import CREATIVE, PAIR, observed_period, purchases, touches
+from touchline.operators.sizing import in_bounded_tasks
 from touchline.operators.skew import HotKeys, broadcast_if_small, find_hot_keys
 from touchline.operators.timeline import before, ever, running
 from touchline.session import materialize, scratch_folder, stores_only_its_result
@@ -79,6 +80,7 @@ def fit_creative_rates(events: DataFrame, impressions: DataFrame, iterations: in
     return rates
 
 
+@in_bounded_tasks
 @stores_only_its_result
 def learned_touch_credit(
     events: DataFrame, impressions: DataFrame, creatives: DataFrame, tolerance: float = 1e-4
