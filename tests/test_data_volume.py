@@ -7,7 +7,7 @@ from tests.compare import rows_of
 from tests.hostile_data import START
 from tests.logs import both_logs, day, event, impression, table_of
 from tests.writes import written_files
-from touchline.models.response import predict_clicks
+from touchline.models.response import predict_clicks, purchase_propensity
 from touchline.models.touch_rates import learned_touch_credit
 from touchline.operators.attribution import attribute, count_events_and_users
 from touchline.operators.sizing import TASK_ROWS_SETTING
@@ -138,3 +138,10 @@ def test_learned_credit_numbers_its_touches_in_bounded_tasks(spark):
         credit = learned_touch_credit(events.replace("click", "purchase"), shown, table_of(spark, "creatives", []))
     assert rows_of(credit.groupBy("credit").count()) == [(1.0, SHOWN)]
     assert max(file.rows for file in files if {"position", "timestamp"} <= set(file.columns)) < 2 * TASK_ROWS
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_purchase_propensity_sums_up_its_pairs_in_bounded_tasks(spark):
+    with written_files() as files:
+        assert purchase_propensity(*delivery(spark, 0, users=SHOWN), START + 2000).count() == SHOWN
+    assert max(file.rows for file in files if "as_of" in file.columns) < 2 * TASK_ROWS

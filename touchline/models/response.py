@@ -101,6 +101,7 @@ def _creative_appeal(examples: DataFrame, in_training: Column, label: Column) ->
     )
 
 
+@in_bounded_tasks
 @stores_only_its_result
 def purchase_propensity(
     events: DataFrame, impressions: DataFrame, cutoff: int, horizon_seconds: int = WEEK
@@ -115,23 +116,28 @@ def purchase_propensity(
     past = {name: signal & (time < as_of) for name, signal in signals.items()}
     freshness = F.pow(0.5, (as_of - time) / _RECENCY_HALF_LIFE)
 
-    actions = with_long_time(events.select(*PAIR, "timestamp", "event_type").dropna(subset=[*PAIR, "timestamp"]))
-    states = materialize(
-        actions.unionByName(complete_rows(impressions).withColumn("is_view", F.lit(True)), allowMissingColumns=True)
-        .withColumn("as_of", F.explode(F.lit([cutoff - horizon_seconds, cutoff])))
-        .where((time < as_of) | (signals[PURCHASE] & (time - as_of < horizon_seconds)))
-        .groupBy(*PAIR, "as_of")
-        .agg(
-            F.bool_or(time < as_of).alias("known"),
-            F.bool_or(time >= as_of).alias("purchased"),
-            *(F.count_if(seen).alias(f"all_{name}") for name, seen in past.items()),
-            *(F.sum(F.when(seen, freshness).otherwise(0)).alias(f"recent_{name}") for name, seen in past.items()),
-        )
-        .where("known")
-        .withColumns(
-            {f"user_{name}": F.sum(f"all_{name}").over(Window.partitionBy("user_id", "as_of")) for name in signals}
+    def states_of(route: HotKeys, rows: DataFrame) -> DataFrame:
+        # Summing up before the shuffle pays only for hot users. For the rest a scan would hold a wide state per row.
+        return (
+            (rows if route else rows.repartition("user_id"))
+            .withColumn("as_of", F.explode(F.lit([cutoff - horizon_seconds, cutoff])))
+            .where((time < as_of) | (signals[PURCHASE] & (time - as_of < horizon_seconds)))
+            .groupBy(*PAIR, "as_of")
+            .agg(
+                F.bool_or(time < as_of).alias("known"),
+                F.bool_or(time >= as_of).alias("purchased"),
+                *(F.count_if(seen).alias(f"all_{name}") for name, seen in past.items()),
+                *(F.sum(F.when(seen, freshness).otherwise(0)).alias(f"recent_{name}") for name, seen in past.items()),
+            )
+            .where("known")
+            .withColumns(
+                {f"user_{name}": F.sum(f"all_{name}").over(Window.partitionBy("user_id", "as_of")) for name in signals}
+            )
         )
-    )
+
+    actions = with_long_time(events.select(*PAIR, "timestamp", "event_type").dropna(subset=[*PAIR, "timestamp"]))
+    logs = actions.unionByName(complete_rows(impressions).withColumn("is_view", F.lit(True)), allowMissingColumns=True)
+    states = materialize(find_hot_keys(["user_id"], logs).per_route(states_of, logs))
     counts = [f"{scope}_{name}" for scope in ("all", "recent", "user") for name in signals]
     features = {count: F.log1p(count) for count in counts}
     probability = fit_probability(states.where(as_of < cutoff), F.col("purchased"), features)
