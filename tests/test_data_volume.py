@@ -19,6 +19,7 @@ from touchline.sinks.grid import Grid
 from touchline.sinks.table import StoredTable
 from touchline.streaming.attribution import LiveAttributions, LiveReports
 from touchline.streaming.replay import deliver_logs
+from touchline.streaming.sessions import UserSessions
 from touchline.streaming.spend import HourlySpend
 
 USERS = 100
@@ -145,3 +146,19 @@ def test_purchase_propensity_sums_up_its_pairs_in_bounded_tasks(spark):
     with written_files() as files:
         assert purchase_propensity(*delivery(spark, 0, users=SHOWN), START + 2000).count() == SHOWN
     assert max(file.rows for file in files if "as_of" in file.columns) < 2 * TASK_ROWS
+
+
+@pytest.mark.usefixtures("large_batches")
+def test_sessions_write_nothing_but_their_changes(spark, tmp_path):
+    job = UserSessions(spark, str(tmp_path), grid=Grid(buckets=1))
+    earlier = [(0, "joined"), (1800, "joined"), (0, "filled"), (9, "filled"), (0, "idle")]
+    deliver_logs(job, *both_logs(spark, [], [impression(*row) for row in earlier]))
+    with written_files() as files:
+        deliver_logs(job, *both_logs(spark, [event(5, "purchase", user) for user in ("joined", "filled", "new")], []))
+    assert rows_of(job.result.read()) == [
+        ("filled", 0, 9, 2, 1, 1),
+        ("idle", 0, 0, 1, 0, 0),
+        ("joined", 0, 1800, 2, 1, 1),
+        ("new", 5, 5, 0, 1, 1),
+    ]
+    assert rows_with_users(files) == 5

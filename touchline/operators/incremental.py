@@ -71,9 +71,14 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     One row per key that differs, null being a value: the ``action``, the other columns' new values
     under their own names and their previous values as ``old_<name>``.
     """
-    values = [name for name in new.columns if name not in key]
-    is_new = F.col("_is_new")
     both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    return differences_within(both.select(*new.columns, "_is_new"), key, "_is_new")
+
+
+def differences_within(both: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    """:func:`differences` within one table, whose ``flag`` marks the new rows. It keeps a partitioning by the key."""
+    values = [name for name in both.columns if name not in (*key, flag)]
+    is_new = F.col(flag)
     compared = both.groupBy(*key).agg(
         F.bool_or(~is_new).alias("_in_old"),
         F.bool_or(is_new).alias("_in_new"),

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from touchline import filesystem
 from touchline.operators.incremental import DELETE, Scope, absent_from
+from touchline.operators.skew import fits_broadcast
 from touchline.session import DENSE_CODEC, empty_table, overridden
 from touchline.sinks.grid import Cells, Grid
 
@@ -191,6 +192,8 @@ class StoredTable:
 
     def _patched(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """The latest rows of both. The large ``base`` is not shuffled while the changes fit a broadcast."""
+        if not fits_broadcast(self.spark, changes.count()):
+            return self._latest(base.unionByName(changes))
         same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         return base.join(changes, same_key, "anti").unionByName(self._latest(changes))
 

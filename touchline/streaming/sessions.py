@@ -1,18 +1,19 @@
 """Browsing sessions from impressions and events together."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.times import MINUTE, period_no
-from touchline.operators.incremental import differences
+from touchline.operators.incremental import Scope, differences_within, touched_by, touches_few_keys
 from touchline.operators.logs import PURCHASE, with_long_time
-from touchline.session import materialize
+from touchline.operators.sizing import bounded_tasks
 from touchline.sinks.grid import Grid
 from touchline.sources.schemas import EVENT, IMPRESSION
 from touchline.streaming.live import LiveTable, both_feeds
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 
+_KEY = ("user_id", "session_start", "session_end")
 _COUNTS = ("impressions", "events", "purchases")
 
 
@@ -34,8 +35,11 @@ def session_pieces(rows: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def join_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge each user's whole or partial sessions that overlap or lie less than the gap apart."""
+def join_pieces(pieces: DataFrame, gap_seconds: int, *extra: Column) -> DataFrame:
+    """Merge each user's whole or partial sessions that overlap or lie less than the gap apart.
+
+    ``extra`` are further aggregates over the pieces of each session.
+    """
     in_order = Window.partitionBy("user_id").orderBy("session_start")
     active_until = F.max("session_end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     start = F.col("session_start")
@@ -43,10 +47,25 @@ def join_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
         pieces.withColumn("opens", F.when(active_until.isNull() | (start - active_until >= gap_seconds), start))
         .withColumn("session_start", F.max("opens").over(in_order))
         .groupBy("user_id", "session_start")
-        .agg(F.max("session_end").alias("session_end"), *(F.sum(name).alias(name) for name in _COUNTS))
+        .agg(F.max("session_end").alias("session_end"), *(F.sum(name).alias(name) for name in _COUNTS), *extra)
     )
 
 
+def session_changes(stored: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """The differences that new ``pieces`` make to the ``stored`` sessions.
+
+    Each merged session carries the stored ones that went into it, so merging and comparing share one shuffle.
+    """
+
+    def state(is_new: bool) -> Column:
+        return F.struct("session_start", "session_end", *_COUNTS, F.lit(is_new).alias("is_new"))
+
+    both = stored.withColumn("earlier", state(False)).unionByName(pieces, allowMissingColumns=True)
+    sessions = join_pieces(both, gap_seconds, F.collect_list("earlier").alias("earlier"))
+    states = sessions.select("user_id", F.inline(F.concat("earlier", F.array(state(True)))))
+    return differences_within(states, _KEY, "is_new")
+
+
 class UserSessions(LiveTable):
     """Each user's sessions across advertisers, open ones included. A late row can join two into one."""
 
@@ -58,21 +77,22 @@ class UserSessions(LiveTable):
             "impressions bigint, events bigint, purchases bigint"
         )
         # A session is filed under its end, because one that ended long before a row cannot be joined by it.
-        key = ("user_id", "session_start", "session_end")
-        self.result = self._table("sessions", schema, grid.on("session_end"), key)
+        self.result = self._table("sessions", schema, grid.on("session_end"), _KEY)
 
     def prepare(self, events: DataFrame, impressions: DataFrame) -> DataFrame:
         rows = both_feeds(events, impressions).select("feed", "user_id", "timestamp", "event_type")
         return with_long_time(rows.dropna(subset=["timestamp", "user_id"]))
 
     def apply(self, batch: DataFrame, version: int, scratch: str) -> None:
-        pieces = materialize(session_pieces(batch, self.gap_seconds), scratch)
-        earliest = pieces.groupBy("user_id").agg((F.min("session_start") - self.gap_seconds).alias("since"))
-        cells = self.grid.on("session_start").onward(pieces, self.gap_seconds)
-
-        def still_open(sessions: DataFrame) -> DataFrame:
-            return sessions.join(earliest, "user_id").where("session_end > since")
-
-        stored = materialize(self.result.read(still_open, version, cells), scratch)
-        sessions = join_pieces(stored.unionByName(pieces), self.gap_seconds)
-        self.result.write(differences(stored, sessions, self.result.key), version)
+        cells = self.grid.on("timestamp").onward(batch, self.gap_seconds)
+        stored = self.result.read(self._still_open(batch, scratch) if version else None, version, cells)
+        changes = session_changes(stored, session_pieces(batch, self.gap_seconds), self.gap_seconds)
+        with bounded_tasks(changes.sparkSession, batch.count()):
+            self.result.write(changes, version)
+
+    def _still_open(self, batch: DataFrame, scratch: str) -> Scope | None:
+        """The sessions that a batch can change, unless picking them out would cost as much as merging them all."""
+        if not touches_few_keys(batch, ["user_id"]):
+            return None
+        touched = touched_by(batch, ["user_id"], batch, scratch)
+        return lambda sessions: touched(sessions).where(f"session_end > since - {self.gap_seconds}").drop("since")
