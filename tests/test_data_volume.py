@@ -18,6 +18,7 @@ from touchline.sinks import table as table_module
 from touchline.sinks.grid import Grid
 from touchline.sinks.table import StoredTable
 from touchline.streaming.attribution import LiveAttributions, LiveReports
+from touchline.streaming.clicks import UnmatchedClicks
 from touchline.streaming.replay import deliver_logs
 from touchline.streaming.sessions import UserSessions
 from touchline.streaming.spend import HourlySpend
@@ -162,3 +163,13 @@ def test_sessions_write_nothing_but_their_changes(spark, tmp_path):
         ("new", 5, 5, 0, 1, 1),
     ]
     assert rows_with_users(files) == 5
+
+
+@pytest.mark.usefixtures("large_batches")
+def test_unmatched_clicks_make_no_working_copy_of_a_batch(spark, tmp_path):
+    job = UnmatchedClicks(spark, str(tmp_path), grid=Grid(buckets=1))
+    deliver_logs(job, *both_logs(spark, [event(1000, user=user) for user in ("idle", "resent", "u")], []))
+    with written_files() as files:
+        deliver_logs(job, *both_logs(spark, [event(1000, user="resent")], map(impression, range(1000))))
+    assert rows_of(job.result.read()) == [(1, "idle", 1000, 1), (1, "resent", 1000, 2)]
+    assert rows_with_users(files) < 10

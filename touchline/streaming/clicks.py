@@ -9,7 +9,8 @@ from touchline.functions.times import MINUTE, period_no
 from touchline.operators.dedupe import CLICK_KEYS, REPEAT_RANGE_SECONDS, drop_repeats
 from touchline.operators.incremental import Scope, differences, matching, touched_by
 from touchline.operators.logs import CLICK, LONG_TIME, PAIR, clicks, complete_rows, of_type
-from touchline.session import materialize
+from touchline.operators.skew import fits_broadcast
+from touchline.session import materialize, materialize_sorted
 from touchline.sinks.grid import Grid
 from touchline.sources.schemas import EVENT, IMPRESSION
 from touchline.streaming.live import LiveTable, both_feeds, rows_of
@@ -86,7 +87,6 @@ class UnmatchedClicks(LiveTable):
             own = period_no("click_timestamp", self.window_seconds)
             return clicked.withColumn("slot", F.explode(F.array(own, own - 1)))
 
-        batch = materialize(batch, scratch)
         new_spans = self._explained_spans(rows_of(batch, IMPRESSION))
         self.spans.write(new_spans, version)
         clicked = rows_of(batch, EVENT).withColumnRenamed("timestamp", "click_timestamp")
@@ -95,10 +95,13 @@ class UnmatchedClicks(LiveTable):
         # A new row shares a slot only with clicks, and a new click only with spans, within two windows of it.
         cells = self.grid.near(batch, 2 * self.window_seconds)
         touched = with_slots(clicked).select(*place).union(new_spans.select(*place)).distinct()
-        stored = self.result.read(
-            lambda rows: with_slots(rows).join(touched, place, "semi").drop("slot").distinct(), version, cells
-        )
-        stored = materialize(stored, scratch)
+
+        def in_touched_slots(rows: DataFrame) -> DataFrame:
+            return with_slots(rows).join(touched, place, "semi").drop("slot").distinct()
+
+        # Shuffling the slots of a large batch costs more than checking all unmatched clicks of its cells again.
+        scope = in_touched_slots if fits_broadcast(self.spark, batch.count()) else None
+        stored = materialize_sorted(self.result.read(scope, version, cells), PAIR, scratch)
 
         candidates, spans = stored.unionByName(arrivals), self.spans.read(cells=cells)
         matched = with_slots(candidates).join(spans, place).where("click_timestamp BETWEEN first AND last")
